@@ -1,0 +1,56 @@
+"""A Parquet table that a stream keeps up to date by key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stayscore.operators.ordering import latest_per_key
+from stayscore.sources.storage import Versions
+
+BATCHES_PER_SNAPSHOT = 32
+
+
+class UpsertTable:
+    """Inserts, updates and deletes, stored per micro-batch and resolved when the table is read.
+
+    A batch writes only its own changes, so its cost does not grow with the table. Now and then the
+    changes are folded into a snapshot, which keeps reads short. Batches are committed by number, so
+    one that is replayed after a stop counts once.
+
+    Of the changes to one key, the greatest in ``order`` holds: by default that of the latest batch.
+    Deletions are remembered, so that an older change which arrives later cannot undo them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        key: Sequence[str],
+        order: Sequence[str] = ("batch_id",),
+    ) -> None:
+        self._spark, self._key, self._order = spark, key, order
+        self._stored_schema = f"{schema}, deleted boolean, batch_id bigint"
+        self._changes = Versions(spark, f"{root}/changes")
+        self._snapshots = Versions(spark, f"{root}/snapshots")
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Store a batch with at most one row per key; an optional ``deleted`` marks deletions."""
+        with self._changes.publish(batch_id) as folder:
+            changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(folder)
+        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+            with self._snapshots.publish(batch_id) as folder:
+                self._resolved().write.parquet(folder)
+
+    def read(self) -> DataFrame:
+        """The present rows."""
+        return self._resolved().where(~F.col("deleted").eqNullSafe(True)).drop("deleted", "batch_id")
+
+    def _resolved(self) -> DataFrame:
+        snapshots = self._snapshots.committed()
+        covered = max(snapshots, default=-1)
+        folders = [snapshots[covered]] if snapshots else []
+        folders += [folder for batch, folder in self._changes.committed().items() if batch > covered]
+        stored = self._spark.read.schema(self._stored_schema).parquet(*folders)
+        return stored if len(folders) < 2 else latest_per_key(stored, self._key, self._order)
