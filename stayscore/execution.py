@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stayscore.sources.storage import fresh_folder
+from stayscore.sources.storage import fresh_folder, scratch_folder
 
 BROADCAST_ROWS = 100_000
-SPREAD_BELOW_BYTES = 128 * 2**20
+ROW_GROUP_ROWS = 2**20
+ROWS_WORTH_A_TASK = 30_000
 CONCURRENT_ACTIONS = 4
 
 Result = TypeVar("Result")
@@ -27,16 +28,28 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small table out to all cores by ``keys``, ahead of work that is costly per row.
+def spread(table: DataFrame, rows: int) -> DataFrame:
+    """Deal a small table of about ``rows`` rows out to several cores, ahead of costly work.
 
-    A table below the size of one Parquet row group is read by a single task. Larger tables are
-    split well by the scan and are returned as they are, without a shuffle.
+    A table that fits one Parquet row group is read by a single task. Larger tables are split by the
+    scan and are returned as they are, without a shuffle.
     """
-    estimated_bytes = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    if estimated_bytes >= SPREAD_BELOW_BYTES:
+    if rows > ROW_GROUP_ROWS:
         return table
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, *keys)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(min(cores, 1 + rows // ROWS_WORTH_A_TASK))
+
+
+@contextmanager
+def stored(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table in the shared checkpoint folder for the length of a block.
+
+    This cuts the lineage: iterative work ships small tasks, and a lost executor costs a reread
+    instead of a recomputation.
+    """
+    with scratch_folder(table.sparkSession) as folder:
+        table.write.parquet(folder)
+        yield table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
 @contextmanager

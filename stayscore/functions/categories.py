@@ -10,16 +10,23 @@ from pyspark.sql import functions as F
 TENURE_BANDS = {"new": 0, "mid": 12, "long": 48}
 
 
+def constant(value: list, data_type: str) -> Column:
+    """A long or nested array constant.
+
+    It travels as one JSON text that the optimizer folds, which is far quicker to build than a
+    literal per element.
+    """
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+
+
 def translate(category: Column, mapping: Mapping[str, float], value_type: str) -> Column:
     """The value that ``mapping`` holds for a category; null for null and unknown categories.
 
-    Spark searches a map from its start, so put the most frequent categories first. The mapping
-    travels as one JSON literal that the optimizer folds into a constant, which is far quicker to
-    build than two literals per entry.
+    Spark searches a map from its start, so put the most frequent categories first.
     """
-    entries = json.dumps([{"key": key, "value": value} for key, value in mapping.items()])
-    schema = f"array<struct<key: string, value: {value_type}>>"
-    return F.map_from_entries(F.from_json(F.lit(entries), schema, {"mode": "FAILFAST"}))[category]
+    entries = [{"key": key, "value": value} for key, value in mapping.items()]
+    entry_type = f"struct<key: string, value: {value_type}>"
+    return F.map_from_entries(constant(entries, f"array<{entry_type}>"))[category]
 
 
 def cross(first: Column, second: Column) -> Column:

@@ -2,12 +2,16 @@
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.param.shared import HasWeightCol
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayscore.execution import cached
 
 TREE_SEED = 1234
+# No leaf holds less than this share of the training rows, so rarer values are never split on.
+MIN_LEAF_SHARE = 0.002
 
 # A Newton step solves a system with one equation per slot, so it suits narrow models only.
 NEWTON_MAX_SLOTS = 1_000
@@ -19,7 +23,7 @@ NEWTON_JITTER = 1e-8
 LBFGS_MAX_STEPS = 500
 
 
-class UnpenalisedLogistic(Estimator):
+class UnpenalisedLogistic(Estimator, HasWeightCol):
     """Maximum-likelihood logistic regression with an intercept.
 
     Every step of a fit is a pass over all training rows. Newton's method needs about ten where
@@ -29,11 +33,14 @@ class UnpenalisedLogistic(Estimator):
 
     def __init__(self, weight_column: str | None = None, newton: bool = True) -> None:
         super().__init__()
-        self._weighting = {"weightCol": weight_column} if weight_column else {}
+        self._set(weightCol=weight_column)
         self._newton = newton
 
     def _fit(self, dataset: DataFrame) -> Model:
-        rows = dataset.select("label", "features", *self._weighting.values())
+        rows, weighting = dataset, {}
+        if self.getWeightCol():
+            rows = dataset.where(F.col(self.getWeightCol()) > 0)
+            weighting = {"weightCol": self.getWeightCol()}
         slots = rows.schema["features"].metadata["ml_attr"]["num_attrs"]
         if self._newton and slots <= NEWTON_MAX_SLOTS:
             newton = GeneralizedLinearRegression(
@@ -41,35 +48,37 @@ class UnpenalisedLogistic(Estimator):
                 regParam=NEWTON_JITTER,
                 tol=NEWTON_WEIGHT_TOLERANCE,
                 maxIter=NEWTON_MAX_STEPS,
-                **self._weighting,
+                **weighting,
             )
             with cached(rows):
                 model = newton.fit(rows)
             if model.summary.numIterations < NEWTON_MAX_STEPS:
                 return model
-        return LogisticRegression(maxIter=LBFGS_MAX_STEPS, **self._weighting).fit(rows)
+        return LogisticRegression(maxIter=LBFGS_MAX_STEPS, **weighting).fit(rows)
 
 
-def elastic_net(strength: float, l1_share: float) -> LogisticRegression:
+def elastic_net(strength: float, l1_share: float, tolerance: float = 1e-6) -> LogisticRegression:
     """Logistic regression whose standardised weights pay a mix of L1 and L2 penalty."""
-    return LogisticRegression(regParam=strength, elasticNetParam=l1_share, maxIter=LBFGS_MAX_STEPS)
+    return LogisticRegression(
+        regParam=strength, elasticNetParam=l1_share, tol=tolerance, maxIter=LBFGS_MAX_STEPS
+    )
 
 
 def random_forest(trees: int = 24, depth: int = 7) -> RandomForestClassifier:
-    """A random forest. Splits look at a third of the slots, since most are rare indicators."""
+    """A random forest. All trees grow together, one level per pass over the training rows."""
     return RandomForestClassifier(
-        numTrees=trees,
-        maxDepth=depth,
-        featureSubsetStrategy="onethird",
-        minInstancesPerNode=10,
-        seed=TREE_SEED,
+        numTrees=trees, maxDepth=depth, minWeightFractionPerNode=MIN_LEAF_SHARE, seed=TREE_SEED
     )
 
 
-def boosted_trees(trees: int = 15, depth: int = 3, step: float = 0.3) -> GBTClassifier:
+def boosted_trees(trees: int = 12, depth: int = 3, step: float = 0.35) -> GBTClassifier:
     """Gradient-boosted trees. Every level of every tree is a pass over the training rows."""
     return GBTClassifier(
-        maxIter=trees, maxDepth=depth, stepSize=step, minInstancesPerNode=10, seed=TREE_SEED
+        maxIter=trees,
+        maxDepth=depth,
+        stepSize=step,
+        minWeightFractionPerNode=MIN_LEAF_SHARE,
+        seed=TREE_SEED,
     )
 
 

@@ -15,7 +15,7 @@ from stayscore.columns import CATEGORY_COLUMNS
 from stayscore.errors import ConfigurationError, TrainingDataError
 from stayscore.execution import collect_if_small, concurrently
 from stayscore.functions.risk import label
-from stayscore.operators.categories import index_of, learn_vocabulary
+from stayscore.operators.categories import category_totals, index_of
 from stayscore.operators.cleaning import fill_missing, learn_fills, with_numbers
 from stayscore.operators.splitting import Holdout
 from stayscore.sources.tables import require_columns
@@ -23,6 +23,8 @@ from stayscore.sources.tables import require_columns
 # A model keeps one weight per category value in memory, which bounds the vocabulary.
 MAX_CATEGORY_VALUES = 100_000
 
+Vocabulary = dict[str, dict[str, int]]
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -95,11 +97,11 @@ def nominal(values: int) -> dict:
 
 
 class Slot(NamedTuple):
-    """One place of the feature vector. Number features have no category and no row count."""
+    """One place of the feature vector. Number features have no category."""
 
     feature: str
-    category: str | None = None
-    training_rows: int | None = None
+    category: str | None
+    training_rows: int
 
     @property
     def name(self) -> str:
@@ -113,19 +115,27 @@ class FeatureEncoding(Model, DefaultParamsReadable, DefaultParamsWritable):
     value has a slot of its own; null and unseen values set none.
     """
 
+    trainingRows = Param(Params._dummy(), "trainingRows", "number of training rows")
     valueCounts = Param(Params._dummy(), "valueCounts", "training rows per column and value")
     numeric = Param(Params._dummy(), "numeric", "number columns that are used as they are")
     medians = Param(Params._dummy(), "medians", "fill value of each imputed column")
 
     @classmethod
     def of(
-        cls, value_counts: dict[str, dict[str, int]], numeric: list[str], fills: dict[str, float]
+        cls, rows: int, vocabulary: Vocabulary, numeric: Sequence[str], fills: dict[str, float]
     ) -> "FeatureEncoding":
         """An encoding whose slots follow the order of the arguments."""
-        return cls()._set(valueCounts=value_counts, numeric=numeric, medians=fills)
+        return cls()._set(
+            trainingRows=rows, valueCounts=vocabulary, numeric=list(numeric), medians=fills
+        )
+
+    @property
+    def training_rows(self) -> int:
+        """How many rows the encoding was learned from."""
+        return self.getOrDefault(self.trainingRows)
 
     @property
-    def vocabulary(self) -> dict[str, dict[str, int]]:
+    def vocabulary(self) -> Vocabulary:
         """For each category column, its values in slot order with their training rows."""
         return self.getOrDefault(self.valueCounts)
 
@@ -153,15 +163,22 @@ class FeatureEncoding(Model, DefaultParamsReadable, DefaultParamsWritable):
             for name, values in self.vocabulary.items()
             for value, rows in values.items()
         ]
-        return indicators + [Slot(name) for name in self.number_columns]
+        return indicators + [Slot(name, None, self.training_rows) for name in self.number_columns]
 
     def restricted_to(self, spec: FeatureSpec) -> "FeatureEncoding":
         """The encoding that the same training rows give for a subset of the columns."""
-        return self.of(
-            {name: self.vocabulary[name] for name in spec.categorical},
-            list(spec.numeric),
-            {name: self.fills[name] for name in spec.imputed},
-        )
+        vocabulary = {name: self.vocabulary[name] for name in spec.categorical}
+        fills = {name: self.fills[name] for name in spec.imputed}
+        return self.of(self.training_rows, vocabulary, spec.numeric, fills)
+
+    def without_rare_values(self, min_share: float) -> "FeatureEncoding":
+        """The encoding without slots for values that less than a share of training rows have."""
+        fewest = min_share * self.training_rows
+        frequent = {
+            name: {value: rows for value, rows in values.items() if rows >= fewest}
+            for name, values in self.vocabulary.items()
+        }
+        return self.copy({self.valueCounts: frequent})
 
     def all_seen(self) -> Column:
         """Whether every category value of a record has a slot."""
@@ -205,25 +222,29 @@ class FeatureEncoder(Estimator):
         self._spec = spec
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoding:
-        value_counts, fills = concurrently(
+        (rows, vocabulary), fills = concurrently(
             dataset.sparkSession,
-            [lambda: self._count_values(dataset), lambda: learn_fills(dataset, self._spec.imputed)],
+            [lambda: self._count(dataset), lambda: learn_fills(dataset, self._spec.imputed)],
         )
-        return FeatureEncoding.of(value_counts, list(self._spec.numeric), fills)
-
-    def _count_values(self, training: DataFrame) -> dict[str, dict[str, int]]:
-        counts = {name: {} for name in self._spec.categorical}
-        if not counts:
-            return counts
-        entries = collect_if_small(learn_vocabulary(training, list(counts)), MAX_CATEGORY_VALUES)
-        if entries is None:
+        if not rows:
+            raise TrainingDataError("there are no usable training rows")
+        return FeatureEncoding.of(rows, vocabulary, self._spec.numeric, fills)
+
+    def _count(self, training: DataFrame) -> tuple[int, Vocabulary]:
+        """The number of rows, and each column's values: most frequent first, then by code points."""
+        vocabulary = {name: {} for name in self._spec.categorical}
+        if not vocabulary:
+            return training.count(), vocabulary
+        totals = collect_if_small(category_totals(training, list(vocabulary)), MAX_CATEGORY_VALUES)
+        if totals is None:
             raise TrainingDataError(
                 f"the category columns have more than {MAX_CATEGORY_VALUES:,} values; "
                 "one of them is probably an id or free text"
             )
-        for entry in sorted(entries, key=lambda entry: entry.category_index):
-            counts[entry.feature][entry.category] = entry.training_rows
-        return counts
+        known = [total for total in totals if total.category is not None]
+        for total in sorted(known, key=lambda total: (-total.rows, total.category)):
+            vocabulary[total.feature][total.category] = total.rows
+        return sum(total.rows for total in totals) // len(vocabulary), vocabulary
 
 
 def nonzero_slots(vectors: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -30,38 +30,34 @@ def fit_per_group(labelled: DataFrame, group: str, terms: Mapping[str, Column])
     The objective is the summed log loss plus half the squared weights; the intercept is free.
     Returns ``group, rows, intercept``, one weight column per term, and ``objective``.
     """
-    # Equal rows merge into one weighted cell. The key is the whole cell, so a hot group spreads.
-    cells = (
-        labelled.where(F.col(group).isNotNull())
-        .groupBy(
-            F.col(group).alias("group"),
-            *[term.cast("double").alias(name) for name, term in terms.items()],
-        )
-        .agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
+    rows = labelled.where(F.col(group).isNotNull()).select(
+        F.col(group).alias("group"),
+        "label",
+        *[term.cast("double").alias(name) for name, term in terms.items()],
     )
-    with cached(cells):
-        fitted = _fit_in_turns(cells, list(terms))
+    with cached(rows):
+        fitted = _fit_in_turns(rows, list(terms))
     weights = [F.col("weights")[i].alias(name) for i, name in enumerate(["intercept", *terms])]
     return fitted.select(F.col("group").alias(group), "rows", *weights, "objective")
 
 
-def _fit_in_turns(cells: DataFrame, terms: Sequence[str], depth: int = 0) -> DataFrame:
+def _fit_in_turns(rows: DataFrame, terms: Sequence[str], depth: int = 0) -> DataFrame:
     sizes = (
-        cells.groupBy("group")
-        .agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives"))
+        rows.groupBy("group")
+        .agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
         .where((F.col("positives") > 0) & (F.col("positives") < F.col("rows")))
     )
     groups = collect_if_small(sizes, GROUPS_PER_TURN)
     if groups is not None:
-        return _fit_together(cells, terms, groups)
+        return _fit_together(rows, terms, groups)
     in_first_half = F.xxhash64("group", F.lit(depth)) < 0
-    halves = [cells.where(in_first_half), cells.where(~in_first_half)]
+    halves = [rows.where(in_first_half), rows.where(~in_first_half)]
     return reduce(DataFrame.union, [_fit_in_turns(half, terms, depth + 1) for half in halves])
 
 
-def _fit_together(cells: DataFrame, terms: Sequence[str], groups: Sequence) -> DataFrame:
+def _fit_together(rows: DataFrame, terms: Sequence[str], groups: Sequence) -> DataFrame:
     """Damped Newton iteration: a step that raises a group's objective is halved and tried again."""
-    derivatives = _Derivatives(cells, terms, [entry.group for entry in groups])
+    derivatives = _Derivatives(rows, terms, [entry.group for entry in groups])
     weights = np.zeros((len(groups), 1 + len(terms)))
     weights[:, 0] = [math.log(entry.positives / (entry.rows - entry.positives)) for entry in groups]
     steps = np.zeros_like(weights)
@@ -83,30 +79,29 @@ def _fit_together(cells: DataFrame, terms: Sequence[str], groups: Sequence) -> D
         active = np.setdiff1d(active, settled)
     if active.size:
         raise TrainingDataError(f"the model of group {groups[active[0]].group} did not converge")
-    rows = [
+    models = [
         (entry.group, entry.rows, own, objective)
         for entry, own, objective in zip(groups, weights.tolist(), objectives.tolist())
     ]
     schema = f"{derivatives.group_field}, rows bigint, weights array<double>, objective double"
-    return local_table(cells.sparkSession, rows, schema)
+    return local_table(rows.sparkSession, models, schema)
 
 
 class _Derivatives:
-    """The objective, gradient and Hessian of many groups, from one pass over the cells."""
+    """The objective, gradient and Hessian of many groups, from one pass over the rows."""
 
-    def __init__(self, cells: DataFrame, terms: Sequence[str], keys: Sequence) -> None:
-        self._cells, self._keys = cells, keys
-        self.group_field = f"group {cells.schema['group'].dataType.simpleString()}"
+    def __init__(self, rows: DataFrame, terms: Sequence[str], keys: Sequence) -> None:
+        self._rows, self._keys = rows, keys
+        self.group_field = f"group {rows.schema['group'].dataType.simpleString()}"
         self._penalised = np.array([0.0] + [1.0] * len(terms))
         self._upper = np.triu_indices(1 + len(terms))
 
         inputs = [F.lit(1.0), *map(F.col, terms)]
         self._log_odds = sum(value * F.col("weights")[place] for place, value in enumerate(inputs))
-        rows, positives, log_odds = F.col("rows"), F.col("positives"), F.col("log_odds")
-        residual = rows * logistic(log_odds) - positives
-        curvature = rows * logistic(log_odds) * logistic(-log_odds)
+        label, probability = F.col("label"), F.col("probability")
+        residual, curvature = probability - label, probability * (1 - probability)
         self._sums = [
-            F.sum(rows * log_loss(log_odds, positives / rows)),
+            F.sum(log_loss(F.col("log_odds"), label)),
             F.array(*[F.sum(residual * value) for value in inputs]),
             F.array(*[F.sum(curvature * inputs[i] * inputs[j]) for i, j in zip(*self._upper)]),
         ]
@@ -114,13 +109,14 @@ class _Derivatives:
     def at(self, places: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
         """Evaluate the groups at the ascending ``places``, each at its own row of ``weights``."""
         trial = local_table(
-            self._cells.sparkSession,
+            self._rows.sparkSession,
             [(self._keys[at], at, own) for at, own in zip(places.tolist(), weights.tolist())],
             f"{self.group_field}, place int, weights array<double>",
         )
         sums = (
-            self._cells.join(F.broadcast(trial), "group")
+            self._rows.join(F.broadcast(trial), "group")
             .withColumn("log_odds", self._log_odds)
+            .withColumn("probability", logistic(F.col("log_odds")))
             .groupBy("place")
             .agg(*self._sums)
         )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stayscore.functions.risk import logistic
 from stayscore.models.features import FeatureEncoding
 from stayscore.models.training import ChurnModel
-from stayscore.sources.storage import fresh_folder
+from stayscore.sources.storage import scratch_folder
 
 
 class Branch(NamedTuple):
@@ -40,11 +40,11 @@ class Leaf(NamedTuple):
 
 def read_leaves(spark: SparkSession, model: ChurnModel) -> list[Leaf]:
     """The leaves of all trees. MLlib exposes tree nodes to Python only in a saved model."""
-    folder = fresh_folder(spark, "trees")
-    model.classifier.save(folder)
     trees = defaultdict(dict)
-    for row in spark.read.parquet(f"{folder}/data").collect():
-        trees[row.treeID][row.nodeData.id] = row.nodeData
+    with scratch_folder(spark) as folder:
+        model.classifier.save(folder)
+        for row in spark.read.parquet(f"{folder}/data").collect():
+            trees[row.treeID][row.nodeData.id] = row.nodeData
     sources = _slot_sources(model.encoding)
     # Boosting in MLlib models half the log-odds.
     return [

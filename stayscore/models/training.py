@@ -1,11 +1,12 @@
 """Training a churn model, and scoring, saving and loading it."""
 
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, TypeVar
 
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
@@ -102,10 +103,6 @@ class ChurnModel:
         return shares
 
 
-def _for_fitting(training: DataFrame) -> DataFrame:
-    return spread(training).withMetadata("label", nominal(2))
-
-
 def train(
     training: DataFrame, spec: FeatureSpec = FULL_FEATURES, classifier: Estimator | None = None
 ) -> ChurnModel:
@@ -120,23 +117,44 @@ def train_with_encoding(
     training: DataFrame, encoding: FeatureEncoding, classifier: Estimator | None = None
 ) -> ChurnModel:
     """Like :func:`train`, with medians and category values that were learned beforehand."""
-    pipeline = Pipeline(stages=[encoding, classifier or UnpenalisedLogistic()])
-    return ChurnModel(pipeline.fit(_for_fitting(training)))
+    return _fit_on_shared_vectors(training, encoding, [classifier or UnpenalisedLogistic()])[0]
 
 
 def train_side_by_side(
-    training: DataFrame,
-    spec: FeatureSpec,
-    classifiers: Mapping[Name, Estimator],
-    keep: Sequence[str] = (),
+    training: DataFrame, spec: FeatureSpec, classifiers: Mapping[Name, Estimator]
 ) -> dict[Name, ChurnModel]:
-    """Fit several classifiers on the same rows, which are encoded and cached only once.
-
-    ``keep`` names further columns that the classifiers read, such as weights.
-    """
+    """Fit several classifiers on the same rows and features, which are learned only once."""
     encoding = FeatureEncoder(spec).fit(training)
-    vectors = encoding.transform(_for_fitting(training)).select("label", "features", *keep)
-    with cached(vectors):
-        fits = [partial(classifier.fit, vectors) for classifier in classifiers.values()]
-        fitted = concurrently(training.sparkSession, fits)
-    return {name: ChurnModel.of(encoding, model) for name, model in zip(classifiers, fitted)}
+    teams = defaultdict(dict)
+    for name, classifier in classifiers.items():
+        teams[_smallest_usable_share(classifier)][name] = classifier
+
+    def fit(team: dict[Name, Estimator]) -> dict[Name, ChurnModel]:
+        return dict(zip(team, _fit_on_shared_vectors(training, encoding, list(team.values()))))
+
+    fitted = concurrently(training.sparkSession, [partial(fit, team) for team in teams.values()])
+    return {name: ChainMap(*fitted)[name] for name in classifiers}
+
+
+def _setting(classifier: Estimator, name: str):
+    is_set = classifier.hasParam(name) and classifier.isDefined(name)
+    return classifier.getOrDefault(name) if is_set else None
+
+
+def _smallest_usable_share(classifier: Estimator) -> float:
+    """A tree cannot split on a value that is rarer than its smallest leaf, so it needs no slot."""
+    return _setting(classifier, "minWeightFractionPerNode") or 0.0
+
+
+def _fit_on_shared_vectors(
+    training: DataFrame, encoding: FeatureEncoding, classifiers: Sequence[Estimator]
+) -> list[ChurnModel]:
+    """Encode the rows once, since every classifier passes over them many times."""
+    encoding = encoding.without_rare_values(min(map(_smallest_usable_share, classifiers)))
+    weights = sorted({_setting(classifier, "weightCol") for classifier in classifiers} - {None})
+    vectors = encoding.transform(spread(training, encoding.training_rows)).select(
+        F.col("label").alias("label", metadata=nominal(2)), "features", *weights
+    )
+    with stored(vectors) as rows:
+        fits = [partial(classifier.fit, rows) for classifier in classifiers]
+        return [ChurnModel.of(encoding, fit) for fit in concurrently(training.sparkSession, fits)]

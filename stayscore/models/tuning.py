@@ -15,6 +15,9 @@ from stayscore.models.scorecard import score_with_each
 from stayscore.models.training import train_side_by_side
 from stayscore.operators.curves import roc_area
 
+# A model ranks customers as well as it ever will long before its weights settle to the last digit.
+SEARCH_TOLERANCE = 1e-4
+
 
 class Penalty(NamedTuple):
     """One setting of the elastic net."""
@@ -34,7 +37,7 @@ def cross_validate(
     """
 
     def score_left_out(number: int) -> DataFrame:
-        classifiers = {place: elastic_net(*penalty) for place, penalty in enumerate(penalties)}
+        classifiers = dict(enumerate(elastic_net(*one, SEARCH_TOLERANCE) for one in penalties))
         models = train_side_by_side(training.where(fold != number), spec, classifiers)
         cards = {place: model.scorecard() for place, model in models.items()}
         scored = score_with_each(training.where(fold == number), cards, "place", ["label"])

@@ -4,20 +4,22 @@ Values compare exactly: case, spaces and Unicode form matter, and empty text is
 columns are handled in one scan, and rows are counted before anything is shuffled.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayscore.functions.categories import cross, translate
-from stayscore.functions.numbers import ratio
+from stayscore.functions.categories import constant, cross, translate
 from stayscore.execution import collect_if_small
 
 # Vocabularies up to this size become constants of the plan; larger ones are joined.
 INLINE_VALUES = 2_000
-PAIR_BLOCK_COLUMNS = 4
+# Columns are first counted in blocks of this many, whose combinations of values are still few.
+BLOCK_COLUMNS = 4
+
+ROW_COUNT = {"rows": "1"}
+LEAVER_COUNTS = {"rows": "1", "positives": "label"}
 
 
 def stack_categories(
@@ -27,6 +29,52 @@ def stack_categories(
     return table.unpivot(list(keep), list(columns), "feature", "category")
 
 
+def _blocks(columns: Sequence[str]) -> list[tuple[str, ...]]:
+    starts = range(0, len(columns), BLOCK_COLUMNS)
+    return [tuple(columns[start : start + BLOCK_COLUMNS]) for start in starts]
+
+
+def _combination_totals(
+    table: DataFrame,
+    groupings: Sequence[Sequence[str]],
+    amounts: Mapping[str, str],
+    group: Sequence[str] = (),
+) -> DataFrame:
+    """Sum the amounts per ``grouping`` of columns, by number, and array of their ``values``."""
+    values = [f"value_{place}" for place in range(max(map(len, groupings)))]
+    cells = [
+        cell
+        for number, grouping in enumerate(groupings)
+        for cell in (F.lit(number), *grouping, *[F.lit(None)] * (len(values) - len(grouping)))
+    ]
+    return (
+        table.select("*", F.stack(F.lit(len(groupings)), *cells).alias("grouping", *values))
+        .groupBy(*group, "grouping", *values)
+        .agg(*[F.sum(F.expr(amount)).alias(name) for name, amount in amounts.items()])
+        .select(*group, *amounts, "grouping", F.array(*values).alias("values"))
+    )
+
+
+def category_totals(
+    table: DataFrame,
+    columns: Sequence[str],
+    amounts: Mapping[str, str] = ROW_COUNT,
+    group: Sequence[str] = (),
+) -> DataFrame:
+    """Sum SQL ``amounts`` per group, column (``feature``) and value (``category``), null included.
+
+    Summing per block of columns first costs a quarter of the hash lookups per input row.
+    """
+    place = F.col("grouping") * BLOCK_COLUMNS + F.col("place")
+    return (
+        _combination_totals(table, _blocks(columns), amounts, group)
+        .select("*", F.posexplode("values").alias("place", "category"))
+        .where(place < len(columns))
+        .groupBy(*group, F.lit(list(columns))[place].alias("feature"), "category")
+        .agg(*[F.sum(name).alias(name) for name in amounts])
+    )
+
+
 def _frequency_rank(*tiebreak: str) -> Column:
     by_frequency = Window.partitionBy("feature").orderBy(F.desc("training_rows"), *tiebreak)
     return (F.row_number().over(by_frequency) - 1).alias("category_index")
@@ -38,10 +86,8 @@ def learn_vocabulary(training: DataFrame, columns: Sequence[str]) -> DataFrame:
     Returns ``feature, category, training_rows, category_index``.
     """
     return (
-        stack_categories(training, columns)
+        category_totals(training, columns, {"training_rows": "1"})
         .where(F.col("category").isNotNull())
-        .groupBy("feature", "category")
-        .agg(F.count("*").alias("training_rows"))
         .select("*", _frequency_rank("category"))
     )
 
@@ -94,42 +140,25 @@ def pair_counts(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     the columns form blocks of four, rows are counted once per pair of blocks (six times), and the
     column pairs are read off those small aggregates.
     """
-    blocks = [
-        tuple(columns[start : start + PAIR_BLOCK_COLUMNS])
-        for start in range(0, len(columns), PAIR_BLOCK_COLUMNS)
-    ]
+    blocks = _blocks(columns)
     groupings = [left + right for left, right in combinations(blocks, 2)] or blocks
-    pairs_of = defaultdict(list)
-    for (place_a, a), (place_b, b) in combinations(enumerate(columns), 2):
-        home = next(grouping for grouping in groupings if a in grouping and b in grouping)
-        pairs_of[home].append(f"struct({place_a} AS a, {place_b} AS b)")
-
-    def grouping_id(grouping: Sequence[str]) -> int:
-        return int("".join("0" if name in grouping else "1" for name in columns), 2)
-
-    pairs = F.coalesce(
-        *[
-            F.when(F.col("grouping") == grouping_id(grouping), F.expr(f"array({', '.join(own)})"))
-            for grouping, own in pairs_of.items()
-        ]
-    )
-    names, values = F.lit(list(columns)), F.col("values")
+    pairs_of = [[] for _ in groupings]
+    for a, b in combinations(columns, 2):
+        number, home = next((n, own) for n, own in enumerate(groupings) if a in own and b in own)
+        pair = {"feature_a": a, "a": home.index(a), "feature_b": b, "b": home.index(b)}
+        pairs_of[number].append(pair)
+    pair_type = "struct<feature_a: string, a: int, feature_b: string, b: int>"
+    pairs = constant(pairs_of, f"array<array<{pair_type}>>")[F.col("grouping")]
     return (
-        labelled.groupingSets([list(grouping) for grouping in groupings], *columns)
-        .agg(
-            F.grouping_id().alias("grouping"),
-            F.count("*").alias("rows"),
-            F.sum("label").alias("positives"),
-        )
-        .select(F.array(*columns).alias("values"), "grouping", "rows", "positives")
+        _combination_totals(labelled, groupings, LEAVER_COUNTS)
         .select("*", F.inline(pairs))
         .groupBy(
-            names[F.col("a")].alias("feature_a"),
-            values[F.col("a")].alias("category_a"),
-            names[F.col("b")].alias("feature_b"),
-            values[F.col("b")].alias("category_b"),
+            "feature_a",
+            F.get("values", "a").alias("category_a"),
+            "feature_b",
+            F.get("values", "b").alias("category_b"),
         )
-        .agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives"))
+        .agg(*[F.sum(name).alias(name) for name in LEAVER_COUNTS])
         .dropna(subset=["category_a", "category_b"])
     )
 
@@ -139,22 +168,20 @@ def drift(recent: DataFrame, base: DataFrame, columns: Sequence[str], period: st
 
     Null is a value of its own. Returns ``period, feature, rows, distance``.
     """
-    base_counts = stack_categories(base, columns).groupBy("feature", "category").count()
-    base_shares = base_counts.select(
+    rows = F.col("rows")
+    base_shares = category_totals(base, columns).select(
         F.struct("feature", "category").alias("value"),
-        (F.col("count") / F.sum("count").over(Window.partitionBy("feature"))).alias("base_share"),
+        (rows / F.sum(rows).over(Window.partitionBy("feature"))).alias("base_share"),
     )
-    period_rows = F.sum("count").over(Window.partitionBy(period, "feature"))
+    share = rows / F.sum(rows).over(Window.partitionBy(period, "feature"))
     # Shares sum to 1 on both sides, so half the absolute differences equal the gains alone, and
     # values that a period lacks need no rows.
-    gain = F.greatest(ratio(F.col("count"), period_rows) - F.zeroifnull("base_share"), F.lit(0.0))
+    gain = F.greatest(share - F.zeroifnull("base_share"), F.lit(0.0))
     return (
-        stack_categories(recent, columns, [period])
-        .groupBy(period, "feature", "category")
-        .count()
+        category_totals(recent, columns, group=[period])
         .withColumn("value", F.struct("feature", "category"))
         .join(base_shares, "value", "left")
         .withColumn("gain", gain)
         .groupBy(period, "feature")
-        .agg(F.sum("count").alias("rows"), F.least(F.sum("gain"), F.lit(1.0)).alias("distance"))
+        .agg(F.sum(rows).alias("rows"), F.least(F.sum("gain"), F.lit(1.0)).alias("distance"))
     )

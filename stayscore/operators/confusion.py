@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stayscore.functions.metrics import CELLS, confusion_counts, metric, metric_text
 from stayscore.functions.numbers import ratio
-from stayscore.operators.categories import stack_categories
+from stayscore.operators.categories import category_totals
 
 # Captions of the counts and metrics in report tables.
 CAPTIONS = {
@@ -127,11 +127,7 @@ def confusion_by_segment(
     """
     per_customer = confusion(scored, [*group, "customer_id"])
     joined = per_customer.join(customers.select("customer_id", *columns), "customer_id")
-    return (
-        stack_categories(joined, columns, [*group, *CELLS])
-        .groupBy(*group, "feature", "category")
-        .agg(*[F.sum(cell).alias(cell) for cell in CELLS])
-    )
+    return category_totals(joined, columns, {cell: cell for cell in CELLS}, group)
 
 
 def head_to_head(verdicts: DataFrame) -> DataFrame:

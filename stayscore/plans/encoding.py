@@ -89,6 +89,7 @@ def build_feature_table(
     names.coalesce(1).write.parquet(f"{output_dir}/slots", mode="overwrite")
 
     keep = ["customer_id", "split", "label"]
-    vectors = encoding.transform(spread(examples, "customer_id")).select(*keep, "features")
+    vectors = encoding.transform(spread(examples, encoding.training_rows))
+    vectors = vectors.select(*keep, "features")
     vectors.write.partitionBy("split").parquet(f"{output_dir}/vectors", mode="overwrite")
     return nonzero_slots(spark.read.schema(vectors.schema).parquet(f"{output_dir}/vectors"), keep)

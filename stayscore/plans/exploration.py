@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.columns import CATEGORY_COLUMNS, NUMBER_COLUMNS
-from stayscore.execution import spread
 from stayscore.functions.numbers import ratio
 from stayscore.functions.risk import label
-from stayscore.operators.categories import drift, pair_counts, stack_categories
+from stayscore.operators.categories import (
+    LEAVER_COUNTS,
+    category_totals,
+    drift,
+    pair_counts,
+    stack_categories,
+)
 from stayscore.operators.changes import upserts
 from stayscore.operators.cleaning import with_numbers
 from stayscore.operators.quantiles import exact_medians, quantile_bins, stack_numbers
@@ -35,13 +40,14 @@ def count_past_first_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each text column's nulls, blanks and distinct values, to see which are categories."""
-    customers = spread(read_table(spark, data_dir, "subscribers"), "customer_id")
+    customers = read_table(spark, data_dir, "subscribers")
     text_columns = [name for name, data_type in customers.dtypes if data_type == "string"]
-    value, rows = F.col("category"), F.col("count")
+    # Free text is counted column by column: in a block it would make every combination unique.
+    free_text = stack_categories(customers, sorted(set(text_columns) - set(CATEGORY_COLUMNS)))
+    value, rows = F.col("category"), F.col("rows")
     return (
-        stack_categories(customers, text_columns)
-        .groupBy("feature", "category")
-        .count()
+        category_totals(customers, CATEGORY_COLUMNS)
+        .unionByName(free_text.groupBy("feature", "category").agg(F.count("*").alias("rows")))
         .groupBy(F.col("feature").alias("column_name"))
         .agg(
             F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("null_values"),
@@ -74,8 +80,8 @@ def approx_quantile_bins(spark: SparkSession, data_dir: str, bins: int = 10) ->
 
 def churn_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the customers with each category value, null included, and the share that left."""
-    values = stack_categories(_labelled(spark, data_dir), CATEGORY_COLUMNS, ["label"])
-    return _with_churn_rate(_count_leavers(values, "feature", "category"))
+    counts = category_totals(_labelled(spark, data_dir), CATEGORY_COLUMNS, LEAVER_COUNTS)
+    return _with_churn_rate(counts)
 
 
 def category_pair_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +94,14 @@ def churn_by_tenure_month(spark: SparkSession, data_dir: str, last_month: int =
 
     Longer tenures count as ``last_month``; null and negative ones are left out.
     """
-    tenures = (
-        read_table(spark, data_dir, "subscribers")
+    counts = (
+        _labelled(spark, data_dir)
         .where(F.col("tenure") >= 0)
-        .select(F.least("tenure", F.lit(last_month)).alias("tenure_month"), label().alias("label"))
+        .groupBy(F.least("tenure", F.lit(last_month)).alias("tenure_month"))
+        .agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
     )
     months = spark.range(last_month + 1).select(F.col("id").cast("int").alias("tenure_month"))
-    counts = months.join(_count_leavers(tenures, "tenure_month"), "tenure_month", "left")
-    return _with_churn_rate(counts.fillna(0))
+    return _with_churn_rate(months.join(counts, "tenure_month", "left").fillna(0))
 
 
 def category_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +118,7 @@ def category_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers = spread(read_table(spark, data_dir, "subscribers"), "customer_id")
-    return customers.withColumn("label", label())
+    return read_table(spark, data_dir, "subscribers").withColumn("label", label())
 
 
 def _labelled_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +126,6 @@ def _labelled_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_numbers(customers, NUMBER_COLUMNS, ["label"])
 
 
-def _count_leavers(labelled: DataFrame, *group: str) -> DataFrame:
-    return labelled.groupBy(*group).agg(
-        F.count("*").alias("rows"), F.sum("label").alias("positives")
-    )
-
-
 def _with_churn_rate(counts: DataFrame) -> DataFrame:
     renamed = counts.withColumnsRenamed({"rows": "customers", "positives": "churned"})
     return renamed.withColumn("churn_rate", ratio(F.col("churned"), F.col("customers")))

@@ -62,11 +62,10 @@ def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A column's indicators add up to the intercept, so compare weights within a column only.
     """
-    training = training_side(_examples(spark, data_dir))
-    model, rows = concurrently(spark, [lambda: train(training), training.count])
+    model = train(training_side(_examples(spark, data_dir)))
     iterations, converged = model.convergence()
     print(f"The fit {'converged' if converged else 'did not converge'} in {iterations} iterations")
-    return _weight_table(spark, model).fillna(rows, ["training_rows"])
+    return _weight_table(spark, model)
 
 
 def elastic_net_weights(
@@ -121,6 +120,6 @@ def _weight_table(spark: SparkSession, model: ChurnModel) -> DataFrame:
     rows = [(*slot, weight) for slot, weight in zip(model.encoding.slots, weights, strict=True)]
     return local_table(
         spark,
-        [*rows, ("intercept", None, None, model.classifier.intercept)],
+        [*rows, ("intercept", None, model.encoding.training_rows, model.classifier.intercept)],
         "feature string, category string, training_rows bigint, weight double",
     )

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscore.execution import spread
 from stayscore.functions.risk import baseline_log_odds, comparable, is_above_zero, label, logistic
 from stayscore.models.features import usable
 from stayscore.models.scorecard import newest_scorecard, read_scorecards, score_with_each
@@ -64,7 +63,7 @@ def scorecard_scores(
     """
     folder = f"{output_dir or fresh_folder(spark, 'scorecards')}/scores"
     cards = read_scorecards(spark, data_dir)
-    customers = usable(spread(read_table(spark, data_dir, "subscribers"), "customer_id"))
+    customers = usable(read_table(spark, data_dir, "subscribers"))
     scores = score_with_each(customers, cards, "scorecard_id", ["customer_id"]).select(
         F.col("scorecard_id").cast("bigint"),
         "customer_id",

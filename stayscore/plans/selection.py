@@ -126,7 +126,7 @@ def compare_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what balancing the training set does to the results on untouched test customers.
 
     A row that is dropped or repeated enters the fit with its number of copies as a weight. That
-    gives the same model as moving the rows would, from one cached training set.
+    gives the same model as moving the rows would, from one encoded training set.
     """
     examples = _examples(spark, data_dir)
     training = training_side(examples)
@@ -135,7 +135,7 @@ def compare_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = {"none": F.lit(1), "under": under, "over": over}
     weighted = training.withColumns(copies)
     classifiers = {name: UnpenalisedLogistic(weight_column=name) for name in copies}
-    models = train_side_by_side(weighted, FULL_FEATURES, classifiers, keep=list(copies))
+    models = train_side_by_side(weighted, FULL_FEATURES, classifiers)
 
     cards = {name: model.scorecard() for name, model in models.items()}
     scored = score_with_each(held_out_side(examples), cards, "sampling", ["label"])

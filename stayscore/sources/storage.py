@@ -60,6 +60,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A fresh shared folder with a random name, which is removed again when the block ends."""
+    folder = fresh_folder(spark, "scratch")
+    file_system, located = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(located, True)
+
+
 class Versions:
     """Numbered subfolders of ``root`` that become visible only once they are complete.
 

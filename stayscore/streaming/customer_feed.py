@@ -8,7 +8,7 @@ from stayscore.columns import CATEGORY_COLUMNS
 from stayscore.functions.risk import baseline_log_odds, logistic
 from stayscore.models.features import clean_inputs, prepare_examples
 from stayscore.models.training import ChurnModel, train
-from stayscore.operators.categories import stack_categories
+from stayscore.operators.categories import category_totals, stack_categories
 from stayscore.operators.changes import CHANGE_ORDER, is_delete, upserts
 from stayscore.operators.ordering import latest_per_key
 from stayscore.operators.splitting import training_side
@@ -133,9 +133,9 @@ def stream_unseen_categories(
     output_dir = output_dir or fresh_folder(spark, "unseen-categories")
     stored = Versions(spark, f"{output_dir}/known")
     if stored.latest() is None:
-        values = stack_categories(read_table(spark, data_dir, "subscribers"), CATEGORY_COLUMNS)
+        values = category_totals(read_table(spark, data_dir, "subscribers"), CATEGORY_COLUMNS)
         with stored.publish() as folder:
-            values.distinct().write.parquet(folder)
+            values.write.parquet(folder)
     known = spark.read.schema("feature string, category string").parquet(stored.latest())
     updates = read_feed(spark, data_dir, "subscriber_updates")
     runner.finish(start_unseen_categories(updates, known, output_dir))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stayscore.execution import spread
 from stayscore.functions.risk import label
 from stayscore.sources import exports
 from stayscore.sources.storage import Versions, exists, fresh_folder
@@ -25,7 +24,7 @@ class IntakeTables:
 
     def append(self, lines: DataFrame, batch_id: int) -> None:
         """Parse and store a batch of numbered lines. The text is read and parsed once."""
-        parsed = exports.for_storage(exports.parse_lines(spread(lines, *exports.LINE_KEY)))
+        parsed = exports.for_storage(exports.parse_lines(lines))
         is_good = F.col("reason").isNull()
         with self._batches.publish(batch_id) as folder:
             write_triaged(parsed, is_good, f"{folder}/lines")
