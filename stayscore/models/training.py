@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.execution import cached, concurrently, spread
+from stayscore.execution import concurrently, spread, stored
 from stayscore.functions.risk import logistic, prediction
 from stayscore.models.classifiers import UnpenalisedLogistic
 from stayscore.models.features import (
