@@ -1,5 +1,6 @@
-"""Helpers for how work is run: caching, parallelism and size-checked broadcasts."""
+"""Helpers for how work is run: parallelism, caching and size-checked broadcasts."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stayscore.sources.storage import fresh_folder, scratch_folder
+from stayscore.sources.storage import fresh_folder
 
 BROADCAST_ROWS = 100_000
+# Common Parquet writers put up to this many rows into one row group, which one task has to read.
 ROW_GROUP_ROWS = 2**20
-ROWS_WORTH_A_TASK = 30_000
+ROWS_WORTH_A_TASK = 25_000
 CONCURRENT_ACTIONS = 4
 
 Result = TypeVar("Result")
@@ -28,28 +30,22 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(table: DataFrame, rows: int) -> DataFrame:
-    """Deal a small table of about ``rows`` rows out to several cores, ahead of costly work.
+def rows_per_core(spark: SparkSession, rows: int) -> int:
+    """A file size, in rows, at which reading ``rows`` rows back keeps all cores busy."""
+    return max(ROWS_WORTH_A_TASK, math.ceil(rows / spark.sparkContext.defaultParallelism))
 
-    A table that fits one Parquet row group is read by a single task. Larger tables are split by the
-    scan and are returned as they are, without a shuffle.
-    """
-    if rows > ROW_GROUP_ROWS:
-        return table
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(min(cores, 1 + rows // ROWS_WORTH_A_TASK))
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a Parquet table out to all cores if it may have too few row groups to occupy them.
 
-@contextmanager
-def stored(table: DataFrame) -> Iterator[DataFrame]:
-    """Keep a table in the shared checkpoint folder for the length of a block.
-
-    This cuts the lineage: iterative work ships small tasks, and a lost executor costs a reread
-    instead of a recomputation.
+    This pays ahead of work that costs far more than a shuffle, such as parsing text. The rows are
+    counted from the file footers. A larger table is split by its scan and is returned as it is.
     """
-    with scratch_folder(table.sparkSession) as folder:
-        table.write.parquet(folder)
-        yield table.sparkSession.read.schema(table.schema).parquet(folder)
+    rows = table.count()
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if rows <= ROWS_WORTH_A_TASK or rows > cores * ROW_GROUP_ROWS // 2:
+        return table
+    return table.repartition(cores)
 
 
 @contextmanager

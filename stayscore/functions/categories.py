@@ -1,7 +1,7 @@
 """Expressions that derive and translate category values."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,14 +19,21 @@ def constant(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
-def translate(category: Column, mapping: Mapping[str, float], value_type: str) -> Column:
-    """The value that ``mapping`` holds for a category; null for null and unknown categories.
+def array_of(elements: Sequence[Column], type_if_empty: str) -> Column:
+    """An array of the given elements, which still has an element type if there are none."""
+    return F.array(*elements) if elements else constant([], f"array<{type_if_empty}>")
 
-    Spark searches a map from its start, so put the most frequent categories first.
+
+def translate(category: Column, mapping: Mapping[str, float], default: float) -> Column:
+    """The number that ``mapping`` holds for a category; ``default`` for null and unknown ones.
+
+    The result has the type of ``default``. Spark searches a map from its start, so put the most
+    frequent categories first.
     """
     entries = [{"key": key, "value": value} for key, value in mapping.items()]
-    entry_type = f"struct<key: string, value: {value_type}>"
-    return F.map_from_entries(constant(entries, f"array<{entry_type}>"))[category]
+    value_type = "int" if isinstance(default, int) else "double"
+    table = constant(entries, f"array<struct<key: string, value: {value_type}>>")
+    return F.coalesce(F.map_from_entries(table)[category], F.lit(default))
 
 
 def cross(first: Column, second: Column) -> Column:

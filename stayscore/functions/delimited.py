@@ -1,30 +1,35 @@
 """Strict RFC 4180 handling of single CSV lines.
 
-Spark's CSV reader repairs stray quotes silently and needs the number of fields in advance. Intake
-has to reject such lines instead, and type inference has to look at lines of any width.
+Spark's CSV reader repairs stray quotes silently, drops empty lines and needs the number of fields
+in advance. Intake has to report such lines instead, and type inference has to look at lines of any
+width.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_PLAIN_TEXT = r'[^",]*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_TEXT_AFTER_COMMA = rf',"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+'
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if the line's quoting is broken."""
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_LINE), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    )
+    """The fields of a line without their outer quotes; null if the line's quoting is broken.
 
+    Inner quotes are still doubled, which does not matter for fields that are read as numbers.
+    """
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_TEXT_AFTER_COMMA))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), with_quotes)
 
-def unquote(field: Column) -> Column:
-    """The text of a field from :func:`split_fields`, without its quoting."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+def field_text(field: Column) -> Column:
+    """The text of a field from :func:`split_fields`."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def field_value(field: Column) -> Column:
-    """Like :func:`unquote`, with null for an empty field, quoted or not."""
-    return F.when(~field.isin("", '""'), unquote(field))
+    """Like :func:`field_text`, with null for an empty field, quoted or not."""
+    return F.when(field != "", field_text(field))

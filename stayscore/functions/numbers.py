@@ -1,6 +1,6 @@
 """Reading numbers out of text and bounding them, with null for anything that is not a number."""
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,14 +12,11 @@ _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z
 _INTEGER = r"\A[+-]?[0-9]++\z"
 
 
-def is_finite(number: Column) -> Column:
-    """True for ordinary numbers, false for NaN and infinities, null for null."""
-    return F.abs(number.cast("double")) <= sys.float_info.max
-
-
 def finite_or_null(number: Column) -> Column:
     """The number as a double, with NaN and infinities turned into null."""
-    return F.when(is_finite(number), number.cast("double"))
+    # This remainder leaves finite numbers as they are and makes infinities NaN. Unlike a test
+    # followed by a use, it evaluates a costly argument only once.
+    return F.nanvl(number.cast("double") % math.inf, F.lit(None).cast("double"))
 
 
 def parse_decimal(text: Column) -> Column:

@@ -44,19 +44,17 @@ def logistic(log_odds: Column) -> Column:
 
 def log_loss(log_odds: Column, outcome: Column) -> Column:
     """Negative log-likelihood of a 0/1 outcome, in a form that cannot overflow."""
-    return (
-        F.greatest(log_odds, F.lit(0.0)) - outcome * log_odds + F.log1p(F.exp(-F.abs(log_odds)))
-    )
+    return F.greatest(log_odds, F.lit(0.0)) - outcome * log_odds + F.log1p(F.exp(-F.abs(log_odds)))
 
 
 def comparable(log_odds: Column) -> Column:
-    """Log-odds cut to the precision at which they are ranked."""
-    return F.round(log_odds, LOG_ODDS_DECIMALS)
+    """Log-odds in whole steps of the precision at which they are ranked."""
+    return F.rint(log_odds * 10.0**LOG_ODDS_DECIMALS)
 
 
 def is_above_zero(log_odds: Column) -> Column:
-    """``comparable(log_odds) > 0`` without the cost of decimal arithmetic on every row."""
-    return log_odds >= 0.5 / 10**LOG_ODDS_DECIMALS
+    """Whether log-odds are positive by more than floating-point noise."""
+    return comparable(log_odds) > 0
 
 
 def prediction(probability: Column, threshold: float = DECISION_THRESHOLD) -> Column:

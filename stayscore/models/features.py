@@ -1,11 +1,13 @@
 """Which columns a model uses, and how they become a feature vector."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -13,11 +15,13 @@ from pyspark.sql import functions as F
 
 from stayscore.columns import CATEGORY_COLUMNS
 from stayscore.errors import ConfigurationError, TrainingDataError
-from stayscore.execution import collect_if_small, concurrently
+from stayscore.execution import collect_if_small, concurrently, rows_per_core
+from stayscore.functions.categories import array_of, translate
 from stayscore.functions.risk import label
 from stayscore.operators.categories import category_totals, index_of
 from stayscore.operators.cleaning import fill_missing, learn_fills, with_numbers
 from stayscore.operators.splitting import Holdout
+from stayscore.sources.storage import scratch_folder
 from stayscore.sources.tables import require_columns
 
 # A model keeps one weight per category value in memory, which bounds the vocabulary.
@@ -108,6 +112,15 @@ class Slot(NamedTuple):
         return self.feature if self.category is None else f"{self.feature}={self.category}"
 
 
+def _vector_metadata(slots: Sequence[Slot]) -> dict:
+    """Column metadata that tells MLlib a vector's size, and its trees which slots are 0 or 1."""
+    kinds = {"binary": [], "numeric": []}
+    for place, slot in enumerate(slots):
+        kinds["numeric" if slot.category is None else "binary"].append({"idx": place})
+    attributes = {kind: own for kind, own in kinds.items() if own}
+    return {"ml_attr": {"num_attrs": len(slots), "attrs": attributes}}
+
+
 class FeatureEncoding(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Learned category values and medians, as a pipeline stage for cleaned records.
 
@@ -144,6 +157,12 @@ class FeatureEncoding(Model, DefaultParamsReadable, DefaultParamsWritable):
         """The training median of each imputed column."""
         return self.getOrDefault(self.medians)
 
+    @property
+    def spec(self) -> FeatureSpec:
+        """The roles of the input columns, for cleaning records ahead of this stage."""
+        numeric = self.getOrDefault(self.numeric)
+        return FeatureSpec(tuple(self.vocabulary), tuple(numeric), tuple(self.fills))
+
     @property
     def number_columns(self) -> dict[str, str]:
         """For each number feature, the column that holds it without gaps."""
@@ -197,6 +216,39 @@ class FeatureEncoding(Model, DefaultParamsReadable, DefaultParamsWritable):
         ]
         return fill_missing(records, self.fills).select("*", *indexes)
 
+    @contextmanager
+    def stored_vectors(self, training: DataFrame, keep: Sequence[Column]) -> Iterator[DataFrame]:
+        """The ``features`` of the training rows, in the shared folder for the length of a block.
+
+        A fit passes over its rows many times. Storing them cuts the lineage, so that a lost
+        executor costs a reread, and it lets plain array expressions lay the vectors out as Parquet
+        holds them, at a third of the cost of :meth:`transform`.
+        """
+        spark, slots = training.sparkSession, self.slots
+        places = {name: {} for name in self.features}
+        for place, slot in enumerate(slots):
+            places[slot.feature][slot.category] = place
+        indicators = [translate(F.col(name), places[name], -1) for name in self.vocabulary]
+        number_places = [F.lit(places[name][None]) for name in self.number_columns]
+        numbers = [F.col(column) for column in self.number_columns.values()]
+        ones = F.array_repeat(F.lit(1.0), F.size("_indices") - len(numbers))
+        sparse_vector = F.struct(
+            F.lit(0).cast("tinyint").alias("type"),
+            F.lit(len(slots)).alias("size"),
+            F.col("_indices").alias("indices"),
+            F.concat(ones, array_of(numbers, "double")).alias("values"),
+        )
+        rows = (
+            fill_missing(training, self.fills)
+            .withColumn("_indices", F.array_remove(F.array(*indicators, *number_places), -1))
+            .select(*keep, sparse_vector.alias("features"))
+        )
+        schema = rows.schema[:-1].add("features", VectorUDT(), metadata=_vector_metadata(slots))
+        with scratch_folder(spark) as folder:
+            file_rows = rows_per_core(spark, self.training_rows)
+            rows.write.option("maxRecordsPerFile", file_rows).parquet(folder)
+            yield spark.read.schema(schema).parquet(folder)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         encoded = [name for name, values in self.vocabulary.items() if values]
         vectors = [f"{name}_vec" for name in encoded]

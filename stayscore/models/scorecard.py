@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from stayscore.columns import CATEGORY_COLUMNS, NUMBER_COLUMNS
 from stayscore.errors import InputError
 from stayscore.execution import collect_if_small
-from stayscore.functions.categories import translate
+from stayscore.functions.categories import array_of, translate
 from stayscore.functions.risk import LOG_ODDS_DECIMALS, comparable, is_above_zero, logistic
 from stayscore.sources.tables import read_table
 
 # Terms are model parameters and are held in memory, like the coefficients of any other model.
 MAX_TERMS = 500_000
+NOISE = 1 / 10**LOG_ODDS_DECIMALS
 
 
 @dataclass(frozen=True)
@@ -36,20 +37,24 @@ class Scorecard:
         """The input columns, categories first."""
         return [*self.category_weights, *self.number_weights]
 
+    @property
+    def features_in_use(self) -> list[str]:
+        """The input columns that can add any points. No others have to be read."""
+        categories = [name for name, own in self.category_weights.items() if any(own.values())]
+        return categories + [name for name, weight in self.number_weights.items() if weight]
+
     def points(self, feature: str, value: Column | None = None) -> Column:
         """What a feature adds to the log-odds, for the record's own value or for ``value``."""
         value = F.col(feature) if value is None else value
+        if feature in self.category_weights:
+            return translate(value, self.category_weights[feature], 0.0)
         if feature in self.fills:
             value = F.coalesce(value, F.lit(self.fills[feature]))
-        if feature in self.number_weights:
-            return value * self.number_weights[feature]
-        if not self.category_weights[feature]:
-            return F.lit(0.0)
-        return F.coalesce(translate(value, self.category_weights[feature], "double"), F.lit(0.0))
+        return value * self.number_weights[feature]
 
     def log_odds(self, without: Sequence[str] = ()) -> Column:
         """The intercept plus the points of all features but those in ``without``."""
-        used = [feature for feature in self.features if feature not in without]
+        used = [feature for feature in self.features_in_use if feature not in without]
         return sum(map(self.points, used), F.lit(self.intercept))
 
 
@@ -95,8 +100,8 @@ def score_with_each(
         F.struct(F.lit(key).alias(name), card.log_odds().alias("log_odds"))
         for key, card in cards.items()
     ]
-    no_scores = F.array().cast(f"array<struct<{name}: int, log_odds: double>>")
-    scored = records.select(*keep, F.inline(F.array(*scores) if scores else no_scores))
+    scores = array_of(scores, f"struct<{name}: int, log_odds: double>")
+    scored = records.select(*keep, F.inline(scores))
     return scored.withColumn("probability", logistic(F.col("log_odds")))
 
 
@@ -108,20 +113,41 @@ def _averages(records: DataFrame, columns: Mapping) -> dict:
     return {key: mean or 0.0 for key, mean in zip(columns, means)}
 
 
+def _mean_points(records: DataFrame, card: Scorecard) -> dict[str, float]:
+    return _averages(records, {feature: card.points(feature) for feature in card.features_in_use})
+
+
+def _effects(records: DataFrame, card: Scorecard) -> tuple[float, dict[str, Column]]:
+    """The mean log-odds over ``records``, and the effect of each feature that has any weight.
+
+    A category value has the same effect in every row, so that is worked out here and looked up.
+    """
+    means = _mean_points(records, card)
+    effects = {}
+    for feature, mean in means.items():
+        if feature in card.number_weights:
+            effect = card.points(feature) - mean
+            effects[feature] = F.when(F.abs(effect) <= NOISE, 0.0).otherwise(effect)
+        else:
+            weights = card.category_weights[feature]
+            known = {value: _denoised(weight - mean) for value, weight in weights.items()}
+            effects[feature] = translate(F.col(feature), known, _denoised(-mean))
+    return card.intercept + sum(means.values()), effects
+
+
+def _denoised(effect: float) -> float:
+    return effect if abs(effect) > NOISE else 0.0
+
+
 def with_effects(records: DataFrame, card: Scorecard) -> DataFrame:
     """Add ``base_value`` and ``<feature>_effect``, which together sum to the log-odds.
 
     An effect is a feature's points minus their mean over ``records``: its exact Shapley value in a
     linear model. Effects that are mere floating-point noise become 0.
     """
-    points = {f"{feature}_effect": card.points(feature) for feature in card.features}
-    means = _averages(records, points)
-    centred = records.withColumn("base_value", F.lit(card.intercept + sum(means.values())))
-    centred = centred.withColumns({name: own - means[name] for name, own in points.items()})
-    noise = 1 / 10**LOG_ODDS_DECIMALS
-    return centred.withColumns(
-        {name: F.when(F.abs(name) <= noise, 0.0).otherwise(F.col(name)) for name in points}
-    )
+    base_value, effects = _effects(records, card)
+    columns = {f"{feature}_effect": effects.get(feature, F.lit(0.0)) for feature in card.features}
+    return records.withColumns({"base_value": F.lit(base_value)} | columns)
 
 
 def top_reasons(records: DataFrame, card: Scorecard, key: str, count: int) -> DataFrame:
@@ -129,19 +155,19 @@ def top_reasons(records: DataFrame, card: Scorecard, key: str, count: int) -> Da
 
     Returns ``key, reason_rank, feature, effect``; ties go by feature name.
     """
+    means = _mean_points(records, card)
+    effects = {f"{feature}_effect": card.points(feature) - mean for feature, mean in means.items()}
     reasons = [
         F.struct(
-            -comparable(F.col(f"{feature}_effect")),
-            F.lit(feature).alias("feature"),
-            F.col(f"{feature}_effect").alias("effect"),
+            -comparable(F.col(name)), F.lit(feature).alias("feature"), F.col(name).alias("effect")
         )
-        for feature in card.features
+        for feature, name in zip(means, effects)
     ]
-    strongest = F.slice(F.sort_array(F.array(*reasons)), 1, count)
+    reasons = array_of(reasons, "struct<col1: double, feature: string, effect: double>")
     return (
-        with_effects(records, card)
-        .where(is_above_zero(card.log_odds()))
-        .select(key, F.posexplode(strongest).alias("place", "reason"))
+        records.where(is_above_zero(card.log_odds()))
+        .withColumns(effects)
+        .select(key, F.posexplode(F.slice(F.sort_array(reasons), 1, count)).alias("place", "reason"))
         .where(is_above_zero(F.col("reason.effect")))
         .select(key, (F.col("place") + 1).alias("reason_rank"), "reason.feature", "reason.effect")
     )
@@ -154,7 +180,12 @@ def mean_absolute_effects(
     points = {
         (card_id, feature): card.points(feature)
         for card_id, card in cards.items()
-        for feature in card.features
+        for feature in card.features_in_use
     }
     means = _averages(records, points)
-    return _averages(records, {key: F.abs(own - means[key]) for key, own in points.items()})
+    moves = _averages(records, {key: F.abs(own - means[key]) for key, own in points.items()})
+    return {
+        (card_id, feature): moves.get((card_id, feature), 0.0)
+        for card_id, card in cards.items()
+        for feature in card.features
+    }

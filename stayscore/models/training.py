@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.execution import concurrently, spread, stored
+from stayscore.execution import concurrently
 from stayscore.functions.risk import logistic, prediction
 from stayscore.models.classifiers import UnpenalisedLogistic
 from stayscore.models.features import (
@@ -152,9 +152,7 @@ def _fit_on_shared_vectors(
     """Encode the rows once, since every classifier passes over them many times."""
     encoding = encoding.without_rare_values(min(map(_smallest_usable_share, classifiers)))
     weights = sorted({_setting(classifier, "weightCol") for classifier in classifiers} - {None})
-    vectors = encoding.transform(spread(training, encoding.training_rows)).select(
-        F.col("label").alias("label", metadata=nominal(2)), "features", *weights
-    )
-    with stored(vectors) as rows:
+    keep = [F.col("label").alias("label", metadata=nominal(2)), *map(F.col, weights)]
+    with encoding.stored_vectors(training, keep) as rows:
         fits = [partial(classifier.fit, rows) for classifier in classifiers]
         return [ChurnModel.of(encoding, fit) for fit in concurrently(training.sparkSession, fits)]

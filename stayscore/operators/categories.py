@@ -10,8 +10,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayscore.functions.categories import constant, cross, translate
 from stayscore.execution import collect_if_small
+from stayscore.functions.categories import constant, cross, translate
 
 # Vocabularies up to this size become constants of the plan; larger ones are joined.
 INLINE_VALUES = 2_000
@@ -129,8 +129,7 @@ def with_indexes(
 
 def index_of(category: Column, known: Sequence[str]) -> Column:
     """The place of a value among the ``known`` ones, or their number if it is null or unknown."""
-    places = {value: place for place, value in enumerate(known)}
-    return F.coalesce(translate(category, places, "int"), F.lit(len(known)))
+    return translate(category, {value: place for place, value in enumerate(known)}, len(known))
 
 
 def pair_counts(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:

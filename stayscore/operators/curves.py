@@ -7,7 +7,7 @@ a table with about the same probabilities that is cheaper to scan, used to balan
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.functions.metrics import metric
@@ -141,18 +141,13 @@ def decile_lift(
     shared exactly between deciles and between tasks.
     """
     sliced = with_slices(scored, -F.col("probability"), F.col(key), shaped_like=shaped_like)
-    placed = running_totals(sliced, group, [F.desc("probability"), key], {"rows": F.lit(1)})
+    amounts = {"rows": F.lit(1), "positives": F.col("label")}
+    placed = running_totals(sliced, group, [F.desc("probability"), key], amounts)
     decile = F.expr("1 + 10 * (running_rows - 1) div all_rows").cast("int")
-    deciles = placed.groupBy(*group, decile.alias("decile")).agg(
-        F.count("*").alias("scores"), F.sum("label").alias("positives")
-    )
-    whole_group = Window.partitionBy(*group)
-    all_positives = F.sum("positives").over(whole_group)
-    overall_rate = all_positives / F.sum("scores").over(whole_group)
-    so_far = F.sum("positives").over(whole_group.orderBy("decile"))
-    return deciles.withColumns(
-        {
-            "lift": ratio(F.col("positives") / F.col("scores"), overall_rate),
-            "captured": ratio(so_far, all_positives),
-        }
+    all_positives = F.max("all_positives")
+    return placed.groupBy(*group, decile.alias("decile")).agg(
+        F.count("*").alias("scores"),
+        F.sum("label").alias("positives"),
+        ratio(F.avg("label"), all_positives / F.max("all_rows")).alias("lift"),
+        ratio(F.max("running_positives"), all_positives).alias("captured"),
     )

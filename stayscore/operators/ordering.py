@@ -12,8 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayscore.functions import draws
 from stayscore.execution import task_count
+from stayscore.functions import draws
 
 SLICE = "slice"
 SLICES_PER_TASK = 4
@@ -77,6 +77,9 @@ def running_totals(
 
     ``slice`` must never fall along ``order``, and the group columns must not be null.
     """
+    # If the slice could be null, Spark would filter one side of the join below for that, and the
+    # two sides could no longer share the shuffles that led to ``sliced``.
+    sliced = sliced.fillna({SLICE: 0})
     part = [*group, SLICE]
     whole_group = Window.partitionBy(*group)
     so_far = whole_group.orderBy(SLICE)

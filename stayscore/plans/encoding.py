@@ -81,15 +81,14 @@ def build_feature_table(
     every slot to ``<output_dir>/slots``.
     """
     output_dir = output_dir or fresh_folder(spark, "features")
-    examples = prepare_examples(read_table(spark, data_dir, "subscribers"))
-    encoding = FeatureEncoder().fit(training_side(examples))
+    customers = read_table(spark, data_dir, "subscribers")
+    encoding = FeatureEncoder().fit(training_side(prepare_examples(customers)))
 
     slots = [(n, slot.name, slot.feature, slot.category) for n, slot in enumerate(encoding.slots)]
     names = local_table(spark, slots, "slot int, name string, feature string, category string")
     names.coalesce(1).write.parquet(f"{output_dir}/slots", mode="overwrite")
 
     keep = ["customer_id", "split", "label"]
-    vectors = encoding.transform(spread(examples, encoding.training_rows))
-    vectors = vectors.select(*keep, "features")
+    vectors = encoding.transform(prepare_examples(spread(customers))).select(*keep, "features")
     vectors.write.partitionBy("split").parquet(f"{output_dir}/vectors", mode="overwrite")
     return nonzero_slots(spark.read.schema(vectors.schema).parquet(f"{output_dir}/vectors"), keep)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.columns import CATEGORY_COLUMNS, FEATURE_COLUMNS
+from stayscore.execution import spread
 from stayscore.functions.numbers import finite_or_null, to_number
 from stayscore.operators.changes import apply_changes
 from stayscore.sources import exports
@@ -37,7 +38,7 @@ def quarantine_export_lines(
 ) -> DataFrame:
     """Store and list the archived CSV lines that cannot be loaded, so their sender can fix them."""
     folder = f"{output_dir or fresh_folder(spark, 'export-lines')}/quarantine"
-    lines = read_table(spark, data_dir, "export_lines")
+    lines = spread(read_table(spark, data_dir, "export_lines"))
     rejected = exports.rejected(exports.parse_lines(lines))
     rejected.write.parquet(folder, mode="overwrite")
     return spark.read.schema(rejected.schema).parquet(folder)
@@ -45,7 +46,7 @@ def quarantine_export_lines(
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each archived CSV file's column types, to see where junk turns numbers into text."""
-    return exports.infer_types(read_table(spark, data_dir, "export_lines"))
+    return exports.infer_types(spread(read_table(spark, data_dir, "export_lines")))
 
 
 def validate_model_inputs(

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from stayscore.columns import RECORD_TYPES
 from stayscore.errors import InputError
-from stayscore.functions.delimited import field_value, split_fields, unquote
-from stayscore.functions.numbers import parse_decimal, parse_integer
 from stayscore.execution import broadcast_if_small, collect_if_small
+from stayscore.functions.delimited import field_text, field_value, split_fields
+from stayscore.functions.numbers import parse_decimal, parse_integer
 
 LINE_KEY = ("file_id", "line_no")
 MAX_COLUMNS = 10_000
@@ -92,10 +92,12 @@ def number_lines(located: DataFrame) -> DataFrame:
     )
 
 
-def _typed(value: Column, data_type: str) -> Column:
+def _typed(field: Column, data_type: str) -> Column:
     if data_type in ("int", "bigint"):
-        return parse_integer(value, data_type)
-    return parse_decimal(value) if data_type == "double" else value.try_cast(data_type)
+        return parse_integer(field, data_type)
+    if data_type == "double":
+        return parse_decimal(field)
+    return field_value(field).try_cast(data_type)
 
 
 def parse_lines(lines: DataFrame, layout: ExportLayout = CUSTOMER_EXPORT) -> DataFrame:
@@ -105,20 +107,21 @@ def parse_lines(lines: DataFrame, layout: ExportLayout = CUSTOMER_EXPORT) -> Dat
     fields, and otherwise the reason of the first required field that is missing.
     """
     fields = F.col("_fields")
-    typed = {
-        name: _typed(field_value(F.get(fields, place)), data_type)
+    typed = [
+        _typed(F.get(fields, place), data_type).alias(name)
         for place, (name, data_type) in enumerate(layout.types.items())
-    }
+    ]
     reason = F.coalesce(
-        F.when(~F.array_size(fields).eqNullSafe(len(typed)), "malformed"),
-        *[F.when(typed[name].isNull(), why) for name, why in layout.required.items()],
+        F.when(~F.col("_width").eqNullSafe(len(typed)), "malformed"),
+        *[F.when(F.isnull(name), why) for name, why in layout.required.items()],
     )
     # Exploding a one-element array keeps later filters from splitting the line once per field.
     return (
         lines.where(F.col("line_no") > 1)
         .withColumn("_fields", F.explode(F.array(split_fields(F.col("line_text")))))
-        .withColumns(typed | {"reason": reason})
-        .drop("_fields")
+        .select(*lines.columns, *typed, F.array_size(fields).alias("_width"))
+        .withColumn("reason", reason)
+        .drop("_width")
     )
 
 
@@ -137,14 +140,17 @@ def for_storage(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
-def _narrowest_type(value: Column) -> Column:
-    """Place in ``TYPE_LADDER`` of the first type that fits a non-empty value."""
+def _narrowest_type(field: Column) -> Column:
+    """Place in ``TYPE_LADDER`` of the first type that fits a field; null for an empty one."""
+    # Most text shows itself by its first character, which is far cheaper than any pattern.
+    may_be_number = F.lit("0123456789+-. ").contains(field.substr(1, 1)) | (field == "NaN")
     return (
-        F.when(~F.lit("0123456789+-. ").contains(value.substr(1, 1)) & (value != "NaN"), 3)
-        .when(parse_integer(value, "int").isNotNull(), 0)
-        .when(parse_integer(value, "bigint").isNotNull(), 1)
-        .when(parse_decimal(value).isNotNull() | (value == "NaN"), 2)
-        .otherwise(3)
+        F.when(field == "", None)
+        .when(~may_be_number, 3)
+        .when(parse_integer(field, "int").isNotNull(), 0)
+        .when(parse_decimal(field).isNull() & (field != "NaN"), 3)
+        .when(parse_integer(field, "bigint").isNotNull(), 1)
+        .otherwise(2)
     )
 
 
@@ -156,18 +162,21 @@ def _widest_types(lines: DataFrame) -> DataFrame:
         lines.where(F.col("line_no") > 1)
         .join(headers, "file_id")
         .where(F.col("line_text") != F.col("header"))
-        .select("file_id", F.posexplode(split_fields(F.col("line_text"))).alias("place", "field"))
-        .withColumn("value", field_value(F.col("field")))
+        .select("file_id", _numbered_fields("line_text"))
         .groupBy("file_id", "place")
-        .agg(F.max(F.when(F.isnotnull("value"), _narrowest_type(F.col("value")))).alias("rung"))
+        .agg(F.max(_narrowest_type(F.col("field"))).alias("rung"))
     )
     return (
-        headers.select("file_id", F.posexplode(split_fields(F.col("header"))).alias("place", "name"))
+        headers.select("file_id", _numbered_fields("header"))
         .join(rungs, ["file_id", "place"], "left")
-        .withColumns({"ordinal": F.col("place") + 1, "column_name": unquote(F.col("name"))})
+        .withColumns({"ordinal": F.col("place") + 1, "column_name": field_text(F.col("field"))})
     )
 
 
+def _numbered_fields(line: str) -> Column:
+    return F.posexplode(split_fields(F.col(line))).alias("place", "field")
+
+
 def _type_name(rung: Column) -> Column:
     return F.coalesce(F.get(F.lit(list(TYPE_LADDER)), rung), F.lit("string"))
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stayscore.columns import CATEGORY_COLUMNS
 from stayscore.functions.risk import baseline_log_odds, logistic
-from stayscore.models.features import clean_inputs, prepare_examples
+from stayscore.models.features import clean_inputs, is_usable, prepare_examples
 from stayscore.models.training import ChurnModel, train
 from stayscore.operators.categories import category_totals, stack_categories
 from stayscore.operators.changes import CHANGE_ORDER, is_delete, upserts
@@ -28,11 +28,12 @@ def start_model_scoring(
     ``probability`` is null for records the model cannot take. ``all_seen`` is false where a null or
     unknown category value added nothing to the score.
     """
-    scores = clean_inputs(upserts(updates)).select(
+    spec = model.encoding.spec
+    scores = clean_inputs(upserts(updates), spec).select(
         "update_id",
         "customer_id",
         model.encoding.all_seen().alias("all_seen"),
-        logistic(model.scorecard().log_odds()).alias("probability"),
+        F.when(is_usable(spec), logistic(model.scorecard().log_odds())).alias("probability"),
     )
     writer = scores.dropDuplicates(["update_id"]).writeStream.format("parquet")
     writer = writer.option("path", f"{output_dir}/scores")
