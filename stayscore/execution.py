@@ -30,22 +30,18 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def rows_per_core(spark: SparkSession, rows: int) -> int:
-    """A file size, in rows, at which reading ``rows`` rows back keeps all cores busy."""
-    return max(ROWS_WORTH_A_TASK, math.ceil(rows / spark.sparkContext.defaultParallelism))
+def spread(table: DataFrame, rows: int | None = None) -> DataFrame:
+    """Deal a Parquet table out to more cores if it may have too few row groups to occupy them.
 
-
-def spread(table: DataFrame) -> DataFrame:
-    """Deal a Parquet table out to all cores if it may have too few row groups to occupy them.
-
-    This pays ahead of work that costs far more than a shuffle, such as parsing text. The rows are
-    counted from the file footers. A larger table is split by its scan and is returned as it is.
+    This pays ahead of work that costs far more than a shuffle, such as parsing text. Unless given,
+    the ``rows`` are counted from the file footers. A larger table is split by its scan and is
+    returned as it is.
     """
-    rows = table.count()
+    rows = table.count() if rows is None else rows
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if rows <= ROWS_WORTH_A_TASK or rows > cores * ROW_GROUP_ROWS // 2:
+    if rows <= ROWS_WORTH_A_TASK or rows > cores * ROW_GROUP_ROWS // 4:
         return table
-    return table.repartition(cores)
+    return table.repartition(min(cores, math.ceil(rows / ROWS_WORTH_A_TASK)))
 
 
 @contextmanager
@@ -81,31 +77,22 @@ def collect_if_small(table: DataFrame, max_rows: int) -> list[Row] | None:
     return rows if len(rows) <= max_rows else None
 
 
-def evaluated(table: DataFrame) -> DataFrame:
-    """Compute a result now, so that using it later repeats none of the work behind it.
-
-    A small result becomes a constant; any other is written to the shared checkpoint folder.
-    """
-    spark = table.sparkSession
-    rows = collect_if_small(table, BROADCAST_ROWS)
-    if rows is not None:
-        return local_table(spark, rows, table.schema)
-    folder = fresh_folder(spark, "evaluated")
+def stored(table: DataFrame) -> DataFrame:
+    """Write a table to the shared checkpoint folder and read it from there, cutting its lineage."""
+    folder = fresh_folder(table.sparkSession, "stored")
     table.write.parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Evaluate the narrow side of a join and broadcast it if it turns out to be small.
+def evaluated(table: DataFrame) -> DataFrame:
+    """Compute a result now, so that using it later repeats none of the work behind it.
 
-    Spark overestimates the size of an aggregate and would shuffle the other side before finding
-    out. A table above ``BROADCAST_ROWS`` is left to a shuffle join, whose hot keys adaptive
-    execution splits.
+    Up to ``BROADCAST_ROWS`` rows become a constant of the plan, and more are :func:`stored`. Either
+    way Spark then knows the true size, and broadcasts the result in a join only if it is small.
+    Left to itself, it overestimates an aggregate and shuffles the other side before finding out.
     """
     rows = collect_if_small(table, BROADCAST_ROWS)
-    if rows is None:
-        return table
-    return F.broadcast(local_table(table.sparkSession, rows, table.schema))
+    return stored(table) if rows is None else local_table(table.sparkSession, rows, table.schema)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

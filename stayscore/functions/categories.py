@@ -1,7 +1,7 @@
 """Expressions that derive and translate category values."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # Name and first month of each tenure band.
 TENURE_BANDS = {"new": 0, "mid": 12, "long": 48}
 
+# With more comparisons per column, the code for a whole record gets too long for the JIT compiler.
+COMPARED_VALUES = 6
+
 
 def constant(value: list, data_type: str) -> Column:
     """A long or nested array constant.
@@ -24,16 +27,29 @@ def array_of(elements: Sequence[Column], type_if_empty: str) -> Column:
     return F.array(*elements) if elements else constant([], f"array<{type_if_empty}>")
 
 
-def translate(category: Column, mapping: Mapping[str, float], default: float) -> Column:
-    """The number that ``mapping`` holds for a category; ``default`` for null and unknown ones.
+def lookup(category: Column, mapping: Mapping[str, int] | Mapping[str, float]) -> Column:
+    """The number that ``mapping`` holds for a category; null for null and unknown ones.
 
-    The result has the type of ``default``. Spark searches a map from its start, so put the most
-    frequent categories first.
+    Put the most frequent categories first: the first few are compared directly, which is several
+    times quicker than the map search for the others.
     """
-    entries = [{"key": key, "value": value} for key, value in mapping.items()]
-    value_type = "int" if isinstance(default, int) else "double"
-    table = constant(entries, f"array<struct<key: string, value: {value_type}>>")
-    return F.coalesce(F.map_from_entries(table)[category], F.lit(default))
+    if not mapping:
+        return F.lit(None)
+    (first, number), *others = mapping.items()
+    cases = F.when(category == first, number)
+    for key, value in others[: COMPARED_VALUES - 1]:
+        cases = cases.when(category == key, value)
+    if rarer := [{"key": key, "value": value} for key, value in others[COMPARED_VALUES - 1 :]]:
+        value_type = "int" if isinstance(number, int) else "double"
+        entries = constant(rarer, f"array<struct<key: string, value: {value_type}>>")
+        cases = cases.otherwise(F.map_from_entries(entries)[category])
+    return cases
+
+
+def index_of(category: Column, known: Collection[str]) -> Column:
+    """The place of a value among the ``known`` ones, or their number if it is null or unknown."""
+    places = {value: place for place, value in enumerate(known)}
+    return F.coalesce(lookup(category, places), F.lit(len(known)))
 
 
 def cross(first: Column, second: Column) -> Column:

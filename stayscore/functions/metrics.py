@@ -3,10 +3,12 @@
 Precision, recall and F1 concern the positive class. An undefined ratio is 0, never an error.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stayscore.functions.numbers import ratio
+from stayscore.functions.numbers import clip, ratio
 
 # Label and prediction of each cell of the confusion matrix.
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
@@ -46,3 +48,24 @@ def metric_text(name: str, *, percent: bool) -> Column:
     goes_up = 2 * (scaled % denominator) + floor % 2 > denominator
     digits = ((floor + goes_up.cast("int")) / 100).cast("decimal(5, 2)").cast("string")
     return F.concat(digits, F.lit("%")) if percent else digits
+
+
+def metric_interval(name: str, confidence: float) -> tuple[Column, Column]:
+    """The Wilson interval of ``accuracy``, ``precision`` or ``recall``; 0 to 1 if undefined."""
+    hits, trials = map(F.expr, _FRACTIONS[name])
+    z = NormalDist().inv_cdf((1 + confidence) / 2)
+    centre = hits + z**2 / 2
+    reach = z * F.sqrt(ratio(hits, trials) * (trials - hits) + z**2 / 4)
+    low, high = (clip(edge / (trials + z**2), 0.0, 1.0) for edge in (centre - reach, centre + reach))
+    return low, high
+
+
+def divergence(first: Column, second: Column) -> Column:
+    """Aggregate: the symmetric Kullback-Leibler divergence of two histograms, one row per bin.
+
+    It is known as information value between labels and as stability index between periods. Every
+    bin gets half a count more on both sides, which keeps the result finite.
+    """
+    first, second = first + 0.5, second + 0.5
+    evidence = F.log(first / second)
+    return F.sum(first * evidence) / F.sum(first) - F.sum(second * evidence) / F.sum(second)

@@ -10,18 +10,24 @@ from pyspark.sql.types import DataType, StringType
 # Possessive quantifiers keep the match linear in the length of the text.
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
+# The usual spelling of an amount. It cannot overflow, so it has to be cast only once.
+_PLAIN_AMOUNT = r"\A[0-9]{1,18}+\.[0-9]++\z"
+
+
+def is_finite(number: Column) -> Column:
+    """False for NaN and the infinities. Spark orders NaN above infinity."""
+    return F.abs(number.cast("double")) < math.inf
 
 
 def finite_or_null(number: Column) -> Column:
     """The number as a double, with NaN and infinities turned into null."""
-    # This remainder leaves finite numbers as they are and makes infinities NaN. Unlike a test
-    # followed by a use, it evaluates a costly argument only once.
-    return F.nanvl(number.cast("double") % math.inf, F.lit(None).cast("double"))
+    return F.when(is_finite(number), number.cast("double"))
 
 
 def parse_decimal(text: Column) -> Column:
     """The finite double spelled by ``text``; sign, point, exponent and outer spaces are allowed."""
-    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_PLAIN_AMOUNT) | (text.rlike(_DECIMAL) & is_finite(number)), number)
 
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:

@@ -1,4 +1,6 @@
-"""The classifiers on offer. Each reads ``features`` and ``label`` and is fitted by MLlib."""
+"""The classifiers on offer. Each is fitted by MLlib, on cached ``features`` and ``label``."""
+
+import math
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -7,8 +9,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.execution import cached
-
 TREE_SEED = 1234
 # No leaf holds less than this share of the training rows, so rarer values are never split on.
 MIN_LEAF_SHARE = 0.002
@@ -21,6 +21,10 @@ NEWTON_WEIGHT_TOLERANCE = 1e-2
 # on its diagonal selects the smallest of the equally good weights; the log loss moves by < 1e-6.
 NEWTON_JITTER = 1e-8
 LBFGS_MAX_STEPS = 500
+# A penalised fit ends at this relative gradient. Its objective is off by about the square of that.
+PENALISED_TOLERANCE = 1e-4
+# A gradient costs so little per row that a task with fewer rows spends its time being scheduled.
+ROWS_PER_GRADIENT_TASK = 150_000
 
 
 class UnpenalisedLogistic(Estimator, HasWeightCol):
@@ -37,31 +41,40 @@ class UnpenalisedLogistic(Estimator, HasWeightCol):
         self._newton = newton
 
     def _fit(self, dataset: DataFrame) -> Model:
-        rows, weighting = dataset, {}
-        if self.getWeightCol():
-            rows = dataset.where(F.col(self.getWeightCol()) > 0)
-            weighting = {"weightCol": self.getWeightCol()}
-        slots = rows.schema["features"].metadata["ml_attr"]["num_attrs"]
+        weighting = {"weightCol": self.getWeightCol()} if self.getWeightCol() else {}
+        slots = dataset.schema["features"].metadata["ml_attr"]["num_attrs"]
         if self._newton and slots <= NEWTON_MAX_SLOTS:
-            newton = GeneralizedLinearRegression(
+            model = GeneralizedLinearRegression(
                 family="binomial",
                 regParam=NEWTON_JITTER,
                 tol=NEWTON_WEIGHT_TOLERANCE,
                 maxIter=NEWTON_MAX_STEPS,
                 **weighting,
-            )
-            with cached(rows):
-                model = newton.fit(rows)
+            ).fit(dataset)
             if model.summary.numIterations < NEWTON_MAX_STEPS:
                 return model
-        return LogisticRegression(maxIter=LBFGS_MAX_STEPS, **weighting).fit(rows)
+        lbfgs = LogisticRegression(maxIter=LBFGS_MAX_STEPS, **weighting)
+        return lbfgs.fit(_in_large_tasks(dataset))
 
 
-def elastic_net(strength: float, l1_share: float, tolerance: float = 1e-6) -> LogisticRegression:
+class ElasticNet(Estimator):
     """Logistic regression whose standardised weights pay a mix of L1 and L2 penalty."""
-    return LogisticRegression(
-        regParam=strength, elasticNetParam=l1_share, tol=tolerance, maxIter=LBFGS_MAX_STEPS
-    )
+
+    def __init__(
+        self, strength: float, l1_share: float, tolerance: float = PENALISED_TOLERANCE
+    ) -> None:
+        super().__init__()
+        self._solver = LogisticRegression(
+            regParam=strength, elasticNetParam=l1_share, tol=tolerance, maxIter=LBFGS_MAX_STEPS
+        )
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        return self._solver.fit(_in_large_tasks(dataset))
+
+
+def _in_large_tasks(vectors: DataFrame) -> DataFrame:
+    """Merge small partitions, without a shuffle. Counting first fills the cache at full width."""
+    return vectors.coalesce(max(1, math.ceil(vectors.count() / ROWS_PER_GRADIENT_TASK)))
 
 
 def random_forest(trees: int = 24, depth: int = 7) -> RandomForestClassifier:

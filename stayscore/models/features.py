@@ -1,13 +1,11 @@
 """Which columns a model uses, and how they become a feature vector."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model, Pipeline
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -15,13 +13,11 @@ from pyspark.sql import functions as F
 
 from stayscore.columns import CATEGORY_COLUMNS
 from stayscore.errors import ConfigurationError, TrainingDataError
-from stayscore.execution import collect_if_small, concurrently, rows_per_core
-from stayscore.functions.categories import array_of, translate
+from stayscore.execution import collect_if_small, concurrently
 from stayscore.functions.risk import label
-from stayscore.operators.categories import category_totals, index_of
+from stayscore.operators.categories import category_totals
 from stayscore.operators.cleaning import fill_missing, learn_fills, with_numbers
 from stayscore.operators.splitting import Holdout
-from stayscore.sources.storage import scratch_folder
 from stayscore.sources.tables import require_columns
 
 # A model keeps one weight per category value in memory, which bounds the vocabulary.
@@ -95,11 +91,6 @@ def prepare_examples(
     return holdout.assign(labelled)
 
 
-def nominal(values: int) -> dict:
-    """Column metadata that tells MLlib the number of values, saving it a pass to count them."""
-    return {"ml_attr": {"type": "nominal", "num_vals": values}}
-
-
 class Slot(NamedTuple):
     """One place of the feature vector. Number features have no category."""
 
@@ -124,8 +115,8 @@ def _vector_metadata(slots: Sequence[Slot]) -> dict:
 class FeatureEncoding(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Learned category values and medians, as a pipeline stage for cleaned records.
 
-    It adds ``<column>_index``, ``<column>_vec``, ``<column>_imputed`` and ``features``. Every known
-    value has a slot of its own; null and unseen values set none.
+    It adds ``<column>_imputed`` and the vector ``features``. Every known category value has a slot
+    of its own; null and unseen values set none.
     """
 
     trainingRows = Param(Params._dummy(), "trainingRows", "number of training rows")
@@ -199,67 +190,24 @@ class FeatureEncoding(Model, DefaultParamsReadable, DefaultParamsWritable):
         }
         return self.copy({self.valueCounts: frequent})
 
-    def all_seen(self) -> Column:
-        """Whether every category value of a record has a slot."""
-        seen = F.lit(True)
-        for name, values in self.vocabulary.items():
-            seen &= index_of(F.col(name), list(values)) < len(values)
-        return seen
-
-    def index_and_fill(self, records: DataFrame) -> DataFrame:
-        """Add only the scalar columns, ``<column>_index`` and ``<column>_imputed``."""
-        indexes = [
-            index_of(F.col(name), list(values)).alias(
-                f"{name}_index", metadata=nominal(len(values) + 1)
-            )
-            for name, values in self.vocabulary.items()
-        ]
-        return fill_missing(records, self.fills).select("*", *indexes)
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        records = fill_missing(dataset, self.fills)
+        parts = list(self.number_columns.values())
+        if any(self.vocabulary.values()):
+            records, parts = self._with_indicators(records), ["_indicators", *parts]
+        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(records)
+        return assembled.drop("_indicators").withMetadata("features", _vector_metadata(self.slots))
 
-    @contextmanager
-    def stored_vectors(self, training: DataFrame, keep: Sequence[Column]) -> Iterator[DataFrame]:
-        """The ``features`` of the training rows, in the shared folder for the length of a block.
+    def _with_indicators(self, records: DataFrame) -> DataFrame:
+        """One-hot encode all columns at once, as a bag of values tagged with their column's place.
 
-        A fit passes over its rows many times. Storing them cuts the lineage, so that a lost
-        executor costs a reread, and it lets plain array expressions lay the vectors out as Parquet
-        holds them, at a third of the cost of :meth:`transform`.
+        That builds one sparse vector per row, where ``OneHotEncoder`` builds one per column.
         """
-        spark, slots = training.sparkSession, self.slots
-        places = {name: {} for name in self.features}
-        for place, slot in enumerate(slots):
-            places[slot.feature][slot.category] = place
-        indicators = [translate(F.col(name), places[name], -1) for name in self.vocabulary]
-        number_places = [F.lit(places[name][None]) for name in self.number_columns]
-        numbers = [F.col(column) for column in self.number_columns.values()]
-        ones = F.array_repeat(F.lit(1.0), F.size("_indices") - len(numbers))
-        sparse_vector = F.struct(
-            F.lit(0).cast("tinyint").alias("type"),
-            F.lit(len(slots)).alias("size"),
-            F.col("_indices").alias("indices"),
-            F.concat(ones, array_of(numbers, "double")).alias("values"),
-        )
-        rows = (
-            fill_missing(training, self.fills)
-            .withColumn("_indices", F.array_remove(F.array(*indicators, *number_places), -1))
-            .select(*keep, sparse_vector.alias("features"))
-        )
-        schema = rows.schema[:-1].add("features", VectorUDT(), metadata=_vector_metadata(slots))
-        with scratch_folder(spark) as folder:
-            file_rows = rows_per_core(spark, self.training_rows)
-            rows.write.option("maxRecordsPerFile", file_rows).parquet(folder)
-            yield spark.read.schema(schema).parquet(folder)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        encoded = [name for name, values in self.vocabulary.items() if values]
-        vectors = [f"{name}_vec" for name in encoded]
-        # The encoder drops the last index, which is the one for null and unseen values.
-        one_hot = OneHotEncoder(inputCols=[f"{name}_index" for name in encoded], outputCols=vectors)
-        assembler = VectorAssembler(
-            inputCols=[*vectors, *self.number_columns.values()], outputCol="features"
-        )
-        indexed = self.index_and_fill(dataset)
-        stages = [one_hot, assembler] if encoded else [assembler]
-        return Pipeline(stages=stages).fit(indexed).transform(indexed)
+        tags = {name: f"{place}:" for place, name in enumerate(self.vocabulary)}
+        known = [tag + value for name, tag in tags.items() for value in self.vocabulary[name]]
+        tagged = F.array(*[F.concat(F.lit(tag), name) for name, tag in tags.items()])
+        one_hot = CountVectorizerModel.from_vocabulary(known, "_tagged", "_indicators")
+        return one_hot.transform(records.withColumn("_tagged", tagged)).drop("_tagged")
 
 
 class FeatureEncoder(Estimator):

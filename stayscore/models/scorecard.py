@@ -5,7 +5,7 @@ feature vector, no join and no shuffle.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stayscore.columns import CATEGORY_COLUMNS, NUMBER_COLUMNS
 from stayscore.errors import InputError
 from stayscore.execution import collect_if_small
-from stayscore.functions.categories import array_of, translate
+from stayscore.functions.categories import array_of, constant, index_of, lookup
 from stayscore.functions.risk import LOG_ODDS_DECIMALS, comparable, is_above_zero, logistic
 from stayscore.sources.tables import read_table
 
@@ -47,7 +47,7 @@ class Scorecard:
         """What a feature adds to the log-odds, for the record's own value or for ``value``."""
         value = F.col(feature) if value is None else value
         if feature in self.category_weights:
-            return translate(value, self.category_weights[feature], 0.0)
+            return F.coalesce(lookup(value, self.category_weights[feature]), F.lit(0.0))
         if feature in self.fills:
             value = F.coalesce(value, F.lit(self.fills[feature]))
         return value * self.number_weights[feature]
@@ -57,6 +57,13 @@ class Scorecard:
         used = [feature for feature in self.features_in_use if feature not in without]
         return sum(map(self.points, used), F.lit(self.intercept))
 
+    def all_seen(self) -> Column:
+        """Whether every category value of a record has a weight."""
+        seen = F.lit(True)
+        for feature, weights in self.category_weights.items():
+            seen &= lookup(F.col(feature), weights).isNotNull()
+        return seen
+
 
 def read_scorecards(spark: SparkSession, data_dir: str) -> dict[int, Scorecard]:
     """The stored scorecards by id. Terms for columns that are not features are ignored."""
@@ -95,14 +102,54 @@ def _from_terms(terms: Sequence[Row]) -> Scorecard:
 def score_with_each(
     records: DataFrame, cards: Mapping[int | str, Scorecard], name: str, keep: Sequence[str]
 ) -> DataFrame:
-    """Rows ``(*keep, <name>, log_odds, probability)`` per record and card, from a single scan."""
-    scores = [
-        F.struct(F.lit(key).alias(name), card.log_odds().alias("log_odds"))
+    """Rows ``(*keep, <name>, log_odds, probability)`` per record and card, from a single scan.
+
+    Each category value is located once per record, and the cards are a constant table of points by
+    place, so the generated code is the same for three cards as for three hundred.
+    """
+    known, numbers = _inputs_of(cards.values())
+    places = [index_of(F.col(feature), values).alias(feature) for feature, values in known.items()]
+    table = [
+        {
+            "key": key,
+            "intercept": card.intercept,
+            "points": [
+                [card.category_weights.get(feature, {}).get(value, 0.0) for value in (*values, None)]
+                for feature, values in known.items()
+            ],
+            "weights": [card.number_weights.get(feature, 0.0) for feature in numbers],
+            "fills": [card.fills.get(feature, 0.0) for feature in numbers],
+        }
         for key, card in cards.items()
     ]
-    scores = array_of(scores, f"struct<{name}: int, log_odds: double>")
-    scored = records.select(*keep, F.inline(scores))
-    return scored.withColumn("probability", logistic(F.col("log_odds")))
+    key_type = "string" if any(isinstance(key, str) for key in cards) else "bigint"
+    card_type = (
+        f"struct<key: {key_type}, intercept: double, points: array<array<double>>, "
+        "weights: array<double>, fills: array<double>>"
+    )
+    card, inputs = F.col("card"), F.col("inputs")
+    points = [card["points"][n][inputs[feature]] for n, feature in enumerate(known)] + [
+        card["weights"][n] * F.coalesce(inputs[feature], card["fills"][n])
+        for n, feature in enumerate(numbers)
+    ]
+    return (
+        records.select(*keep, F.struct(*places, *numbers).alias("inputs"))
+        .withColumn("card", F.explode(constant(table, f"array<{card_type}>")))
+        .select(*keep, card["key"].alias(name), sum(points, card["intercept"]).alias("log_odds"))
+        .withColumn("probability", logistic(F.col("log_odds")))
+    )
+
+
+def _inputs_of(cards: Iterable[Scorecard]) -> tuple[dict[str, list[str]], list[str]]:
+    """The values of each category column, and the number columns, that any of the cards uses."""
+    known, numbers = defaultdict(dict), {}
+    for card in cards:
+        for feature in card.features_in_use:
+            if feature in card.category_weights:
+                known[feature].update(card.category_weights[feature])
+            else:
+                numbers[feature] = None
+    return {feature: list(values) for feature, values in known.items()}, list(numbers)
 
 
 def _averages(records: DataFrame, columns: Mapping) -> dict:
@@ -131,7 +178,7 @@ def _effects(records: DataFrame, card: Scorecard) -> tuple[float, dict[str, Colu
         else:
             weights = card.category_weights[feature]
             known = {value: _denoised(weight - mean) for value, weight in weights.items()}
-            effects[feature] = translate(F.col(feature), known, _denoised(-mean))
+            effects[feature] = F.coalesce(lookup(F.col(feature), known), F.lit(_denoised(-mean)))
     return card.intercept + sum(means.values()), effects
 
 
@@ -156,18 +203,18 @@ def top_reasons(records: DataFrame, card: Scorecard, key: str, count: int) -> Da
     Returns ``key, reason_rank, feature, effect``; ties go by feature name.
     """
     means = _mean_points(records, card)
-    effects = {f"{feature}_effect": card.points(feature) - mean for feature, mean in means.items()}
+    points = records.select(key, *[card.points(feature).alias(feature) for feature in means])
+    effects = {feature: F.col(feature) - mean for feature, mean in means.items()}
     reasons = [
-        F.struct(
-            -comparable(F.col(name)), F.lit(feature).alias("feature"), F.col(name).alias("effect")
-        )
-        for feature, name in zip(means, effects)
+        F.struct(-comparable(effect), F.lit(feature).alias("feature"), effect.alias("effect"))
+        for feature, effect in effects.items()
     ]
-    reasons = array_of(reasons, "struct<col1: double, feature: string, effect: double>")
+    ranked = F.sort_array(array_of(reasons, "struct<col1: double, feature: string, effect: double>"))
+    # As a filter, this condition would be pushed below the points and compute them a second time.
+    is_leaver = is_above_zero(sum(map(F.col, means), F.lit(card.intercept)))
+    strongest = F.when(is_leaver, F.slice(ranked, 1, count))
     return (
-        records.where(is_above_zero(card.log_odds()))
-        .withColumns(effects)
-        .select(key, F.posexplode(F.slice(F.sort_array(reasons), 1, count)).alias("place", "reason"))
+        points.select(key, F.posexplode(strongest).alias("place", "reason"))
         .where(is_above_zero(F.col("reason.effect")))
         .select(key, (F.col("place") + 1).alias("reason_rank"), "reason.feature", "reason.effect")
     )

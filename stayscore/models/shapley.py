@@ -15,9 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscore.functions.categories import index_of
 from stayscore.functions.risk import logistic
 from stayscore.models.features import FeatureEncoding
 from stayscore.models.training import ChurnModel
+from stayscore.operators.cleaning import fill_missing
 from stayscore.sources.storage import scratch_folder
 
 
@@ -126,10 +128,11 @@ def with_tree_effects(records: DataFrame, model: ChurnModel) -> DataFrame:
                 effects[player] += own[failed]
         return pd.DataFrame(dict(zip(names, effects)))
 
-    inputs = [f"{name}_index" for name in encoding.vocabulary] + [*encoding.number_columns.values()]
-    explained = encoding.index_and_fill(records).withColumn(
-        "effects", shapley_values(F.struct(*inputs))
-    )
+    indexes = [
+        index_of(F.col(name), values).alias(name) for name, values in encoding.vocabulary.items()
+    ]
+    inputs = F.struct(*indexes, *encoding.number_columns.values())
+    explained = fill_missing(records, encoding.fills).withColumn("effects", shapley_values(inputs))
     log_odds = sum((F.col("effects")[name] for name in names), F.lit(base_value))
     return explained.select(
         *records.columns,

@@ -1,7 +1,8 @@
 """Training a churn model, and scoring, saving and loading it."""
 
-from collections import ChainMap, defaultdict
+import math
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, TypeVar
@@ -12,20 +13,19 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.execution import concurrently
+from stayscore.execution import cached, concurrently, spread
 from stayscore.functions.risk import logistic, prediction
 from stayscore.models.classifiers import UnpenalisedLogistic
-from stayscore.models.features import (
-    FULL_FEATURES,
-    FeatureEncoder,
-    FeatureEncoding,
-    FeatureSpec,
-    nominal,
-)
+from stayscore.models.features import FULL_FEATURES, FeatureEncoder, FeatureEncoding, FeatureSpec
 from stayscore.models.scorecard import Scorecard
 
 Name = TypeVar("Name")
 
+# Column metadata that tells MLlib there are two labels, saving it a pass to count them.
+TWO_LABELS = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# Stands in for the infinite intercept of a model that saw only one label.
+CERTAIN_LOG_ODDS = 40.0
+
 
 class Convergence(NamedTuple):
     """How a logistic fit ended."""
@@ -85,6 +85,8 @@ class ChurnModel:
             else:
                 category_weights[slot.feature][slot.category] = weight
         intercept = self.classifier.intercept
+        if math.isinf(intercept):
+            intercept = math.copysign(CERTAIN_LOG_ODDS, intercept)
         return Scorecard(intercept, category_weights, number_weights, self.encoding.fills)
 
     def convergence(self) -> Convergence:
@@ -117,7 +119,7 @@ def train_with_encoding(
     training: DataFrame, encoding: FeatureEncoding, classifier: Estimator | None = None
 ) -> ChurnModel:
     """Like :func:`train`, with medians and category values that were learned beforehand."""
-    return _fit_on_shared_vectors(training, encoding, [classifier or UnpenalisedLogistic()])[0]
+    return _fit_all(training, encoding, [classifier or UnpenalisedLogistic()])[0]
 
 
 def train_side_by_side(
@@ -125,34 +127,32 @@ def train_side_by_side(
 ) -> dict[Name, ChurnModel]:
     """Fit several classifiers on the same rows and features, which are learned only once."""
     encoding = FeatureEncoder(spec).fit(training)
-    teams = defaultdict(dict)
-    for name, classifier in classifiers.items():
-        teams[_smallest_usable_share(classifier)][name] = classifier
-
-    def fit(team: dict[Name, Estimator]) -> dict[Name, ChurnModel]:
-        return dict(zip(team, _fit_on_shared_vectors(training, encoding, list(team.values()))))
+    return dict(zip(classifiers, _fit_all(training, encoding, list(classifiers.values()))))
 
-    fitted = concurrently(training.sparkSession, [partial(fit, team) for team in teams.values()])
-    return {name: ChainMap(*fitted)[name] for name in classifiers}
 
+def _fit_all(
+    training: DataFrame, encoding: FeatureEncoding, classifiers: Sequence[Estimator]
+) -> list[ChurnModel]:
+    """Fit classifiers side by side, on vectors that are cached because a fit takes many passes.
 
-def _setting(classifier: Estimator, name: str):
+    A tree cannot split on a value that is rarer than its smallest leaf, so its vectors have no slot
+    for such values. Classifiers that agree in this share their vectors.
+    """
+    leaf_shares = [_setting(one, "minWeightFractionPerNode") or 0.0 for one in classifiers]
+    encodings = {share: encoding.without_rare_values(share) for share in leaf_shares}
+    weights = sorted({_setting(one, "weightCol") for one in classifiers} - {None})
+    columns = [F.col("label").alias("label", metadata=TWO_LABELS), *weights, "features"]
+    rows = spread(training, encoding.training_rows)
+    with ExitStack() as caches:
+        vectors = {
+            share: caches.enter_context(cached(own.transform(rows).select(*columns)))
+            for share, own in encodings.items()
+        }
+        fits = [partial(one.fit, vectors[share]) for one, share in zip(classifiers, leaf_shares)]
+        fitted = concurrently(training.sparkSession, fits)
+    return [ChurnModel.of(encodings[share], fit) for share, fit in zip(leaf_shares, fitted)]
+
+
+def _setting(classifier: Estimator, name: str) -> float | str | None:
     is_set = classifier.hasParam(name) and classifier.isDefined(name)
     return classifier.getOrDefault(name) if is_set else None
-
-
-def _smallest_usable_share(classifier: Estimator) -> float:
-    """A tree cannot split on a value that is rarer than its smallest leaf, so it needs no slot."""
-    return _setting(classifier, "minWeightFractionPerNode") or 0.0
-
-
-def _fit_on_shared_vectors(
-    training: DataFrame, encoding: FeatureEncoding, classifiers: Sequence[Estimator]
-) -> list[ChurnModel]:
-    """Encode the rows once, since every classifier passes over them many times."""
-    encoding = encoding.without_rare_values(min(map(_smallest_usable_share, classifiers)))
-    weights = sorted({_setting(classifier, "weightCol") for classifier in classifiers} - {None})
-    keep = [F.col("label").alias("label", metadata=nominal(2)), *map(F.col, weights)]
-    with encoding.stored_vectors(training, keep) as rows:
-        fits = [partial(classifier.fit, rows) for classifier in classifiers]
-        return [ChurnModel.of(encoding, fit) for fit in concurrently(training.sparkSession, fits)]

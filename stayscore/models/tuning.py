@@ -4,19 +4,19 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.errors import TrainingDataError
 from stayscore.execution import cached, concurrently
-from stayscore.models.classifiers import elastic_net
+from stayscore.models.classifiers import ElasticNet
 from stayscore.models.features import FeatureSpec
 from stayscore.models.scorecard import score_with_each
 from stayscore.models.training import train_side_by_side
 from stayscore.operators.curves import roc_area
 
 # A model ranks customers as well as it ever will long before its weights settle to the last digit.
-SEARCH_TOLERANCE = 1e-4
+SEARCH_TOLERANCE = 1e-3
 
 
 class Penalty(NamedTuple):
@@ -27,17 +27,18 @@ class Penalty(NamedTuple):
 
 
 def cross_validate(
-    training: DataFrame, spec: FeatureSpec, penalties: Sequence[Penalty], fold: Column, folds: int
+    training: DataFrame, spec: FeatureSpec, penalties: Sequence[Penalty], folds: int
 ) -> dict[Penalty, float]:
-    """The ROC area of each penalty on the left-out fold, averaged over the folds.
+    """The ROC area of each penalty on the left-out ``fold``, averaged over the folds.
 
     Medians and category values are learned anew without the left-out fold, but only once for all
     penalties, where MLlib's ``CrossValidator`` would repeat them for each. One pass over a fold
     scores it under all penalties.
     """
+    fold = F.col("fold")
 
     def score_left_out(number: int) -> DataFrame:
-        classifiers = dict(enumerate(elastic_net(*one, SEARCH_TOLERANCE) for one in penalties))
+        classifiers = dict(enumerate(ElasticNet(*one, SEARCH_TOLERANCE) for one in penalties))
         models = train_side_by_side(training.where(fold != number), spec, classifiers)
         cards = {place: model.scorecard() for place, model in models.items()}
         scored = score_with_each(training.where(fold == number), cards, "place", ["label"])

@@ -7,11 +7,12 @@ columns are handled in one scan, and rows are counted before anything is shuffle
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.execution import collect_if_small
-from stayscore.functions.categories import constant, cross, translate
+from stayscore.execution import collect_if_small, evaluated
+from stayscore.functions.categories import constant, cross, index_of
+from stayscore.operators.ordering import with_row_numbers
 
 # Vocabularies up to this size become constants of the plan; larger ones are joined.
 INLINE_VALUES = 2_000
@@ -75,32 +76,31 @@ def category_totals(
     )
 
 
-def _frequency_rank(*tiebreak: str) -> Column:
-    by_frequency = Window.partitionBy("feature").orderBy(F.desc("training_rows"), *tiebreak)
-    return (F.row_number().over(by_frequency) - 1).alias("category_index")
-
-
 def learn_vocabulary(training: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number each column's non-null values from 0: most frequent first, ties by code points.
 
     Returns ``feature, category, training_rows, category_index``.
     """
-    return (
-        category_totals(training, columns, {"training_rows": "1"})
-        .where(F.col("category").isNotNull())
-        .select("*", _frequency_rank("category"))
-    )
+    counts = category_totals(training, columns, {"training_rows": "1"})
+    return _numbered_by_frequency(counts.where(F.col("category").isNotNull()), ["category"])
 
 
 def learn_cross_vocabulary(training: DataFrame, first: str, second: str, name: str) -> DataFrame:
-    """The vocabulary of ``cross(first, second)`` as feature ``name``; ties by first, then second."""
-    return (
+    """The vocabulary of ``cross(first, second)`` as feature ``name``; ties go by the two values."""
+    counts = (
         training.dropna(subset=[first, second])
         .groupBy(first, second)
         .agg(F.count("*").alias("training_rows"))
         .withColumns({"feature": F.lit(name), "category": cross(F.col(first), F.col(second))})
-        .select("feature", "category", "training_rows", _frequency_rank(first, second))
     )
+    return _numbered_by_frequency(counts, [first, second])
+
+
+def _numbered_by_frequency(counts: DataFrame, tiebreak: Sequence[str]) -> DataFrame:
+    order = [F.desc("training_rows"), *tiebreak]
+    numbered = with_row_numbers(counts, ["feature"], order, "place")
+    index = (F.col("place") - 1).cast("int").alias("category_index")
+    return numbered.select("feature", "category", "training_rows", index)
 
 
 def with_indexes(
@@ -127,11 +127,6 @@ def with_indexes(
     return table, sizes
 
 
-def index_of(category: Column, known: Sequence[str]) -> Column:
-    """The place of a value among the ``known`` ones, or their number if it is null or unknown."""
-    return translate(category, {value: place for place, value in enumerate(known)}, len(known))
-
-
 def pair_counts(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count ``rows`` and ``positives`` for every pair of columns and non-null pair of values.
 
@@ -167,20 +162,17 @@ def drift(recent: DataFrame, base: DataFrame, columns: Sequence[str], period: st
 
     Null is a value of its own. Returns ``period, feature, rows, distance``.
     """
-    rows = F.col("rows")
-    base_shares = category_totals(base, columns).select(
-        F.struct("feature", "category").alias("value"),
-        (rows / F.sum(rows).over(Window.partitionBy("feature"))).alias("base_share"),
-    )
-    share = rows / F.sum(rows).over(Window.partitionBy(period, "feature"))
+    value = F.struct("feature", "category").alias("value")
+    base_share = (F.col("rows") / base.count()).alias("base_share")
+    counts = evaluated(category_totals(recent, columns, group=[period]))
+    sizes = counts.where(F.col("feature") == columns[0]).groupBy(period)
     # Shares sum to 1 on both sides, so half the absolute differences equal the gains alone, and
     # values that a period lacks need no rows.
-    gain = F.greatest(share - F.zeroifnull("base_share"), F.lit(0.0))
+    gain = F.greatest(F.col("rows") / F.col("size") - F.zeroifnull("base_share"), F.lit(0.0))
     return (
-        category_totals(recent, columns, group=[period])
-        .withColumn("value", F.struct("feature", "category"))
-        .join(base_shares, "value", "left")
-        .withColumn("gain", gain)
+        counts.select("*", value)
+        .join(sizes.agg(F.sum("rows").alias("size")), period)
+        .join(category_totals(base, columns).select(value, base_share), "value", "left")
         .groupBy(period, "feature")
-        .agg(F.sum(rows).alias("rows"), F.least(F.sum("gain"), F.lit(1.0)).alias("distance"))
+        .agg(F.sum("rows").alias("rows"), F.least(F.sum(gain), F.lit(1.0)).alias("distance"))
     )

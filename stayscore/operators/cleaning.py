@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.errors import TrainingDataError
-from stayscore.execution import broadcast_if_small
+from stayscore.execution import cached
 from stayscore.functions.numbers import to_number
 from stayscore.operators.quantiles import column_medians, exact_medians
 
@@ -44,9 +44,9 @@ def fill_by_group(
     ``origin`` is ``own``, the ``group_name`` or, where the group is null or has no training value,
     ``overall``. The overall median is learned in the same passes, as the group null.
     """
-    own_and_overall = F.explode(F.array_distinct(F.array(group, F.lit(None))))
-    values = training.select(own_and_overall.alias(group), F.col(column).alias("value"))
-    medians = broadcast_if_small(exact_medians(values, [group]))
+    with cached(training.select(group, F.col(column).alias("value"))) as values:
+        own, pooled = values.dropna(subset=[group]), values.drop(group)
+        medians = exact_medians(own.unionByName(pooled, allowMissingColumns=True), [group])
     overall = medians.where(F.col(group).isNull()).first()
     origin = (
         F.when(F.col(column).isNotNull(), "own")

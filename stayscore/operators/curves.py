@@ -7,10 +7,10 @@ a table with about the same probabilities that is cheaper to scan, used to balan
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayscore.functions.metrics import metric
+from stayscore.functions.metrics import divergence, metric
 from stayscore.functions.numbers import ratio
 from stayscore.operators.ordering import running_totals, with_slices
 from stayscore.operators.quantiles import SKETCH_ACCURACY
@@ -123,8 +123,7 @@ def sketched_roc(scored: DataFrame, group: Sequence[str]) -> DataFrame:
 def calibration(scored: DataFrame, group: Sequence[str], bins: int = 10) -> DataFrame:
     """Predicted against observed rates, and the Brier score, in probability bins of equal width."""
     probability, label = F.col("probability"), F.col("label")
-    bin_no = F.least(F.floor(probability * bins), F.lit(bins - 1)).cast("int")
-    return scored.groupBy(*group, bin_no.alias("bin_no")).agg(
+    return scored.groupBy(*group, _bin_number(bins).alias("bin_no")).agg(
         F.count("*").alias("scores"),
         F.avg(probability).alias("mean_probability"),
         F.avg(label).alias("churn_rate"),
@@ -132,6 +131,29 @@ def calibration(scored: DataFrame, group: Sequence[str], bins: int = 10) -> Data
     )
 
 
+def stability(scored: DataFrame, group: Sequence[str], period: str, bins: int = 10) -> DataFrame:
+    """How far each period's histogram of probabilities is from that of the group's period before.
+
+    Returns ``scores`` and ``stability_index``, which is null for a group's first period.
+    """
+    counts = F.array(*[F.count_if(_bin_number(bins) == number) for number in range(bins)])
+    return (
+        scored.groupBy(*group, period)
+        .agg(counts.alias("now"))
+        .withColumn("before", F.lag("now").over(Window.partitionBy(*group).orderBy(period)))
+        .select(*group, period, "before", F.posexplode("now").alias("bin_no", "now"))
+        .groupBy(*group, period)
+        .agg(
+            F.sum("now").alias("scores"),
+            divergence(F.col("now"), F.get("before", "bin_no")).alias("stability_index"),
+        )
+    )
+
+
+def _bin_number(bins: int) -> Column:
+    return F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+
+
 def decile_lift(
     scored: DataFrame, group: Sequence[str], key: str, shaped_like: DataFrame | None = None
 ) -> DataFrame:

@@ -12,12 +12,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayscore.execution import task_count
+from stayscore.execution import evaluated, stored, task_count
 from stayscore.functions import draws
 
 SLICE = "slice"
 SLICES_PER_TASK = 4
 MAX_SLICES = 2**15
+# One task sorts this many rows in less time than slicing them would take.
+ROWS_FOR_PLAIN_WINDOW = 1_000_000
 
 
 def slice_count(spark: SparkSession) -> int:
@@ -102,6 +104,23 @@ def running_totals(
     return joined.withColumns(running).drop(SLICE, *[f"_{name}" for name in amounts])
 
 
+def with_row_numbers(
+    aggregate: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number each non-null group's rows from 1, in any order, even one that involves text.
+
+    This is for aggregates that are nearly always small. The size is checked, and a large one is cut
+    into ranges, which are stored because Spark draws their edges anew in every run.
+    """
+    rows = evaluated(aggregate)
+    if rows.isLocal() or rows.count() <= ROWS_FOR_PLAIN_WINDOW:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    ranges = rows.repartitionByRange(slice_count(rows.sparkSession), *order)
+    sliced = stored(ranges.withColumn(SLICE, F.spark_partition_id()))
+    numbered = running_totals(sliced, group, order, {"rows": F.lit(1)})
+    return numbered.select(*rows.columns, F.col("running_rows").alias(name))
+
+
 def with_previous(
     sliced: DataFrame, group: Sequence[str], order: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:

@@ -5,67 +5,108 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayscore.execution import broadcast_if_small
-from stayscore.operators.ordering import slice_count
+from stayscore.execution import cached, evaluated
+from stayscore.functions.numbers import ratio
 
 # A sketch of accuracy A misses the requested rank by at most 1/A of the rows.
 SKETCH_ACCURACY = 2_000
 
+# The first histogram of a median search has this many buckets per unit of the logarithm, which is
+# under 100,000 for all doubles. Each later one cuts a single bucket into ``FINE_BUCKETS``.
+COARSE_BUCKETS = 64
+FINE_BUCKETS = 2**14
+
 
 def stack_numbers(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row ``(*keep, feature, value)`` per row and number column."""
     return table.unpivot(list(keep), list(columns), "feature", "value")
 
 
-def exact_medians(values: DataFrame, group: Sequence[str], *also: Column) -> DataFrame:
-    """Per group, the lower ``median`` of the column ``value``: the one at place ceil(n / 2).
+def exact_medians(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group, the lower ``median`` of the finite doubles in ``value``: place ceil(n / 2).
 
-    A first pass sketches a narrow bracket that is certain to hold the median. A second pass moves
-    all values outside the bracket onto its ends, which leaves the median where it is, and counts
-    each value. Only the distinct values within the bracket are shuffled and sorted, and they are
-    fewer than one task's share of the rows.
+    A histogram shows which bucket holds the median, and the next pass counts only within that
+    bucket, until a single value is left. Money takes two passes, so cache ``values`` if they are
+    costly to compute. Only histograms are shuffled, however large a group is.
 
-    Nulls are ignored, and a group without values gets null. The aggregates in ``also`` are computed
-    along with the first pass.
+    Null is a group like any other. Null values are ignored, and a group without values has no row.
+    """
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    known = values.where(value.isNotNull()).select(*group, value)
+    magnitude = F.signum(value) * F.log1p(F.abs(value))
+    found = _bucket_at_place(known, group, F.floor(magnitude * COARSE_BUCKETS), F.lit(None))
+    while not found.where(low < high).isEmpty():
+        ranges = found.withColumnsRenamed({name: f"_{name}" for name in group})
+        same_group = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in group]
+        inside = known.join(ranges, same_group).where(value.between(low, high))
+        bucket = F.floor(ratio(value - low, high - low) * FINE_BUCKETS)
+        found = _bucket_at_place(inside, group, bucket, F.col("place"))
+    return found.select(*group, low.alias("median"))
+
+
+def _bucket_at_place(
+    values: DataFrame, group: Sequence[str], bucket: Column, place: Column
+) -> DataFrame:
+    """Per group, the bucket with the value at ``place``, or at the middle if that is null.
+
+    Returns the bucket's ``low`` and ``high`` value, and the ``place`` sought within it.
     """
-    value = F.col("value")
-    accuracy = max(SKETCH_ACCURACY, 4 * slice_count(values.sparkSession))
-    margin = 2 / accuracy
-    bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_bracket")
-    keyed = values.withColumn("_group", F.struct(*group))
-    summary = broadcast_if_small(keyed.groupBy("_group").agg(bracket, *also))
-
-    bounded = F.least(F.greatest(value, F.col("_bracket")[0]), F.col("_bracket")[1])
-    whole_group = Window.partitionBy("_group")
-    so_far = whole_group.orderBy("value")
-    medians = (
-        keyed.join(summary.select("_group", "_bracket"), "_group")
-        .groupBy("_group", bounded.alias("value"))
-        .agg(F.count(value).alias("rows"))
-        .withColumn("reached", 2 * F.sum("rows").over(so_far) >= F.sum("rows").over(whole_group))
-        .groupBy("_group")
-        .agg(F.min(F.when(F.col("reached"), value)).alias("median"))
+    whole_group = Window.partitionBy(*group)
+    before = F.sum("rows").over(whole_group.orderBy("bucket")) - F.col("rows")
+    middle = F.ceil(F.sum("rows").over(whole_group) / 2)
+    return evaluated(
+        values.groupBy(*group, bucket.alias("bucket"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.max(place.cast("bigint")).alias("place"),
+        )
+        .withColumn("place", F.coalesce("place", middle) - before)
+        .where(F.col("place").between(1, F.col("rows")))
+        .select(*group, "low", "high", "place")
     )
-    if also:
-        medians = summary.drop("_bracket").join(medians, "_group")
-    return medians.select("_group.*", "*").drop("_group")
 
 
 def column_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact lower median of each column, None for a column without values."""
     if not columns:
         return {}
-    found = dict(exact_medians(stack_numbers(table, columns), ["feature"]).collect())
+    with cached(table.select(*columns)) as numbers:
+        found = dict(exact_medians(stack_numbers(numbers, columns), ["feature"]).collect())
     return {name: found.get(name) for name in columns}
 
 
+def summarise_numbers(table: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
+    """Counts, range, mean, spread and exact median per non-null group and column (``feature``)."""
+    keys = [group, "feature"]
+    with cached(table.select(group, *columns)) as numbers:
+        medians = exact_medians(stack_numbers(numbers, columns, [group]), keys)
+    summaries = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            *_known_and_missing(name),
+            F.min(name).alias("lowest"),
+            F.max(name).alias("highest"),
+            F.avg(name).alias("mean"),
+            F.stddev_samp(name).alias("stddev"),
+        )
+        for name in columns
+    ]
+    return (
+        table.groupBy(group)
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(group, F.inline("summaries"))
+        .join(medians.withColumnRenamed("median", "lower_median"), keys, "left")
+    )
+
+
 def sketched_medians(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``feature, known, missing, fill_value`` per column: exact counts and a sketched median."""
     summaries = [
         F.struct(
             F.lit(name).alias("feature"),
-            F.count(name).alias("known"),
-            F.count_if(F.col(name).isNull()).alias("missing"),
+            *_known_and_missing(name),
             F.percentile_approx(name, 0.5, SKETCH_ACCURACY).alias("fill_value"),
         )
         for name in columns
@@ -73,6 +114,10 @@ def sketched_medians(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
+def _known_and_missing(column: str) -> list[Column]:
+    return [F.count(column).alias("known"), F.count_if(F.isnull(column)).alias("missing")]
+
+
 def quantile_bins(values: DataFrame, bins: int) -> DataFrame:
     """Cut each ``feature`` into bins of about equal size, and count ``rows`` and ``positives``.
 
@@ -82,7 +127,7 @@ def quantile_bins(values: DataFrame, bins: int) -> DataFrame:
     shares = [step / bins for step in range(1, bins)]
     inner_bounds = F.percentile_approx("value", shares, SKETCH_ACCURACY)
     # One row per feature. It is evaluated once, so counts and output use the same bounds.
-    bounds = broadcast_if_small(
+    bounds = evaluated(
         values.groupBy("feature").agg(F.array_append(inner_bounds, F.max("value")).alias("bounds"))
     )
     passed = sum((F.col("value") > F.col("bounds")[place]).cast("int") for place in range(bins))

@@ -1,11 +1,14 @@
 """Repeatable samples of an exact size, and the class balancing built on them."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayscore.execution import cached
 from stayscore.functions import draws
 from stayscore.operators.ordering import SLICE, digest_slice
 
@@ -15,21 +18,16 @@ class HashOrder:
 
     Taking the first rows in that order needs neither a sort nor a shuffle of the table: a histogram
     of the digests shows which slice holds the last row wanted, that slice alone is ranked, and the
-    sample is a filter against the row found.
+    sample is a filter against the row found. Made by :func:`hash_order`.
     """
 
-    def __init__(self, rows: DataFrame, key: str, salt: str, zero_or_one: Column) -> None:
-        self._class = zero_or_one
+    def __init__(self, sliced: DataFrame, key: str, salt: str, zero_or_one: Column) -> None:
+        self._sliced, self._class = sliced, zero_or_one
         self._position = F.struct(
             draws.digest(F.col(key), salt).alias("digest"), F.col(key).alias("key")
         )
-        self._rows = rows.select(
-            zero_or_one.alias("class"),
-            digest_slice(rows.sparkSession, F.col(key), salt).alias(SLICE),
-            self._position.alias("position"),
-        )
         counts = [F.count_if(F.col("class") == value) for value in (0, 1)]
-        self._histogram = sorted(self._rows.groupBy(SLICE).agg(F.array(*counts)).collect())
+        self._histogram = sorted(sliced.groupBy(SLICE).agg(F.array(*counts)).collect())
         self.sizes = [sum(found[value] for _, found in self._histogram) for value in (0, 1)]
 
     def among_first(self, value: int, count: int) -> Column:
@@ -43,7 +41,8 @@ class HashOrder:
                 break
             count -= found[value]
         last = (
-            self._rows.where((F.col("class") == value) & (F.col(SLICE) == number))
+            self._sliced.where((F.col("class") == value) & (F.col(SLICE) == number))
+            .withColumn("position", self._position)
             .withColumn("place", F.row_number().over(Window.partitionBy(SLICE).orderBy("position")))
             .where(F.col("place") == count)
             .first()
@@ -53,11 +52,19 @@ class HashOrder:
         return (self._class == value) & (self._position <= cutoff)
 
 
-def undersampled_copies(labelled: DataFrame, key: str) -> Column:
-    """1 for the rows to keep so that both labels are as rare as the rarer one, else 0."""
-    order = HashOrder(labelled, key, "under", F.col("label"))
-    kept = min(order.sizes)
-    return (order.among_first(0, kept) | order.among_first(1, kept)).cast("int")
+@contextmanager
+def hash_order(rows: DataFrame, key: str, salt: str, zero_or_one: Column) -> Iterator[HashOrder]:
+    """A :class:`HashOrder` that reads and hashes the rows once. Its conditions outlive the block."""
+    slice_number = digest_slice(rows.sparkSession, F.col(key), salt)
+    with cached(rows.select(key, zero_or_one.alias("class"), slice_number.alias(SLICE))) as sliced:
+        yield HashOrder(sliced, key, salt, zero_or_one)
+
+
+def undersample(labelled: DataFrame, key: str) -> DataFrame:
+    """Drop rows of the more frequent label until both labels are equally frequent."""
+    with hash_order(labelled, key, "under", F.col("label")) as order:
+        kept = min(order.sizes)
+        return labelled.where(order.among_first(0, kept) | order.among_first(1, kept))
 
 
 def oversampled_copies(labelled: DataFrame, key: str) -> Column:
@@ -65,20 +72,15 @@ def oversampled_copies(labelled: DataFrame, key: str) -> Column:
 
     Rows of the rarer label differ by at most one copy. If a label is absent, every row counts once.
     """
-    order = HashOrder(labelled, key, "over", F.col("label"))
-    if min(order.sizes) == 0:
-        return F.lit(1)
-    rarer = order.sizes.index(min(order.sizes))
-    copies, remainder = divmod(max(order.sizes), min(order.sizes))
-    extra = order.among_first(rarer, remainder).cast("int")
+    with hash_order(labelled, key, "over", F.col("label")) as order:
+        if min(order.sizes) == 0:
+            return F.lit(1)
+        rarer = order.sizes.index(min(order.sizes))
+        copies, remainder = divmod(max(order.sizes), min(order.sizes))
+        extra = order.among_first(rarer, remainder).cast("int")
     return F.when(F.col("label") == rarer, copies + extra).otherwise(1)
 
 
-def undersample(labelled: DataFrame, key: str) -> DataFrame:
-    """Drop rows of the more frequent label until both labels are equally frequent."""
-    return labelled.where(undersampled_copies(labelled, key) == 1)
-
-
 def oversample(labelled: DataFrame, key: str) -> DataFrame:
     """Repeat rows of the rarer label until both are equally frequent; adds ``copy_no`` from 1."""
     copies = oversampled_copies(labelled, key)
@@ -90,8 +92,8 @@ def mask_values(table: DataFrame, key: str, column: str, share: Fraction) -> Dat
 
     The hidden values move to the column ``hidden``, which is null in all other rows.
     """
-    order = HashOrder(table, key, "mask", F.col(column).isNotNull().cast("int"))
-    is_hidden = order.among_first(1, math.ceil(share * order.sizes[1]))
+    with hash_order(table, key, "mask", F.col(column).isNotNull().cast("int")) as order:
+        is_hidden = order.among_first(1, math.ceil(share * order.sizes[1]))
     return table.withColumns(
         {"hidden": F.when(is_hidden, F.col(column)), column: F.when(~is_hidden, F.col(column))}
     )

@@ -45,9 +45,9 @@ def report_on_csv(
 ) -> DataFrame:
     """Learn who leaves from customer CSV files, then print, write and return the full report.
 
-    ``spec`` lists the feature columns. With ``layout=None`` the column names come from the header
-    and the types from the data, at the price of one more pass. Malformed lines and records that the
-    model cannot take are skipped and counted.
+    ``spec`` lists the feature columns. With ``layout=None`` the column names are the header's in
+    snake case and the types come from the data, at the price of one more pass. Malformed lines and
+    records that the model cannot take are skipped and counted.
     """
     lines = exports.read_lines(spark, csv_path)
     parsed = exports.parse_lines(lines, layout or exports.infer_layout(lines))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.columns import NUMBER_COLUMNS
+from stayscore.execution import cached, stored
 from stayscore.functions import draws
 from stayscore.functions.numbers import clip, finite_or_null
 from stayscore.functions.risk import label
@@ -79,9 +80,10 @@ def approx_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def masked_imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hide a realistic share of the known totals and measure how far off the median fill is."""
     totals = _with_total(spark, data_dir).select("customer_id", "total_charges")
-    masked = mask_values(totals, "customer_id", "total_charges", MISSING_TOTAL_SHARE)
-    fill = F.lit(column_medians(masked, ["total_charges"])["total_charges"]).cast("double")
-    return masked.where(F.col("hidden").isNotNull()).select(
+    with cached(mask_values(totals, "customer_id", "total_charges", MISSING_TOTAL_SHARE)) as masked:
+        fill = F.lit(column_medians(masked, ["total_charges"])["total_charges"]).cast("double")
+        hidden = stored(masked.where(F.col("hidden").isNotNull()))
+    return hidden.select(
         "customer_id",
         F.col("hidden").alias("true_total"),
         fill.alias("filled_total"),

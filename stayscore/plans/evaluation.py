@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.columns import CATEGORY_COLUMNS
-from stayscore.functions.metrics import CELLS, metric
-from stayscore.functions.numbers import ratio
+from stayscore.functions.metrics import CELLS, metric, metric_interval
+from stayscore.functions.numbers import clip, ratio
+from stayscore.models.grouped import fit_per_group
 from stayscore.operators import curves
 from stayscore.operators.confusion import (
     CAPTIONS,
@@ -31,6 +32,8 @@ BY_MODEL = ["model_id"]
 
 # Distinct counts are exact up to 2^15 customers and have a standard error of 0.55% beyond.
 DISTINCT_SKETCH_BITS = 15
+# Scores of exactly 0 or 1 count as this close to it, so that their log-odds are finite.
+SMALLEST_PROBABILITY = 1e-6
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +61,19 @@ def write_metric_reports(
     return read_model_reports(spark, output_dir, [CAPTIONS[name] for name in FULL_REPORT.rows])
 
 
+def metric_confidence_intervals(
+    spark: SparkSession, data_dir: str, confidence: float = 0.95
+) -> DataFrame:
+    """Put error bars on each model's metrics, to tell real differences from chance."""
+    intervals = []
+    for name in ("accuracy", "precision", "recall"):
+        low, high = metric_interval(name, confidence)
+        caption, value = F.lit(CAPTIONS[name]).alias("metric"), metric(name).alias("value")
+        intervals.append(F.struct(caption, value, low.alias("low"), high.alias("high")))
+    counts = confusion(_scores(spark, data_dir), BY_MODEL)
+    return counts.select(*BY_MODEL, F.inline(F.array(*intervals)))
+
+
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customer segments in which each model misses leavers or raises false alarms."""
     customers = read_table(spark, data_dir, "subscribers")
@@ -104,6 +120,27 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.calibration(_scores(spark, data_dir), BY_MODEL)
 
 
+def recalibrate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the correction that makes each model's probabilities match the observed outcomes.
+
+    This is Platt scaling: the corrected log-odds are ``intercept + slope * log-odds``. A slope
+    below 1 means that the model is too sure of itself. Models that saw one label only get no row.
+    """
+    probability = clip(F.col("probability"), SMALLEST_PROBABILITY, 1 - SMALLEST_PROBABILITY)
+    terms = {"slope": F.log(probability / (1 - probability))}
+    fitted = fit_per_group(_scores(spark, data_dir), "model_id", terms)
+    return fitted.select("model_id", F.col("rows").alias("scores"), "intercept", "slope")
+
+
+def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each model's scores move from one month with scores to the next.
+
+    It needs no labels, so it warns before any outcome is known. An index above 0.25 is a large move.
+    """
+    scores = _scores(spark, data_dir).withColumn("month_start", _month_scored())
+    return curves.stability(scores, BY_MODEL, "month_start")
+
+
 def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many leavers a campaign reaches by working down the scores a tenth at a time."""
     log = read_table(spark, data_dir, "score_log")
@@ -126,10 +163,9 @@ def approx_customers_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.theta_sketch_estimate(F.theta_sketch_agg(customer, DISTINCT_SKETCH_BITS))
 
     customer = F.col("customer_id")
-    month = F.trunc(F.col("scored_at").cast("date"), "month").alias("month_start")
     return (
         _identified_scores(spark, data_dir)
-        .groupBy("model_id", month)
+        .groupBy("model_id", _month_scored().alias("month_start"))
         .agg(
             distinct(customer).alias("customers_scored"),
             distinct(F.when(F.col("prediction") == 1, customer)).alias("customers_flagged"),
@@ -137,6 +173,10 @@ def approx_customers_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _month_scored() -> Column:
+    return F.trunc(F.col("scored_at").cast("date"), "month")
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_scores(read_table(spark, data_dir, "score_log"))
 

@@ -1,9 +1,10 @@
 """Getting to know the customer table: previews, profiles and leaving rates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayscore.columns import CATEGORY_COLUMNS, NUMBER_COLUMNS
+from stayscore.functions.metrics import divergence
 from stayscore.functions.numbers import ratio
 from stayscore.functions.risk import label
 from stayscore.operators.categories import (
@@ -15,7 +16,7 @@ from stayscore.operators.categories import (
 )
 from stayscore.operators.changes import upserts
 from stayscore.operators.cleaning import with_numbers
-from stayscore.operators.quantiles import exact_medians, quantile_bins, stack_numbers
+from stayscore.operators.quantiles import quantile_bins, stack_numbers, summarise_numbers
 from stayscore.sources.tables import read_table
 
 
@@ -60,21 +61,13 @@ def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_summary_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare tenure and charges of leavers and stayers: gaps, range, mean, spread and median."""
-    return exact_medians(
-        _labelled_numbers(spark, data_dir),
-        ["label", "feature"],
-        F.count("value").alias("known"),
-        F.count_if(F.col("value").isNull()).alias("missing"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-    ).withColumnRenamed("median", "lower_median")
+    return summarise_numbers(_labelled_numbers(spark, data_dir), NUMBER_COLUMNS, "label")
 
 
 def approx_quantile_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Cut each number feature into bins of about equal size and count the leavers in each."""
-    counts = quantile_bins(_labelled_numbers(spark, data_dir), bins)
+    values = stack_numbers(_labelled_numbers(spark, data_dir), NUMBER_COLUMNS, ["label"])
+    counts = quantile_bins(values, bins)
     return counts.withColumnsRenamed({"rows": "customers", "positives": "churned"})
 
 
@@ -84,6 +77,23 @@ def churn_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_churn_rate(counts)
 
 
+def category_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the category columns by how well each one alone tells leavers from stayers.
+
+    As a rule of thumb a column below 0.02 is not worth a place in a model and one above 0.3 is
+    strong. Null counts among the ``categories``.
+    """
+    leavers, stayers = F.col("positives"), F.col("rows") - F.col("positives")
+    return (
+        category_totals(_labelled(spark, data_dir), CATEGORY_COLUMNS, LEAVER_COUNTS)
+        .groupBy("feature")
+        .agg(
+            F.count("*").alias("categories"),
+            divergence(leavers, stayers).alias("information_value"),
+        )
+    )
+
+
 def category_pair_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give leaving rates for every pair of category columns, to find crosses worth adding."""
     return _with_churn_rate(pair_counts(_labelled(spark, data_dir), CATEGORY_COLUMNS))
@@ -104,6 +114,29 @@ def churn_by_tenure_month(spark: SparkSession, data_dir: str, last_month: int =
     return _with_churn_rate(months.join(counts, "tenure_month", "left").fillna(0))
 
 
+def retention_curves(spark: SparkSession, data_dir: str, last_month: int = 120) -> DataFrame:
+    """Estimate, per contract, the share of customers who are still there after each month.
+
+    This is the Kaplan-Meier estimate: a customer who has not left counts as ``at_risk`` for as long
+    as their tenure, which plain leaving rates get wrong. Customers are followed to ``last_month``.
+    """
+    tenure = F.col("tenure")
+    by_month = Window.partitionBy("contract").orderBy("tenure_month")
+    from_then_on = by_month.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (
+        _labelled(spark, data_dir)
+        .where(tenure >= 0)
+        .groupBy("contract", F.least(tenure, F.lit(last_month)).alias("tenure_month"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if((F.col("label") == 1) & (tenure <= last_month)).alias("churned"),
+        )
+        .withColumn("at_risk", F.sum("rows").over(from_then_on))
+        .withColumn("retained", F.product(1 - F.col("churned") / F.col("at_risk")).over(by_month))
+        .drop("rows")
+    )
+
+
 def category_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each month's incoming records are from the customer table, per column.
 
@@ -122,8 +155,7 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers = with_numbers(_labelled(spark, data_dir), *NUMBER_COLUMNS)
-    return stack_numbers(customers, NUMBER_COLUMNS, ["label"])
+    return with_numbers(_labelled(spark, data_dir), *NUMBER_COLUMNS)
 
 
 def _with_churn_rate(counts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from stayscore.execution import spread
 from stayscore.functions.numbers import finite_or_null, to_number
 from stayscore.operators.changes import apply_changes
 from stayscore.sources import exports
-from stayscore.sources.storage import Versions, fresh_folder
+from stayscore.sources.storage import Versions, fresh_folder, replace_output
 from stayscore.sources.tables import read_table, require_columns
 from stayscore.sources.triage import ACCEPTED, read_side, write_triaged
 
@@ -40,7 +40,7 @@ def quarantine_export_lines(
     folder = f"{output_dir or fresh_folder(spark, 'export-lines')}/quarantine"
     lines = spread(read_table(spark, data_dir, "export_lines"))
     rejected = exports.rejected(exports.parse_lines(lines))
-    rejected.write.parquet(folder, mode="overwrite")
+    replace_output(rejected, folder)
     return spark.read.schema(rejected.schema).parquet(folder)
 
 

@@ -1,5 +1,7 @@
 """Fitting models on the customer table, and publishing their weights and scores."""
 
+from functools import partial
+
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,14 +9,16 @@ from pyspark.sql import functions as F
 from stayscore.errors import InputError
 from stayscore.execution import cached, concurrently, local_table
 from stayscore.functions.risk import is_month_to_month, label
-from stayscore.models.classifiers import boosted_trees, elastic_net, random_forest
+from stayscore.models.classifiers import ElasticNet, boosted_trees, random_forest
 from stayscore.models.features import FULL_FEATURES, prepare_examples, usable
 from stayscore.models.grouped import fit_per_group
 from stayscore.models.training import ChurnModel, train
 from stayscore.operators.changes import apply_changes
 from stayscore.operators.splitting import held_out_side, training_side
-from stayscore.sources.storage import Versions, fresh_folder
-from stayscore.sources.tables import read_table
+from stayscore.sources.storage import Versions, fresh_folder, replace_output
+from stayscore.sources.tables import TableSource, open_table, read_table, require_columns
+
+SCORE_COLUMNS = ("probability", "prediction")
 
 
 def train_and_score_holdout(
@@ -39,12 +43,26 @@ def refit_after_updates(
         return _publish(model, scores, output_dir or fresh_folder(spark, "model"))
 
 
-def load_published(spark: SparkSession, output_dir: str) -> tuple[ChurnModel, DataFrame]:
-    """The newest complete model in a folder written by the two jobs above, with its scores."""
-    folder = Versions(spark, output_dir).latest()
-    if folder is None:
-        raise InputError(f"no model has been published in {output_dir}")
-    return ChurnModel.load(f"{folder}/model"), spark.read.parquet(f"{folder}/scores")
+def published_model(spark: SparkSession, model_dir: str) -> ChurnModel:
+    """The newest complete model in a folder that a training job has published to."""
+    return ChurnModel.load(f"{_newest_version(spark, model_dir)}/model")
+
+
+def published_scores(spark: SparkSession, model_dir: str) -> DataFrame:
+    """The scores that were published together with :func:`published_model`."""
+    return open_table(spark, f"{_newest_version(spark, model_dir)}/scores")
+
+
+def score_table(
+    spark: SparkSession, table: TableSource, model_dir: str, output_dir: str, key: str
+) -> DataFrame:
+    """Score any table's usable records with the newest published model, and store the scores."""
+    model = published_model(spark, model_dir)
+    records = open_table(spark, table)
+    require_columns(records, [key])
+    scores = model.score(usable(records, model.encoding.spec)).select(key, *SCORE_COLUMNS)
+    replace_output(scores, output_dir)
+    return spark.read.schema(scores.schema).parquet(output_dir)
 
 
 def random_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +91,7 @@ def elastic_net_weights(
 ) -> DataFrame:
     """Fit a logistic model whose penalty removes weak features, and list all its weights."""
     training = training_side(_examples(spark, data_dir))
-    model = train(training, FULL_FEATURES, elastic_net(strength, l1_share))
+    model = train(training, FULL_FEATURES, ElasticNet(strength, l1_share))
     return _weight_table(spark, model).drop("training_rows")
 
 
@@ -101,25 +119,30 @@ def _train_and_test(
     examples = _examples(spark, data_dir)
     model = train(training_side(examples), FULL_FEATURES, classifier)
     scored = model.score(held_out_side(examples))
-    return model, scored.select("customer_id", "label", "probability", "prediction")
+    return model, scored.select("customer_id", "label", *SCORE_COLUMNS)
 
 
 def _publish(model: ChurnModel, scores: DataFrame, output_dir: str) -> DataFrame:
     """Commit a model and its scores as one version, so that readers never see them mismatched."""
     spark = scores.sparkSession
     with Versions(spark, output_dir).publish() as folder:
-        concurrently(
-            spark,
-            [lambda: model.save(f"{folder}/model"), lambda: scores.write.parquet(f"{folder}/scores")],
-        )
+        save_model = partial(model.save, f"{folder}/model")
+        concurrently(spark, [save_model, partial(scores.write.parquet, f"{folder}/scores")])
     return spark.read.schema(scores.schema).parquet(f"{folder}/scores")
 
 
+def _newest_version(spark: SparkSession, model_dir: str) -> str:
+    folder = Versions(spark, model_dir).latest()
+    if folder is None:
+        raise InputError(f"no model has been published in {model_dir}")
+    return folder
+
+
 def _weight_table(spark: SparkSession, model: ChurnModel) -> DataFrame:
     weights = model.classifier.coefficients.toArray().tolist()
     rows = [(*slot, weight) for slot, weight in zip(model.encoding.slots, weights, strict=True)]
     return local_table(
         spark,
-        [*rows, ("intercept", None, model.encoding.training_rows, model.classifier.intercept)],
+        [*rows, ("intercept", None, model.encoding.training_rows, model.scorecard().intercept)],
         "feature string, category string, training_rows bigint, weight double",
     )

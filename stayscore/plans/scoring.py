@@ -9,7 +9,7 @@ from stayscore.functions.risk import baseline_log_odds, comparable, is_above_zer
 from stayscore.models.features import usable
 from stayscore.models.scorecard import newest_scorecard, read_scorecards, score_with_each
 from stayscore.operators.ordering import top_per_group
-from stayscore.sources.storage import fresh_folder
+from stayscore.sources.storage import fresh_folder, replace_output
 from stayscore.sources.tables import read_table
 
 STANDARD_CONTRACTS = ("Month-to-month", "One year", "Two year")
@@ -65,13 +65,12 @@ def scorecard_scores(
     cards = read_scorecards(spark, data_dir)
     customers = usable(read_table(spark, data_dir, "subscribers"))
     scores = score_with_each(customers, cards, "scorecard_id", ["customer_id"]).select(
-        F.col("scorecard_id").cast("bigint"),
+        "scorecard_id",
         "customer_id",
         "probability",
         is_above_zero(F.col("log_odds")).cast("int").alias("prediction"),
     )
-    writer = scores.write.partitionBy("scorecard_id").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite")
+    replace_output(scores, folder, "scorecard_id", partitionOverwriteMode="dynamic")
     stored = spark.read.schema(scores.schema).parquet(folder)
     return stored.where(F.col("scorecard_id").isin(list(cards))).select(*scores.columns)
 

@@ -3,6 +3,7 @@
 Within a comparison all candidates see the same split, and share whatever work they have in common.
 """
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from itertools import product
@@ -15,7 +16,7 @@ from stayscore.execution import cached, concurrently, evaluated, local_table
 from stayscore.functions.categories import TENURE_BANDS, band_name, cross
 from stayscore.functions.metrics import CELLS
 from stayscore.functions.risk import log_loss, prediction
-from stayscore.models.classifiers import FAMILIES, UnpenalisedLogistic, elastic_net
+from stayscore.models.classifiers import FAMILIES, ElasticNet, UnpenalisedLogistic
 from stayscore.models.features import (
     COMPACT_FEATURES,
     FULL_FEATURES,
@@ -28,7 +29,7 @@ from stayscore.models.training import train, train_side_by_side, train_with_enco
 from stayscore.models.tuning import Penalty, best_penalty, cross_validate
 from stayscore.operators.confusion import confusion
 from stayscore.operators.curves import roc_area
-from stayscore.operators.sampling import oversampled_copies, undersampled_copies
+from stayscore.operators.sampling import oversampled_copies, undersample
 from stayscore.operators.splitting import Holdout, held_out_side, training_side
 from stayscore.sources.storage import Versions, fresh_folder
 from stayscore.sources.tables import read_table
@@ -53,12 +54,15 @@ def cross_validated_search(
 
     The best setting is refitted on all training customers and published in ``output_dir``.
     """
-    training = training_side(_examples(spark, data_dir))
-    penalties = [Penalty(*setting) for setting in product(strengths, l1_shares)]
-    areas = cross_validate(training, FULL_FEATURES, penalties, Holdout().key_hash() % folds, folds)
-    best = best_penalty(areas)
+    penalties = [Penalty(*map(float, setting)) for setting in product(strengths, l1_shares)]
+    fold = (Holdout().key_hash() % folds).alias("fold")
+    rows = training_side(_examples(spark, data_dir)).select(*FULL_FEATURES.inputs, "label", fold)
+    with cached(rows) as training:
+        areas = cross_validate(training, FULL_FEATURES, penalties, folds)
+        best = best_penalty(areas)
+        model = train(training, FULL_FEATURES, ElasticNet(*best))
     with Versions(spark, output_dir or fresh_folder(spark, "tuned-model")).publish() as folder:
-        train(training, FULL_FEATURES, elastic_net(*best)).save(f"{folder}/model")
+        model.save(f"{folder}/model")
     return local_table(
         spark,
         [(*penalty, area, penalty == best) for penalty, area in areas.items()],
@@ -125,24 +129,27 @@ def compare_feature_sets(
 def compare_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what balancing the training set does to the results on untouched test customers.
 
-    A row that is dropped or repeated enters the fit with its number of copies as a weight. That
-    gives the same model as moving the rows would, from one encoded training set.
+    A repeated row enters the fit once, with its number of copies as a weight. That gives the same
+    model as repeating it would, from the vectors that the unbalanced fit uses too.
     """
     examples = _examples(spark, data_dir)
-    training = training_side(examples)
-    samplers = (undersampled_copies, oversampled_copies)
-    under, over = concurrently(spark, [partial(plan, training, "customer_id") for plan in samplers])
-    copies = {"none": F.lit(1), "under": under, "over": over}
-    weighted = training.withColumns(copies)
-    classifiers = {name: UnpenalisedLogistic(weight_column=name) for name in copies}
-    models = train_side_by_side(weighted, FULL_FEATURES, classifiers)
+    rows = training_side(examples).select("customer_id", *FULL_FEATURES.inputs, "label")
+    with cached(rows) as training:
+        weighted = training.withColumn("copies", oversampled_copies(training, "customer_id"))
+        classifiers = {"none": UnpenalisedLogistic(), "over": UnpenalisedLogistic("copies")}
+        fits = [
+            lambda: train_side_by_side(weighted, FULL_FEATURES, classifiers),
+            lambda: {"under": train(undersample(training, "customer_id"))},
+        ]
+        models = ChainMap(*concurrently(spark, fits))
+        sizes = {name: model.encoding.training_rows for name, model in models.items()}
+        sizes["over"] = weighted.agg(F.sum("copies")).first()[0]
 
     cards = {name: model.scorecard() for name, model in models.items()}
     scored = score_with_each(held_out_side(examples), cards, "sampling", ["label"])
     scored = scored.withColumn("prediction", prediction(F.col("probability")))
     return (
-        weighted.agg(*[F.sum(name).alias(name) for name in copies])
-        .unpivot([], list(copies), "sampling", "training_rows")
+        local_table(spark, sizes.items(), "sampling string, training_rows bigint")
         .join(confusion(scored, ["sampling"]), "sampling", "left")
         .fillna(0, list(CELLS))
     )

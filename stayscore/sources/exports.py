@@ -5,6 +5,7 @@ and a record takes one line. They come from CSV files or from a table that archi
 huge file is handled by many tasks, like any other input.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stayscore.columns import RECORD_TYPES
 from stayscore.errors import InputError
-from stayscore.execution import broadcast_if_small, collect_if_small
+from stayscore.execution import collect_if_small, evaluated
 from stayscore.functions.delimited import field_text, field_value, split_fields
 from stayscore.functions.numbers import parse_decimal, parse_integer
 
@@ -87,7 +88,7 @@ def number_lines(located: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .select("file_id", "block", (lines_so_far - F.col("last_place")).alias("shift"))
     )
-    return placed.join(broadcast_if_small(shifts), ["file_id", "block"]).select(
+    return placed.join(evaluated(shifts), ["file_id", "block"]).select(
         "file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -157,7 +158,7 @@ def _narrowest_type(field: Column) -> Column:
 def _widest_types(lines: DataFrame) -> DataFrame:
     """Each file's header fields with the widest ``rung`` their values need, null without values."""
     first_lines = lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
-    headers = broadcast_if_small(first_lines.select("file_id", F.col("line_text").alias("header")))
+    headers = evaluated(first_lines.select("file_id", F.col("line_text").alias("header")))
     rungs = (
         lines.where(F.col("line_no") > 1)
         .join(headers, "file_id")
@@ -191,11 +192,18 @@ def infer_types(lines: DataFrame) -> DataFrame:
     return _widest_types(lines).select("file_id", "ordinal", "column_name", inferred)
 
 
+def column_name(header_field: str) -> str:
+    """A header field in snake case, such as ``monthly_charges`` for ``MonthlyCharges``."""
+    words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", " ", header_field)
+    name = "_".join(re.findall(r"[^\W_]+", words.lower())) or "unnamed"
+    return f"{name}_field" if name in (*LINE_KEY, "line_text", "reason") else name
+
+
 def infer_layout(lines: DataFrame) -> ExportLayout:
     """One layout for files that share a header: its names, and types that fit all the files."""
     merged = _widest_types(lines).groupBy("ordinal", "column_name").agg(_type_name(F.max("rung")))
     columns = sorted(collect_if_small(merged, MAX_COLUMNS) or [])
-    types = {name: data_type for _, name, data_type in columns}
+    types = {column_name(header_field): data_type for _, header_field, data_type in columns}
     if not columns or not len(columns) == len(types) == columns[-1].ordinal:
         raise InputError("the files must all start with the same header of distinct column names")
     return ExportLayout(types)

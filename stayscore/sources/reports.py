@@ -5,25 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscore.sources.storage import check_replaceable
+from stayscore.sources.storage import replace_output
 
-
-def _replace(ordered: DataFrame, folder: str, group: Sequence[str] = ()) -> None:
-    rows = ordered.select(*group, F.col("metric").alias("Metric"), F.col("value").alias("Value"))
-    rows.write.partitionBy(*group).csv(folder, mode="overwrite", header=True)
+_HEADER = {"metric": "Metric", "value": "Value"}
 
 
 def write_report(report: DataFrame, folder: str) -> None:
     """Replace a folder's report by one CSV file with the few rows of ``report`` in order."""
-    check_replaceable(report.sparkSession, folder, "part-*.csv")
-    _replace(report.coalesce(1).sortWithinPartitions("ordinal"), folder)
+    rows = report.coalesce(1).sortWithinPartitions("ordinal").select(*_HEADER)
+    replace_output(rows.withColumnsRenamed(_HEADER), folder, file_format="csv", header=True)
 
 
 def write_model_reports(reports: DataFrame, folder: str) -> None:
     """Replace a folder's reports by one subfolder ``model_id=<id>`` and CSV file per model."""
-    check_replaceable(reports.sparkSession, folder, "model_id=*")
     ordered = reports.repartition("model_id").sortWithinPartitions("model_id", "ordinal")
-    _replace(ordered, folder, ["model_id"])
+    rows = ordered.select("model_id", *_HEADER).withColumnsRenamed(_HEADER)
+    replace_output(rows, folder, "model_id", "csv", header=True)
 
 
 def read_model_reports(spark: SparkSession, folder: str, metrics: Sequence[str]) -> DataFrame:

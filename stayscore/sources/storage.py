@@ -7,10 +7,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from fnmatch import fnmatchcase
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.errors import ConfigurationError
 
+# What Spark's writers leave beside the data.
+_WRITER_FILES = ("_SUCCESS", "_temporary", ".spark-staging-*", ".*.crc")
 _COMMIT_MARKER = re.compile(r"(?P<folder>(?P<number>\d+)-[0-9a-f]{32})\.committed")
 
 
@@ -34,12 +36,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(located))
 
 
-def check_replaceable(spark: SparkSession, folder: str, own_pattern: str) -> None:
-    """Refuse to write over a folder that holds anything but an earlier output of the same kind."""
-    own = (own_pattern, "_SUCCESS", "_temporary", ".spark-staging-*", ".*.crc")
-    for name in list_names(spark, folder):
-        if not any(fnmatchcase(name, pattern) for pattern in own):
+def replace_output(
+    table: DataFrame,
+    folder: str,
+    partition: str | None = None,
+    file_format: str = "parquet",
+    **options: str | bool,
+) -> None:
+    """Write a table over an earlier output of the same kind, and over nothing else.
+
+    A folder that holds any other file is refused, so a mistyped path cannot destroy anything.
+    """
+    own = f"{partition}=*" if partition else f"part-*.{file_format}"
+    for name in list_names(table.sparkSession, folder):
+        if not any(fnmatchcase(name, pattern) for pattern in (own, *_WRITER_FILES)):
             raise ConfigurationError(f"will not write over {folder}, because it holds {name}")
+    options = {"partitionOverwriteMode": "static"} | options
+    table.write.save(folder, file_format, "overwrite", partition, **options)
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -4,16 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayscore.sources.storage import check_replaceable
+from stayscore.sources.storage import replace_output
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 
 def write_triaged(rows: DataFrame, is_good: Column, folder: str) -> None:
     """Replace the tables ``<folder>/status=accepted`` and ``<folder>/status=quarantined``."""
-    check_replaceable(rows.sparkSession, folder, "status=*")
     status = F.when(is_good, ACCEPTED).otherwise(QUARANTINED)
-    rows.withColumn("status", status).write.partitionBy("status").parquet(folder, mode="overwrite")
+    replace_output(rows.withColumn("status", status), folder, "status")
 
 
 def read_side(spark: SparkSession, folder: str, status: str, schema: StructType) -> DataFrame:

@@ -28,12 +28,12 @@ def start_model_scoring(
     ``probability`` is null for records the model cannot take. ``all_seen`` is false where a null or
     unknown category value added nothing to the score.
     """
-    spec = model.encoding.spec
+    spec, card = model.encoding.spec, model.scorecard()
     scores = clean_inputs(upserts(updates), spec).select(
         "update_id",
         "customer_id",
-        model.encoding.all_seen().alias("all_seen"),
-        F.when(is_usable(spec), logistic(model.scorecard().log_odds())).alias("probability"),
+        card.all_seen().alias("all_seen"),
+        F.when(is_usable(spec), logistic(card.log_odds())).alias("probability"),
     )
     writer = scores.dropDuplicates(["update_id"]).writeStream.format("parquet")
     writer = writer.option("path", f"{output_dir}/scores")

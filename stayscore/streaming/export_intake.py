@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stayscore.execution import evaluated, spread
 from stayscore.functions.risk import label
 from stayscore.sources import exports
 from stayscore.sources.storage import Versions, exists, fresh_folder
@@ -23,8 +24,10 @@ class IntakeTables:
         self._file_id = f"file_id {file_id_type}"
 
     def append(self, lines: DataFrame, batch_id: int) -> None:
-        """Parse and store a batch of numbered lines. The text is read and parsed once."""
-        parsed = exports.for_storage(exports.parse_lines(lines))
+        """Parse and store a batch of numbered lines. The text is parsed once."""
+        files = evaluated(lines.groupBy("file_id").count())
+        line_count = files.agg(F.zeroifnull(F.sum("count"))).first()[0]
+        parsed = exports.for_storage(exports.parse_lines(spread(lines, line_count)))
         is_good = F.col("reason").isNull()
         with self._batches.publish(batch_id) as folder:
             write_triaged(parsed, is_good, f"{folder}/lines")
@@ -34,8 +37,7 @@ class IntakeTables:
                 F.count_if(~is_good).alias("rejected"),
                 F.count_if(is_good & (label() == 1)).alias("churned"),
             )
-            opened = lines.where(F.col("line_no") <= 1).select("file_id")
-            tally.unionByName(opened, allowMissingColumns=True).write.parquet(f"{folder}/tally")
+            files.join(tally, "file_id", "left").write.parquet(f"{folder}/tally")
 
     def records(self) -> DataFrame:
         """The typed table of all accepted lines."""
