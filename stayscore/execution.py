@@ -87,14 +87,21 @@ def stored(table: DataFrame) -> DataFrame:
 def evaluated(table: DataFrame) -> DataFrame:
     """Compute a result now, so that using it later repeats none of the work behind it.
 
-    Up to ``BROADCAST_ROWS`` rows become a constant of the plan, and more are :func:`stored`. Either
-    way Spark then knows the true size, and broadcasts the result in a join only if it is small.
-    Left to itself, it overestimates an aggregate and shuffles the other side before finding out.
+    Up to ``BROADCAST_ROWS`` rows become a constant of the plan, and more are :func:`stored`.
     """
     rows = collect_if_small(table, BROADCAST_ROWS)
     return stored(table) if rows is None else local_table(table.sparkSession, rows, table.schema)
 
 
+def broadcast_if_small(result: DataFrame) -> DataFrame:
+    """Mark a result of :func:`evaluated` for broadcast if it turned out to be small.
+
+    Spark overestimates the size of an aggregate and would shuffle the other side of a join before
+    finding out. A large result is left to a shuffle join, whose hot keys adaptive execution splits.
+    """
+    return F.broadcast(result) if result.isLocal() else result
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -53,8 +53,7 @@ class UnpenalisedLogistic(Estimator, HasWeightCol):
             ).fit(dataset)
             if model.summary.numIterations < NEWTON_MAX_STEPS:
                 return model
-        lbfgs = LogisticRegression(maxIter=LBFGS_MAX_STEPS, **weighting)
-        return lbfgs.fit(_in_large_tasks(dataset))
+        return _fit_by_gradients(LogisticRegression(maxIter=LBFGS_MAX_STEPS, **weighting), dataset)
 
 
 class ElasticNet(Estimator):
@@ -69,12 +68,14 @@ class ElasticNet(Estimator):
         )
 
     def _fit(self, dataset: DataFrame) -> Model:
-        return self._solver.fit(_in_large_tasks(dataset))
+        return _fit_by_gradients(self._solver, dataset)
 
 
-def _in_large_tasks(vectors: DataFrame) -> DataFrame:
-    """Merge small partitions, without a shuffle. Counting first fills the cache at full width."""
-    return vectors.coalesce(max(1, math.ceil(vectors.count() / ROWS_PER_GRADIENT_TASK)))
+def _fit_by_gradients(solver: LogisticRegression, vectors: DataFrame) -> Model:
+    # Counting fills the cache with all cores, before small partitions are merged.
+    merged = vectors.coalesce(max(1, math.ceil(vectors.count() / ROWS_PER_GRADIENT_TASK)))
+    # Told that there are two labels and shown only zeros, MLlib would predict only ones.
+    return solver.fit(merged.withMetadata("label", {}))
 
 
 def random_forest(trees: int = 24, depth: int = 7) -> RandomForestClassifier:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.errors import TrainingDataError
-from stayscore.execution import cached
+from stayscore.execution import broadcast_if_small, cached
 from stayscore.functions.numbers import to_number
 from stayscore.operators.quantiles import column_medians, exact_medians
 
@@ -54,5 +54,5 @@ def fill_by_group(
         .otherwise("overall")
     )
     filled = F.coalesce(column, "median", F.lit(overall["median"] if overall else None))
-    joined = table.join(medians, group, "left")
+    joined = table.join(broadcast_if_small(medians), group, "left")
     return joined.withColumns({f"{column}_imputed": filled, "origin": origin}).drop("median")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayscore.execution import cached, evaluated
+from stayscore.execution import broadcast_if_small, cached, evaluated
 from stayscore.functions.numbers import ratio
 
 # A sketch of accuracy A misses the requested rank by at most 1/A of the rows.
@@ -36,12 +36,12 @@ def exact_medians(values: DataFrame, group: Sequence[str]) -> DataFrame:
     magnitude = F.signum(value) * F.log1p(F.abs(value))
     found = _bucket_at_place(known, group, F.floor(magnitude * COARSE_BUCKETS), F.lit(None))
     while not found.where(low < high).isEmpty():
-        ranges = found.withColumnsRenamed({name: f"_{name}" for name in group})
+        ranges = broadcast_if_small(found).withColumnsRenamed({name: f"_{name}" for name in group})
         same_group = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in group]
         inside = known.join(ranges, same_group).where(value.between(low, high))
         bucket = F.floor(ratio(value - low, high - low) * FINE_BUCKETS)
         found = _bucket_at_place(inside, group, bucket, F.col("place"))
-    return found.select(*group, low.alias("median"))
+    return evaluated(found.select(*group, low.alias("median")))
 
 
 def _bucket_at_place(
@@ -132,7 +132,7 @@ def quantile_bins(values: DataFrame, bins: int) -> DataFrame:
     )
     passed = sum((F.col("value") > F.col("bounds")[place]).cast("int") for place in range(bins))
     counts = (
-        values.join(bounds, "feature")
+        values.join(broadcast_if_small(bounds), "feature")
         .groupBy("feature", passed.alias("place"))
         .agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stayscore.columns import RECORD_TYPES
 from stayscore.errors import InputError
-from stayscore.execution import collect_if_small, evaluated
+from stayscore.execution import broadcast_if_small, collect_if_small, evaluated
 from stayscore.functions.delimited import field_text, field_value, split_fields
 from stayscore.functions.numbers import parse_decimal, parse_integer
 
@@ -88,7 +88,7 @@ def number_lines(located: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .select("file_id", "block", (lines_so_far - F.col("last_place")).alias("shift"))
     )
-    return placed.join(evaluated(shifts), ["file_id", "block"]).select(
+    return placed.join(broadcast_if_small(evaluated(shifts)), ["file_id", "block"]).select(
         "file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -161,7 +161,7 @@ def _widest_types(lines: DataFrame) -> DataFrame:
     headers = evaluated(first_lines.select("file_id", F.col("line_text").alias("header")))
     rungs = (
         lines.where(F.col("line_no") > 1)
-        .join(headers, "file_id")
+        .join(broadcast_if_small(headers), "file_id")
         .where(F.col("line_text") != F.col("header"))
         .select("file_id", _numbered_fields("line_text"))
         .groupBy("file_id", "place")

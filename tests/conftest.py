@@ -5,6 +5,7 @@ import os
 import pytest
 
 from stayscore.session import build_session
+from tests.support import exact_fits
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import SCHEMAS, write_tables
 
@@ -48,3 +49,15 @@ def empty_dir(tmp_path_factory):
     """Tables without rows, but for the scorecards."""
     cards = {name: odd_tables()[name] for name in ("scorecards", "scorecard_terms")}
     return write_tables(tmp_path_factory.mktemp("empty"), **(dict.fromkeys(SCHEMAS, ()) | cards))
+
+
+@pytest.fixture(scope="session")
+def medium_split(medium_dir):
+    """The usable training and test customers of the medium tables, in pandas."""
+    return exact_fits.split(exact_fits.read(medium_dir, "subscribers"))
+
+
+@pytest.fixture(scope="session")
+def exact_model(medium_split):
+    """The maximum-likelihood model of the medium tables."""
+    return exact_fits.ExactModel(medium_split[0])

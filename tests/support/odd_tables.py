@@ -11,7 +11,7 @@ from tests.support.tables import HEADER, csv_line, customer, score, update
 USUAL_CATEGORIES = ("Yes", "No", "Month-to-month", "Two year")
 ODD_CATEGORIES = (None, "", " ", "yes", "No ", "a|b", "a,b", 'a"b', "it's", "a\\b", "${env:HOME}")
 # Composed and decomposed forms, and two characters whose order differs between UTF-8 and UTF-16.
-ODD_UNICODE = ("é", "é", "～", "\U0001f600")
+ODD_UNICODE = ("\xe9", "e\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH TILDE}", "\U0001f600")
 ODD_TOTALS = (None, "", " ", "n/a", "NaN", "Infinity", "1,204.50", "1d", "0x10", "1e999", "\t5")
 ODD_NUMBER_TEXTS = (" 12.5 ", "+3", ".5", "7.", "1.2E+03", "-40.25", "0", "-0.0", "600.00")
 ODD_CHARGES = (None, math.nan, math.inf, -math.inf, 0.0, -5.0, 100.0, 1187.5)
