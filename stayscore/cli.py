@@ -18,7 +18,7 @@ from stayscore.plans.intake import load_csv
 from stayscore.plans.modelling import score_table
 from stayscore.session import build_session
 from stayscore.sources.exports import CUSTOMER_EXPORT
-from stayscore.sources.storage import replace_output
+from stayscore.sources.storage import replace_table
 from stayscore.streaming import runner
 from stayscore.streaming.export_intake import start_csv_intake
 
@@ -56,7 +56,7 @@ def _build_parser() -> argparse.ArgumentParser:
     _add_model_options(command, FULL_FEATURES, Holdout())
     command.set_defaults(run=_report_csv)
 
-    command = commands.add_parser("report-table", help="train on a table and write the short report")
+    command = commands.add_parser("report-table", help="train on a table and write a short report")
     command.add_argument("table_path")
     command.add_argument("report_dir")
     _add_model_options(command, COMPACT_FEATURES, ACCOUNT_HOLDOUT)
@@ -91,7 +91,9 @@ def _build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_model_options(command: argparse.ArgumentParser, spec: FeatureSpec, holdout: Holdout) -> None:
+def _add_model_options(
+    command: argparse.ArgumentParser, spec: FeatureSpec, holdout: Holdout
+) -> None:
     for role in ("categorical", "numeric", "imputed"):
         command.add_argument(f"--{role}", nargs="*", default=getattr(spec, role), metavar="COLUMN")
     command.add_argument("--target", default=spec.target, help="the column to predict")
@@ -104,11 +106,9 @@ def _add_model_options(command: argparse.ArgumentParser, spec: FeatureSpec, hold
 
 
 def _model_options(args: argparse.Namespace) -> dict:
-    return {
-        "spec": FeatureSpec(args.categorical, args.numeric, args.imputed, args.target, args.positive),
-        "holdout": Holdout(None if args.random_split else args.key, args.seed, args.train_percent),
-        "classifier": FAMILIES[args.model](),
-    }
+    spec = FeatureSpec(args.categorical, args.numeric, args.imputed, args.target, args.positive)
+    holdout = Holdout(None if args.random_split else args.key, args.seed, args.train_percent)
+    return {"spec": spec, "holdout": holdout, "classifier": FAMILIES[args.model]()}
 
 
 def _report_csv(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,7 +141,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         raise ConfigurationError(f"{args.job} has no parameter {unknown[0]}; it has {known}")
     result = job(spark, args.data_dir, **given)
     if args.save:
-        replace_output(result, args.save)
+        replace_table(result, args.save)
     else:
         result.show(truncate=False)
 

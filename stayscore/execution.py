@@ -34,14 +34,25 @@ def spread(table: DataFrame, rows: int | None = None) -> DataFrame:
     """Deal a Parquet table out to more cores if it may have too few row groups to occupy them.
 
     This pays ahead of work that costs far more than a shuffle, such as parsing text. Unless given,
-    the ``rows`` are counted from the file footers. A larger table is split by its scan and is
-    returned as it is.
+    the ``rows`` are counted from the file footers. A table that is large or has enough files is
+    split by its scan, and is returned as it is.
     """
     rows = table.count() if rows is None else rows
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if rows <= ROWS_WORTH_A_TASK or rows > cores * ROW_GROUP_ROWS // 4:
+    tasks = min(cores, math.ceil(rows / ROWS_WORTH_A_TASK))
+    if tasks <= 1 or rows > cores * ROW_GROUP_ROWS // 4 or len(table.inputFiles()) >= tasks:
         return table
-    return table.repartition(min(cores, math.ceil(rows / ROWS_WORTH_A_TASK)))
+    return table.repartition(tasks)
+
+
+def compiled_apart(table: DataFrame) -> DataFrame:
+    """The same rows, with the code for whatever follows generated as a method of its own.
+
+    The JVM only interprets methods above 8,000 bytes, many times more slowly. Scanning, cleaning
+    and looking up 15 columns comes to about that much in one method. Spark starts a new one after
+    every generator.
+    """
+    return table.withColumn("_once", F.explode(F.array(F.lit(0)))).drop("_once")
 
 
 @contextmanager

@@ -56,8 +56,8 @@ def metric_interval(name: str, confidence: float) -> tuple[Column, Column]:
     z = NormalDist().inv_cdf((1 + confidence) / 2)
     centre = hits + z**2 / 2
     reach = z * F.sqrt(ratio(hits, trials) * (trials - hits) + z**2 / 4)
-    low, high = (clip(edge / (trials + z**2), 0.0, 1.0) for edge in (centre - reach, centre + reach))
-    return low, high
+    scale = trials + z**2
+    return clip((centre - reach) / scale, 0.0, 1.0), clip((centre + reach) / scale, 0.0, 1.0)
 
 
 def divergence(first: Column, second: Column) -> Column:

@@ -7,7 +7,6 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.ml.param.shared import HasWeightCol
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 TREE_SEED = 1234
 # No leaf holds less than this share of the training rows, so rarer values are never split on.
@@ -72,7 +71,6 @@ class ElasticNet(Estimator):
 
 
 def _fit_by_gradients(solver: LogisticRegression, vectors: DataFrame) -> Model:
-    # Counting fills the cache with all cores, before small partitions are merged.
     merged = vectors.coalesce(max(1, math.ceil(vectors.count() / ROWS_PER_GRADIENT_TASK)))
     # Told that there are two labels and shown only zeros, MLlib would predict only ones.
     return solver.fit(merged.withMetadata("label", {}))

@@ -231,7 +231,7 @@ class FeatureEncoder(Estimator):
         return FeatureEncoding.of(rows, vocabulary, self._spec.numeric, fills)
 
     def _count(self, training: DataFrame) -> tuple[int, Vocabulary]:
-        """The number of rows, and each column's values: most frequent first, then by code points."""
+        """The row count, and each column's values: most frequent first, then by code points."""
         vocabulary = {name: {} for name in self._spec.categorical}
         if not vocabulary:
             return training.count(), vocabulary

@@ -1,8 +1,8 @@
 """One small ridge-logistic model per group, however unequal the groups are.
 
 Handing each group to one task would leave the largest to a single core. Instead all groups take
-Newton steps together: one aggregation per step sums every group's loss, gradient and curvature where
-the rows lie, and only those few sums per group are solved locally.
+Newton steps together: one aggregation per step sums every group's loss, gradient and curvature
+where the rows lie, and only those few sums per group are solved locally.
 """
 
 import math

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stayscore.columns import CATEGORY_COLUMNS, NUMBER_COLUMNS
 from stayscore.errors import InputError
-from stayscore.execution import collect_if_small
+from stayscore.execution import collect_if_small, compiled_apart
 from stayscore.functions.categories import array_of, constant, index_of, lookup
 from stayscore.functions.risk import LOG_ODDS_DECIMALS, comparable, is_above_zero, logistic
 from stayscore.sources.tables import read_table
@@ -109,19 +109,7 @@ def score_with_each(
     """
     known, numbers = _inputs_of(cards.values())
     places = [index_of(F.col(feature), values).alias(feature) for feature, values in known.items()]
-    table = [
-        {
-            "key": key,
-            "intercept": card.intercept,
-            "points": [
-                [card.category_weights.get(feature, {}).get(value, 0.0) for value in (*values, None)]
-                for feature, values in known.items()
-            ],
-            "weights": [card.number_weights.get(feature, 0.0) for feature in numbers],
-            "fills": [card.fills.get(feature, 0.0) for feature in numbers],
-        }
-        for key, card in cards.items()
-    ]
+    table = [{"key": key} | _by_place(card, known, numbers) for key, card in cards.items()]
     key_type = "string" if any(isinstance(key, str) for key in cards) else "bigint"
     card_type = (
         f"struct<key: {key_type}, intercept: double, points: array<array<double>>, "
@@ -133,7 +121,8 @@ def score_with_each(
         for n, feature in enumerate(numbers)
     ]
     return (
-        records.select(*keep, F.struct(*places, *numbers).alias("inputs"))
+        compiled_apart(records)
+        .select(*keep, F.struct(*places, *numbers).alias("inputs"))
         .withColumn("card", F.explode(constant(table, f"array<{card_type}>")))
         .select(*keep, card["key"].alias(name), sum(points, card["intercept"]).alias("log_odds"))
         .withColumn("probability", logistic(F.col("log_odds")))
@@ -152,6 +141,20 @@ def _inputs_of(cards: Iterable[Scorecard]) -> tuple[dict[str, list[str]], list[s
     return {feature: list(values) for feature, values in known.items()}, list(numbers)
 
 
+def _by_place(card: Scorecard, known: Mapping[str, Sequence[str]], numbers: Sequence[str]) -> dict:
+    """A card's terms as arrays. The last points of a column are for null and unknown values."""
+    points = []
+    for feature, values in known.items():
+        weights = card.category_weights.get(feature, {})
+        points.append([weights.get(value, 0.0) for value in values] + [0.0])
+    return {
+        "intercept": card.intercept,
+        "points": points,
+        "weights": [card.number_weights.get(feature, 0.0) for feature in numbers],
+        "fills": [card.fills.get(feature, 0.0) for feature in numbers],
+    }
+
+
 def _averages(records: DataFrame, columns: Mapping) -> dict:
     """The mean of each expression under its own key, in one pass; 0 for an empty table."""
     if not columns:
@@ -194,7 +197,7 @@ def with_effects(records: DataFrame, card: Scorecard) -> DataFrame:
     """
     base_value, effects = _effects(records, card)
     columns = {f"{feature}_effect": effects.get(feature, F.lit(0.0)) for feature in card.features}
-    return records.withColumns({"base_value": F.lit(base_value)} | columns)
+    return compiled_apart(records).withColumns({"base_value": F.lit(base_value)} | columns)
 
 
 def top_reasons(records: DataFrame, card: Scorecard, key: str, count: int) -> DataFrame:
@@ -203,13 +206,14 @@ def top_reasons(records: DataFrame, card: Scorecard, key: str, count: int) -> Da
     Returns ``key, reason_rank, feature, effect``; ties go by feature name.
     """
     means = _mean_points(records, card)
-    points = records.select(key, *[card.points(feature).alias(feature) for feature in means])
+    points = compiled_apart(records).select(key, *[card.points(name).alias(name) for name in means])
     effects = {feature: F.col(feature) - mean for feature, mean in means.items()}
     reasons = [
         F.struct(-comparable(effect), F.lit(feature).alias("feature"), effect.alias("effect"))
         for feature, effect in effects.items()
     ]
-    ranked = F.sort_array(array_of(reasons, "struct<col1: double, feature: string, effect: double>"))
+    reason_type = "struct<col1: double, feature: string, effect: double>"
+    ranked = F.sort_array(array_of(reasons, reason_type))
     # As a filter, this condition would be pushed below the points and compute them a second time.
     is_leaver = is_above_zero(sum(map(F.col, means), F.lit(card.intercept)))
     strongest = F.when(is_leaver, F.slice(ranked, 1, count))

@@ -13,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.execution import cached, concurrently, spread
+from stayscore.execution import cached, compiled_apart, concurrently, spread
 from stayscore.functions.risk import logistic, prediction
 from stayscore.models.classifiers import UnpenalisedLogistic
 from stayscore.models.features import FULL_FEATURES, FeatureEncoder, FeatureEncoding, FeatureSpec
@@ -68,7 +68,8 @@ class ChurnModel:
         Logistic models skip the feature vector and are evaluated as a scorecard.
         """
         if hasattr(self.classifier, "coefficients"):
-            scored = records.withColumn("probability", logistic(self.scorecard().log_odds()))
+            leaving = logistic(self.scorecard().log_odds())
+            scored = compiled_apart(records).withColumn("probability", leaving)
         else:
             leaving = vector_to_array("probability")[1].alias("probability")
             scored = self.pipeline.transform(records).select(*records.columns, leaving)
@@ -148,6 +149,8 @@ def _fit_all(
             share: caches.enter_context(cached(own.transform(rows).select(*columns)))
             for share, own in encodings.items()
         }
+        # A tree first peeks at one row, which would fill one partition of the cache on its own.
+        concurrently(training.sparkSession, [own.count for own in vectors.values()])
         fits = [partial(one.fit, vectors[share]) for one, share in zip(classifiers, leaf_shares)]
         fitted = concurrently(training.sparkSession, fits)
     return [ChurnModel.of(encodings[share], fit) for share, fit in zip(leaf_shares, fitted)]

@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.execution import collect_if_small, evaluated
+from stayscore.execution import collect_if_small, compiled_apart, evaluated
 from stayscore.functions.categories import constant, cross, index_of
 from stayscore.operators.ordering import with_row_numbers
 
@@ -116,7 +116,8 @@ def with_indexes(
         for entry in sorted(entries, key=lambda entry: entry.category_index):
             known[entry.feature].append(entry.category)
         indexes = {f"{name}_index": index_of(F.col(name), known[name]) for name in columns}
-        return table.withColumns(indexes), {name: len(known[name]) for name in columns}
+        sizes = {name: len(values) for name, values in known.items()}
+        return compiled_apart(table).withColumns(indexes), sizes
 
     sizes = dict.fromkeys(columns, 0) | dict(vocabulary.groupBy("feature").count().collect())
     for name in columns:

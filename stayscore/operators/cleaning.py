@@ -20,7 +20,10 @@ def with_numbers(table: DataFrame, *columns: str) -> DataFrame:
 
 def learn_fills(training: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact training median of each column, to stand in for its missing values."""
-    fills = column_medians(training, columns)
+    if not columns:
+        return {}
+    with cached(training.select(*columns)) as numbers:
+        fills = column_medians(numbers, columns)
     empty = [name for name, fill in fills.items() if fill is None]
     if empty:
         raise TrainingDataError(

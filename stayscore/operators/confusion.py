@@ -1,7 +1,7 @@
 """Confusion counts of scored rows, and the reports made from them.
 
-Scored rows have the 0/1 columns ``label`` and ``prediction``. They are reduced to counts by map-side
-aggregation, so only a few numbers per group are ever moved.
+Scored rows have the 0/1 columns ``label`` and ``prediction``. They are reduced to counts by
+map-side aggregation, so only a few numbers per group are ever moved.
 """
 
 from collections.abc import Mapping, Sequence
@@ -154,9 +154,10 @@ def head_to_head(verdicts: DataFrame) -> DataFrame:
         "only_a_right": a_right & ~b_right,
         "only_b_right": b_right & ~a_right,
     }
+    sums = [F.sum(F.col("count") * met.cast("int")).alias(name) for name, met in tallies.items()]
     return (
         patterns.select("*", F.posexplode("verdicts").alias("place", "a"))
         .select("count", "a", F.explode(later).alias("b"))
         .groupBy(F.col("a.model_id").alias("model_a"), F.col("b.model_id").alias("model_b"))
-        .agg(*[F.sum(F.col("count") * met.cast("int")).alias(name) for name, met in tallies.items()])
+        .agg(*sums)
     )

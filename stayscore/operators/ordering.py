@@ -18,6 +18,8 @@ from stayscore.functions import draws
 SLICE = "slice"
 SLICES_PER_TASK = 4
 MAX_SLICES = 2**15
+# Spark's search for frequent items goes no lower, and returns at most the inverse of this many.
+SMALLEST_HOT_SHARE = 1e-4
 # One task sorts this many rows in less time than slicing them would take.
 ROWS_FOR_PLAIN_WINDOW = 1_000_000
 
@@ -32,6 +34,12 @@ def digest_slice(spark: SparkSession, key: Column, salt: str) -> Column:
     return draws.uniform_int(draws.uniform(key, salt), 0, slice_count(spark))
 
 
+def is_hot(rows: DataFrame, key: str) -> Column:
+    """True for every key with more than a slice's share of the rows, and for a few others."""
+    share = max(1 / slice_count(rows.sparkSession), SMALLEST_HOT_SHARE)
+    return F.col(key).isin(rows.freqItems([key], share).first()[0])
+
+
 def with_slices(
     rows: DataFrame,
     value: Column,
@@ -114,7 +122,8 @@ def with_row_numbers(
     """
     rows = evaluated(aggregate)
     if rows.isLocal() or rows.count() <= ROWS_FOR_PLAIN_WINDOW:
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        return rows.withColumn(name, F.row_number().over(in_order).cast("bigint"))
     ranges = rows.repartitionByRange(slice_count(rows.sparkSession), *order)
     sliced = stored(ranges.withColumn(SLICE, F.spark_partition_id()))
     numbered = running_totals(sliced, group, order, {"rows": F.lit(1)})
@@ -126,16 +135,18 @@ def with_previous(
 ) -> DataFrame:
     """Add the struct ``previous``: the ``carried`` columns of the row before, null for the first.
 
-    ``order`` must be unique within a group, and ``slice`` must never fall along it.
+    ``slice`` must never fall along ``order``. A group that is small enough for one task may have
+    null in all its rows instead, which saves it the second shuffle.
     """
     row = F.struct(*carried)
     within = Window.partitionBy(*group, SLICE).orderBy(*order)
     linked = sliced.withColumns(
-        {"previous": F.lag(row).over(within), "_closes_slice": F.lead(row).over(within).isNull()}
-    ).withColumn("_opens_slice", F.col("previous").isNull())
+        {"previous": F.lag(row).over(within), "_closes_slice": F.lead(SLICE).over(within).isNull()}
+    ).withColumn("_opens_slice", F.col(SLICE).isNotNull() & F.col("previous").isNull())
+    across = Window.partitionBy(*group).orderBy(SLICE, F.desc("_opens_slice"))
     openers = (
-        linked.where(F.col("_opens_slice") | F.col("_closes_slice"))
-        .withColumn("previous", F.lag(row).over(Window.partitionBy(*group).orderBy(*order)))
+        linked.where(F.col(SLICE).isNotNull() & (F.col("_opens_slice") | F.col("_closes_slice")))
+        .withColumn("previous", F.lag(row).over(across))
         .where("_opens_slice")
     )
     others = linked.where(~F.col("_opens_slice"))

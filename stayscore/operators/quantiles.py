@@ -70,18 +70,12 @@ def _bucket_at_place(
 
 def column_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact lower median of each column, None for a column without values."""
-    if not columns:
-        return {}
-    with cached(table.select(*columns)) as numbers:
-        found = dict(exact_medians(stack_numbers(numbers, columns), ["feature"]).collect())
+    found = dict(exact_medians(stack_numbers(table, columns), ["feature"]).collect())
     return {name: found.get(name) for name in columns}
 
 
 def summarise_numbers(table: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
     """Counts, range, mean, spread and exact median per non-null group and column (``feature``)."""
-    keys = [group, "feature"]
-    with cached(table.select(group, *columns)) as numbers:
-        medians = exact_medians(stack_numbers(numbers, columns, [group]), keys)
     summaries = [
         F.struct(
             F.lit(name).alias("feature"),
@@ -93,12 +87,15 @@ def summarise_numbers(table: DataFrame, columns: Sequence[str], group: str) -> D
         )
         for name in columns
     ]
-    return (
-        table.groupBy(group)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(group, F.inline("summaries"))
-        .join(medians.withColumnRenamed("median", "lower_median"), keys, "left")
-    )
+    keys = [group, "feature"]
+    with cached(table.select(group, *columns)) as numbers:
+        medians = exact_medians(stack_numbers(numbers, columns, [group]), keys)
+        return evaluated(
+            numbers.groupBy(group)
+            .agg(F.array(*summaries).alias("summaries"))
+            .select(group, F.inline("summaries"))
+            .join(medians.withColumnRenamed("median", "lower_median"), keys, "left")
+        )
 
 
 def sketched_medians(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -54,7 +54,7 @@ class HashOrder:
 
 @contextmanager
 def hash_order(rows: DataFrame, key: str, salt: str, zero_or_one: Column) -> Iterator[HashOrder]:
-    """A :class:`HashOrder` that reads and hashes the rows once. Its conditions outlive the block."""
+    """A :class:`HashOrder` that hashes the rows once. Its conditions outlive the block."""
     slice_number = digest_slice(rows.sparkSession, F.col(key), salt)
     with cached(rows.select(key, zero_or_one.alias("class"), slice_number.alias(SLICE))) as sliced:
         yield HashOrder(sliced, key, salt, zero_or_one)

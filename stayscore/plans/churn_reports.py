@@ -24,6 +24,7 @@ from stayscore.operators.confusion import (
     report_table,
 )
 from stayscore.operators.splitting import Holdout, held_out_side, training_side
+from stayscore.session import stable_splits
 from stayscore.sources import exports
 from stayscore.sources.reports import write_report
 from stayscore.sources.storage import fresh_folder
@@ -49,19 +50,19 @@ def report_on_csv(
     snake case and the types come from the data, at the price of one more pass. Malformed lines and
     records that the model cannot take are skipped and counted.
     """
-    lines = exports.read_lines(spark, csv_path)
-    parsed = exports.parse_lines(lines, layout or exports.infer_layout(lines))
-    records = exports.accepted(parsed).drop(*exports.LINE_KEY)
-    columns = example_columns(spec, holdout)
-    require_columns(records, columns)
-    records.show(PREVIEW_ROWS, truncate=False)
-    records.printSchema()
-    # Parsing text costs far more than any later pass, so the model's columns are kept.
-    with cached(clean_inputs(parsed, spec).select("reason", *columns)) as rows:
-        good = F.col("reason").isNull()
-        _say_skipped(rows, ~(good & is_usable(spec)))
-        examples = prepare_examples(rows.where(good), spec, holdout)
-        return _train_and_report(examples, spec, classifier, FULL_REPORT, report_dir)
+    with exports.open_lines(spark, csv_path) as lines:
+        parsed = exports.parse_lines(lines, layout or exports.infer_layout(lines))
+        records = exports.accepted(parsed).drop(*exports.LINE_KEY)
+        columns = example_columns(spec, holdout)
+        require_columns(records, columns)
+        records.show(PREVIEW_ROWS, truncate=False)
+        records.printSchema()
+        # Parsing text costs far more than any later pass, so the model's columns are kept.
+        with cached(clean_inputs(parsed, spec).select("reason", *columns)) as rows:
+            good = F.col("reason").isNull()
+            _say_skipped(rows, ~(good & is_usable(spec)))
+            examples = prepare_examples(rows.where(good), spec, holdout)
+            return _train_and_report(examples, spec, classifier, FULL_REPORT, report_dir)
 
 
 def report_on_table(
@@ -82,7 +83,8 @@ def report_on_table(
     examples = prepare_examples(records, spec, holdout)
     records.show(PREVIEW_ROWS)
     _say_skipped(clean_inputs(records, spec), ~is_usable(spec))
-    return _train_and_report(examples, spec, classifier, COMPACT_REPORT, report_dir)
+    with stable_splits(spark):
+        return _train_and_report(examples, spec, classifier, COMPACT_REPORT, report_dir)
 
 
 def churn_report_compact(

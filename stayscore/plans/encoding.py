@@ -13,7 +13,7 @@ from stayscore.models.features import FeatureEncoder, nonzero_slots, prepare_exa
 from stayscore.operators.categories import learn_cross_vocabulary, learn_vocabulary, with_indexes
 from stayscore.operators.changes import upserts
 from stayscore.operators.splitting import training_rows, training_side
-from stayscore.sources.storage import fresh_folder, replace_output
+from stayscore.sources.storage import fresh_folder, replace_table
 from stayscore.sources.tables import read_table
 
 
@@ -86,9 +86,8 @@ def build_feature_table(
 
     slots = [(n, slot.name, slot.feature, slot.category) for n, slot in enumerate(encoding.slots)]
     names = local_table(spark, slots, "slot int, name string, feature string, category string")
-    replace_output(names.coalesce(1), f"{output_dir}/slots")
+    replace_table(names.coalesce(1), f"{output_dir}/slots")
 
     keep = ["customer_id", "split", "label"]
     vectors = encoding.transform(prepare_examples(spread(customers))).select(*keep, "features")
-    replace_output(vectors, f"{output_dir}/vectors", "split")
-    return nonzero_slots(spark.read.schema(vectors.schema).parquet(f"{output_dir}/vectors"), keep)
+    return nonzero_slots(replace_table(vectors, f"{output_dir}/vectors", "split"), keep)

@@ -135,7 +135,7 @@ def recalibrate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each model's scores move from one month with scores to the next.
 
-    It needs no labels, so it warns before any outcome is known. An index above 0.25 is a large move.
+    It needs no labels, so it warns before any outcome is known. Above 0.25 a move is large.
     """
     scores = _scores(spark, data_dir).withColumn("month_start", _month_scored())
     return curves.stability(scores, BY_MODEL, "month_start")

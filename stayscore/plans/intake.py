@@ -8,9 +8,9 @@ from stayscore.execution import spread
 from stayscore.functions.numbers import finite_or_null, to_number
 from stayscore.operators.changes import apply_changes
 from stayscore.sources import exports
-from stayscore.sources.storage import Versions, fresh_folder, replace_output
+from stayscore.sources.storage import Versions, fresh_folder, replace_table
 from stayscore.sources.tables import read_table, require_columns
-from stayscore.sources.triage import ACCEPTED, read_side, write_triaged
+from stayscore.sources.triage import ACCEPTED, write_triaged
 
 # Problems that keep a record from the model. It would quietly absorb the others.
 BLOCKING_PROBLEMS = ("tenure_missing", "monthly_charges_missing")
@@ -28,9 +28,10 @@ def load_csv(
     number. Bad lines go to ``status=quarantined`` unchanged, each with its reason. A rerun replaces
     both.
     """
-    parsed = exports.parse_lines(exports.read_lines(spark, csv_path), layout)
-    write_triaged(exports.for_storage(parsed), F.col("reason").isNull(), output_dir)
-    return read_side(spark, output_dir, ACCEPTED, exports.accepted(parsed).schema)
+    with exports.open_lines(spark, csv_path) as lines:
+        parsed = exports.parse_lines(lines, layout)
+        stored = write_triaged(exports.for_storage(parsed), F.col("reason").isNull(), output_dir)
+    return stored.where(F.col("status") == ACCEPTED).select(*exports.LINE_KEY, *layout.types)
 
 
 def quarantine_export_lines(
@@ -39,9 +40,7 @@ def quarantine_export_lines(
     """Store and list the archived CSV lines that cannot be loaded, so their sender can fix them."""
     folder = f"{output_dir or fresh_folder(spark, 'export-lines')}/quarantine"
     lines = spread(read_table(spark, data_dir, "export_lines"))
-    rejected = exports.rejected(exports.parse_lines(lines))
-    replace_output(rejected, folder)
-    return spark.read.schema(rejected.schema).parquet(folder)
+    return replace_table(exports.rejected(exports.parse_lines(lines)), folder)
 
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +69,8 @@ def validate_model_inputs(
     }
     problems = F.array_compact(F.array(*[F.when(found, name) for name, found in checks.items()]))
     is_blocked = F.greatest(*[checks[name] for name in BLOCKING_PROBLEMS])
-    checked = customers.withColumn("problems", problems)
-    write_triaged(checked, ~is_blocked, output_dir)
     return (
-        spark.read.schema(checked.schema)
-        .parquet(output_dir)
+        write_triaged(customers.withColumn("problems", problems), ~is_blocked, output_dir)
         .select("customer_id", F.explode("problems").alias("problem"))
         .withColumn("blocking", F.col("problem").isin(*BLOCKING_PROBLEMS))
     )

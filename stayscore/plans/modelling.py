@@ -15,7 +15,7 @@ from stayscore.models.grouped import fit_per_group
 from stayscore.models.training import ChurnModel, train
 from stayscore.operators.changes import apply_changes
 from stayscore.operators.splitting import held_out_side, training_side
-from stayscore.sources.storage import Versions, fresh_folder, replace_output
+from stayscore.sources.storage import Versions, fresh_folder, replace_table
 from stayscore.sources.tables import TableSource, open_table, read_table, require_columns
 
 SCORE_COLUMNS = ("probability", "prediction")
@@ -61,8 +61,7 @@ def score_table(
     records = open_table(spark, table)
     require_columns(records, [key])
     scores = model.score(usable(records, model.encoding.spec)).select(key, *SCORE_COLUMNS)
-    replace_output(scores, output_dir)
-    return spark.read.schema(scores.schema).parquet(output_dir)
+    return replace_table(scores, output_dir)
 
 
 def random_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscore.execution import compiled_apart
 from stayscore.functions.risk import baseline_log_odds, comparable, is_above_zero, label, logistic
 from stayscore.models.features import usable
 from stayscore.models.scorecard import newest_scorecard, read_scorecards, score_with_each
 from stayscore.operators.ordering import top_per_group
-from stayscore.sources.storage import fresh_folder, replace_output
+from stayscore.sources.storage import fresh_folder, replace_table
 from stayscore.sources.tables import read_table
 
 STANDARD_CONTRACTS = ("Month-to-month", "One year", "Two year")
@@ -28,7 +29,8 @@ def fixed_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_call_list(spark: SparkSession, data_dir: str, per_market: int = 50) -> DataFrame:
     """List each market's highest-risk customers who have not left yet."""
     order = [comparable(F.col("log_odds")).desc(), "customer_id"]
-    calls = top_per_group(_remaining(spark, data_dir), ["market_id"], order, per_market, "call_rank")
+    customers = _remaining(spark, data_dir)
+    calls = top_per_group(customers, ["market_id"], order, per_market, "call_rank")
     return calls.select("customer_id", "market_id", "call_rank", "risk")
 
 
@@ -70,9 +72,8 @@ def scorecard_scores(
         "probability",
         is_above_zero(F.col("log_odds")).cast("int").alias("prediction"),
     )
-    replace_output(scores, folder, "scorecard_id", partitionOverwriteMode="dynamic")
-    stored = spark.read.schema(scores.schema).parquet(folder)
-    return stored.where(F.col("scorecard_id").isin(list(cards))).select(*scores.columns)
+    stored = replace_table(scores, folder, "scorecard_id", partitionOverwriteMode="dynamic")
+    return stored.where(F.col("scorecard_id").isin(list(cards)))
 
 
 def contract_what_if(
@@ -86,8 +87,8 @@ def contract_what_if(
     card = newest_scorecard(spark, data_dir)
     others, offer = F.col("other_points"), F.col("offered_contract")
     return (
-        usable(read_table(spark, data_dir, "subscribers"))
-        .select("customer_id", "contract", card.log_odds(without=["contract"]).alias("other_points"))
+        compiled_apart(usable(read_table(spark, data_dir, "subscribers")))
+        .withColumn("other_points", card.log_odds(without=["contract"]))
         .withColumn("current_probability", logistic(others + card.points("contract")))
         .withColumn("offered_contract", F.explode(F.array_distinct(F.lit(list(offers)))))
         .where(~offer.eqNullSafe(F.col("contract")))

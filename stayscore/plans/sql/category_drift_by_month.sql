@@ -1,5 +1,7 @@
 WITH months AS (
-    SELECT date_trunc('month', changed_at)::DATE AS month_start, count(DISTINCT update_id) AS updates
+    SELECT
+        date_trunc('month', changed_at)::DATE AS month_start,
+        count(DISTINCT update_id) AS updates
     FROM arriving_values
     GROUP BY ALL
 ),

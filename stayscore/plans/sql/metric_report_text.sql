@@ -4,7 +4,8 @@ WITH percentages AS (
         [
             printf('%.2f%%', round_even(10000 * part[1] / greatest(part[2], 1), 0) / 100)
             FOR part IN [
-                [tp + tn, tp + tn + fp + fn], [tp, tp + fp], [tp, tp + fn], [2 * tp, 2 * tp + fp + fn]
+                [tp + tn, tp + tn + fp + fn], [tp, tp + fp], [tp, tp + fn],
+                [2 * tp, 2 * tp + fp + fn]
             ]
         ] AS shown
     FROM model_counts

@@ -11,6 +11,7 @@ WITH placed AS (
 )
 SELECT
     customer_id,
-    unnest(generate_series(1, larger // own + (place <= larger % own)::INTEGER))::INTEGER AS copy_no,
+    unnest(generate_series(1, larger // own + (place <= larger % own)::INTEGER))::INTEGER
+        AS copy_no,
     label
 FROM placed

@@ -2,7 +2,9 @@
 SELECT
     *,
     CASE
-        WHEN regexp_full_match(total_charges, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+        WHEN regexp_full_match(
+                total_charges, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'
+            )
             AND isfinite(try_cast(total_charges AS DOUBLE))
         THEN try_cast(total_charges AS DOUBLE)
     END AS total,

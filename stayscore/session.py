@@ -1,22 +1,63 @@
-"""A Spark session for running the jobs from the command line or from a script."""
+"""Starting a Spark session, and giving it defaults for part of a job."""
+
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a file open for each partition of a table, tasks need not sort their rows to write them.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+LOCAL_SETTINGS = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+
+# How many open blocks rely on each default, since threads may share a session.
+_open_blocks = Counter()
+_lock = Lock()
+
 
 def build_session(local_cores: int | None = None, **settings: str) -> SparkSession:
     """The session that ``spark-submit`` has configured, or a local one with ``local_cores``.
 
     The library itself works with any session and never starts or stops one.
     """
-    builder = SparkSession.builder.appName("stayscore")
-    # Recording the Python call site of every column expression doubles the time to build a plan.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    builder = SparkSession.builder.appName("stayscore").config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config(
-            map={
-                "spark.sql.shuffle.partitions": local_cores,
-                "spark.ui.enabled": "false",
-                "spark.ui.showConsoleProgress": "false",
-            }
-        )
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=settings).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply settings for the length of a block, unless the session sets them itself."""
+    with _lock:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                _open_blocks[spark, name] = 0
+        ours = [name for name in settings if (spark, name) in _open_blocks]
+        _open_blocks.update((spark, name) for name in ours)
+    try:
+        yield
+    finally:
+        with _lock:
+            for name in ours:
+                _open_blocks[spark, name] -= 1
+                if not _open_blocks[spark, name]:
+                    del _open_blocks[spark, name]
+                    spark.conf.unset(name)
+
+
+def stable_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, every scan of the same files cuts them into the same partitions.
+
+    Spark sizes them by the cores it has at that moment, which change as executors come and go. That
+    matters to anything that goes by a row's position and reads its input more than once.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return session_defaults(spark, {"spark.sql.files.minPartitionNum": cores})

@@ -6,7 +6,8 @@ huge file is handled by many tasks, like any other input.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -19,6 +20,7 @@ from stayscore.errors import InputError
 from stayscore.execution import broadcast_if_small, collect_if_small, evaluated
 from stayscore.functions.delimited import field_text, field_value, split_fields
 from stayscore.functions.numbers import parse_decimal, parse_integer
+from stayscore.session import stable_splits
 
 LINE_KEY = ("file_id", "line_no")
 MAX_COLUMNS = 10_000
@@ -50,8 +52,17 @@ CUSTOMER_EXPORT = ExportLayout(
 )
 
 
-def read_lines(spark: SparkSession, csv_path: str) -> DataFrame:
-    """The numbered lines of a CSV file, folder or pattern; ``file_id`` is the file's path."""
+@contextmanager
+def open_lines(spark: SparkSession, csv_path: str) -> Iterator[DataFrame]:
+    """The numbered lines of a CSV file, folder or pattern; ``file_id`` is the file's path.
+
+    The numbers rest on how the files are split, so they hold only within the block.
+    """
+    with stable_splits(spark):
+        yield _read_lines(spark, csv_path)
+
+
+def _read_lines(spark: SparkSession, csv_path: str) -> DataFrame:
     try:
         text = spark.read.text(csv_path, recursiveFileLookup=True)
         if text.isEmpty():

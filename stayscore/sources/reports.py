@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscore.sources.storage import replace_output
+from stayscore.sources.storage import replacing_writer
 
 _HEADER = {"metric": "Metric", "value": "Value"}
 
@@ -13,14 +13,14 @@ _HEADER = {"metric": "Metric", "value": "Value"}
 def write_report(report: DataFrame, folder: str) -> None:
     """Replace a folder's report by one CSV file with the few rows of ``report`` in order."""
     rows = report.coalesce(1).sortWithinPartitions("ordinal").select(*_HEADER)
-    replace_output(rows.withColumnsRenamed(_HEADER), folder, file_format="csv", header=True)
+    replacing_writer(rows.withColumnsRenamed(_HEADER), folder, "csv").save(header=True)
 
 
 def write_model_reports(reports: DataFrame, folder: str) -> None:
     """Replace a folder's reports by one subfolder ``model_id=<id>`` and CSV file per model."""
     ordered = reports.repartition("model_id").sortWithinPartitions("model_id", "ordinal")
     rows = ordered.select("model_id", *_HEADER).withColumnsRenamed(_HEADER)
-    replace_output(rows, folder, "model_id", "csv", header=True)
+    replacing_writer(rows, folder, "csv", "model_id").save(header=True)
 
 
 def read_model_reports(spark: SparkSession, folder: str, metrics: Sequence[str]) -> DataFrame:

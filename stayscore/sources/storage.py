@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from stayscore.errors import ConfigurationError
 
@@ -36,23 +36,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(located))
 
 
-def replace_output(
-    table: DataFrame,
-    folder: str,
-    partition: str | None = None,
-    file_format: str = "parquet",
-    **options: str | bool,
-) -> None:
-    """Write a table over an earlier output of the same kind, and over nothing else.
+def replacing_writer(
+    table: DataFrame, folder: str, file_format: str, partition: str | None = None
+) -> DataFrameWriter:
+    """A writer that replaces an earlier output of the same kind in ``folder``, and nothing else.
 
-    A folder that holds any other file is refused, so a mistyped path cannot destroy anything.
+    A folder that holds any other file is refused, so a mistyped path cannot destroy it.
     """
     own = f"{partition}=*" if partition else f"part-*.{file_format}"
     for name in list_names(table.sparkSession, folder):
         if not any(fnmatchcase(name, pattern) for pattern in (own, *_WRITER_FILES)):
             raise ConfigurationError(f"will not write over {folder}, because it holds {name}")
-    options = {"partitionOverwriteMode": "static"} | options
-    table.write.save(folder, file_format, "overwrite", partition, **options)
+    writer = table.write.format(file_format).mode("overwrite")
+    writer = writer.options(path=folder, partitionOverwriteMode="static")
+    return writer.partitionBy(partition) if partition else writer
+
+
+def replace_table(
+    table: DataFrame, folder: str, partition: str | None = None, **options: str
+) -> DataFrame:
+    """Write a Parquet table with :func:`replacing_writer`, and return the stored table."""
+    replacing_writer(table, folder, "parquet", partition).save(**options)
+    return table.sparkSession.read.schema(table.schema).parquet(folder).select(*table.columns)
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,21 +1,17 @@
 """Storing good rows and quarantined rows as two tables, from one pass over the input."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from stayscore.sources.storage import replace_output
+from stayscore.sources.storage import replace_table
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 
-def write_triaged(rows: DataFrame, is_good: Column, folder: str) -> None:
-    """Replace the tables ``<folder>/status=accepted`` and ``<folder>/status=quarantined``."""
-    status = F.when(is_good, ACCEPTED).otherwise(QUARANTINED)
-    replace_output(rows.withColumn("status", status), folder, "status")
-
+def write_triaged(rows: DataFrame, is_good: Column, folder: str) -> DataFrame:
+    """Replace the tables ``<folder>/status=accepted`` and ``<folder>/status=quarantined``.
 
-def read_side(spark: SparkSession, folder: str, status: str, schema: StructType) -> DataFrame:
-    """The given columns of one of the two tables; it may be empty."""
-    stored = spark.read.schema(StructType(list(schema)).add("status", "string")).parquet(folder)
-    return stored.where(F.col("status") == status).drop("status")
+    Returns the stored rows of both, with their ``status``.
+    """
+    status = F.when(is_good, ACCEPTED).otherwise(QUARANTINED)
+    return replace_table(rows.withColumn("status", status), folder, "status")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscore.columns import CATEGORY_COLUMNS
+from stayscore.execution import compiled_apart
 from stayscore.functions.risk import baseline_log_odds, logistic
 from stayscore.models.features import clean_inputs, is_usable, prepare_examples
 from stayscore.models.training import ChurnModel, train
@@ -29,7 +30,7 @@ def start_model_scoring(
     unknown category value added nothing to the score.
     """
     spec, card = model.encoding.spec, model.scorecard()
-    scores = clean_inputs(upserts(updates), spec).select(
+    scores = compiled_apart(clean_inputs(upserts(updates), spec)).select(
         "update_id",
         "customer_id",
         card.all_seen().alias("all_seen"),

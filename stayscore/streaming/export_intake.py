@@ -30,8 +30,7 @@ class IntakeTables:
         parsed = exports.for_storage(exports.parse_lines(spread(lines, line_count)))
         is_good = F.col("reason").isNull()
         with self._batches.publish(batch_id) as folder:
-            write_triaged(parsed, is_good, f"{folder}/lines")
-            stored = lines.sparkSession.read.schema(parsed.schema).parquet(f"{folder}/lines")
+            stored = write_triaged(parsed, is_good, f"{folder}/lines")
             tally = stored.groupBy("file_id").agg(
                 F.count_if(is_good).alias("accepted"),
                 F.count_if(~is_good).alias("rejected"),
@@ -62,7 +61,9 @@ class IntakeTables:
         return self._spark.read.schema(f"{self._file_id}, {columns}").parquet(*present)
 
 
-def start_line_intake(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def start_line_intake(
+    lines: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Load a stream of lines that are already numbered, and may arrive in any order."""
     tables = IntakeTables(lines.sparkSession, output_dir)
     writer = lines.writeStream.foreachBatch(tables.append)

@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stayscore.session import session_defaults
+
 # Repeats and late rows count however late they are, so state grows with the feed and has to live
 # on disk. These apply unless the session sets them itself.
 STATE_SETTINGS = {
@@ -25,14 +27,8 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
     # A query copies the session's settings when it starts, so they can be put back right away.
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+    with session_defaults(spark, STATE_SETTINGS):
         return writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def finish(query: StreamingQuery) -> None:

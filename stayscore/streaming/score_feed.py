@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stayscore.execution import broadcast_if_small, cached, evaluated
 from stayscore.functions.metrics import metric
 from stayscore.functions.risk import DECISION_THRESHOLD
 from stayscore.operators.confusion import confusion
-from stayscore.operators.ordering import with_previous, with_slices
+from stayscore.operators.ordering import is_hot, with_previous, with_slices
 from stayscore.operators.scores import distinct_scores, valid_scores
 from stayscore.sources.storage import Versions, fresh_folder
 from stayscore.sources.tables import FEED_TYPES, ddl, read_feed
@@ -61,39 +62,24 @@ def alert_table(spark: SparkSession, output_dir: str) -> UpsertTable:
     return UpsertTable(spark, f"{output_dir}/alerts", schema, ["score_id"])
 
 
-def alert_changes(arrived: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """The alerts that newly ``arrived`` scores add, change or withdraw (``deleted``).
+def alert_changes(scores: DataFrame) -> DataFrame:
+    """The alerts that the scores marked ``is_new`` add, change or withdraw (``deleted``).
 
-    Of the ``earlier`` scores only the series that received something matter, and of those only the
-    scores from the oldest arrival on, plus the single one before it. Series are cut into time
-    slices, so a customer with a large share of all scores is handled by many tasks.
+    The series of a customer with a large share of all scores are cut into time slices, which many
+    tasks handle. Repeated deliveries need no step of their own: a copy comes right after the
+    original, so it turns no prediction.
     """
-    scores = arrived.withColumns({"is_new": F.lit(True), "recent_id": F.col("score_id")})
-    if earlier is not None:
-        touched = arrived.groupBy(*SERIES).agg(F.min("scored_at").alias("since"))
-        recent_id = F.when(F.col("scored_at") >= F.col("since"), F.col("score_id"))
-        context = earlier.join(touched, SERIES).withColumns(
-            {"is_new": F.lit(False), "recent_id": recent_id}
-        )
-        scores = scores.unionByName(context.drop("since"))
-    # One aggregation merges repeated deliveries and reduces a series' older scores to the last.
-    distinct = (
-        scores.groupBy(*SERIES, "recent_id")
-        .agg(
-            F.max(F.struct(*SCORE_ORDER, "probability")).alias("score"),
-            F.bool_and("is_new").alias("is_new"),
-        )
-        .select(*SERIES, "score.*", "is_new")
-    )
+    is_busy = is_hot(scores, "customer_id")
     seconds = F.expr("cast(scored_at - timestamp_ntz'2000-01-01' AS decimal(18, 6))")
-    recent = scores.where(F.col("recent_id").isNotNull())
-    sliced = with_slices(distinct, seconds, F.col("score_id"), shaped_like=recent)
+    sliced = with_slices(scores.where(is_busy), seconds, F.col("score_id")).unionByName(
+        scores.where(~is_busy), allowMissingColumns=True
+    )
     before = F.col("previous.probability")
     is_alert = (before <= DECISION_THRESHOLD).eqNullSafe(True)
     # A new score has no alert to withdraw; an old one changes only behind a new neighbour.
     has_changed = F.when(F.col("is_new"), is_alert).otherwise(F.col("previous.is_new"))
     return (
-        with_previous(sliced, SERIES, SCORE_ORDER, ["probability", "is_new"])
+        with_previous(sliced, SERIES, [*SCORE_ORDER, "is_new"], ["probability", "is_new"])
         .where((F.col("probability") > DECISION_THRESHOLD) & has_changed)
         .select(
             "score_id",
@@ -105,6 +91,22 @@ def alert_changes(arrived: DataFrame, earlier: DataFrame | None) -> DataFrame:
     )
 
 
+def neighbours(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``earlier`` scores that the ``arrived`` ones can come next to.
+
+    In each series that received something, those are the scores from its oldest arrival on and the
+    single one before. Older scores collapse before the shuffle.
+    """
+    touched = arrived.groupBy(*SERIES).agg(F.min("scored_at").alias("since"))
+    recent_id = F.when(F.col("scored_at") >= F.col("since"), F.col("score_id"))
+    return (
+        earlier.join(broadcast_if_small(evaluated(touched)), SERIES)
+        .groupBy(*SERIES, recent_id)
+        .agg(F.max(F.struct(*SCORE_ORDER, "probability")).alias("score"))
+        .select(*SERIES, "score.*")
+    )
+
+
 def start_risk_alerts(log: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep :func:`alert_table` up to date.
 
@@ -119,9 +121,14 @@ def start_risk_alerts(log: DataFrame, output_dir: str, every: str | None = None)
         with history.publish(batch_id) as folder:
             batch.write.parquet(folder)
         reader = batch.sparkSession.read.schema(schema)
+        arrived = reader.parquet(folder).withColumn("is_new", F.lit(True))
         before = [path for number, path in history.committed().items() if number < batch_id]
-        earlier = reader.parquet(*before) if before else None
-        table.apply(alert_changes(reader.parquet(folder), earlier), batch_id)
+        if not before:
+            table.apply(alert_changes(arrived), batch_id)
+            return
+        with cached(neighbours(arrived, reader.parquet(*before))) as known:
+            scores = arrived.unionByName(known.withColumn("is_new", F.lit(False)))
+            table.apply(alert_changes(scores), batch_id)
 
     scores = valid_scores(log).where(F.col("customer_id").isNotNull()).select(*HISTORY_COLUMNS)
     writer = scores.writeStream.foreachBatch(apply_batch)

@@ -45,12 +45,13 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The present rows."""
-        return self._resolved().where(~F.col("deleted").eqNullSafe(True)).drop("deleted", "batch_id")
+        present = self._resolved().where(~F.col("deleted").eqNullSafe(True))
+        return present.drop("deleted", "batch_id")
 
     def _resolved(self) -> DataFrame:
         snapshots = self._snapshots.committed()
         covered = max(snapshots, default=-1)
         folders = [snapshots[covered]] if snapshots else []
-        folders += [folder for batch, folder in self._changes.committed().items() if batch > covered]
+        folders += [path for batch, path in self._changes.committed().items() if batch > covered]
         stored = self._spark.read.schema(self._stored_schema).parquet(*folders)
         return stored if len(folders) < 2 else latest_per_key(stored, self._key, self._order)

@@ -22,8 +22,9 @@ def test_lookup_finds_compared_and_searched_values_alike(spark):
 
 
 def test_null_and_unseen_values_get_the_index_after_the_last(spark):
-    values = ["a", "b", "c", None, "zzz"]
-    assert apply_to(spark, index_of(F.col("x"), ["a", "b", "c"]), values, "string") == [0, 1, 2, 3, 3]
+    known = ["a", "b", "c"]
+    values = [*known, None, "zzz"]
+    assert apply_to(spark, index_of(F.col("x"), known), values, "string") == [0, 1, 2, 3, 3]
     assert apply_to(spark, index_of(F.col("x"), []), values, "string") == [0] * 5
 
 

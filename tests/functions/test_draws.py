@@ -9,7 +9,8 @@ from tests.support.frames import apply_to
 
 def test_a_draw_is_the_start_of_the_salted_md5(spark):
     keys = [0, 7, -1, 2**63 - 1]
-    expected = [int(hashlib.md5(f"salt:{key}".encode()).hexdigest()[:8], 16) / 2**32 for key in keys]
+    digests = [hashlib.md5(f"salt:{key}".encode()).hexdigest() for key in keys]
+    expected = [int(digest[:8], 16) / 2**32 for digest in digests]
     assert apply_to(spark, draws.uniform(F.col("x"), "salt"), keys, "bigint") == expected
 
 

@@ -13,9 +13,10 @@ def test_decimals_may_have_sign_point_exponent_and_outer_spaces(spark):
 
 def test_everything_else_is_null(spark):
     blanks = [None, "", " ", "\t1", "1\n", "1.5\n", "1\N{NO-BREAK SPACE}"]
-    accepted_by_a_cast = ["NaN", "inf", "-Infinity", "1d", "1.5f", "0x1p3", "1e999", "9" * 400 + ".0"]
+    accepted_by_a_cast = ["NaN", "inf", "-Infinity", "1d", "1.5f", "0x1p3"]
+    overflowing = ["1e999", "9" * 400 + ".0"]
     junk = ["1,204.50", "$5", ".", "+", "e5", "1e", "1 2", "--1", "١٢"]
-    texts = blanks + accepted_by_a_cast + junk
+    texts = blanks + accepted_by_a_cast + overflowing + junk
     assert apply_to(spark, parse_decimal(F.col("x")), texts, "string") == [None] * len(texts)
 
 
@@ -35,7 +36,8 @@ def test_only_finite_numbers_are_kept(spark):
 
 def test_clipping_does_not_turn_gaps_into_bounds(spark):
     numbers = [0.0, 5.0, math.inf, -math.inf, math.nan, None]
-    assert apply_to(spark, clip(F.col("x"), 1.0, 9.0), numbers, "double") == [1, 5, 9, 1, None, None]
+    clipped = apply_to(spark, clip(F.col("x"), 1.0, 9.0), numbers, "double")
+    assert clipped == [1, 5, 9, 1, None, None]
     assert apply_to(spark, clip(F.col("x"), 1.0), [0.0, 99.0], "double") == [1, 99]
 
 

@@ -10,7 +10,7 @@ from stayscore.models import features
 from stayscore.models.features import FeatureEncoder, FeatureSpec, prepare_examples, usable
 from stayscore.operators.splitting import training_side
 from stayscore.sources.tables import read_table
-from tests.support.frames import as_dict, frame, sorted_rows
+from tests.support.frames import frame, sorted_rows
 from tests.support.tables import customer
 
 ONE_CATEGORY = FeatureSpec(categorical=["contract"], numeric=["tenure"])
@@ -21,7 +21,7 @@ def records(spark, *rows, spec=ONE_CATEGORY):
 
 
 def vectors(encoded):
-    return {key: list(vector) for key, vector in as_dict(encoded, "customer_id", "features").items()}
+    return {row.customer_id: row.features.toArray().tolist() for row in encoded.collect()}
 
 
 def test_vectors_equal_those_of_the_standard_mllib_stages(spark, small_dir):

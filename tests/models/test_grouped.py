@@ -19,7 +19,9 @@ def ridge_fit(labels, *terms):
 
 def assert_close(found, expected):
     by_group = {group: values for group, *values in found.collect()}
-    assert by_group == {key: pytest.approx(own, rel=1e-6, abs=1e-8) for key, own in expected.items()}
+    assert by_group.keys() == expected.keys()
+    for group, values in by_group.items():
+        assert values == pytest.approx(expected[group], rel=1e-6, abs=1e-8)
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])

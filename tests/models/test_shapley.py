@@ -66,5 +66,6 @@ def test_effects_add_up_to_the_score_that_mllib_gives(examples, model):
 
 def test_the_base_value_is_the_mean_log_odds_in_training(examples, model):
     log_odds = F.log(F.col("probability") / (1 - F.col("probability")))
-    mean, base = with_tree_effects(examples, model).agg(F.avg(log_odds), F.max("base_value")).first()
+    explained = with_tree_effects(examples, model)
+    mean, base = explained.agg(F.avg(log_odds), F.max("base_value")).first()
     assert mean == pytest.approx(base)

@@ -63,3 +63,11 @@ def test_row_numbers_of_an_aggregate_that_turns_out_large(skewed, monkeypatch):
         ordering.with_row_numbers(named, ["group"], order, "place"),
         named.withColumn("place", place),
     )
+
+
+def test_a_key_with_a_large_share_is_found_among_many(spark):
+    rows = spark.range(ROWS).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    keys = rows.toDF("key")
+    hot = {row.key for row in keys.where(ordering.is_hot(keys, "key")).collect()}
+    assert -1 in hot
+    assert len(hot) <= ordering.slice_count(spark)

@@ -107,7 +107,7 @@ def test_elastic_net_weights_minimise_the_penalised_loss(spark, request, tables)
 
 
 @pytest.mark.parametrize("job", [modelling.random_forest_holdout, modelling.boosted_trees_holdout])
-def test_trees_rank_about_as_well_as_the_exact_fit(spark, medium_dir, medium_split, exact_model, job):
+def test_trees_rank_about_as_well_as_logistic(spark, medium_dir, medium_split, exact_model, job):
     test = medium_split[1]
     found = in_order_of(test, job(spark, medium_dir))
     logistic_area = exact_fits.roc_area(test.label, exact_model.probabilities(test))

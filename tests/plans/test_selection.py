@@ -37,7 +37,8 @@ def test_the_search_matches_exact_fits_and_publishes_the_best(spark, small_dir,
 
 
 def test_ties_go_to_the_stronger_then_the_sparser_penalty():
-    areas = {Penalty(0.1, 0): 0.8, Penalty(0.1, 0.5): 0.8, Penalty(0.01, 1): 0.8, Penalty(1, 1): 0.7}
+    tied = [Penalty(0.1, 0), Penalty(0.1, 0.5), Penalty(0.01, 1)]
+    areas = dict.fromkeys(tied, 0.8) | {Penalty(1, 1): 0.7}
     assert best_penalty(areas) == (0.1, 0.5)
 
 

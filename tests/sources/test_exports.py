@@ -1,65 +1,79 @@
 """Reading CSV files. All file contents, the corrupted ones too, are made up for these tests."""
 
 import gzip
+from contextlib import ExitStack
 
 import pytest
 
 from stayscore.errors import InputError
+from stayscore.session import session_defaults
 from stayscore.sources import exports
 from tests.support.frames import sorted_rows
-from tests.support.settings import session_settings
 
+SPLIT_COUNT = "spark.sql.files.minPartitionNum"
 
-def lines_of(spark, folder, **files):
-    for name, text in files.items():
-        (folder / f"{name}.csv").write_text(text, encoding="utf-8")
-    return exports.read_lines(spark, str(folder))
 
+@pytest.fixture
+def lines_of(spark, tmp_path):
+    """Writes files and opens their lines until the test ends."""
+    with ExitStack() as opened:
 
-def test_a_file_that_many_tasks_read_is_numbered_throughout(spark, tmp_path):
+        def write_and_open(**files):
+            for name, text in files.items():
+                (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
+            return opened.enter_context(exports.open_lines(spark, str(tmp_path)))
+
+        yield write_and_open
+
+
+def test_a_file_that_many_tasks_read_is_numbered_throughout(spark, lines_of):
     texts = [f"line {number}" if number % 50 else "" for number in range(1, 3000)]
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        lines = lines_of(spark, tmp_path, big="\n".join(texts))
+    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        lines = lines_of(big="\n".join(texts))
         assert lines.rdd.getNumPartitions() > 10
         assert sorted_rows(lines, "line_no", "line_text") == list(enumerate(texts, start=1))
 
 
-def test_files_that_share_a_task_are_numbered_apart(spark, tmp_path):
-    with session_settings(spark, {"spark.sql.files.minPartitionNum": 1}):
-        lines = lines_of(spark, tmp_path, a="a1\na2\n", b="b1\nb2\n")
+def test_files_that_share_a_task_are_numbered_apart(spark, lines_of):
+    with session_defaults(spark, {SPLIT_COUNT: 1}):
+        lines = lines_of(a="a1\na2\n", b="b1\nb2\n")
         assert lines.rdd.getNumPartitions() == 1
         found = sorted_rows(lines, "line_text", "line_no")
     assert found == [("a1", 1), ("a2", 2), ("b1", 1), ("b2", 2)]
 
 
-def test_compression_byte_order_marks_and_windows_line_ends(spark, tmp_path):
+def test_splits_do_not_follow_the_cluster_size_while_lines_are_open(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id")
+    with exports.open_lines(spark, str(tmp_path)):
+        assert spark.conf.get(SPLIT_COUNT) == str(spark.sparkContext.defaultParallelism)
+    assert spark.conf.get(SPLIT_COUNT, None) is None
+
+
+def test_compression_byte_order_marks_and_windows_line_ends(lines_of, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress("id\r\n1\r\n".encode("utf-8-sig")))
-    assert sorted_rows(lines_of(spark, tmp_path), "line_no", "line_text") == [(1, "id"), (2, "1")]
+    assert sorted_rows(lines_of(), "line_no", "line_text") == [(1, "id"), (2, "1")]
 
 
 def test_missing_empty_and_unreadable_inputs_are_named(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     (tmp_path / "damaged.csv.gz").write_bytes(b"this is not compressed")
     for name in ("missing.csv", "empty", "damaged.csv.gz"):
-        with pytest.raises(InputError, match=name):
-            exports.read_lines(spark, str(tmp_path / name))
+        with pytest.raises(InputError, match=name), exports.open_lines(spark, str(tmp_path / name)):
+            pass
 
 
-def test_a_declared_layout_types_fields_and_rejects_lines(spark, tmp_path):
-    layout = exports.ExportLayout({"id": "int", "price": "double", "note": "string"}, {"id": "no_id"})
-    lines = lines_of(spark, tmp_path, a='id,price,note\n1,2.5,"a,""b"""\n2, ,\nx,1,y\n\n3,1\n')
-    parsed = exports.parse_lines(lines, layout)
-    assert sorted_rows(exports.accepted(parsed), *layout.types) == [(1, 2.5, 'a,"b"'), (2, None, None)]
-    assert sorted_rows(exports.rejected(parsed), "line_no", "reason") == [
-        (4, "no_id"),
-        (5, "malformed"),
-        (6, "malformed"),
-    ]
+def test_a_declared_layout_types_fields_and_rejects_lines(lines_of):
+    types = {"id": "int", "price": "double", "note": "string"}
+    lines = lines_of(a='id,price,note\n1,2.5,"a,""b"""\n2, ,\nx,1,y\n\n3,1\n')
+    parsed = exports.parse_lines(lines, exports.ExportLayout(types, {"id": "no_id"}))
+    rejected = sorted_rows(exports.rejected(parsed), "line_no", "reason")
+    assert sorted_rows(exports.accepted(parsed), *types) == [(1, 2.5, 'a,"b"'), (2, None, None)]
+    assert rejected == [(4, "no_id"), (5, "malformed"), (6, "malformed")]
 
 
-def test_an_inferred_layout_fits_all_files(spark, tmp_path):
+def test_an_inferred_layout_fits_all_files(lines_of):
     header = "customerID,tenure,MonthlyCharges,Total Charges,Reason\n"
-    lines = lines_of(spark, tmp_path, a=header + "1,3,20,60.5,\n", b=header + "5000000000,,1.5, ,\n")
+    lines = lines_of(a=header + "1,3,20,60.5,\n", b=header + "5000000000,,1.5, ,\n")
     assert exports.infer_layout(lines).types == {
         "customer_id": "bigint",
         "tenure": "int",
@@ -69,6 +83,6 @@ def test_an_inferred_layout_fits_all_files(spark, tmp_path):
     }
 
 
-def test_files_with_different_headers_have_no_common_layout(spark, tmp_path):
+def test_files_with_different_headers_have_no_common_layout(lines_of):
     with pytest.raises(InputError, match="same header"):
-        exports.infer_layout(lines_of(spark, tmp_path, a="x,y\n1,2\n", b="y,x\n1,2\n"))
+        exports.infer_layout(lines_of(a="x,y\n1,2\n", b="y,x\n1,2\n"))

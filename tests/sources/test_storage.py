@@ -3,19 +3,19 @@ from types import SimpleNamespace
 import pytest
 
 from stayscore.errors import ConfigurationError
-from stayscore.sources.storage import Versions, exists, fresh_folder, replace_output, scratch_folder
+from stayscore.sources.storage import Versions, exists, fresh_folder, replace_table, scratch_folder
 
 
 def test_an_earlier_output_is_replaced(spark, tmp_path):
     for rows in (5, 2):
-        replace_output(spark.range(rows), str(tmp_path))
+        replace_table(spark.range(rows), str(tmp_path))
     assert spark.read.parquet(str(tmp_path)).count() == 2
 
 
 def test_a_folder_with_other_files_is_not_written_over(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("keep me")
     with pytest.raises(ConfigurationError, match="thesis.txt"):
-        replace_output(spark.range(1), str(tmp_path))
+        replace_table(spark.range(1), str(tmp_path))
     assert (tmp_path / "thesis.txt").read_text() == "keep me"
 
 

@@ -15,7 +15,8 @@ def test_a_late_update_neither_overwrites_nor_revives(spark, tmp_path):
         risks = stream_current_risk(spark, data_dir, str(tmp_path / "output"))
         return as_dict(risks, "customer_id", "update_id")
 
-    assert deliver(update(1, 7, 10), update(2, 8, 10, "delete"), update(3, 9, 10, "delete")) == {7: 1}
+    deletes = update(2, 8, 10, "delete"), update(3, 9, 10, "delete")
+    assert deliver(update(1, 7, 10), *deletes) == {7: 1}
     assert deliver(update(4, 7, 5), update(5, 8, 5), update(6, 9, 10)) == {7: 1, 9: 6}
 
 
@@ -36,8 +37,8 @@ def test_each_update_is_scored_once_by_the_model_saved_first(
 
     feed = exact_fits.read(medium_dir, "subscriber_updates").query("change_kind != 'delete'")
     arrived = exact_fits.labelled(feed.drop_duplicates("update_id").sort_values("update_id"))
-    training = medium_split[0]
-    seen = np.all([arrived[name].isin(training[name].dropna()) for name in CATEGORY_COLUMNS], axis=0)
+    known = {name: medium_split[0][name].dropna() for name in CATEGORY_COLUMNS}
+    seen = np.all([arrived[name].isin(values) for name, values in known.items()], axis=0)
     usable = arrived[["tenure", "monthly_charges"]].notna().all(axis=1).to_numpy()
     expected = exact_model.probabilities(arrived[seen & usable])
     assert found.update_id.tolist() == arrived.update_id.tolist()

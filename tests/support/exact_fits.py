@@ -96,7 +96,8 @@ class ExactModel:
     ) -> None:
         self.training = training
         self.fill = training.total_charges.quantile(0.5, interpolation="lower")
-        self.slots = [(name, value) for name in columns for value in training[name].dropna().unique()]
+        known = {name: training[name].dropna().unique() for name in columns}
+        self.slots = [(name, value) for name in columns for value in known[name]]
         self.slots += [(name, None) for name in ("tenure", "monthly_charges", "total_charges")]
         self.slots += [("intercept", None)]
         x = self._matrix(training)

@@ -87,9 +87,10 @@ def _export_lines(random: Random) -> list[dict]:
         *[line(1, tenure=3, monthly_charges=text) for text in ODD_TOTALS + ODD_NUMBER_TEXTS],
         *[csv_line(customer(1, market_id=bad).values()) for bad in ("north", 2**63, 2**40)],
     ]
+    quoted_header = csv_line(HEADER.split(","), csv.QUOTE_ALL)
     files = {
         1: [HEADER, *[line(n) for n in range(150)], tidy, tidy],
-        2: [csv_line(HEADER.split(","), csv.QUOTE_ALL), *[line(n, csv.QUOTE_ALL) for n in range(50)]],
+        2: [quoted_header, *[line(n, csv.QUOTE_ALL) for n in range(50)]],
         3: [HEADER, *corrupted],
         4: [HEADER],
         5: [HEADER, tidy, csv_line(customer(2**40, monthly_charges="NaN").values())],
