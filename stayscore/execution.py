@@ -20,6 +20,8 @@ BROADCAST_ROWS = 100_000
 ROW_GROUP_ROWS = 2**20
 ROWS_WORTH_A_TASK = 25_000
 CONCURRENT_ACTIONS = 4
+# Up to this many rows per core, memory holds the caches of a dozen model fits at once.
+CONCURRENT_ROWS_PER_CORE = 500_000
 
 Result = TypeVar("Result")
 
@@ -113,8 +115,16 @@ def broadcast_if_small(result: DataFrame) -> DataFrame:
     return F.broadcast(result) if result.isLocal() else result
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark actions side by side, so that one fills the cores another leaves."""
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], cached_rows: int = 0
+) -> list[Result]:
+    """Run independent Spark actions side by side, so that one fills the cores another leaves.
+
+    Actions that each keep many ``cached_rows`` run in turn. They fill the cluster on their own, and
+    would only push one another's caches to disk.
+    """
+    if cached_rows > CONCURRENT_ROWS_PER_CORE * spark.sparkContext.defaultParallelism:
+        return [action() for action in actions]
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

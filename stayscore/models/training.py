@@ -152,7 +152,7 @@ def _fit_all(
         # A tree first peeks at one row, which would fill one partition of the cache on its own.
         concurrently(training.sparkSession, [own.count for own in vectors.values()])
         fits = [partial(one.fit, vectors[share]) for one, share in zip(classifiers, leaf_shares)]
-        fitted = concurrently(training.sparkSession, fits)
+        fitted = concurrently(training.sparkSession, fits, encoding.training_rows)
     return [ChurnModel.of(encodings[share], fit) for share, fit in zip(leaf_shares, fitted)]
 
 

@@ -44,7 +44,8 @@ def cross_validate(
         scored = score_with_each(training.where(fold == number), cards, "place", ["label"])
         return scored.select(F.lit(number).alias("fold"), "place", "label", "probability")
 
-    parts = concurrently(training.sparkSession, [partial(score_left_out, n) for n in range(folds)])
+    searches = [partial(score_left_out, number) for number in range(folds)]
+    parts = concurrently(training.sparkSession, searches, training.count())
     with cached(reduce(DataFrame.unionByName, parts)) as scored:
         areas = dict(roc_area(scored, ["fold", "place"]).groupBy("place").avg("auc").collect())
     if not areas or None in areas.values():

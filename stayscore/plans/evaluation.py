@@ -30,8 +30,8 @@ from stayscore.sources.tables import read_table
 
 BY_MODEL = ["model_id"]
 
-# Distinct counts are exact up to 2^15 customers and have a standard error of 0.55% beyond.
-DISTINCT_SKETCH_BITS = 15
+# A HyperLogLog sketch of 2^14 bytes has a standard error of 0.8%, and far less on small counts.
+DISTINCT_SKETCH_BITS = 14
 # Scores of exactly 0 or 1 count as this close to it, so that their log-odds are finite.
 SMALLEST_PROBABILITY = 1e-6
 
@@ -160,7 +160,7 @@ def approx_customers_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different customers each model scores and flags per month."""
 
     def distinct(customer: Column) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(customer, DISTINCT_SKETCH_BITS))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(customer, DISTINCT_SKETCH_BITS))
 
     customer = F.col("customer_id")
     return (

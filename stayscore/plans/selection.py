@@ -109,7 +109,8 @@ def compare_feature_sets(
         for name, columns in feature_sets.items()
     }
     fits = [partial(train_with_encoding, training, encoding) for encoding in encodings.values()]
-    cards = {name: model.scorecard() for name, model in zip(encodings, concurrently(spark, fits))}
+    models = concurrently(spark, fits, shared.training_rows)
+    cards = {name: model.scorecard() for name, model in zip(encodings, models)}
 
     sizes = [(name, len(encoding.slots)) for name, encoding in encodings.items()]
     losses = (
@@ -141,7 +142,7 @@ def compare_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: train_side_by_side(weighted, FULL_FEATURES, classifiers),
             lambda: {"under": train(undersample(training, "customer_id"))},
         ]
-        models = ChainMap(*concurrently(spark, fits))
+        models = ChainMap(*concurrently(spark, fits, training.count()))
         sizes = {name: model.encoding.training_rows for name, model in models.items()}
         sizes["over"] = weighted.agg(F.sum("copies")).first()[0]
 
