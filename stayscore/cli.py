@@ -15,7 +15,7 @@ from stayscore.models.features import COMPACT_FEATURES, FULL_FEATURES, FeatureSp
 from stayscore.operators.splitting import Holdout
 from stayscore.plans.churn_reports import ACCOUNT_HOLDOUT, report_on_csv, report_on_table
 from stayscore.plans.intake import load_csv
-from stayscore.plans.modelling import score_table
+from stayscore.plans.modelling import score_with_published
 from stayscore.session import build_session
 from stayscore.sources.exports import CUSTOMER_EXPORT
 from stayscore.sources.storage import replace_table
@@ -129,7 +129,7 @@ def _watch_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    scores = score_table(spark, args.table_path, args.model_dir, args.output_dir, args.key)
+    scores = score_with_published(spark, args.table_path, args.model_dir, args.output_dir, args.key)
     print(f"Scored {scores.count()} records")
 
 

@@ -10,12 +10,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.execution import collect_if_small, compiled_apart, evaluated
-from stayscore.functions.categories import constant, cross, index_of
+from stayscore.execution import compiled_apart, evaluated
+from stayscore.functions.categories import constant, cross, lookup
 from stayscore.operators.ordering import with_row_numbers
 
-# Vocabularies up to this size become constants of the plan; larger ones are joined.
-INLINE_VALUES = 2_000
+# This many of a column's most frequent values become constants of the plan; any others are joined.
+INLINE_VALUES = 500
 # Columns are first counted in blocks of this many, whose combinations of values are still few.
 BLOCK_COLUMNS = 4
 
@@ -110,22 +110,39 @@ def with_indexes(
 
     Null and unknown values get the size, which is one past the last index.
     """
-    entries = collect_if_small(vocabulary, INLINE_VALUES)
-    if entries is not None:
-        known = {name: [] for name in columns}
-        for entry in sorted(entries, key=lambda entry: entry.category_index):
-            known[entry.feature].append(entry.category)
-        indexes = {f"{name}_index": index_of(F.col(name), known[name]) for name in columns}
-        sizes = {name: len(values) for name, values in known.items()}
-        return compiled_apart(table).withColumns(indexes), sizes
-
-    sizes = dict.fromkeys(columns, 0) | dict(vocabulary.groupBy("feature").count().collect())
+    sizes = dict.fromkeys(columns, 0)
+    frequent = {name: {} for name in columns}
+    inline = vocabulary.where(F.col("category_index") < INLINE_VALUES).collect()
+    for entry in sorted(inline, key=lambda entry: entry.category_index):
+        frequent[entry.feature][entry.category] = entry.category_index
+        sizes[entry.feature] += 1
+    indexed = compiled_apart(table).withColumns(
+        {f"{name}_index": lookup(F.col(name), frequent[name]).cast("int") for name in columns}
+    )
     for name in columns:
-        own = vocabulary.where(F.col("feature") == name).select(
-            F.col("category").alias(name), F.col("category_index").alias(f"{name}_index")
-        )
-        table = table.join(own, name, "left").fillna({f"{name}_index": sizes[name]})
-    return table, sizes
+        if sizes[name] == INLINE_VALUES:
+            own = vocabulary.where(F.col("feature") == name)
+            indexed, sizes[name] = _with_rare_indexes(indexed, own, name), own.count()
+    return indexed.fillna({f"{name}_index": size for name, size in sizes.items()}), sizes
+
+
+def _with_rare_indexes(indexed: DataFrame, vocabulary: DataFrame, column: str) -> DataFrame:
+    """Fill the gaps in ``<column>_index`` by a join.
+
+    Rows that need no match include all the hot values. They get a salt, which spreads them over the
+    tasks and matches nothing.
+    """
+    index = f"{column}_index"
+    needs_match = F.col(index).isNull() & F.col(column).isNotNull()
+    salt = F.when(~needs_match, F.spark_partition_id())
+    no_salt = F.lit(None).cast("int")
+    salted = indexed.withColumn("_key", F.struct(F.col(column).alias("category"), salt))
+    entries = vocabulary.select(F.struct("category", no_salt).alias("_key"), "category_index")
+    return (
+        salted.join(entries, "_key", "left")
+        .withColumn(index, F.coalesce(index, "category_index"))
+        .select(*indexed.columns)
+    )
 
 
 def pair_counts(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from stayscore.execution import evaluated, stored, task_count
 from stayscore.functions import draws
 
 SLICE = "slice"
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 8
 MAX_SLICES = 2**15
 # Spark's search for frequent items goes no lower, and returns at most the inverse of this many.
 SMALLEST_HOT_SHARE = 1e-4

@@ -53,7 +53,7 @@ def published_scores(spark: SparkSession, model_dir: str) -> DataFrame:
     return open_table(spark, f"{_newest_version(spark, model_dir)}/scores")
 
 
-def score_table(
+def score_with_published(
     spark: SparkSession, table: TableSource, model_dir: str, output_dir: str, key: str
 ) -> DataFrame:
     """Score any table's usable records with the newest published model, and store the scores."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscore.columns import CATEGORY_COLUMNS
-from stayscore.execution import compiled_apart
+from stayscore.execution import BROADCAST_ROWS, compiled_apart, evaluated
 from stayscore.functions.risk import baseline_log_odds, logistic
 from stayscore.models.features import clean_inputs, is_usable, prepare_examples
 from stayscore.models.training import ChurnModel, train
@@ -16,15 +16,22 @@ from stayscore.operators.splitting import training_side
 from stayscore.sources.storage import Versions, fresh_folder
 from stayscore.sources.tables import read_feed, read_table
 from stayscore.streaming import runner
-from stayscore.streaming.upserts import UpsertTable
+from stayscore.streaming.repeats import first_deliveries
+from stayscore.streaming.tables import AppendTable, FoldedTable, UpsertTable
 
-SCORE_SCHEMA = "update_id bigint, customer_id bigint, all_seen boolean, probability double"
+CATEGORY_VALUE = ["feature", "category"]
+
+
+def score_table(spark: SparkSession, output_dir: str) -> AppendTable:
+    """The stored model score of every update that carried a record."""
+    schema = "update_id bigint, customer_id bigint, all_seen boolean, probability double"
+    return AppendTable(spark, f"{output_dir}/scores", schema)
 
 
 def start_model_scoring(
     updates: DataFrame, model: ChurnModel, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append a logistic model's score of every arriving record to ``<output_dir>/scores``, once.
+    """Append a logistic model's score of every arriving record to :func:`score_table`, once.
 
     ``probability`` is null for records the model cannot take. ``all_seen`` is false where a null or
     unknown category value added nothing to the score.
@@ -36,9 +43,8 @@ def start_model_scoring(
         card.all_seen().alias("all_seen"),
         F.when(is_usable(spec), logistic(card.log_odds())).alias("probability"),
     )
-    writer = scores.dropDuplicates(["update_id"]).writeStream.format("parquet")
-    writer = writer.option("path", f"{output_dir}/scores")
-    return runner.start(updates.sparkSession, writer, output_dir, every)
+    table = score_table(updates.sparkSession, output_dir)
+    return runner.start(first_deliveries(scores), table.add, output_dir, every)
 
 
 def stream_model_scoring(
@@ -57,7 +63,7 @@ def stream_model_scoring(
             train(training_side(examples)).save(folder)
     updates = read_feed(spark, data_dir, "subscriber_updates")
     runner.finish(start_model_scoring(updates, ChurnModel.load(models.latest()), output_dir))
-    return spark.read.schema(SCORE_SCHEMA).parquet(f"{output_dir}/scores")
+    return score_table(spark, output_dir).read()
 
 
 def risk_table(spark: SparkSession, output_dir: str) -> UpsertTable:
@@ -78,11 +84,10 @@ def start_current_risk(
         is_delete().alias("deleted"),
     )
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table.apply(latest_per_key(batch, ["customer_id"], CHANGE_ORDER), batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.add(latest_per_key(batch, ["customer_id"], CHANGE_ORDER), batch_id)
 
-    writer = changes.writeStream.foreachBatch(apply_batch)
-    return runner.start(updates.sparkSession, writer, output_dir, every)
+    return runner.start(changes, store, output_dir, every)
 
 
 def stream_current_risk(
@@ -94,35 +99,43 @@ def stream_current_risk(
     return risk_table(spark, output_dir).read().drop("changed_at")
 
 
-def unseen_table(spark: SparkSession, output_dir: str) -> UpsertTable:
+def unseen_table(spark: SparkSession, output_dir: str) -> FoldedTable:
     """The stored category values that arrived without being known, with counts and dates."""
     schema = "feature string, category string, updates bigint, first_day date, last_day date"
-    return UpsertTable(spark, f"{output_dir}/unseen", schema, ["feature", "category"])
+    return FoldedTable(spark, f"{output_dir}/unseen", schema, _merge_sightings)
+
+
+def _merge_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*CATEGORY_VALUE).agg(
+        F.sum("updates").alias("updates"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
 
 
 def start_unseen_categories(
     updates: DataFrame, known: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`unseen_table` up to date, given the ``known`` pairs ``feature, category``.
+    """Keep :func:`unseen_table` up to date, given the ``known`` ``feature, category, rows``.
 
-    Known values are dropped before repeats are, so only the rare unseen ones enter the state.
+    The frequent known values are dropped before any shuffle, so that only rare values enter the
+    state. The other known values are dropped from each batch's counts.
     """
+    table = unseen_table(updates.sparkSession, output_dir)
+    frequent = F.broadcast(evaluated(known.orderBy(F.desc("rows")).limit(BROADCAST_ROWS)))
     arrivals = upserts(updates).withColumn("day", F.col("changed_at").cast("date"))
-    counts = (
+    rare = (
         stack_categories(arrivals, CATEGORY_COLUMNS, ["update_id", "day"])
         .where(F.col("category").isNotNull())
-        .join(known, ["feature", "category"], "anti")
-        .dropDuplicates(["update_id", "feature"])
-        .groupBy("feature", "category")
-        .agg(
-            F.count("*").alias("updates"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-        )
+        .join(frequent, CATEGORY_VALUE, "anti")
     )
-    table = unseen_table(updates.sparkSession, output_dir)
-    writer = counts.writeStream.outputMode("update").foreachBatch(table.apply)
-    return runner.start(updates.sparkSession, writer, output_dir, every)
+    sighting = {"updates": F.lit(1), "first_day": F.col("day"), "last_day": F.col("day")}
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        counts = _merge_sightings(batch.withColumns(sighting))
+        table.add(counts.join(known, CATEGORY_VALUE, "anti"), batch_id)
+
+    return runner.start(first_deliveries(rare), store, output_dir, every)
 
 
 def stream_unseen_categories(
@@ -138,7 +151,7 @@ def stream_unseen_categories(
         values = category_totals(read_table(spark, data_dir, "subscribers"), CATEGORY_COLUMNS)
         with stored.publish() as folder:
             values.write.parquet(folder)
-    known = spark.read.schema("feature string, category string").parquet(stored.latest())
+    known = spark.read.parquet(stored.latest())
     updates = read_feed(spark, data_dir, "subscriber_updates")
     runner.finish(start_unseen_categories(updates, known, output_dir))
     return unseen_table(spark, output_dir).read()

@@ -66,8 +66,7 @@ def start_line_intake(
 ) -> StreamingQuery:
     """Load a stream of lines that are already numbered, and may arrive in any order."""
     tables = IntakeTables(lines.sparkSession, output_dir)
-    writer = lines.writeStream.foreachBatch(tables.append)
-    return runner.start(lines.sparkSession, writer, output_dir, every)
+    return runner.start(lines, tables.append, output_dir, every)
 
 
 def start_csv_intake(
@@ -75,10 +74,12 @@ def start_csv_intake(
 ) -> StreamingQuery:
     """Load the CSV files that are moved into a folder; ``file_id`` is a file's path."""
     tables = IntakeTables(spark, output_dir)
-    writer = exports.locate_lines(spark.readStream.text(csv_dir)).writeStream.foreachBatch(
-        lambda located, batch_id: tables.append(exports.number_lines(located), batch_id)
-    )
-    return runner.start(spark, writer, output_dir, every)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        tables.append(exports.number_lines(batch), batch_id)
+
+    located = exports.locate_lines(spark.readStream.text(csv_dir))
+    return runner.start(located, store, output_dir, every)
 
 
 def stream_export_intake(

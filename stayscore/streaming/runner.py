@@ -1,7 +1,9 @@
 """Starting and finishing streaming queries."""
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from stayscore.session import session_defaults
 
@@ -17,18 +19,18 @@ STATE_SETTINGS = {
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None
+    rows: DataFrame, store: Callable[[DataFrame, int], None], output_dir: str, every: str | None
 ) -> StreamingQuery:
-    """Start a query that keeps its progress in ``<output_dir>/checkpoint``.
+    """Hand each batch of a stream to ``store``, keeping progress in ``<output_dir>/checkpoint``.
 
-    With an interval such as ``every="5 minutes"`` it runs until stopped. Without one it works off
-    what has arrived and ends.
+    With an interval such as ``every="5 minutes"`` the query runs until stopped. Without one it
+    works off what has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
     # A query copies the session's settings when it starts, so they can be put back right away.
-    with session_defaults(spark, STATE_SETTINGS):
-        return writer.start()
+    with session_defaults(rows.sparkSession, STATE_SETTINGS):
+        return writer.start(checkpointLocation=f"{output_dir}/checkpoint")
 
 
 def finish(query: StreamingQuery) -> None:

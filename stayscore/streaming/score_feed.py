@@ -5,43 +5,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscore.execution import broadcast_if_small, cached, evaluated
-from stayscore.functions.metrics import metric
+from stayscore.functions.metrics import CELLS, metric
 from stayscore.functions.risk import DECISION_THRESHOLD
 from stayscore.operators.confusion import confusion
 from stayscore.operators.ordering import is_hot, with_previous, with_slices
-from stayscore.operators.scores import distinct_scores, valid_scores
-from stayscore.sources.storage import Versions, fresh_folder
+from stayscore.operators.scores import valid_scores
+from stayscore.sources.storage import fresh_folder
 from stayscore.sources.tables import FEED_TYPES, ddl, read_feed
 from stayscore.streaming import runner
-from stayscore.streaming.upserts import UpsertTable
+from stayscore.streaming.repeats import first_deliveries
+from stayscore.streaming.tables import AppendTable, FoldedTable, UpsertTable
 
+MODEL_DAY = ["model_id", "scored_on"]
 SERIES = ["model_id", "customer_id"]
 SCORE_ORDER = ["scored_at", "score_id"]
 HISTORY_COLUMNS = [*SERIES, *SCORE_ORDER, "probability"]
 
 
-def daily_table(spark: SparkSession, output_dir: str) -> UpsertTable:
+def daily_table(spark: SparkSession, output_dir: str) -> FoldedTable:
     """The stored confusion counts, accuracy and F1 per model and day of scoring."""
     schema = (
         "model_id bigint, scored_on date, tp bigint, fp bigint, fn bigint, tn bigint, "
         "accuracy double, f1 double"
     )
-    return UpsertTable(spark, f"{output_dir}/daily", schema, ["model_id", "scored_on"])
+    return FoldedTable(spark, f"{output_dir}/daily", schema, _merge_days)
+
+
+def _merge_days(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy(*MODEL_DAY).agg(*[F.sum(cell).alias(cell) for cell in CELLS])
+    return totals.select("*", metric("accuracy"), metric("f1"))
 
 
 def start_daily_confusion(
     log: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`daily_table` up to date; each batch rewrites only the days it touches.
-
-    There is no watermark on purpose: a score counts on its own day, however late it arrives.
-    """
-    scores = distinct_scores(log).withColumn("scored_on", F.col("scored_at").cast("date"))
-    daily = confusion(scores, ["model_id", "scored_on"])
-    daily = daily.select("*", metric("accuracy"), metric("f1"))
+    """Keep :func:`daily_table` up to date. A score counts on its own day, however late it is."""
     table = daily_table(log.sparkSession, output_dir)
-    writer = daily.writeStream.outputMode("update").foreachBatch(table.apply)
-    return runner.start(log.sparkSession, writer, output_dir, every)
+    scores = valid_scores(log).withColumn("scored_on", F.col("scored_at").cast("date"))
+    new_scores = first_deliveries(scores.select("score_id", *MODEL_DAY, "label", "prediction"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.add(_merge_days(confusion(batch, MODEL_DAY)), batch_id)
+
+    return runner.start(new_scores, store, output_dir, every)
 
 
 def stream_daily_confusion(
@@ -66,8 +72,7 @@ def alert_changes(scores: DataFrame) -> DataFrame:
     """The alerts that the scores marked ``is_new`` add, change or withdraw (``deleted``).
 
     The series of a customer with a large share of all scores are cut into time slices, which many
-    tasks handle. Repeated deliveries need no step of their own: a copy comes right after the
-    original, so it turns no prediction.
+    tasks handle. A new copy of an earlier score comes right after it, so it turns no prediction.
     """
     is_busy = is_hot(scores, "customer_id")
     seconds = F.expr("cast(scored_at - timestamp_ntz'2000-01-01' AS decimal(18, 6))")
@@ -114,25 +119,21 @@ def start_risk_alerts(log: DataFrame, output_dir: str, every: str | None = None)
     narrow table rather than as state, where one busy customer would be a single huge entry.
     """
     table = alert_table(log.sparkSession, output_dir)
-    history = Versions(log.sparkSession, f"{output_dir}/history")
     schema = ddl({name: FEED_TYPES["score_log"][name] for name in HISTORY_COLUMNS})
+    history = AppendTable(log.sparkSession, f"{output_dir}/history", schema)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with history.publish(batch_id) as folder:
-            batch.write.parquet(folder)
-        reader = batch.sparkSession.read.schema(schema)
-        arrived = reader.parquet(folder).withColumn("is_new", F.lit(True))
-        before = [path for number, path in history.committed().items() if number < batch_id]
-        if not before:
-            table.apply(alert_changes(arrived), batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        history.add(batch.distinct(), batch_id)
+        arrived = history.read_batches([batch_id]).withColumn("is_new", F.lit(True))
+        if batch_id == 0:
+            table.add(alert_changes(arrived), batch_id)
             return
-        with cached(neighbours(arrived, reader.parquet(*before))) as known:
+        with cached(neighbours(arrived, history.read_batches(range(batch_id)))) as known:
             scores = arrived.unionByName(known.withColumn("is_new", F.lit(False)))
-            table.apply(alert_changes(scores), batch_id)
+            table.add(alert_changes(scores), batch_id)
 
-    scores = valid_scores(log).where(F.col("customer_id").isNotNull()).select(*HISTORY_COLUMNS)
-    writer = scores.writeStream.foreachBatch(apply_batch)
-    return runner.start(log.sparkSession, writer, output_dir, every)
+    identified = valid_scores(log).where(F.col("customer_id").isNotNull())
+    return runner.start(identified.select(*HISTORY_COLUMNS), store, output_dir, every)
 
 
 def stream_risk_alerts(

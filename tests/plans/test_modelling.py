@@ -43,8 +43,8 @@ def test_holdout_scores_are_those_of_the_exact_fit(published, medium_split, exac
 
 def test_the_reloaded_model_gives_the_published_scores(spark, published, medium_dir, tmp_path):
     model_dir, scores = published
-    customers = table_path(medium_dir, "subscribers")
-    again = modelling.score_table(spark, customers, model_dir, str(tmp_path), "customer_id")
+    customers, output = table_path(medium_dir, "subscribers"), str(tmp_path)
+    again = modelling.score_with_published(spark, customers, model_dir, output, "customer_id")
     assert_same_rows(again.join(scores, "customer_id", "semi"), scores.drop("label"))
 
 

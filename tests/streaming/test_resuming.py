@@ -7,7 +7,6 @@ import pytest
 
 from stayscore.jobs import all_jobs
 from stayscore.sql_definitions import sql_definitions
-from stayscore.streaming import upserts
 from tests.support.comparison import assert_same_rows, run_sql
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_tables
@@ -29,7 +28,7 @@ def forget_commit(output: Path, batch_id: int) -> None:
 
 @pytest.mark.parametrize(("name", "feed"), FEEDS.items())
 def test_shuffled_deliveries_with_a_replayed_batch(spark, tmp_path, monkeypatch, name, feed):
-    monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr("stayscore.streaming.tables.BATCHES_PER_SNAPSHOT", 2)
     tables, output = odd_tables(), tmp_path / "output"
     rows = Random(3).sample(tables[feed], len(tables[feed]))
     data_dir = write_tables(tmp_path, subscribers=tables["subscribers"])
