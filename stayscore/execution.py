@@ -106,13 +106,15 @@ def evaluated(table: DataFrame) -> DataFrame:
     return stored(table) if rows is None else local_table(table.sparkSession, rows, table.schema)
 
 
-def broadcast_if_small(result: DataFrame) -> DataFrame:
+def broadcast_if_small(result: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark a result of :func:`evaluated` for broadcast if it turned out to be small.
 
     Spark overestimates the size of an aggregate and would shuffle the other side of a join before
     finding out. A large result is left to a shuffle join, whose hot keys adaptive execution splits.
+    Narrow rows can be allowed ``max_rows`` instead of ``BROADCAST_ROWS``.
     """
-    return F.broadcast(result) if result.isLocal() else result
+    is_small = result.isLocal() or (max_rows is not None and result.count() <= max_rows)
+    return F.broadcast(result) if is_small else result
 
 
 def concurrently(

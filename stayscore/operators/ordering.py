@@ -6,7 +6,8 @@ slice, and only one or two rows per slice are combined across a group.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 
 from stayscore.execution import evaluated, stored, task_count
 from stayscore.functions import draws
+from stayscore.functions.categories import constant
 
 SLICE = "slice"
 SLICES_PER_TASK = 8
 MAX_SLICES = 2**15
+SAMPLED_ROWS_PER_SLICE = 100
 # Spark's search for frequent items goes no lower, and returns at most the inverse of this many.
 SMALLEST_HOT_SHARE = 1e-4
 # One task sorts this many rows in less time than slicing them would take.
@@ -49,32 +52,39 @@ def with_slices(
 ) -> DataFrame:
     """Add ``slice`` for the ascending order of a finite double, then of a numeric ``tiebreak``.
 
-    The edges come from a quantile sketch of ``rows``, or of ``shaped_like`` if a table with the
-    same distribution is cheaper to scan. They decide the balance only, never a result, and they
-    enter the plan as constants, so a retried task sees the same ones. A value that fills a slice by
-    itself is always an edge; its rows are cut further by ``tiebreak``.
+    The edges are quantiles of a sample of ``rows``, or of ``shaped_like`` if a table with the same
+    distribution is cheaper to scan. They decide the balance only, never a result, and they enter
+    the plan as constants, so a retried task sees the same ones. A value that is several of those
+    quantiles is a large tie, and ``tiebreak`` cuts it into that many slices.
     """
     slices = slice_count(rows.sparkSession)
     # Adding zero turns -0.0 into 0.0: Spark sorts the two as equal, the bucket search does not.
     keys = {"_value": value.cast("double") + 0.0}
     if tiebreak is not None:
         keys["_tiebreak"] = tiebreak.cast("double")
-    shares = F.expr(f"array({', '.join(f'{step / slices!r}D' for step in range(1, slices))})")
-    sketches = [F.percentile_approx(key, shares, 4 * slices) for key in keys.values()]
-    quantiles = (rows if shaped_like is None else shaped_like).agg(*sketches).first()
-    edges = [sorted(set(found or [0.0])) for found in quantiles]
-
-    buckets = [f"{name}_bucket" for name in keys]
+    edges = _sample_quantiles(rows if shaped_like is None else shaped_like, keys.values(), slices)
     bucketed = Bucketizer(
         splitsArray=[[-math.inf, *inner, math.inf] for inner in edges],
         inputCols=list(keys),
-        outputCols=buckets,
+        outputCols=[f"{name}_bucket" for name in keys],
     ).transform(rows.withColumns(keys))
-    number = F.col("_value_bucket")
+
+    number = F.col("_value_bucket").cast("bigint")
     if tiebreak is not None:
-        within = F.when(F.col("_value").isin(edges[0]), F.col("_tiebreak_bucket")).otherwise(slices)
-        number = number * (slices + 1) + within
-    return bucketed.select(*rows.columns, number.cast("bigint").alias(SLICE))
+        edge_place = (number - 1).cast("int")
+        edge = F.get(constant(list(edges[0]), "array<double>"), edge_place)
+        pieces = F.get(constant(list(edges[0].values()), "array<int>"), edge_place)
+        piece = F.floor(F.col("_tiebreak_bucket") * pieces / slices)
+        number = number * (slices + 1) + F.when(F.col("_value") == edge, piece).otherwise(slices)
+    return bucketed.select(*rows.columns, number.alias(SLICE))
+
+
+def _sample_quantiles(rows: DataFrame, keys: Iterable[Column], parts: int) -> list[Counter]:
+    """Per key, the ascending values that cut a sample into equal parts, and how often each does."""
+    sample = rows.sample(min(1.0, parts * SAMPLED_ROWS_PER_SLICE / max(rows.count(), 1)), seed=0)
+    shares = constant([step / parts for step in range(1, parts)], "array<double>")
+    quantiles = sample.agg(*[F.percentile_approx(key, shares, 4 * parts) for key in keys]).first()
+    return [Counter(found or [0.0]) for found in quantiles]
 
 
 def running_totals(

@@ -52,13 +52,14 @@ def report_on_csv(
     """
     with exports.open_lines(spark, csv_path) as lines:
         parsed = exports.parse_lines(lines, layout or exports.infer_layout(lines))
-        records = exports.accepted(parsed).drop(*exports.LINE_KEY)
+        cleaned = clean_inputs(parsed, spec)
+        records = exports.accepted(cleaned).drop(*exports.LINE_KEY)
         columns = example_columns(spec, holdout)
         require_columns(records, columns)
         records.show(PREVIEW_ROWS, truncate=False)
         records.printSchema()
         # Parsing text costs far more than any later pass, so the model's columns are kept.
-        with cached(clean_inputs(parsed, spec).select("reason", *columns)) as rows:
+        with cached(cleaned.select("reason", *columns)) as rows:
             good = F.col("reason").isNull()
             _say_skipped(rows, ~(good & is_usable(spec)))
             examples = prepare_examples(rows.where(good), spec, holdout)

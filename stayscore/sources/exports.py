@@ -24,6 +24,8 @@ from stayscore.session import stable_splits
 
 LINE_KEY = ("file_id", "line_no")
 MAX_COLUMNS = 10_000
+# A path and two numbers are broadcast for up to this many blocks, which hold over 100 TB of text.
+BROADCAST_BLOCKS = 1_000_000
 
 # Inferred types, narrowest first. Each fits all values that the ones before it fit.
 TYPE_LADDER = ("int", "bigint", "double", "string")
@@ -99,7 +101,8 @@ def number_lines(located: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .select("file_id", "block", (lines_so_far - F.col("last_place")).alias("shift"))
     )
-    return placed.join(broadcast_if_small(evaluated(shifts)), ["file_id", "block"]).select(
+    shifts = broadcast_if_small(evaluated(shifts), BROADCAST_BLOCKS)
+    return placed.join(shifts, ["file_id", "block"]).select(
         "file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -156,13 +159,16 @@ def _narrowest_type(field: Column) -> Column:
     """Place in ``TYPE_LADDER`` of the first type that fits a field; null for an empty one."""
     # Most text shows itself by its first character, which is far cheaper than any pattern.
     may_be_number = F.lit("0123456789+-. ").contains(field.substr(1, 1)) | (field == "NaN")
+    # A cast that overflows costs an exception, so the range of an int is compared instead.
+    integer = parse_integer(field)
+    rung = TYPE_LADDER.index
     return (
         F.when(field == "", None)
-        .when(~may_be_number, 3)
-        .when(parse_integer(field, "int").isNotNull(), 0)
-        .when(parse_decimal(field).isNull() & (field != "NaN"), 3)
-        .when(parse_integer(field, "bigint").isNotNull(), 1)
-        .otherwise(2)
+        .when(~may_be_number, rung("string"))
+        .when(integer.between(-(2**31), 2**31 - 1), rung("int"))
+        .when(integer.isNotNull(), rung("bigint"))
+        .when(parse_decimal(field).isNotNull() | (field == "NaN"), rung("double"))
+        .otherwise(rung("string"))
     )
 
 

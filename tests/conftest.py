@@ -14,8 +14,8 @@ from tests.support.tables import SCHEMAS, write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # Hundreds of tiny queries gain nothing from the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # No result may depend on the zone, so the tests run in one with daylight saving time.
         "spark.sql.session.timeZone": "America/New_York",

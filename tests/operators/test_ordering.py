@@ -30,9 +30,12 @@ def in_order():
     return Window.partitionBy("group").orderBy("value", "id")
 
 
-def test_a_huge_tie_is_cut_into_small_slices(sliced):
-    largest = sliced.groupBy(ordering.SLICE).count().agg(F.max("count")).first()[0]
-    assert largest < ROWS / 10
+@pytest.mark.parametrize("value", ["value", "id % 40"], ids=["one huge tie", "many ties"])
+def test_ties_give_slices_that_are_small_but_not_many(spark, skewed, value):
+    sliced = ordering.with_slices(skewed, F.expr(value), F.col("id"))
+    sizes = [size for _, size in sliced.groupBy(ordering.SLICE).count().collect()]
+    assert max(sizes) < 4 * ROWS / ordering.slice_count(spark)
+    assert len(sizes) <= 2 * ordering.slice_count(spark)
 
 
 def test_running_totals(skewed, sliced):

@@ -48,7 +48,7 @@ def test_the_reloaded_model_gives_the_published_scores(spark, published, medium_
     assert_same_rows(again.join(scores, "customer_id", "semi"), scores.drop("label"))
 
 
-def test_a_refit_that_stops_midway_leaves_the_earlier_model(spark, published, odd_dir, monkeypatch):
+def test_a_refit_that_fails_leaves_the_earlier_model(spark, published, small_dir, monkeypatch):
     def fail(*_):
         raise OSError("the storage is gone")
 
@@ -56,7 +56,7 @@ def test_a_refit_that_stops_midway_leaves_the_earlier_model(spark, published, od
     slots = modelling.published_model(spark, model_dir).encoding.slots
     monkeypatch.setattr(ChurnModel, "save", fail)
     with pytest.raises(OSError, match="gone"):
-        modelling.refit_after_updates(spark, odd_dir, model_dir)
+        modelling.refit_after_updates(spark, small_dir, model_dir)
     assert modelling.published_model(spark, model_dir).encoding.slots == slots
     assert_same_rows(modelling.published_scores(spark, model_dir), scores)
 

@@ -1,3 +1,5 @@
+import threading
+
 import pytest
 
 from stayscore import execution
@@ -46,3 +48,16 @@ def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
     assert execution.concurrently(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         execution.concurrently(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_actions_with_large_caches_run_in_turn(spark):
+    threads = execution.concurrently(spark, [threading.get_ident] * 2, cached_rows=10**12)
+    assert threads == [threading.get_ident()] * 2
+
+
+def test_only_results_of_a_checked_size_are_broadcast(spark):
+    small, large = execution.evaluated(spark.range(3)), execution.stored(spark.range(3))
+    assert execution.broadcast_if_small(small) is not small
+    assert execution.broadcast_if_small(large) is large
+    assert execution.broadcast_if_small(large, max_rows=2) is large
+    assert execution.broadcast_if_small(large, max_rows=3) is not large
