@@ -13,7 +13,7 @@ TREE_SEED = 1234
 MIN_LEAF_SHARE = 0.002
 
 # A Newton step solves a system with one equation per slot, so it suits narrow models only.
-NEWTON_MAX_SLOTS = 1_000
+NARROW_MODEL_SLOTS = 1_000
 NEWTON_MAX_STEPS = 30
 NEWTON_WEIGHT_TOLERANCE = 1e-2
 # The indicators of a column add up to the intercept, which makes that system singular. This much
@@ -42,7 +42,7 @@ class UnpenalisedLogistic(Estimator, HasWeightCol):
     def _fit(self, dataset: DataFrame) -> Model:
         weighting = {"weightCol": self.getWeightCol()} if self.getWeightCol() else {}
         slots = dataset.schema["features"].metadata["ml_attr"]["num_attrs"]
-        if self._newton and slots <= NEWTON_MAX_SLOTS:
+        if self._newton and slots <= NARROW_MODEL_SLOTS:
             model = GeneralizedLinearRegression(
                 family="binomial",
                 regParam=NEWTON_JITTER,

@@ -23,6 +23,9 @@ from stayscore.sources.tables import require_columns
 # A model keeps one weight per category value in memory, which bounds the vocabulary.
 MAX_CATEGORY_VALUES = 100_000
 
+# Columns that training and scoring add, and that would overwrite a feature of the same name.
+ADDED_COLUMNS = ("label", "split", "features", "probability", "prediction")
+
 Vocabulary = dict[str, dict[str, int]]
 
 
@@ -44,6 +47,8 @@ class FeatureSpec:
         names = [*self.inputs, self.target]
         if not self.inputs or len(set(names)) < len(names):
             raise ConfigurationError("name at least one feature, and give each column one role")
+        if taken := [name for name in self.inputs if name in ADDED_COLUMNS]:
+            raise ConfigurationError(f"rename the feature {taken[0]}; the model uses that name")
 
     @property
     def inputs(self) -> list[str]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stayscore.execution import cached, compiled_apart, concurrently, spread
 from stayscore.functions.risk import logistic, prediction
-from stayscore.models.classifiers import UnpenalisedLogistic
+from stayscore.models.classifiers import NARROW_MODEL_SLOTS, UnpenalisedLogistic
 from stayscore.models.features import FULL_FEATURES, FeatureEncoder, FeatureEncoding, FeatureSpec
 from stayscore.models.scorecard import Scorecard
 
@@ -65,9 +65,11 @@ class ChurnModel:
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``probability`` of leaving and the 0/1 ``prediction`` to usable, cleaned records.
 
-        Logistic models skip the feature vector and are evaluated as a scorecard.
+        A logistic model skips the feature vector and is evaluated as a scorecard, unless it has so
+        many slots that hashing its category values beats searching them.
         """
-        if hasattr(self.classifier, "coefficients"):
+        is_narrow = len(self.encoding.slots) <= NARROW_MODEL_SLOTS
+        if is_narrow and hasattr(self.classifier, "coefficients"):
             leaving = logistic(self.scorecard().log_odds())
             scored = compiled_apart(records).withColumn("probability", leaving)
         else:

@@ -90,7 +90,7 @@ def test_absent_columns_are_named(spark):
         prepare_examples(frame(spark, "subscribers", []).drop("tenure", "churn"))
 
 
-@pytest.mark.parametrize("categorical", [["tenure"], ["churn"], ["gender", "gender"]])
+@pytest.mark.parametrize("categorical", [["tenure"], ["churn"], ["gender", "gender"], ["label"]])
 def test_a_column_has_one_role(categorical):
     with pytest.raises(ConfigurationError):
         FeatureSpec(categorical)
