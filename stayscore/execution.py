@@ -33,20 +33,28 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(table: DataFrame, rows: int | None = None) -> DataFrame:
-    """Deal a Parquet table out to more cores if it may have too few row groups to occupy them.
+    """Deal a table out to more cores if it has too few Parquet row groups to occupy them.
 
     This pays ahead of work that costs far more than a shuffle, such as parsing text. Unless given,
-    the ``rows`` are counted from the file footers. A table that is large or has enough files is
-    split by its scan, and is returned as it is.
+    the ``rows`` are counted from the file footers. A table that is tiny, large or evenly split is
+    returned as it is.
     """
     rows = table.count() if rows is None else rows
     cores = table.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, math.ceil(rows / ROWS_WORTH_A_TASK))
-    if tasks <= 1 or rows > cores * ROW_GROUP_ROWS // 4 or len(table.inputFiles()) >= tasks:
+    if tasks <= 1 or rows > cores * ROW_GROUP_ROWS:
+        return table
+    # Shuffling a small table is quicker than looking at how it is split.
+    if tasks == cores and _largest_partition(table) <= 2 * rows / cores:
         return table
     return table.repartition(tasks)
 
 
+def _largest_partition(table: DataFrame) -> int:
+    sizes = table.groupBy(F.spark_partition_id()).count()
+    return sizes.agg(F.max("count")).first()[0]
+
+
 def compiled_apart(table: DataFrame) -> DataFrame:
     """The same rows, with the code for whatever follows generated as a method of its own.
 

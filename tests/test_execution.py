@@ -37,11 +37,13 @@ def test_a_cache_of_the_caller_is_left_alone(spark):
         assert table.storageLevel.useMemory
 
 
-def test_only_tables_of_middling_size_are_spread(spark):
-    table = spark.range(0, 10, numPartitions=1)
-    assert execution.spread(table) is table
-    assert execution.spread(table, rows=10**6).rdd.getNumPartitions() > 1
-    assert execution.spread(table, rows=10**9) is table
+def test_only_uneven_tables_of_middling_size_are_spread(spark):
+    tiny = spark.range(9, numPartitions=1)
+    uneven, even = (spark.range(10**6, numPartitions=parts) for parts in (1, 8))
+    assert execution.spread(tiny) is tiny
+    assert execution.spread(even) is even
+    assert execution.spread(uneven).rdd.getNumPartitions() == 8
+    assert execution.spread(uneven, rows=10**9) is uneven
 
 
 def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
