@@ -124,7 +124,8 @@ def recalibrate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the correction that makes each model's probabilities match the observed outcomes.
 
     This is Platt scaling: the corrected log-odds are ``intercept + slope * log-odds``. A slope
-    below 1 means that the model is too sure of itself. Models that saw one label only get no row.
+    below 1 means that the model is too sure of itself, and a light ridge penalty keeps it finite.
+    Models that saw one label only get no row.
     """
     probability = clip(F.col("probability"), SMALLEST_PROBABILITY, 1 - SMALLEST_PROBABILITY)
     terms = {"slope": F.log(probability / (1 - probability))}
