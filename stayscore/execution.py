@@ -32,16 +32,18 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(table: DataFrame, rows: int | None = None) -> DataFrame:
+def spread(
+    table: DataFrame, rows: int | None = None, rows_per_task: int | None = None
+) -> DataFrame:
     """Deal a table out to more cores if it has too few Parquet row groups to occupy them.
 
     This pays ahead of work that costs far more than a shuffle, such as parsing text. Unless given,
     the ``rows`` are counted from the file footers. A table that is tiny, large or evenly split is
-    returned as it is.
+    returned as it is. Pass a low ``rows_per_task`` where a few rows are already worth a task.
     """
     rows = table.count() if rows is None else rows
     cores = table.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, math.ceil(rows / ROWS_WORTH_A_TASK))
+    tasks = min(cores, math.ceil(rows / (rows_per_task or ROWS_WORTH_A_TASK)))
     if tasks <= 1 or rows > cores * ROW_GROUP_ROWS:
         return table
     # Shuffling a small table is quicker than looking at how it is split.
@@ -98,9 +100,12 @@ def collect_if_small(table: DataFrame, max_rows: int) -> list[Row] | None:
     return rows if len(rows) <= max_rows else None
 
 
-def stored(table: DataFrame) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it from there, cutting its lineage."""
-    folder = fresh_folder(table.sparkSession, "stored")
+def stored(table: DataFrame, within: str | None = None) -> DataFrame:
+    """Write a table to shared storage and read it from there, cutting its lineage.
+
+    It goes into a new folder in the checkpoint folder, or ``within`` a scratch folder.
+    """
+    folder = fresh_folder(table.sparkSession, "stored", within)
     table.write.parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 

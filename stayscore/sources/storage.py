@@ -4,8 +4,9 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from fnmatch import fnmatchcase
+from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -36,6 +37,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(located))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. An existing one is an error."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(bytearray(content))
+
+
+def read_bytes(spark: SparkSession, path: str, offset: int = 0, size: int | None = None) -> bytes:
+    """A small file, or ``size`` bytes of a file of any length from ``offset`` on."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        stream.seek(offset)
+        return bytes(stream.readAllBytes() if size is None else stream.readNBytes(size))
+
+
 def replacing_writer(
     table: DataFrame, folder: str, file_format: str, partition: str | None = None
 ) -> DataFrameWriter:
@@ -60,22 +76,30 @@ def replace_table(
     return table.sparkSession.read.schema(table.schema).parquet(folder).select(*table.columns)
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``.
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="stayscore-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. The session is never changed.
 
-    Only a local session may do without the setting: on a cluster, executors could not read one
-    another's temporary folders.
+    Only a session that runs in a single process may do without the setting, and then gets a
+    temporary folder. On a cluster, executors could not read one another's.
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise ConfigurationError(
-                "set spark.checkpoint.dir to a folder that all executors share, "
-                "or pass an output folder"
-            )
-        shared = tempfile.mkdtemp(prefix="stayscore-")
-        spark.sparkContext.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if shared:
+        return shared.rstrip("/")
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return _local_folder()
+    raise ConfigurationError(
+        "set spark.checkpoint.dir to a folder that all executors share, or pass an output folder"
+    )
+
+
+def fresh_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
+    """An unused path in the :func:`shared_folder`, or ``within`` another one."""
+    return f"{within or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager

@@ -32,6 +32,10 @@ class AppendTable:
         """The present rows."""
         return self._reader.parquet(*self._batches.committed().values())
 
+    def batch_ids(self) -> list[int]:
+        """The batches stored so far, in ascending order."""
+        return list(self._batches.committed())
+
     def read_batches(self, batch_ids: Container[int]) -> DataFrame:
         """The rows that the given batches stored."""
         folders = self._batches.committed()
