@@ -18,7 +18,8 @@ from stayscore.errors import ConfigurationError
 MIX_64 = np.uint64(0x9E3779B97F4A7C15)
 MIX_32 = np.uint32(0x9E3779B1)
 SHINGLES_PER_STEP = 1_024
-SKETCH = "struct<n_shingles: bigint, set_key: binary, signature: binary>"
+PARITY_BITS = 2_048
+SKETCH = "struct<n_shingles: bigint, set_key: binary, signature: binary, parities: binary>"
 
 
 @dataclass(frozen=True)
@@ -73,11 +74,15 @@ class Similarity:
         hashes = np.sort(hashes)
         return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
 
-    def sketch(self, text: bytes) -> tuple[int, bytes | None, bytes | None]:
-        """The size of a text's set, a key that equal sets share, and a byte per extreme value."""
+    def sketch(self, text: bytes) -> tuple:
+        """The fields of ``SKETCH`` for a text's set; all but the size are None if it is empty.
+
+        Equal sets share the key. The signature has a byte per extreme value. The parities tell for
+        each of ``PARITY_BITS`` classes of shingles whether the set has an odd number of them.
+        """
         shingles = self.shingles(text)
         if not len(shingles):
-            return 0, None, None
+            return 0, None, None, None
         factors, offsets = self._permutations
         short = (shingles >> 32).astype(np.uint32)
         lowest, highest = np.uint32(2**32 - 1), np.uint32(0)
@@ -87,7 +92,24 @@ class Similarity:
             lowest = np.minimum(lowest, permuted.min(axis=1))
             highest = np.maximum(highest, permuted.max(axis=1))
         signature = (np.concatenate([lowest, highest]) * MIX_32 >> 24).astype(np.uint8)
-        return len(shingles), xxh3_128_digest(shingles), signature.tobytes()
+        parities = np.packbits(np.bincount(short % PARITY_BITS, minlength=PARITY_BITS) & 1)
+        return len(shingles), xxh3_128_digest(shingles), signature.tobytes(), parities.tobytes()
+
+    def first_shared_band(self, signature: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+        """For each of many signatures that share a band with one, the number of the first."""
+        agreements = (signatures == signature).reshape(-1, self.bands, self.band_values)
+        return agreements.all(axis=2).argmax(axis=1)
+
+    def parities_allow(
+        self, size: int, parities: np.ndarray, sizes: np.ndarray, others: np.ndarray
+    ) -> np.ndarray:
+        """Which of many sets can be alike to one. This never misses any.
+
+        Every parity that differs proves a shingle that only one side has (Sandes et al., 2020). Up
+        to a few thousand shingles that finds nearly all of them, so even near misses are ruled out.
+        """
+        unshared = np.bitwise_count(others ^ parities).sum(axis=1, dtype=np.int64)
+        return (100 + self.percent) * unshared <= (100 - self.percent) * (size + sizes)
 
     def may_be_alike(
         self, size: int, signature: np.ndarray, sizes: np.ndarray, signatures: np.ndarray

@@ -5,10 +5,11 @@
 3. The smallest node of each bucket is compared with the others, which connects most groups, however
    large, with work in proportion to their size.
 4. In buckets that still span several components, every node outside the largest is compared with
-   all nodes of other components. No bucket is capped, so no candidate is lost.
+   all nodes of other components. No bucket is capped, so no candidate is lost. A pair is taken up
+   in only one of its buckets, and parities rule out the near misses that surround a large group.
 
 Comparisons are *meetings*: a bounded block of hosts is held in memory while visitors stream past.
-Signatures meet first, and the texts that pass then meet to confirm each link on the full sets.
+Sketches meet first, and the texts that pass then meet to confirm each link on the full sets.
 """
 
 from collections import namedtuple
@@ -77,7 +78,7 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     """A numbered node per set, with the key of one row that has it and the smallest id of all."""
     return (
         rows.where("n_shingles > 0")
-        .groupBy("set_key", "n_shingles", "signature")
+        .groupBy("set_key", "n_shingles", "signature", "parities")
         .agg(F.min("row_key").alias("row_key"), F.min("row_key.doc_id").alias("doc_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -95,7 +96,7 @@ class _Search:
         self, texts: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: str
     ) -> None:
         self._texts = texts
-        self._nodes = nodes.select("node", "row_key", "n_shingles", "signature")
+        self._nodes = nodes.select("node", "row_key", "n_shingles", "signature", "parities")
         self._similarity = similarity
         self._stored = partial(stored, within=scratch)
         self._connect = partial(connected_components, within=scratch)
@@ -105,7 +106,8 @@ class _Search:
         members = self._bucket_members()
         is_pivot = F.col("node") == F.col("pivot")
         stars = members.withColumns({"component": F.col("node"), "travels": is_pivot})
-        roots = self._connect(self._links(stars, hosts=~F.col("travels")))
+        seated = self._seat(stars, hosts=~F.col("travels")).drop("band", "parities")
+        roots = self._connect(self._links(seated, sparingly=False))
 
         rest = self._stored(_with_components(members.where(~is_pivot & (F.col("size") > 2)), roots))
         divided = self._stored(
@@ -119,24 +121,25 @@ class _Search:
             return roots
         is_outside = F.col("component") != F.col("largest")
         unsettled = self._stored(rest.join(divided, "bucket").withColumn("travels", is_outside))
-        merged = self._connect(self._links(unsettled, hosts=F.lit(True)))
+        seated = self._seat(unsettled, hosts=F.lit(True))
+        merged = self._connect(self._links(seated, sparingly=True))
         moved = roots.join(merged.toDF("root", "new_root"), "root", "left")
         return moved.select("node", F.coalesce("new_root", "root").alias("root")).unionByName(merged)
 
     def _bucket_members(self) -> DataFrame:
-        """``bucket, node, pivot, size`` for the buckets that hold more than one node."""
+        """``bucket, band, node, pivot, size`` for the buckets that hold more than one node."""
         width = self._similarity.band_values
-        starts = F.sequence(F.lit(1), F.lit(width * self._similarity.bands), F.lit(width))
-        bucket = F.xxhash64("band", F.substring("signature", F.col("band"), width))
-        banded = self._nodes.select("node", "signature", F.explode(starts).alias("band"))
-        entries = banded.select(bucket.alias("bucket"), "node")
+        bands = F.sequence(F.lit(0), F.lit(self._similarity.bands - 1))
+        bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
+        banded = self._nodes.select("node", "signature", F.explode(bands).alias("band"))
+        entries = banded.select(bucket.alias("bucket"), "band", "node")
         buckets = entries.groupBy("bucket").agg(
             F.min("node").alias("pivot"), F.count("*").alias("size")
         )
         return self._stored(matching(entries, self._stored(buckets.where("size > 1")), "bucket"))
 
-    def _links(self, members: DataFrame, hosts: Column) -> DataFrame:
-        """Confirmed pairs of components, after each member that ``travels`` has met its ``hosts``."""
+    def _seat(self, members: DataFrame, hosts: Column) -> DataFrame:
+        """The sketches of ``hosts`` in blocks, and of each member that ``travels`` in all of them."""
         blocks = F.ceil(F.col("size") / SIGNATURES_PER_BLOCK)
         own_block = F.pmod(F.xxhash64("node"), blocks)
         # Seat -1 is that of a host in its own block, and the others those of a visitor in each.
@@ -144,14 +147,17 @@ class _Search:
         seats = F.sequence(first_seat, F.when(F.col("travels"), blocks - 1).otherwise(-1))
         visits = F.col("seat") >= 0
         meeting = F.xxhash64("bucket", F.when(visits, F.col("seat")).otherwise(own_block))
-        seated = (
+        return (
             matching(self._nodes, members, "node")
             .withColumn("seat", F.explode(seats))
             .withColumns({"meeting": meeting, "visits": visits})
-            .select("meeting", "visits", "travels", "component", *self._nodes.columns)
+            .select("meeting", "visits", "travels", "component", "band", *self._nodes.columns)
         )
+
+    def _links(self, seated: DataFrame, sparingly: bool) -> DataFrame:
+        """The pairs of components that turn out to be linked when the seated members meet."""
         invited = self._stored(
-            _hold_meetings(seated, partial(_screen, self._similarity), INVITATIONS)
+            _hold_meetings(seated, partial(_screen, self._similarity, sparingly), INVITATIONS)
             .groupBy("meeting", (F.size("hosts") > 0).alias("visits"), "node", "component", "row_key")
             .agg(F.array_distinct(F.flatten(F.collect_list("hosts"))).alias("hosts"))
         )
@@ -181,19 +187,33 @@ def _hold_meetings(
     return map_batches(in_order, lambda batches: columns_of(results(batches)), schema)
 
 
-def _screen(similarity: Similarity, hosts: list, visitors: Iterable) -> Iterator[tuple]:
-    """Invite those whose signatures are close to meet with their texts, in the block of the host."""
-    signatures = np.frombuffer(b"".join(host.signature for host in hosts), np.uint8)
-    signatures = signatures.reshape(len(hosts), -1)
+def _matrix(rows: list[bytes], cell: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), cell).reshape(len(rows), -1)
+
+
+def _screen(
+    similarity: Similarity, sparingly: bool, hosts: list, visitors: Iterable
+) -> Iterator[tuple]:
+    """Invite those whose signatures are close to meet with their texts, in the block of the host.
+
+    ``sparingly`` also consults the parities, and leaves a pair to the first band that it shares.
+    """
+    signatures = _matrix([host.signature for host in hosts], np.uint8)
+    parities = _matrix([host.parities for host in hosts], np.uint64) if sparingly else None
     figures = [(host.node, host.component, host.n_shingles, host.travels) for host in hosts]
     nodes, components, sizes, travel = np.array(figures).T
     visited = set()
     for visitor in visitors:
-        signature = np.frombuffer(visitor.signature, np.uint8)
-        is_close = similarity.may_be_alike(visitor.n_shingles, signature, sizes, signatures)
+        size, signature = visitor.n_shingles, np.frombuffer(visitor.signature, np.uint8)
         # Of two nodes that both travel, only the larger calls on the other.
         is_due = (components != visitor.component) & ((travel == 0) | (nodes < visitor.node))
-        chosen = np.flatnonzero(is_close & is_due)
+        chosen = np.flatnonzero(is_due)
+        if sparingly:
+            own = np.frombuffer(visitor.parities, np.uint64)
+            chosen = chosen[similarity.parities_allow(size, own, sizes[chosen], parities[chosen])]
+            first_bands = similarity.first_shared_band(signature, signatures[chosen])
+            chosen = chosen[first_bands == visitor.band]
+        chosen = chosen[similarity.may_be_alike(size, signature, sizes[chosen], signatures[chosen])]
         visited.update(chosen.tolist())
         for block, met in groupby(nodes[chosen].tolist(), lambda node: node // TEXTS_PER_BLOCK):
             yield block, visitor.node, visitor.component, visitor.row_key, list(met)

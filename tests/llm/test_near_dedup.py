@@ -40,7 +40,7 @@ def test_odd_rows_match_a_comparison_of_all_pairs(spark):
 def test_a_crowd_around_the_threshold_loses_no_link_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "SIGNATURES_PER_BLOCK", 16)
     random, base = Random(0), words(0, 100)
-    rows = [(n, edited(base, random.randint(4, 8), random)) for n in random.sample(range(400), 400)]
+    rows = [(n, edited(base, random.randint(2, 5), random)) for n in random.sample(range(400), 400)]
     assert 10 < len({group for *_, group in brute_force.near_groups(rows, 2)}) < 300
     assert_groups(near_duplicate_groups(documents(spark, rows), Similarity(2)), rows, 2)
 
@@ -72,6 +72,17 @@ def test_minima_and_maxima_both_estimate_the_similarity_without_bias():
     assert by_extreme == pytest.approx([0.5 + 0.5 / 256] * 2, abs=0.01)
 
 
+def test_parities_rule_out_near_misses_but_never_a_link():
+    similarity, random, base = Similarity(2), Random(1), words(1, 200)
+    texts = [edited(base, random.randint(3, 9), random).encode() for _ in range(80)]
+    sets, sketches = list(map(similarity.shingles, texts)), list(map(similarity.sketch, texts))
+    sizes = np.array([sketch[0] for sketch in sketches])
+    parities = np.array([np.frombuffer(sketch[3], np.uint64) for sketch in sketches])
+    allowed = np.array([similarity.parities_allow(*own, sizes, parities) for own in zip(sizes, parities)])
+    alike = np.array([[similarity.are_alike(first, second) for second in sets] for first in sets])
+    assert allowed[alike].all() and allowed[~alike].mean() < 0.1
+
+
 def test_the_bands_meet_the_stated_miss_rate():
     for similarity in (Similarity(), Similarity(percent=60, band_values=3), Similarity(percent=100)):
         band_hits = (similarity.percent / 100) ** similarity.band_values
