@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 
 from stayscore import jobs
 from stayscore.errors import ConfigurationError, StayscoreError
-from stayscore.models.classifiers import FAMILIES
+from stayscore.models.classifiers import FAMILIES, configured
 from stayscore.models.features import COMPACT_FEATURES, FULL_FEATURES, FeatureSpec
 from stayscore.operators.splitting import Holdout
 from stayscore.plans.churn_reports import ACCOUNT_HOLDOUT, report_on_csv, report_on_table
+from stayscore.plans.configured import train_as_configured
 from stayscore.plans.intake import load_csv
-from stayscore.plans.modelling import score_with_published
+from stayscore.plans.modelling import publish_full_model, score_csv, score_with_published
 from stayscore.session import build_session
 from stayscore.sources.exports import CUSTOMER_EXPORT
 from stayscore.sources.storage import replace_table
@@ -62,6 +63,15 @@ def _build_parser() -> argparse.ArgumentParser:
     _add_model_options(command, COMPACT_FEATURES, ACCOUNT_HOLDOUT)
     command.set_defaults(run=_report_table)
 
+    command = commands.add_parser("train", help="train and test the runs of a configuration file")
+    command.add_argument("config_path")
+    command.set_defaults(run=_train)
+
+    command = commands.add_parser("publish", help="fit a model on a whole table and publish it")
+    command.add_argument("table_path")
+    command.add_argument("model_dir")
+    command.set_defaults(run=_publish)
+
     command = commands.add_parser("load-csv", help="load CSV files into a table and a quarantine")
     command.add_argument("csv_path")
     command.add_argument("output_dir")
@@ -80,6 +90,13 @@ def _build_parser() -> argparse.ArgumentParser:
     command.add_argument("--key", default="customer_id", help="the column that identifies a row")
     command.set_defaults(run=_score)
 
+    command = commands.add_parser("score-csv", help="score CSV files, finding columns by name")
+    command.add_argument("csv_path")
+    command.add_argument("model_dir")
+    command.add_argument("output_dir")
+    command.add_argument("--key", default="customer_id", help="the column that identifies a row")
+    command.set_defaults(run=_score_csv)
+
     command = commands.add_parser("run", help="run a job on a folder of tables")
     command.add_argument("job", choices=jobs.all_jobs(), metavar="job")
     command.add_argument("data_dir")
@@ -99,6 +116,10 @@ def _add_model_options(
     command.add_argument("--target", default=spec.target, help="the column to predict")
     command.add_argument("--positive", default=spec.positive, help="its value for leavers")
     command.add_argument("--model", choices=FAMILIES, default="logistic")
+    command.add_argument(
+        "--set", nargs="*", default=[], metavar="name=value", help="such as trees=50 depth=6 seed=1"
+    )
+    command.add_argument("--max-category-values", type=int, default=spec.max_category_values)
     command.add_argument("--key", default=holdout.key, help="the column that decides the split")
     command.add_argument("--random-split", action="store_true", help="split rows without a key")
     command.add_argument("--seed", type=int, default=holdout.seed)
@@ -106,9 +127,11 @@ def _add_model_options(
 
 
 def _model_options(args: argparse.Namespace) -> dict:
-    spec = FeatureSpec(args.categorical, args.numeric, args.imputed, args.target, args.positive)
+    roles = args.categorical, args.numeric, args.imputed
+    spec = FeatureSpec(*roles, args.target, args.positive, args.max_category_values)
+    classifier = configured(args.model, dict(map(_parse_option, args.set)))
     holdout = Holdout(None if args.random_split else args.key, args.seed, args.train_percent)
-    return {"spec": spec, "holdout": holdout, "classifier": FAMILIES[args.model]()}
+    return {"spec": spec, "holdout": holdout, "classifier": classifier}
 
 
 def _report_csv(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,6 +143,15 @@ def _report_table(spark: SparkSession, args: argparse.Namespace) -> None:
     report_on_table(spark, args.table_path, args.report_dir, **_model_options(args))
 
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"Stored {train_as_configured(spark, args.config_path).count()} test predictions")
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    model = publish_full_model(spark, args.table_path, args.model_dir)
+    print(f"Published a model of {model.encoding.training_rows} records")
+
+
 def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Loaded {load_csv(spark, args.csv_path, args.output_dir).count()} records")
 
@@ -133,6 +165,11 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Scored {scores.count()} records")
 
 
+def _score_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    scores = score_csv(spark, args.model_dir, args.csv_path, args.output_dir, args.key)
+    print(f"Scored {scores.count()} records")
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = jobs.all_jobs()[args.job]
     given = dict(map(_parse_option, args.options))

@@ -1,6 +1,7 @@
 """Expressions that derive and translate category values."""
 
 import json
+import zlib
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -11,6 +12,8 @@ TENURE_BANDS = {"new": 0, "mid": 12, "long": 48}
 
 # With more comparisons per column, the code for a whole record gets too long for the JIT compiler.
 COMPARED_VALUES = 6
+# Spark searches a map entry by entry, so longer ones are hashed into buckets of about this size.
+SEARCHED_VALUES = 16
 
 
 def constant(value: list, data_type: str) -> Column:
@@ -39,19 +42,34 @@ def lookup(category: Column, mapping: Mapping[str, int] | Mapping[str, float]) -
     cases = F.when(category == first, number)
     for key, value in others[: COMPARED_VALUES - 1]:
         cases = cases.when(category == key, value)
-    if rarer := [{"key": key, "value": value} for key, value in others[COMPARED_VALUES - 1 :]]:
+    if rarer := others[COMPARED_VALUES - 1 :]:
         value_type = "int" if isinstance(number, int) else "double"
-        entries = constant(rarer, f"array<struct<key: string, value: {value_type}>>")
-        cases = cases.otherwise(F.map_from_entries(entries)[category])
+        cases = cases.otherwise(_hashed_lookup(category, rarer, value_type))
     return cases
 
 
+def _hashed_lookup(category: Column, entries: Sequence[tuple], value_type: str) -> Column:
+    buckets = [{} for _ in range(len(entries) // SEARCHED_VALUES + 1)]
+    for key, value in entries:
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    bucket = F.crc32(category) % len(buckets) if len(buckets) > 1 else F.lit(0)
+    return constant(buckets, f"array<map<string, {value_type}>>")[bucket.cast("int")][category]
+
+
 def index_of(category: Column, known: Collection[str]) -> Column:
     """The place of a value among the ``known`` ones, or their number if it is null or unknown."""
     places = {value: place for place, value in enumerate(known)}
     return F.coalesce(lookup(category, places), F.lit(len(known)))
 
 
+def all_known(values: Mapping[str, Collection[str]]) -> Column:
+    """Whether each of the named columns holds one of its given values."""
+    found = F.lit(True)
+    for name, known in values.items():
+        found &= index_of(F.col(name), known) < len(known)
+    return found
+
+
 def cross(first: Column, second: Column) -> Column:
     """One category per pair of values, null if either is null.
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from stayscore.plans import (
+    backtest,
     churn_reports,
     cleaning,
     encoding,
@@ -31,6 +32,7 @@ MODULES = (
     sampling,
     modelling,
     selection,
+    backtest,
     scoring,
     explanation,
     evaluation,

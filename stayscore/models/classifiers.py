@@ -1,97 +1,91 @@
-"""The classifiers on offer. Each is fitted by MLlib, on cached ``features`` and ``label``."""
+"""The classifiers on offer. All of them get every feature."""
 
-import math
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.param.shared import HasWeightCol
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
+from stayscore.errors import ConfigurationError
+
+FOREST_TREES, FOREST_DEPTH = 24, 7
+BOOSTED_TREES, BOOSTED_DEPTH, BOOSTING_STEP = 12, 3, 0.35
 TREE_SEED = 1234
-# No leaf holds less than this share of the training rows, so rarer values are never split on.
-MIN_LEAF_SHARE = 0.002
-
-# A Newton step solves a system with one equation per slot, so it suits narrow models only.
-NARROW_MODEL_SLOTS = 1_000
-NEWTON_MAX_STEPS = 30
-NEWTON_WEIGHT_TOLERANCE = 1e-2
-# The indicators of a column add up to the intercept, which makes that system singular. This much
-# on its diagonal selects the smallest of the equally good weights; the log loss moves by < 1e-6.
-NEWTON_JITTER = 1e-8
-LBFGS_MAX_STEPS = 500
-# A penalised fit ends at this relative gradient. Its objective is off by about the square of that.
-PENALISED_TOLERANCE = 1e-4
-# A gradient costs so little per row that a task with fewer rows spends its time being scheduled.
-ROWS_PER_GRADIENT_TASK = 150_000
-
-
-class UnpenalisedLogistic(Estimator, HasWeightCol):
-    """Maximum-likelihood logistic regression with an intercept.
-
-    Every step of a fit is a pass over all training rows. Newton's method needs about ten where
-    L-BFGS needs about eighty, so it is tried first. L-BFGS takes over for wide models and whenever
-    Newton's method does not settle, and is used from the start with ``newton=False``.
+# MLlib numbers the nodes of a tree with 32-bit integers.
+DEEPEST_TREE = 30
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """Logistic regression with a free intercept; by default the maximum-likelihood model.
+
+    ``strength`` and ``l1_share`` add an elastic net on the standardised weights to the mean log
+    loss. ``ridge`` instead adds that multiple of half the squared plain weights to the summed one.
+    A row counts ``weight_column`` times, and not at all if that is 0.
     """
 
-    def __init__(self, weight_column: str | None = None, newton: bool = True) -> None:
-        super().__init__()
-        self._set(weightCol=weight_column)
-        self._newton = newton
-
-    def _fit(self, dataset: DataFrame) -> Model:
-        weighting = {"weightCol": self.getWeightCol()} if self.getWeightCol() else {}
-        slots = dataset.schema["features"].metadata["ml_attr"]["num_attrs"]
-        if self._newton and slots <= NARROW_MODEL_SLOTS:
-            model = GeneralizedLinearRegression(
-                family="binomial",
-                regParam=NEWTON_JITTER,
-                tol=NEWTON_WEIGHT_TOLERANCE,
-                maxIter=NEWTON_MAX_STEPS,
-                **weighting,
-            ).fit(dataset)
-            if model.summary.numIterations < NEWTON_MAX_STEPS:
-                return model
-        return _fit_by_gradients(LogisticRegression(maxIter=LBFGS_MAX_STEPS, **weighting), dataset)
-
-
-class ElasticNet(Estimator):
-    """Logistic regression whose standardised weights pay a mix of L1 and L2 penalty."""
-
-    def __init__(
-        self, strength: float, l1_share: float, tolerance: float = PENALISED_TOLERANCE
-    ) -> None:
-        super().__init__()
-        self._solver = LogisticRegression(
-            regParam=strength, elasticNetParam=l1_share, tol=tolerance, maxIter=LBFGS_MAX_STEPS
-        )
-
-    def _fit(self, dataset: DataFrame) -> Model:
-        return _fit_by_gradients(self._solver, dataset)
-
-
-def _fit_by_gradients(solver: LogisticRegression, vectors: DataFrame) -> Model:
-    merged = vectors.coalesce(max(1, math.ceil(vectors.count() / ROWS_PER_GRADIENT_TASK)))
-    # Told that there are two labels and shown only zeros, MLlib would predict only ones.
-    return solver.fit(merged.withMetadata("label", {}))
-
-
-def random_forest(trees: int = 24, depth: int = 7) -> RandomForestClassifier:
+    strength: float = 0.0
+    l1_share: float = 0.0
+    ridge: float = 0.0
+    weight_column: str | None = None
+    label_column: str = "label"
+
+    def __post_init__(self) -> None:
+        if min(self.strength, self.ridge) != 0 or not 0 <= self.l1_share <= 1:
+            raise ConfigurationError(
+                "choose a positive strength or a positive ridge, and an l1_share from 0 to 1"
+            )
+
+
+Classifier = Logistic | Estimator
+
+
+def random_forest(
+    trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = TREE_SEED
+) -> RandomForestClassifier:
     """A random forest. All trees grow together, one level per pass over the training rows."""
-    return RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, minWeightFractionPerNode=MIN_LEAF_SHARE, seed=TREE_SEED
-    )
+    _check_trees(trees, depth, seed)
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
 
 
-def boosted_trees(trees: int = 12, depth: int = 3, step: float = 0.35) -> GBTClassifier:
+def boosted_trees(
+    trees: int = BOOSTED_TREES,
+    depth: int = BOOSTED_DEPTH,
+    seed: int = TREE_SEED,
+    step: float = BOOSTING_STEP,
+) -> GBTClassifier:
     """Gradient-boosted trees. Every level of every tree is a pass over the training rows."""
-    return GBTClassifier(
-        maxIter=trees,
-        maxDepth=depth,
-        stepSize=step,
-        minWeightFractionPerNode=MIN_LEAF_SHARE,
-        seed=TREE_SEED,
-    )
+    _check_trees(trees, depth, seed)
+    if not 0 < step <= 1:
+        raise ConfigurationError(f"step must be above 0 and at most 1, not {step}")
+    return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=step, seed=seed)
+
+
+def _check_trees(trees: int, depth: int, seed: int) -> None:
+    if any(type(setting) is not int for setting in (trees, depth, seed)):
+        raise ConfigurationError("trees, depth and seed must be whole numbers")
+    if trees < 1 or not 1 <= depth <= DEEPEST_TREE:
+        raise ConfigurationError(f"trees must be at least 1, and depth from 1 to {DEEPEST_TREE}")
+
+
+FAMILIES = {"logistic": Logistic, "forest": random_forest, "boosted": boosted_trees}
+
+
+def configured(kind: str, settings: Mapping) -> Classifier:
+    """A classifier of one of the ``FAMILIES``, from settings that a user wrote."""
+    if kind not in FAMILIES:
+        raise ConfigurationError(f"there is no model {kind!r}; choose {', '.join(FAMILIES)}")
+    try:
+        return FAMILIES[kind](**settings)
+    except TypeError as error:
+        raise ConfigurationError(f"a {kind} model cannot take the settings {settings}") from error
 
 
-FAMILIES = {"logistic": UnpenalisedLogistic, "forest": random_forest, "boosted": boosted_trees}
+def configured_families(
+    kinds: Iterable[str], settings: Mapping[str, Mapping] | None
+) -> dict[str, Classifier]:
+    """A classifier of each kind, with the defaults where ``settings`` has none for it."""
+    chosen = dict.fromkeys(kinds, {})
+    if unknown := sorted((settings or {}).keys() - chosen.keys()):
+        raise ConfigurationError(f"this job fits no {unknown[0]} model, only {', '.join(chosen)}")
+    return {kind: configured(kind, own) for kind, own in (chosen | dict(settings or {})).items()}

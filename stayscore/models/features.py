@@ -1,28 +1,29 @@
 """Which columns a model uses, and how they become a feature vector."""
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stayscore.columns import CATEGORY_COLUMNS
 from stayscore.errors import ConfigurationError, TrainingDataError
-from stayscore.execution import collect_if_small, concurrently
+from stayscore.execution import concurrently, evaluated
+from stayscore.functions.categories import all_known
 from stayscore.functions.risk import label
 from stayscore.operators.categories import category_totals
-from stayscore.operators.cleaning import fill_missing, learn_fills, with_numbers
+from stayscore.operators.cleaning import checked_fills, fill_missing, with_numbers
+from stayscore.operators.quantiles import exact_medians, stack_numbers
 from stayscore.operators.splitting import Holdout
 from stayscore.sources.tables import require_columns
 
-# A model keeps one weight per category value in memory, which bounds the vocabulary.
-MAX_CATEGORY_VALUES = 100_000
-
 # Columns that training and scoring add, and that would overwrite a feature of the same name.
 ADDED_COLUMNS = ("label", "split", "features", "probability", "prediction")
 
@@ -35,6 +36,9 @@ class FeatureSpec:
 
     Rows without a finite number in every ``numeric`` column cannot be used. Gaps in an ``imputed``
     column get its training median. The label is 1 where ``target`` is exactly ``positive``.
+
+    A model keeps every category value in memory. Training stops with an error if there are more
+    than ``max_category_values``, which nearly always means that a column holds ids or free text.
     """
 
     categorical: Sequence[str] = CATEGORY_COLUMNS
@@ -42,6 +46,7 @@ class FeatureSpec:
     imputed: Sequence[str] = ("total_charges",)
     target: str = "churn"
     positive: str = "Yes"
+    max_category_values: int = 100_000
 
     def __post_init__(self) -> None:
         names = [*self.inputs, self.target]
@@ -180,21 +185,16 @@ class FeatureEncoding(Model, DefaultParamsReadable, DefaultParamsWritable):
         ]
         return indicators + [Slot(name, None, self.training_rows) for name in self.number_columns]
 
+    def all_seen(self) -> Column:
+        """Whether every category value of a record has a slot."""
+        return all_known(self.vocabulary)
+
     def restricted_to(self, spec: FeatureSpec) -> "FeatureEncoding":
         """The encoding that the same training rows give for a subset of the columns."""
         vocabulary = {name: self.vocabulary[name] for name in spec.categorical}
         fills = {name: self.fills[name] for name in spec.imputed}
         return self.of(self.training_rows, vocabulary, spec.numeric, fills)
 
-    def without_rare_values(self, min_share: float) -> "FeatureEncoding":
-        """The encoding without slots for values that less than a share of training rows have."""
-        fewest = min_share * self.training_rows
-        frequent = {
-            name: {value: rows for value, rows in values.items() if rows >= fewest}
-            for name, values in self.vocabulary.items()
-        }
-        return self.copy({self.valueCounts: frequent})
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         records = fill_missing(dataset, self.fills)
         parts = list(self.number_columns.values())
@@ -216,7 +216,7 @@ class FeatureEncoding(Model, DefaultParamsReadable, DefaultParamsWritable):
 
 
 class FeatureEncoder(Estimator):
-    """Learns a :class:`FeatureEncoding` from cleaned training rows.
+    """Learns a :class:`FeatureEncoding` from cleaned training rows, which it reads three times.
 
     It stands in for MLlib's ``Imputer``, whose exact mode gathers all values in one place, and for
     ``StringIndexer``, whose output cannot be one-hot encoded when a value is empty text.
@@ -227,29 +227,62 @@ class FeatureEncoder(Estimator):
         self._spec = spec
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoding:
-        (rows, vocabulary), fills = concurrently(
-            dataset.sparkSession,
-            [lambda: self._count(dataset), lambda: learn_fills(dataset, self._spec.imputed)],
-        )
-        if not rows:
+        return learn_encodings(dataset, self._spec, [F.lit(True)])[0]
+
+
+def learn_encodings(
+    rows: DataFrame, spec: FeatureSpec, subsets: Sequence[Column], default_fill: float | None = None
+) -> list[FeatureEncoding]:
+    """An encoding from the cleaned rows that meet each condition, all in the same passes.
+
+    A column's values go by falling frequency, then by code points. An imputed column without any
+    number is an error, unless there is a ``default_fill``.
+    """
+    met = F.array(*[F.when(condition, number) for number, condition in enumerate(subsets)])
+    members = rows.select(*spec.inputs, F.explode(met).alias("_subset")).dropna(subset="_subset")
+    (sizes, vocabularies), medians = concurrently(
+        rows.sparkSession, [partial(_count_values, members, spec), partial(_medians, members, spec)]
+    )
+    encodings = []
+    for number in range(len(subsets)):
+        if not sizes[number]:
             raise TrainingDataError("there are no usable training rows")
-        return FeatureEncoding.of(rows, vocabulary, self._spec.numeric, fills)
-
-    def _count(self, training: DataFrame) -> tuple[int, Vocabulary]:
-        """The row count, and each column's values: most frequent first, then by code points."""
-        vocabulary = {name: {} for name in self._spec.categorical}
-        if not vocabulary:
-            return training.count(), vocabulary
-        totals = collect_if_small(category_totals(training, list(vocabulary)), MAX_CATEGORY_VALUES)
-        if totals is None:
+        fills = {name: medians.get((number, name), default_fill) for name in spec.imputed}
+        vocabulary = {name: vocabularies[number, name] for name in spec.categorical}
+        parts = sizes[number], vocabulary, spec.numeric, checked_fills(fills)
+        encodings.append(FeatureEncoding.of(*parts))
+    return encodings
+
+
+def _count_values(members: DataFrame, spec: FeatureSpec) -> tuple[Counter, defaultdict]:
+    """The rows per subset, and per subset and column the rows of each value."""
+    sizes, vocabularies = Counter(), defaultdict(dict)
+    if not spec.categorical:
+        return Counter(dict(members.groupBy("_subset").count().collect())), vocabularies
+    totals = evaluated(category_totals(members, spec.categorical, group=["_subset"]))
+    if not totals.isLocal() or len(totals.collect()) > spec.max_category_values:
+        values = totals.groupBy("_subset").agg(F.count("category").alias("values"))
+        if (most := values.agg(F.max("values")).first()[0]) > spec.max_category_values:
             raise TrainingDataError(
-                f"the category columns have more than {MAX_CATEGORY_VALUES:,} values; "
-                "one of them is probably an id or free text"
+                f"the category columns have {most:,} values, so one is probably an id or free "
+                f"text; if not, raise max_category_values from {spec.max_category_values:,}"
             )
-        known = [total for total in totals if total.category is not None]
-        for total in sorted(known, key=lambda total: (-total.rows, total.category)):
-            vocabulary[total.feature][total.category] = total.rows
-        return sum(total.rows for total in totals) // len(vocabulary), vocabulary
+    for subset, feature, category, count in sorted(totals.collect(), key=_by_frequency):
+        sizes[subset] += count * (feature == spec.categorical[0])
+        if category is not None:
+            vocabularies[subset, feature][category] = count
+    return sizes, vocabularies
+
+
+def _by_frequency(total: Row) -> tuple[int, str]:
+    return -total.rows, total.category or ""
+
+
+def _medians(members: DataFrame, spec: FeatureSpec) -> dict[tuple[int, str], float]:
+    if not spec.imputed:
+        return {}
+    medians = exact_medians(stack_numbers(members, spec.imputed, ["_subset"]), ["_subset", "feature"])
+    return {(subset, feature): median for subset, feature, median in medians.collect()}
 
 
 def nonzero_slots(vectors: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stayscore.columns import CATEGORY_COLUMNS, NUMBER_COLUMNS
 from stayscore.errors import InputError
 from stayscore.execution import collect_if_small, compiled_apart
-from stayscore.functions.categories import array_of, constant, index_of, lookup
+from stayscore.functions.categories import all_known, array_of, constant, index_of, lookup
 from stayscore.functions.risk import LOG_ODDS_DECIMALS, comparable, is_above_zero, logistic
 from stayscore.sources.tables import read_table
 
@@ -59,33 +59,42 @@ class Scorecard:
 
     def all_seen(self) -> Column:
         """Whether every category value of a record has a weight."""
-        seen = F.lit(True)
-        for feature, weights in self.category_weights.items():
-            seen &= lookup(F.col(feature), weights).isNotNull()
-        return seen
+        return all_known(self.category_weights)
 
 
-def read_scorecards(spark: SparkSession, data_dir: str) -> dict[int, Scorecard]:
-    """The stored scorecards by id. Terms for columns that are not features are ignored."""
-    cards = read_table(spark, data_dir, "scorecards")
-    terms = read_table(spark, data_dir, "scorecard_terms")
-    rows = collect_if_small(cards.join(terms, "scorecard_id", "left"), MAX_TERMS)
-    if rows is None:
-        raise InputError(f"the scorecards have over {MAX_TERMS:,} terms; retire the unused ones")
-    by_card = defaultdict(list)
-    for row in rows:
-        by_card[row.scorecard_id].append(row)
-    return {card_id: _from_terms(by_card[card_id]) for card_id in sorted(by_card)}
+def read_scorecards(
+    spark: SparkSession, data_dir: str, max_terms: int = MAX_TERMS
+) -> dict[int, Scorecard]:
+    """The stored scorecards by id. Terms for columns that are not features are ignored.
+
+    More than ``max_terms`` terms in all are an error, since they are held in memory.
+    """
+    return _load(read_table(spark, data_dir, "scorecards"), data_dir, max_terms)
 
 
-def newest_scorecard(spark: SparkSession, data_dir: str) -> Scorecard:
-    """The stored scorecard with the greatest id."""
-    cards = read_scorecards(spark, data_dir)
+def newest_scorecard(spark: SparkSession, data_dir: str, max_terms: int = MAX_TERMS) -> Scorecard:
+    """The stored scorecard with the greatest id. Only its own terms are loaded and counted."""
+    newest = read_table(spark, data_dir, "scorecards").orderBy(F.desc("scorecard_id")).limit(1)
+    cards = _load(newest, data_dir, max_terms)
     if not cards:
         raise InputError(f"there is no scorecard in {data_dir}")
     return cards[max(cards)]
 
 
+def _load(cards: DataFrame, data_dir: str, max_terms: int) -> dict[int, Scorecard]:
+    terms = read_table(cards.sparkSession, data_dir, "scorecard_terms")
+    rows = collect_if_small(cards.join(terms, "scorecard_id", "left"), max_terms)
+    if rows is None:
+        raise InputError(
+            f"the scorecards that this job needs have over {max_terms:,} terms; "
+            "raise max_terms if memory allows"
+        )
+    by_card = defaultdict(list)
+    for row in rows:
+        by_card[row.scorecard_id].append(row)
+    return {card_id: _from_terms(by_card[card_id]) for card_id in sorted(by_card)}
+
+
 def _from_terms(terms: Sequence[Row]) -> Scorecard:
     category_weights = {name: {} for name in CATEGORY_COLUMNS}
     number_weights = dict.fromkeys(NUMBER_COLUMNS, 0.0)

@@ -1,49 +1,38 @@
 """Training a churn model, and scoring, saving and loading it."""
 
-import math
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple, TypeVar
+from typing import TypeVar
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.execution import cached, compiled_apart, concurrently, spread
 from stayscore.functions.risk import logistic, prediction
-from stayscore.models.classifiers import NARROW_MODEL_SLOTS, UnpenalisedLogistic
+from stayscore.models.classifiers import Classifier, Logistic
 from stayscore.models.features import FULL_FEATURES, FeatureEncoder, FeatureEncoding, FeatureSpec
+from stayscore.models.logistic import Convergence, Problem, fit_logistic
 from stayscore.models.scorecard import Scorecard
 
 Name = TypeVar("Name")
 
 # Column metadata that tells MLlib there are two labels, saving it a pass to count them.
 TWO_LABELS = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-# Stands in for the infinite intercept of a model that saw only one label.
-CERTAIN_LOG_ODDS = 40.0
-
-
-class Convergence(NamedTuple):
-    """How a logistic fit ended."""
-
-    iterations: int
-    converged: bool
 
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A fitted two-stage pipeline: the feature encoding and a classifier."""
+    """A fitted two-stage pipeline: the feature encoding and a classifier.
 
-    pipeline: PipelineModel
+    ``convergence`` tells how the fit of a logistic model ended. It is not saved with the model.
+    """
 
-    @classmethod
-    def of(cls, encoding: FeatureEncoding, classifier: Model) -> "ChurnModel":
-        """Pair an encoding with a classifier that was fitted on its vectors."""
-        return cls(PipelineModel([encoding, classifier]))
+    pipeline: PipelineModel
+    convergence: Convergence | None = None
 
     @classmethod
     def load(cls, path: str) -> "ChurnModel":
@@ -65,11 +54,10 @@ class ChurnModel:
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``probability`` of leaving and the 0/1 ``prediction`` to usable, cleaned records.
 
-        A logistic model skips the feature vector and is evaluated as a scorecard, unless it has so
-        many slots that hashing its category values beats searching them.
+        A logistic model skips the feature vector and is evaluated as a scorecard, with the same
+        result as ``pipeline.transform``.
         """
-        is_narrow = len(self.encoding.slots) <= NARROW_MODEL_SLOTS
-        if is_narrow and hasattr(self.classifier, "coefficients"):
+        if hasattr(self.classifier, "coefficients"):
             leaving = logistic(self.scorecard().log_odds())
             scored = compiled_apart(records).withColumn("probability", leaving)
         else:
@@ -88,17 +76,8 @@ class ChurnModel:
             else:
                 category_weights[slot.feature][slot.category] = weight
         intercept = self.classifier.intercept
-        if math.isinf(intercept):
-            intercept = math.copysign(CERTAIN_LOG_ODDS, intercept)
         return Scorecard(intercept, category_weights, number_weights, self.encoding.fills)
 
-    def convergence(self) -> Convergence:
-        """How the fit of a logistic model ended. A model loaded from storage no longer knows."""
-        summary = self.classifier.summary
-        is_newton = isinstance(self.classifier, GeneralizedLinearRegressionModel)
-        iterations = summary.numIterations if is_newton else summary.totalIterations
-        return Convergence(iterations, iterations < self.classifier.getMaxIter())
-
     def importances(self) -> dict[str, float]:
         """A tree model's share of impurity reduction per input column, over all of its slots."""
         shares = dict.fromkeys(self.encoding.features, 0.0)
@@ -109,55 +88,61 @@ class ChurnModel:
 
 
 def train(
-    training: DataFrame, spec: FeatureSpec = FULL_FEATURES, classifier: Estimator | None = None
+    training: DataFrame, spec: FeatureSpec = FULL_FEATURES, classifier: Classifier | None = None
 ) -> ChurnModel:
     """Learn medians, category values and a classifier from labelled, cleaned training rows.
 
     The classifier defaults to unpenalised logistic regression.
     """
-    return train_with_encoding(training, FeatureEncoder(spec).fit(training), classifier)
-
-
-def train_with_encoding(
-    training: DataFrame, encoding: FeatureEncoding, classifier: Estimator | None = None
-) -> ChurnModel:
-    """Like :func:`train`, with medians and category values that were learned beforehand."""
-    return _fit_all(training, encoding, [classifier or UnpenalisedLogistic()])[0]
+    return train_side_by_side(training, spec, {"only": classifier or Logistic()})["only"]
 
 
 def train_side_by_side(
-    training: DataFrame, spec: FeatureSpec, classifiers: Mapping[Name, Estimator]
+    training: DataFrame, spec: FeatureSpec, classifiers: Mapping[Name, Classifier]
 ) -> dict[Name, ChurnModel]:
-    """Fit several classifiers on the same rows and features, which are learned only once."""
-    encoding = FeatureEncoder(spec).fit(training)
-    return dict(zip(classifiers, _fit_all(training, encoding, list(classifiers.values()))))
+    """Fit several classifiers on the same rows and features, which are read and learned once."""
+    targets = sorted({name for one in classifiers.values() for name in _target_columns(one)})
+    with cached(training.select(*spec.inputs, *targets)) as rows:
+        encoding = FeatureEncoder(spec).fit(rows)
+        models = train_with_encodings(rows, [(encoding, one) for one in classifiers.values()])
+    return dict(zip(classifiers, models))
 
 
-def _fit_all(
-    training: DataFrame, encoding: FeatureEncoding, classifiers: Sequence[Estimator]
+def train_with_encodings(
+    training: DataFrame, candidates: Sequence[tuple[FeatureEncoding, Classifier]]
 ) -> list[ChurnModel]:
-    """Fit classifiers side by side, on vectors that are cached because a fit takes many passes.
+    """Fit classifiers side by side, with medians and category values that were learned beforehand.
 
-    A tree cannot split on a value that is rarer than its smallest leaf, so its vectors have no slot
-    for such values. Classifiers that agree in this share their vectors.
+    All logistic models share their passes over the rows, and the others their cached vectors.
     """
-    leaf_shares = [_setting(one, "minWeightFractionPerNode") or 0.0 for one in classifiers]
-    encodings = {share: encoding.without_rare_values(share) for share in leaf_shares}
-    weights = sorted({_setting(one, "weightCol") for one in classifiers} - {None})
-    columns = [F.col("label").alias("label", metadata=TWO_LABELS), *weights, "features"]
-    rows = spread(training, encoding.training_rows)
+    most_rows = max(encoding.training_rows for encoding, _ in candidates)
+    rows = spread(training, most_rows)
+    problems = [Problem(*pair) for pair in candidates if isinstance(pair[1], Logistic)]
     with ExitStack() as caches:
-        vectors = {
-            share: caches.enter_context(cached(own.transform(rows).select(*columns)))
-            for share, own in encodings.items()
-        }
-        # A tree first peeks at one row, which would fill one partition of the cache on its own.
-        concurrently(training.sparkSession, [own.count for own in vectors.values()])
-        fits = [partial(one.fit, vectors[share]) for one, share in zip(classifiers, leaf_shares)]
-        fitted = concurrently(training.sparkSession, fits, encoding.training_rows)
-    return [ChurnModel.of(encodings[share], fit) for share, fit in zip(leaf_shares, fitted)]
-
-
-def _setting(classifier: Estimator, name: str) -> float | str | None:
-    is_set = classifier.hasParam(name) and classifier.isDefined(name)
-    return classifier.getOrDefault(name) if is_set else None
+        fits = [partial(fit_logistic, rows, problems)]
+        vectors = {}
+        for encoding, estimator in candidates:
+            if isinstance(estimator, Estimator):
+                key = encoding.uid, *_target_columns(estimator)
+                if key not in vectors:
+                    table = encoding.transform(rows).select(*_target_columns(estimator), "features")
+                    vectors[key] = caches.enter_context(cached(table.withMetadata("label", TWO_LABELS)))
+                    # A tree first peeks at one row, which would fill the cache from one task.
+                    vectors[key].count()
+                fits.append(partial(estimator.fit, vectors[key]))
+        logistic_fits, *other_fits = concurrently(training.sparkSession, fits, most_rows)
+
+    models = []
+    for encoding, classifier in candidates:
+        is_logistic = isinstance(classifier, Logistic)
+        fitted, convergence = logistic_fits.pop(0) if is_logistic else (other_fits.pop(0), None)
+        models.append(ChurnModel(PipelineModel([encoding, fitted]), convergence))
+    return models
+
+
+def _target_columns(classifier: Classifier) -> list[str]:
+    """The label column, and that of the row weights if there is one."""
+    if isinstance(classifier, Logistic):
+        return list(filter(None, [classifier.label_column, classifier.weight_column]))
+    is_weighted = classifier.hasParam("weightCol") and classifier.isDefined("weightCol")
+    return ["label", classifier.getOrDefault("weightCol")] if is_weighted else ["label"]

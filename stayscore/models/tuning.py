@@ -1,23 +1,20 @@
 """Choosing the penalty of a logistic model by cross-validation."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.errors import TrainingDataError
-from stayscore.execution import cached, concurrently
-from stayscore.models.classifiers import ElasticNet
-from stayscore.models.features import FeatureSpec
+from stayscore.execution import cached
+from stayscore.models.classifiers import Logistic
+from stayscore.models.features import FeatureSpec, learn_encodings
 from stayscore.models.scorecard import score_with_each
-from stayscore.models.training import train_side_by_side
+from stayscore.models.training import train_with_encodings
 from stayscore.operators.curves import roc_area
 
-# A model ranks customers as well as it ever will long before its weights settle to the last digit.
-SEARCH_TOLERANCE = 1e-3
-
 
 class Penalty(NamedTuple):
     """One setting of the elastic net."""
@@ -29,28 +26,33 @@ class Penalty(NamedTuple):
 def cross_validate(
     training: DataFrame, spec: FeatureSpec, penalties: Sequence[Penalty], folds: int
 ) -> dict[Penalty, float]:
-    """The ROC area of each penalty on the left-out ``fold``, averaged over the folds.
+    """The ROC area of each penalty on the left-out ``fold``, averaged over all folds.
 
-    Medians and category values are learned anew without the left-out fold, but only once for all
-    penalties, where MLlib's ``CrossValidator`` would repeat them for each. One pass over a fold
-    scores it under all penalties.
+    Medians and category values are learned anew without the left-out fold. Where MLlib's
+    ``CrossValidator`` runs a fit per fold and penalty, here they all share their passes over the
+    rows, so a larger grid costs arithmetic but no further scans.
     """
-    fold = F.col("fold")
-
-    def score_left_out(number: int) -> DataFrame:
-        classifiers = dict(enumerate(ElasticNet(*one, SEARCH_TOLERANCE) for one in penalties))
-        models = train_side_by_side(training.where(fold != number), spec, classifiers)
-        cards = {place: model.scorecard() for place, model in models.items()}
-        scored = score_with_each(training.where(fold == number), cards, "place", ["label"])
-        return scored.select(F.lit(number).alias("fold"), "place", "label", "probability")
-
-    searches = [partial(score_left_out, number) for number in range(folds)]
-    parts = concurrently(training.sparkSession, searches, training.count())
-    with cached(reduce(DataFrame.unionByName, parts)) as scored:
-        areas = dict(roc_area(scored, ["fold", "place"]).groupBy("place").avg("auc").collect())
-    if not areas or None in areas.values():
-        raise TrainingDataError("no fold has both labels, so the penalties cannot be compared")
-    return {penalty: areas[place] for place, penalty in enumerate(penalties)}
+    fitted_on = {f"without_{number}": F.col("fold") != number for number in range(folds)}
+    encodings = learn_encodings(training, spec, list(fitted_on.values()))
+    candidates = [
+        (encoding, Logistic(*penalty, weight_column=column))
+        for (column, encoding), penalty in product(zip(fitted_on, encodings), penalties)
+    ]
+    models = train_with_encodings(training.withColumns(fitted_on), candidates)
+    cards = {place: model.scorecard() for place, model in enumerate(models)}
+    scored = score_with_each(training, cards, "place", ["fold", "label"])
+    left_out = scored.where(f"place div {len(penalties)} = fold")
+    with cached(left_out.select("place", "label", "probability")) as tests:
+        areas = dict(roc_area(tests, ["place"]).collect())
+    if lacking := [place for place in cards if areas.get(place) is None]:
+        raise TrainingDataError(
+            f"fold {lacking[0] // len(penalties)} lacks leavers or stayers, so it has no ROC area; "
+            "use fewer folds"
+        )
+    return {
+        penalty: sum(areas[place] for place in range(first, len(cards), len(penalties))) / folds
+        for first, penalty in enumerate(penalties)
+    }
 
 
 def best_penalty(areas: dict[Penalty, float]) -> Penalty:

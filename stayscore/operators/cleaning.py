@@ -23,7 +23,11 @@ def learn_fills(training: DataFrame, columns: Sequence[str]) -> dict[str, float]
     if not columns:
         return {}
     with cached(training.select(*columns)) as numbers:
-        fills = column_medians(numbers, columns)
+        return checked_fills(column_medians(numbers, columns))
+
+
+def checked_fills(fills: dict[str, float | None]) -> dict[str, float]:
+    """The same medians, or an error that names the columns without one."""
     empty = [name for name, fill in fills.items() if fill is None]
     if empty:
         raise TrainingDataError(

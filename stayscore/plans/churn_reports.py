@@ -1,10 +1,10 @@
 """The end-to-end jobs: learn who leaves, test on held-out rows and publish a metric report."""
 
-from pyspark.ml import Estimator
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.execution import cached, evaluated
+from stayscore.models.classifiers import Classifier
 from stayscore.models.features import (
     COMPACT_FEATURES,
     FULL_FEATURES,
@@ -42,27 +42,32 @@ def report_on_csv(
     *,
     holdout: Holdout = Holdout(),
     layout: exports.ExportLayout | None = exports.CUSTOMER_EXPORT,
-    classifier: Estimator | None = None,
+    classifier: Classifier | None = None,
 ) -> DataFrame:
     """Learn who leaves from customer CSV files, then print, write and return the full report.
 
     ``spec`` lists the feature columns. With ``layout=None`` the column names are the header's in
-    snake case and the types come from the data, at the price of one more pass. Malformed lines and
-    records that the model cannot take are skipped and counted.
+    snake case and the types come from the data, at the price of further passes. With a layout the
+    text is read once, fields go by position, and files with another header are named in a warning.
+    Malformed lines and records that the model cannot take are skipped and counted.
     """
-    with exports.open_lines(spark, csv_path) as lines:
-        parsed = exports.parse_lines(lines, layout or exports.infer_layout(lines))
-        cleaned = clean_inputs(parsed, spec)
-        records = exports.accepted(cleaned).drop(*exports.LINE_KEY)
+    with exports.open_text(spark, csv_path) as text:
+        layout = layout or exports.infer_layout(exports.number_lines(text))
+        cleaned = clean_inputs(exports.parse_by_position(text, layout), spec)
+        cleaned = cleaned.withColumn("header", layout.is_header(F.col("line_text")))
+        bookkeeping = ["file_id", "block", "place", "header"]
+        preview = exports.accepted(cleaned.where(~F.col("header"))).drop(*bookkeeping)
         columns = example_columns(spec, holdout)
-        require_columns(records, columns)
-        records.show(PREVIEW_ROWS, truncate=False)
-        records.printSchema()
-        # Parsing text costs far more than any later pass, so the model's columns are kept.
-        with cached(cleaned.select("reason", *columns)) as rows:
-            good = F.col("reason").isNull()
-            _say_skipped(rows, ~(good & is_usable(spec)))
-            examples = prepare_examples(rows.where(good), spec, holdout)
+        require_columns(preview, columns)
+        preview.show(PREVIEW_ROWS, truncate=False)
+        preview.printSchema()
+        # Parsing costs far more than any later pass, so lines are numbered from the kept columns.
+        with cached(cleaned.select(*bookkeeping, "reason", *columns)) as parsed:
+            lines = exports.number_lines(parsed)
+            exports.say_unexpected_headers(lines.where((F.col("line_no") == 1) & ~F.col("header")))
+            records, good = lines.where(F.col("line_no") > 1), F.col("reason").isNull()
+            exports.say_skipped(records, ~(good & is_usable(spec)))
+            examples = prepare_examples(records.where(good).select(*columns), spec, holdout)
             return _train_and_report(examples, spec, classifier, FULL_REPORT, report_dir)
 
 
@@ -73,7 +78,7 @@ def report_on_table(
     spec: FeatureSpec = COMPACT_FEATURES,
     *,
     holdout: Holdout = ACCOUNT_HOLDOUT,
-    classifier: Estimator | None = None,
+    classifier: Classifier | None = None,
 ) -> DataFrame:
     """Learn who leaves from a typed table, then print, write and return the compact report.
 
@@ -83,7 +88,7 @@ def report_on_table(
     records = open_table(spark, table)
     examples = prepare_examples(records, spec, holdout)
     records.show(PREVIEW_ROWS)
-    _say_skipped(clean_inputs(records, spec), ~is_usable(spec))
+    exports.say_skipped(clean_inputs(records, spec), ~is_usable(spec))
     with stable_splits(spark):
         return _train_and_report(examples, spec, classifier, COMPACT_REPORT, report_dir)
 
@@ -96,15 +101,10 @@ def churn_report_compact(
     return report_on_table(spark, table_path(data_dir, "plan_accounts"), report_dir)
 
 
-def _say_skipped(rows: DataFrame, is_skipped: Column) -> None:
-    skipped, total = rows.agg(F.count_if(is_skipped), F.count("*")).first()
-    print(f"Skipped {skipped} of {total} records")
-
-
 def _train_and_report(
     examples: DataFrame,
     spec: FeatureSpec,
-    classifier: Estimator | None,
+    classifier: Classifier | None,
     layout: ReportLayout,
     report_dir: str,
 ) -> DataFrame:

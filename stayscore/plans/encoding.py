@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.columns import CATEGORY_COLUMNS
-from stayscore.execution import local_table, spread
+from stayscore.execution import cached, local_table, spread
 from stayscore.functions.categories import TENURE_BANDS, band_index, band_name, cross
-from stayscore.models.features import FeatureEncoder, nonzero_slots, prepare_examples
+from stayscore.models.features import FULL_FEATURES, FeatureEncoder, nonzero_slots, prepare_examples
 from stayscore.operators.categories import learn_cross_vocabulary, learn_vocabulary, with_indexes
 from stayscore.operators.changes import upserts
 from stayscore.operators.splitting import training_rows, training_side
@@ -81,13 +81,14 @@ def build_feature_table(
     every slot to ``<output_dir>/slots``.
     """
     output_dir = output_dir or fresh_folder(spark, "features")
-    customers = read_table(spark, data_dir, "subscribers")
-    encoding = FeatureEncoder().fit(training_side(prepare_examples(customers)))
+    examples = prepare_examples(spread(read_table(spark, data_dir, "subscribers")))
+    keep = ["customer_id", "split", "label"]
+    with cached(examples.select(*keep, *FULL_FEATURES.inputs)) as rows:
+        encoding = FeatureEncoder().fit(training_side(rows))
+        vectors = encoding.transform(rows).select(*keep, "features")
+        stored_vectors = replace_table(vectors, f"{output_dir}/vectors", "split")
 
     slots = [(n, slot.name, slot.feature, slot.category) for n, slot in enumerate(encoding.slots)]
     names = local_table(spark, slots, "slot int, name string, feature string, category string")
     replace_table(names.coalesce(1), f"{output_dir}/slots")
-
-    keep = ["customer_id", "split", "label"]
-    vectors = encoding.transform(prepare_examples(spread(customers))).select(*keep, "features")
-    return nonzero_slots(replace_table(vectors, f"{output_dir}/vectors", "split"), keep)
+    return nonzero_slots(stored_vectors, keep)

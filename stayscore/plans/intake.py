@@ -10,7 +10,7 @@ from stayscore.operators.changes import apply_changes
 from stayscore.sources import exports
 from stayscore.sources.storage import Versions, fresh_folder, replace_table
 from stayscore.sources.tables import read_table, require_columns
-from stayscore.sources.triage import ACCEPTED, write_triaged
+from stayscore.sources.triage import ACCEPTED, QUARANTINED, write_triaged
 
 # Problems that keep a record from the model. It would quietly absorb the others.
 BLOCKING_PROBLEMS = ("tenure_missing", "monthly_charges_missing")
@@ -26,11 +26,14 @@ def load_csv(
 
     Good lines go to ``<output_dir>/status=accepted`` as typed records with their file and line
     number. Bad lines go to ``status=quarantined`` unchanged, each with its reason. A rerun replaces
-    both.
+    both. Fields go by position. A file that does not start with the layout's header is named in a
+    warning, and its first line is quarantined.
     """
     with exports.open_lines(spark, csv_path) as lines:
-        parsed = exports.parse_lines(lines, layout)
+        parsed = exports.parse_files(lines, layout)
         stored = write_triaged(exports.for_storage(parsed), F.col("reason").isNull(), output_dir)
+    quarantined = stored.where(F.col("status") == QUARANTINED)
+    exports.say_unexpected_headers(quarantined.where(F.col("line_no") == 1))
     return stored.where(F.col("status") == ACCEPTED).select(*exports.LINE_KEY, *layout.types)
 
 

@@ -2,19 +2,22 @@
 
 from functools import partial
 
-from pyspark.ml import Estimator
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.errors import InputError
 from stayscore.execution import cached, concurrently, local_table
 from stayscore.functions.risk import is_month_to_month, label
-from stayscore.models.classifiers import ElasticNet, boosted_trees, random_forest
+from stayscore.models import classifiers
+from stayscore.models.classifiers import Classifier, Logistic
 from stayscore.models.features import FULL_FEATURES, prepare_examples, usable
 from stayscore.models.grouped import fit_per_group
 from stayscore.models.training import ChurnModel, train
 from stayscore.operators.changes import apply_changes
 from stayscore.operators.splitting import held_out_side, training_side
+from stayscore.sources import exports
 from stayscore.sources.storage import Versions, fresh_folder, replace_table
 from stayscore.sources.tables import TableSource, open_table, read_table, require_columns
 
@@ -45,7 +48,11 @@ def refit_after_updates(
 
 def published_model(spark: SparkSession, model_dir: str) -> ChurnModel:
     """The newest complete model in a folder that a training job has published to."""
-    return ChurnModel.load(f"{_newest_version(spark, model_dir)}/model")
+    folder = f"{_newest_version(spark, model_dir)}/model"
+    try:
+        return ChurnModel.load(folder)
+    except (PySparkException, Py4JJavaError, ValueError) as error:
+        raise InputError(f"cannot read the model at {folder}") from error
 
 
 def published_scores(spark: SparkSession, model_dir: str) -> DataFrame:
@@ -64,14 +71,64 @@ def score_with_published(
     return replace_table(scores, output_dir)
 
 
-def random_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_full_model(spark: SparkSession, table: TableSource, model_dir: str) -> ChurnModel:
+    """Fit the logistic model on all usable customers, none held out, and publish it."""
+    model = train(usable(open_table(spark, table)).withColumn("label", label()))
+    with Versions(spark, model_dir).publish() as folder:
+        model.save(f"{folder}/model")
+    return model
+
+
+def score_csv(
+    spark: SparkSession, model_dir: str, csv_path: str, output_dir: str, key: str = "customer_id"
+) -> DataFrame:
+    """Score CSV files with the newest published model, and replace the table ``output_dir``.
+
+    Nothing is fitted. Each file's header says where the model's columns are, ignoring case and
+    underscores; a file that lacks one is named and skipped. So are, and counted, malformed lines
+    and those without a key or a required number. ``all_seen`` is false for a record with a category
+    value that is null or new to the model.
+    """
+    model = published_model(spark, model_dir)
+    spec, known_types = model.encoding.spec, exports.CUSTOMER_EXPORT.types
+    layout = exports.ExportLayout(
+        types={key: known_types.get(key, "string")}
+        | dict.fromkeys(spec.categorical, "string")
+        | {name: known_types.get(name, "double") for name in (*spec.numeric, *spec.imputed)},
+        required={name: f"bad_{name}" for name in (key, *spec.numeric)},
+    )
+    with (
+        exports.open_by_name(spark, csv_path, layout) as parsed,
+        cached(parsed.drop("line_text")) as lines,
+    ):
+        exports.say_skipped(lines, F.col("reason").isNotNull())
+        scores = model.score(usable(exports.accepted(lines), spec))
+        all_seen = model.encoding.all_seen().alias("all_seen")
+        columns = [*exports.LINE_KEY, key, all_seen, *SCORE_COLUMNS]
+        return replace_table(scores.select(*columns), output_dir)
+
+
+def random_forest_holdout(
+    spark: SparkSession,
+    data_dir: str,
+    trees: int = classifiers.FOREST_TREES,
+    depth: int = classifiers.FOREST_DEPTH,
+    seed: int = classifiers.TREE_SEED,
+) -> DataFrame:
     """Train a random forest in place of the logistic model and score the held-out customers."""
-    return _train_and_test(spark, data_dir, random_forest())[1]
+    return _train_and_test(spark, data_dir, classifiers.random_forest(trees, depth, seed))[1]
 
 
-def boosted_trees_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_trees_holdout(
+    spark: SparkSession,
+    data_dir: str,
+    trees: int = classifiers.BOOSTED_TREES,
+    depth: int = classifiers.BOOSTED_DEPTH,
+    seed: int = classifiers.TREE_SEED,
+    step: float = classifiers.BOOSTING_STEP,
+) -> DataFrame:
     """Train boosted trees in place of the logistic model and score the held-out customers."""
-    return _train_and_test(spark, data_dir, boosted_trees())[1]
+    return _train_and_test(spark, data_dir, classifiers.boosted_trees(trees, depth, seed, step))[1]
 
 
 def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +137,7 @@ def logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     A column's indicators add up to the intercept, so compare weights within a column only.
     """
     model = train(training_side(_examples(spark, data_dir)))
-    iterations, converged = model.convergence()
+    iterations, converged = model.convergence
     print(f"The fit {'converged' if converged else 'did not converge'} in {iterations} iterations")
     return _weight_table(spark, model)
 
@@ -90,7 +147,7 @@ def elastic_net_weights(
 ) -> DataFrame:
     """Fit a logistic model whose penalty removes weak features, and list all its weights."""
     training = training_side(_examples(spark, data_dir))
-    model = train(training, FULL_FEATURES, ElasticNet(strength, l1_share))
+    model = train(training, FULL_FEATURES, Logistic(strength, l1_share))
     return _weight_table(spark, model).drop("training_rows")
 
 
@@ -113,7 +170,7 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_and_test(
-    spark: SparkSession, data_dir: str, classifier: Estimator | None = None
+    spark: SparkSession, data_dir: str, classifier: Classifier | None = None
 ) -> tuple[ChurnModel, DataFrame]:
     examples = _examples(spark, data_dir)
     model = train(training_side(examples), FULL_FEATURES, classifier)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayscore.execution import compiled_apart
 from stayscore.functions.risk import baseline_log_odds, comparable, is_above_zero, label, logistic
 from stayscore.models.features import usable
-from stayscore.models.scorecard import newest_scorecard, read_scorecards, score_with_each
+from stayscore.models.scorecard import MAX_TERMS, newest_scorecard, read_scorecards, score_with_each
 from stayscore.operators.ordering import top_per_group
 from stayscore.sources.storage import fresh_folder, replace_table
 from stayscore.sources.tables import read_table
@@ -56,7 +56,7 @@ def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorecard_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_terms: int = MAX_TERMS
 ) -> DataFrame:
     """Apply all stored scorecards to all usable customers in one scan, and publish the scores.
 
@@ -64,7 +64,7 @@ def scorecard_scores(
     the present scorecards and leaves those of retired ones alone.
     """
     folder = f"{output_dir or fresh_folder(spark, 'scorecards')}/scores"
-    cards = read_scorecards(spark, data_dir)
+    cards = read_scorecards(spark, data_dir, max_terms)
     customers = usable(read_table(spark, data_dir, "subscribers"))
     scores = score_with_each(customers, cards, "scorecard_id", ["customer_id"]).select(
         "scorecard_id",
@@ -77,14 +77,17 @@ def scorecard_scores(
 
 
 def contract_what_if(
-    spark: SparkSession, data_dir: str, offers: Sequence[str] = STANDARD_CONTRACTS
+    spark: SparkSession,
+    data_dir: str,
+    offers: Sequence[str] = STANDARD_CONTRACTS,
+    max_terms: int = MAX_TERMS,
 ) -> DataFrame:
     """Rescore each customer under each offered contract they do not have, by the newest scorecard.
 
     ``offers`` are the caller's local rows, one contract name each. The points of the other features
     are computed once per customer.
     """
-    card = newest_scorecard(spark, data_dir)
+    card = newest_scorecard(spark, data_dir, max_terms)
     others, offer = F.col("other_points"), F.col("offered_contract")
     return (
         compiled_apart(usable(read_table(spark, data_dir, "subscribers")))

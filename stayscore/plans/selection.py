@@ -5,7 +5,7 @@ Within a comparison all candidates see the same split, and share whatever work t
 
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from stayscore.execution import cached, concurrently, evaluated, local_table
 from stayscore.functions.categories import TENURE_BANDS, band_name, cross
 from stayscore.functions.metrics import CELLS
 from stayscore.functions.risk import log_loss, prediction
-from stayscore.models.classifiers import FAMILIES, ElasticNet, UnpenalisedLogistic
+from stayscore.models.classifiers import FAMILIES, Logistic, configured_families
 from stayscore.models.features import (
     COMPACT_FEATURES,
     FULL_FEATURES,
@@ -25,7 +25,7 @@ from stayscore.models.features import (
     prepare_examples,
 )
 from stayscore.models.scorecard import score_with_each
-from stayscore.models.training import train, train_side_by_side, train_with_encoding
+from stayscore.models.training import train, train_side_by_side, train_with_encodings
 from stayscore.models.tuning import Penalty, best_penalty, cross_validate
 from stayscore.operators.confusion import confusion
 from stayscore.operators.curves import roc_area
@@ -60,7 +60,7 @@ def cross_validated_search(
     with cached(rows) as training:
         areas = cross_validate(training, FULL_FEATURES, penalties, folds)
         best = best_penalty(areas)
-        model = train(training, FULL_FEATURES, ElasticNet(*best))
+        model = train(training, FULL_FEATURES, Logistic(*best))
     with Versions(spark, output_dir or fresh_folder(spark, "tuned-model")).publish() as folder:
         model.save(f"{folder}/model")
     return local_table(
@@ -70,10 +70,15 @@ def cross_validated_search(
     )
 
 
-def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test logistic regression, a random forest and boosted trees on the same rows and features."""
+def compare_model_families(
+    spark: SparkSession, data_dir: str, settings: Mapping[str, Mapping] | None = None
+) -> DataFrame:
+    """Test logistic regression, a random forest and boosted trees on the same rows and features.
+
+    ``settings`` are by family, such as ``{"forest": {"trees": 100, "depth": 9, "seed": 1}}``.
+    """
     examples = _examples(spark, data_dir)
-    classifiers = {kind: create() for kind, create in FAMILIES.items()}
+    classifiers = configured_families(FAMILIES, settings)
     models = train_side_by_side(training_side(examples), FULL_FEATURES, classifiers)
     predictions = [
         model.score(held_out_side(examples)).select(
@@ -103,13 +108,13 @@ def compare_feature_sets(
     examples = prepare_examples(customers, everything)
     training = training_side(examples)
 
-    shared = FeatureEncoder(everything).fit(training)
-    encodings = {
-        name: shared.restricted_to(FeatureSpec(categorical=columns))
-        for name, columns in feature_sets.items()
-    }
-    fits = [partial(train_with_encoding, training, encoding) for encoding in encodings.values()]
-    models = concurrently(spark, fits, shared.training_rows)
+    with cached(training.select(*everything.inputs, "label")) as rows:
+        shared = FeatureEncoder(everything).fit(rows)
+        encodings = {
+            name: shared.restricted_to(FeatureSpec(categorical=columns))
+            for name, columns in feature_sets.items()
+        }
+        models = train_with_encodings(rows, [(own, Logistic()) for own in encodings.values()])
     cards = {name: model.scorecard() for name, model in zip(encodings, models)}
 
     sizes = [(name, len(encoding.slots)) for name, encoding in encodings.items()]
@@ -137,7 +142,7 @@ def compare_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = training_side(examples).select("customer_id", *FULL_FEATURES.inputs, "label")
     with cached(rows) as training:
         weighted = training.withColumn("copies", oversampled_copies(training, "customer_id"))
-        classifiers = {"none": UnpenalisedLogistic(), "over": UnpenalisedLogistic("copies")}
+        classifiers = {"none": Logistic(), "over": Logistic(weight_column="copies")}
         fits = [
             lambda: train_side_by_side(weighted, FULL_FEATURES, classifiers),
             lambda: {"under": train(undersample(training, "customer_id"))},

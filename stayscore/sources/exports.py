@@ -6,7 +6,7 @@ huge file is handled by many tasks, like any other input.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -23,7 +23,10 @@ from stayscore.functions.numbers import parse_decimal, parse_integer
 from stayscore.session import stable_splits
 
 LINE_KEY = ("file_id", "line_no")
-MAX_COLUMNS = 10_000
+# Columns that lines carry on their way, and that no field may be named like.
+LINE_COLUMNS = (*LINE_KEY, "line_text", "reason", "block", "place", "shift", "header")
+UNEXPECTED_HEADER = "unexpected_header"
+LINES_PER_BLOCK = 10_000
 # A path and two numbers are broadcast for up to this many blocks, which hold over 100 TB of text.
 BROADCAST_BLOCKS = 1_000_000
 
@@ -38,10 +41,44 @@ class ExportLayout:
     ``types`` gives the name and type of each field, in file order. A field that does not fit its
     type becomes null. ``required`` names the fields that must not, each with the reason under which
     such a line is rejected; the first that applies is reported.
+
+    A header names a field if the two are equal but for case and underscores. With ``headers``, it
+    must instead be exactly the text given there for each field.
     """
 
     types: Mapping[str, str]
     required: Mapping[str, str] = field(default_factory=dict)
+    headers: Mapping[str, str] | None = None
+
+    def places(self, header: Column) -> Column:
+        """A header's ``width``, and the ``places`` of the fields in it; null unless all occur once."""
+        names = F.transform(split_fields(header), field_text)
+        if self.headers is None:
+            names = F.transform(names, lambda name: F.lower(F.replace(name, F.lit("_"))))
+            wanted = [name.replace("_", "").lower() for name in self.types]
+        else:
+            wanted = [self.headers[name] for name in self.types]
+
+        def located(found: Column) -> Column:
+            def only_place(name: Column) -> Column:
+                occurs_once = F.size(found) - F.size(F.array_remove(found, name)) == 1
+                return F.when(occurs_once, F.array_position(found, name).cast("int") - 1)
+
+            places = F.transform(F.lit(wanted), only_place)
+            both = F.struct(F.size(found).alias("width"), places.alias("places"))
+            return F.when(F.forall(places, lambda place: place.isNotNull()), both)
+
+        # As the variable of a lambda, the header is split once and not once per field.
+        return F.transform(F.array(names), located)[0]
+
+    def is_header(self, line: Column) -> Column:
+        """Whether a line names exactly these fields, in this order."""
+        in_order = F.struct(F.lit(len(self.types)), F.lit(list(range(len(self.types)))))
+        first = (self.headers or {}).get(name := next(iter(self.types)), name).replace("_", "")
+        # Nearly all other lines differ within a few characters, and then need not be split.
+        opening = F.lower(F.translate(F.substring_index(line, ",", 1), '_"', ""))
+        may_be_header = F.lit(first.replace('"', "").lower()).startswith(opening)
+        return F.when(may_be_header, self.places(line).eqNullSafe(in_order)).otherwise(False)
 
 
 CUSTOMER_EXPORT = ExportLayout(
@@ -55,21 +92,46 @@ CUSTOMER_EXPORT = ExportLayout(
 
 
 @contextmanager
-def open_lines(spark: SparkSession, csv_path: str) -> Iterator[DataFrame]:
-    """The numbered lines of a CSV file, folder or pattern; ``file_id`` is the file's path.
+def open_text(spark: SparkSession, csv_path: str) -> Iterator[DataFrame]:
+    """The lines of a CSV file, folder or pattern, as :func:`locate_lines` gives them.
 
-    The numbers rest on how the files are split, so they hold only within the block.
+    Their places rest on how the files are split, so they hold only within the block.
     """
     with stable_splits(spark):
-        yield _read_lines(spark, csv_path)
+        yield with_places(locate_lines(_read_text(spark, csv_path)))
+
+
+@contextmanager
+def open_lines(spark: SparkSession, csv_path: str) -> Iterator[DataFrame]:
+    """Like :func:`open_text`, with the lines numbered. That takes a pass over the text."""
+    with open_text(spark, csv_path) as placed:
+        yield number_lines(placed)
+
 
+@contextmanager
+def open_by_name(spark: SparkSession, csv_path: str, layout: ExportLayout) -> Iterator[DataFrame]:
+    """Like :func:`parse_lines` on files, with the fields found through each file's own header.
 
-def _read_lines(spark: SparkSession, csv_path: str) -> DataFrame:
+    Files whose header does not name every field once are printed, and all their lines get the
+    reason ``unusable_header``. Further fields in a file are ignored.
+    """
+    with open_text(spark, csv_path) as placed:
+        blocks = _count_blocks(placed, describe_header=layout.places)
+        unusable = blocks.where((F.col("block") == 0) & F.col("header").isNull())
+        for file in unusable.select("file_id").toLocalIterator():
+            print(f"Skipped {file.file_id}: its header does not name each needed column once")
+        lines = number_lines(placed, blocks).where(F.col("line_no") > 1)
+        parsed = _parse(lines, layout, F.col("header.places"), F.col("header.width"))
+        reason = F.when(F.col("header").isNull(), "unusable_header").otherwise(F.col("reason"))
+        yield parsed.withColumn("reason", reason).drop("header")
+
+
+def _read_text(spark: SparkSession, csv_path: str) -> DataFrame:
     try:
-        text = spark.read.text(csv_path, recursiveFileLookup=True)
+        text = spark.read.text(csv_path, lineSep="\n", recursiveFileLookup=True)
         if text.isEmpty():
             raise InputError(f"there are no CSV lines at {csv_path}")
-        return number_lines(locate_lines(text))
+        return text
     except AnalysisException as error:
         raise InputError(f"cannot read CSV files at {csv_path}: {error.getMessage()}") from error
     except Py4JJavaError as error:
@@ -80,31 +142,50 @@ def _read_lines(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
-    """Tag the rows of a text scan, batch or streaming, with the file and block they came from."""
+    """Tag the rows of a text scan, batch or streaming, with the file and block they came from.
+
+    The scan must end lines at line feeds only, because a quoted field may hold a carriage return.
+    One that stands right before the line feed belongs to the ending. ``file_id`` is the path.
+    """
+    line = F.col("value")
+    without_ending = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line_text"),
+        without_ending.alias("line_text"),
     )
 
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1, given the unshuffled result of :func:`locate_lines`.
+def with_places(located: DataFrame) -> DataFrame:
+    """Add ``place``, which counts up within a block, to the unshuffled lines of a scan."""
+    return located.withColumn("place", F.monotonically_increasing_id())
+
+
+def _count_blocks(
+    placed: DataFrame, describe_header: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """Per block, the ``shift`` from places to line numbers, and if asked for its file's ``header``."""
+    in_order = Window.partitionBy("file_id").orderBy("block")
+    totals = [F.count("*").alias("lines"), F.max("place").alias("last_place")]
+    columns = [(F.sum("lines").over(in_order) - F.col("last_place")).alias("shift")]
+    if describe_header:
+        opening = F.when(F.col("block") == 0, F.col("line_text"))
+        totals.append(F.min_by(opening, "place").alias("first_line"))
+        columns.append(F.first(describe_header(F.col("first_line"))).over(in_order).alias("header"))
+    blocks = placed.groupBy("file_id", "block").agg(*totals)
+    return evaluated(blocks.select("file_id", "block", *columns))
+
+
+def number_lines(placed: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+    """Replace ``block`` and ``place`` by ``line_no``, which counts each file's lines from 1.
 
     A first pass counts the lines of every block. The counts of the earlier blocks then turn a
     line's place within its block into its place in the file, so no text has to be sorted.
     """
-    placed = located.withColumn("place", F.monotonically_increasing_id())
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
-    shifts = (
-        placed.groupBy("file_id", "block")
-        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .select("file_id", "block", (lines_so_far - F.col("last_place")).alias("shift"))
-    )
-    shifts = broadcast_if_small(evaluated(shifts), BROADCAST_BLOCKS)
-    return placed.join(shifts, ["file_id", "block"]).select(
-        "file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    blocks = _count_blocks(placed) if blocks is None else blocks
+    joined = placed.join(broadcast_if_small(blocks, BROADCAST_BLOCKS), ["file_id", "block"])
+    others = [name for name in joined.columns if name not in ("file_id", "block", "place", "shift")]
+    return joined.select("file_id", (F.col("place") + F.col("shift")).alias("line_no"), *others)
 
 
 def _typed(field: Column, data_type: str) -> Column:
@@ -116,30 +197,62 @@ def _typed(field: Column, data_type: str) -> Column:
 
 
 def parse_lines(lines: DataFrame, layout: ExportLayout = CUSTOMER_EXPORT) -> DataFrame:
-    """Add the typed fields and a ``reason`` to all lines but headers.
+    """Like :func:`parse_by_position`, for all numbered lines but the headers."""
+    return parse_by_position(lines.where(F.col("line_no") > 1), layout)
+
+
+def parse_by_position(lines: DataFrame, layout: ExportLayout) -> DataFrame:
+    """Add the typed fields and a ``reason`` to lines.
 
     ``reason`` is null for a good line, ``malformed`` for broken quoting or a wrong number of
     fields, and otherwise the reason of the first required field that is missing.
     """
+    return _parse(lines, layout, range(len(layout.types)), len(layout.types))
+
+
+def _parse(
+    lines: DataFrame, layout: ExportLayout, places: Column | range, width: Column | int
+) -> DataFrame:
     fields = F.col("_fields")
     typed = [
-        _typed(F.get(fields, place), data_type).alias(name)
-        for place, (name, data_type) in enumerate(layout.types.items())
+        _typed(F.get(fields, places[number]), data_type).alias(name)
+        for number, (name, data_type) in enumerate(layout.types.items())
     ]
     reason = F.coalesce(
-        F.when(~F.col("_width").eqNullSafe(len(typed)), "malformed"),
+        F.when(~F.col("_width").eqNullSafe(width), "malformed"),
         *[F.when(F.isnull(name), why) for name, why in layout.required.items()],
     )
     # Exploding a one-element array keeps later filters from splitting the line once per field.
     return (
-        lines.where(F.col("line_no") > 1)
-        .withColumn("_fields", F.explode(F.array(split_fields(F.col("line_text")))))
+        lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("line_text")))))
         .select(*lines.columns, *typed, F.array_size(fields).alias("_width"))
         .withColumn("reason", reason)
         .drop("_width")
     )
 
 
+def parse_files(lines: DataFrame, layout: ExportLayout) -> DataFrame:
+    """Like :func:`parse_lines`, but a first line that is not the layout's header is kept too.
+
+    It gets the reason ``unexpected_header``: its file has other or reordered columns, or no header.
+    """
+    is_first = F.col("line_no") == 1
+    parsed = parse_by_position(lines.where(~is_first | ~layout.is_header(F.col("line_text"))), layout)
+    return parsed.withColumn("reason", F.when(is_first, UNEXPECTED_HEADER).otherwise(F.col("reason")))
+
+
+def say_unexpected_headers(first_lines: DataFrame) -> None:
+    """Print a warning for the file of each first line that is not the layout's header."""
+    for line in first_lines.select("file_id").collect():
+        print(f"Warning: {line.file_id} lacks the expected header; its fields are read by position")
+
+
+def say_skipped(records: DataFrame, is_skipped: Column) -> None:
+    """Print how many records are left out."""
+    skipped, total = records.agg(F.count_if(is_skipped), F.count("*")).first()
+    print(f"Skipped {skipped} of {total} records")
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The good lines of :func:`parse_lines` as typed records."""
     return parsed.where(F.col("reason").isNull()).drop("reason", "line_text")
@@ -172,13 +285,30 @@ def _narrowest_type(field: Column) -> Column:
     )
 
 
+def headers_of(lines: DataFrame) -> DataFrame:
+    """``file_id`` and ``header`` for the files whose first line is not empty."""
+    first_lines = lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
+    return evaluated(first_lines.select("file_id", F.col("line_text").alias("header")))
+
+
+def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add each file's ``header``, or null, to its numbered lines.
+
+    Headers that are too many to broadcast are repeated for each block of lines, so that the lines of
+    a large file do not meet in one task.
+    """
+    if headers.isLocal():
+        return lines.join(F.broadcast(headers), "file_id", "left")
+    blocked = lines.withColumn("_block", F.expr(f"line_no div {LINES_PER_BLOCK}"))
+    per_block = blocked.select("file_id", "_block").distinct().join(headers, "file_id")
+    return blocked.join(per_block, ["file_id", "_block"], "left").drop("_block")
+
+
 def _widest_types(lines: DataFrame) -> DataFrame:
     """Each file's header fields with the widest ``rung`` their values need, null without values."""
-    first_lines = lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
-    headers = evaluated(first_lines.select("file_id", F.col("line_text").alias("header")))
+    headers = headers_of(lines)
     rungs = (
-        lines.where(F.col("line_no") > 1)
-        .join(broadcast_if_small(headers), "file_id")
+        with_headers(lines.where(F.col("line_no") > 1), headers)
         .where(F.col("line_text") != F.col("header"))
         .select("file_id", _numbered_fields("line_text"))
         .groupBy("file_id", "place")
@@ -213,13 +343,22 @@ def column_name(header_field: str) -> str:
     """A header field in snake case, such as ``monthly_charges`` for ``MonthlyCharges``."""
     words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", " ", header_field)
     name = "_".join(re.findall(r"[^\W_]+", words.lower())) or "unnamed"
-    return f"{name}_field" if name in (*LINE_KEY, "line_text", "reason") else name
+    return f"{name}_field" if name in LINE_COLUMNS else name
 
 
-def infer_layout(lines: DataFrame) -> ExportLayout:
-    """One layout for files that share a header: its names, and types that fit all the files."""
+def infer_layout(lines: DataFrame, max_columns: int = 10_000) -> ExportLayout:
+    """One layout for files that share a header: its names, and types that fit all the files.
+
+    Every column becomes part of the plan, so more than ``max_columns`` are an error.
+    """
     merged = _widest_types(lines).groupBy("ordinal", "column_name").agg(_type_name(F.max("rung")))
-    columns = sorted(collect_if_small(merged, MAX_COLUMNS) or [])
+    found = collect_if_small(merged, max_columns)
+    if found is None:
+        raise InputError(
+            f"the headers name more than {max_columns:,} different columns; "
+            "raise max_columns if the files really are that wide"
+        )
+    columns = sorted(found)
     types = {column_name(header_field): data_type for _, header_field, data_type in columns}
     if not columns or not len(columns) == len(types) == columns[-1].ordinal:
         raise InputError("the files must all start with the same header of distinct column names")

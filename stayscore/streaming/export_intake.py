@@ -76,9 +76,9 @@ def start_csv_intake(
     tables = IntakeTables(spark, output_dir)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        tables.append(exports.number_lines(batch), batch_id)
+        tables.append(exports.number_lines(exports.with_places(batch)), batch_id)
 
-    located = exports.locate_lines(spark.readStream.text(csv_dir))
+    located = exports.locate_lines(spark.readStream.text(csv_dir, lineSep="\n"))
     return runner.start(located, store, output_dir, every)
 
 

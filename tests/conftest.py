@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from stayscore.session import build_session
+from stayscore import execution
+from stayscore.session import build_session, session_defaults
 from tests.support import exact_fits
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import SCHEMAS, write_tables
@@ -26,6 +27,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch):
+    """Makes every table count as too large to broadcast, and keeps small partitions apart."""
+    monkeypatch.setattr(execution, "BROADCAST_ROWS", 0)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_defaults(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """Generated tables with 1,500 customers."""

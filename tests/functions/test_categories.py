@@ -40,3 +40,9 @@ def test_bands_include_their_lower_edge(spark):
     months = [-1.0, 0.0, 11.9, 12.0, 47.0, 48.0, 900.0, None, math.nan]
     bands = apply_to(spark, band_name(F.col("x"), TENURE_BANDS), months, "double")
     assert bands == [None, "new", "new", "mid", "mid", "long", "long", None, None]
+
+
+def test_a_long_mapping_is_looked_up_through_its_buckets(spark):
+    weights = {f"välue {n}": n / 4 for n in range(5_000)}
+    found = apply_to(spark, lookup(F.col("x"), weights), [*weights, "other", None], "string")
+    assert found == [*weights.values(), None, None]

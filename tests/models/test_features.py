@@ -1,13 +1,20 @@
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.sql import functions as F
 
 from stayscore.columns import CATEGORY_COLUMNS
 from stayscore.errors import ConfigurationError, InputError, TrainingDataError
-from stayscore.models import features
-from stayscore.models.features import FeatureEncoder, FeatureSpec, prepare_examples, usable
+from stayscore.models.features import (
+    FeatureEncoder,
+    FeatureSpec,
+    learn_encodings,
+    prepare_examples,
+    usable,
+)
 from stayscore.operators.splitting import training_side
 from stayscore.sources.tables import read_table
 from tests.support.frames import frame, sorted_rows
@@ -78,11 +85,19 @@ def test_records_without_a_required_number_are_not_usable(spark):
     assert sorted_rows(records(spark, *rows, spec=FeatureSpec()), "customer_id") == [(1,)]
 
 
-def test_a_column_of_ids_is_not_taken_for_a_category(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_CATEGORY_VALUES", 3)
+def test_a_column_of_ids_is_not_taken_for_a_category(spark):
     rows = records(spark, *[customer(n, contract=str(n)) for n in range(4)])
-    with pytest.raises(TrainingDataError, match="id or free text"):
-        FeatureEncoder(ONE_CATEGORY).fit(rows)
+    with pytest.raises(TrainingDataError, match="4 values.*id or free text.*max_category_values"):
+        FeatureEncoder(replace(ONE_CATEGORY, max_category_values=3)).fit(rows)
+    assert len(FeatureEncoder(replace(ONE_CATEGORY, max_category_values=4)).fit(rows).slots) == 6
+
+
+def test_each_subset_gets_its_own_values_and_median(spark):
+    rows = [customer(n, contract="ab"[n // 3], total_charges=str(n)) for n in range(5)]
+    subsets = [F.col("customer_id") < 3, F.col("customer_id") > 1]
+    first, second = learn_encodings(records(spark, *rows), ONE_CATEGORY, subsets)
+    assert (first.vocabulary, first.fills) == ({"contract": {"a": 3}}, {"total_charges": 1})
+    assert (list(second.vocabulary["contract"]), second.fills) == (["b", "a"], {"total_charges": 3})
 
 
 def test_absent_columns_are_named(spark):

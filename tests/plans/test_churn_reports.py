@@ -6,10 +6,11 @@ from stayscore.errors import InputError
 from stayscore.models.features import COMPACT_FEATURES
 from stayscore.operators.splitting import Holdout
 from stayscore.plans import churn_reports
+from stayscore.sources import exports
 from tests.support import exact_fits
 from tests.support.frames import as_dict
 from tests.support.reports import read_report
-from tests.support.tables import HEADER
+from tests.support.tables import HEADER, csv_line, customer
 
 
 def expected_values(records, columns, **rule):
@@ -69,3 +70,25 @@ def test_a_missing_input_stops_the_job_before_it_writes(spark, tmp_path):
     with pytest.raises(InputError, match="missing.csv"):
         churn_reports.report_on_csv(spark, str(tmp_path / "missing.csv"), str(tmp_path / "report"))
     assert not (tmp_path / "report").exists()
+
+
+def test_the_text_is_read_once_and_a_missing_header_is_reported(spark, tmp_path, monkeypatch, capsys):
+    lines_read, locate_lines = spark.sparkContext.accumulator(0), exports.locate_lines
+
+    def count_lines(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    def counted(text):
+        located = locate_lines(text)
+        return located.mapInArrow(count_lines, located.schema)
+
+    monkeypatch.setattr(exports, "locate_lines", counted)
+    monkeypatch.setattr(type(spark.range(0)), "show", lambda *_, **__: None)
+    records = [csv_line(customer(n, churn="Yes" if n % 3 else "No").values()) for n in range(60)]
+    (tmp_path / "export.csv").write_text("\n".join(records))
+    paths = str(tmp_path / "export.csv"), str(tmp_path / "report")
+    churn_reports.report_on_csv(spark, *paths, COMPACT_FEATURES)
+    assert lines_read.value == len(records)
+    assert "export.csv lacks the expected header" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """What the intake jobs store. The CSV contents, corrupted lines too, are made up for the tests."""
 
+import csv
 import math
 
 import pytest
@@ -31,6 +32,31 @@ def test_a_load_stores_records_and_rejects_and_a_rerun_replaces_both(spark, tmp_
     assert not (output / "status=quarantined").exists()
 
 
+def test_files_with_another_header_are_named_and_no_line_is_lost(spark, tmp_path, capsys):
+    record = csv_line(customer(1).values())
+    reordered = HEADER.replace("monthly_charges,total_charges", "total_charges,monthly_charges")
+    files = {
+        "respelled": [csv_line(HEADER.title().replace("_", "").split(","), csv.QUOTE_ALL), record],
+        "reordered": [reordered, record],
+        "headless": [record, record],
+        "bare": [HEADER],
+    }
+    (tmp_path / "csv").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "csv" / f"{name}.csv").write_text("\n".join(lines))
+    loaded = intake.load_csv(spark, str(tmp_path / "csv"), str(tmp_path / "loaded"))
+    quarantine = spark.read.parquet(str(tmp_path / "loaded" / "status=quarantined"))
+    assert sorted_rows(loaded, "line_no", "monthly_charges") == [(2, 50)] * 3
+    assert as_dict(quarantine, "line_text", "reason") == dict.fromkeys([reordered, record], "unexpected_header")
+    printed = capsys.readouterr().out
+    assert [name for name in files if f"{name}.csv" in printed] == ["reordered", "headless"]
+
+
+def test_files_that_hold_only_a_header_give_no_records(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(f"{HEADER}\n")
+    assert intake.load_csv(spark, str(tmp_path / "export.csv"), str(tmp_path / "loaded")).isEmpty()
+
+
 def test_the_quarantine_folder_holds_the_listed_lines(spark, odd_dir, tmp_path):
     listed = intake.quarantine_export_lines(spark, odd_dir, str(tmp_path))
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), listed)

@@ -102,7 +102,7 @@ def test_elastic_net_weights_minimise_the_penalised_loss(spark, request, tables)
     training = exact_fits.split(exact_fits.read(data_dir, "subscribers"))[0]
     exact = exact_fits.ExactModel(training, strength=0.01, l1_share=0.5)
     weights = weights_in_order_of(exact, modelling.elastic_net_weights(spark, data_dir))
-    assert exact.objective(weights) == pytest.approx(exact.objective(), abs=1e-5)
+    assert exact.objective(weights) == pytest.approx(exact.objective(), abs=1e-7)
     assert weights.count(0.0) > 10
 
 
@@ -116,6 +116,12 @@ def test_trees_rank_about_as_well_as_logistic(spark, medium_dir, medium_split, e
     assert (found.prediction == (found.probability > 0.5)).all()
 
 
+@pytest.mark.parametrize("job", [modelling.random_forest_holdout, modelling.boosted_trees_holdout])
+def test_the_caller_chooses_the_size_of_the_trees(spark, small_dir, job):
+    scores = job(spark, small_dir, trees=1, depth=2, seed=5)
+    assert 1 < scores.select("probability").distinct().count() <= 4
+
+
 def test_training_needs_rows(spark, empty_dir):
     with pytest.raises(TrainingDataError):
         modelling.train_and_score_holdout(spark, empty_dir)

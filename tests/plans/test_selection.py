@@ -2,11 +2,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from stayscore.errors import TrainingDataError
 from stayscore.models.tuning import Penalty, best_penalty
 from stayscore.plans import selection
 from stayscore.plans.modelling import published_model
 from tests.support import exact_fits
 from tests.support.exact_fits import ExactModel, roc_area
+from tests.support.tables import customer, write_tables
 
 
 def by_first_column(table):
@@ -27,7 +29,7 @@ def test_the_search_matches_exact_fits_and_publishes_the_best(spark, small_dir,
             fitted = training.drop(left_out.index)
             exact = ExactModel(fitted, strength=row.strength, l1_share=row.l1_share)
             areas.append(roc_area(left_out.label, exact.probabilities(left_out)))
-        assert row.mean_auc == pytest.approx(np.mean(areas), abs=0.001)
+        assert row.mean_auc == pytest.approx(np.mean(areas), abs=1e-4)
 
     (best,) = [row for row in rows if row.is_best]
     model = published_model(spark, str(tmp_path))
@@ -36,6 +38,14 @@ def test_the_search_matches_exact_fits_and_publishes_the_best(spark, small_dir,
     assert model.encoding.training_rows == len(training)
 
 
+def test_a_fold_without_leavers_stops_the_search(spark, tmp_path):
+    rows = exact_fits.labelled(pd.DataFrame([customer(n) for n in range(90)]))
+    leavers = rows.customer_id[(rows.key_hash % 3 != 1) & (rows.customer_id % 2 == 0)].tolist()
+    customers = [customer(n, churn="Yes" if n in leavers else "No") for n in range(90)]
+    with pytest.raises(TrainingDataError, match="fold 1 lacks"):
+        selection.cross_validated_search(spark, write_tables(tmp_path, subscribers=customers))
+
+
 def test_ties_go_to_the_stronger_then_the_sparser_penalty():
     tied = [Penalty(0.1, 0), Penalty(0.1, 0.5), Penalty(0.01, 1)]
     areas = dict.fromkeys(tied, 0.8) | {Penalty(1, 1): 0.7}

@@ -4,11 +4,13 @@ import gzip
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import functions as F
 
+from stayscore import execution
 from stayscore.errors import InputError
 from stayscore.session import session_defaults
 from stayscore.sources import exports
-from tests.support.frames import sorted_rows
+from tests.support.frames import as_dict, sorted_rows
 
 SPLIT_COUNT = "spark.sql.files.minPartitionNum"
 
@@ -86,3 +88,45 @@ def test_an_inferred_layout_fits_all_files(lines_of):
 def test_files_with_different_headers_have_no_common_layout(lines_of):
     with pytest.raises(InputError, match="same header"):
         exports.infer_layout(lines_of(a="x,y\n1,2\n", b="y,x\n1,2\n"))
+
+
+def test_too_many_columns_are_reported_as_that(lines_of):
+    with pytest.raises(InputError, match="more than 2 different columns; raise max_columns"):
+        exports.infer_layout(lines_of(a="x,y,z\n1,2,3\n"), max_columns=2)
+
+
+def test_only_a_line_feed_ends_a_line(lines_of, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'id,note\r\n1,"a\rb"\r\n2,c\r\r\n3,d')
+    expected = ["id,note", '1,"a\rb"', "2,c\r", "3,d"]
+    assert sorted_rows(lines_of(), "line_no", "line_text") == list(enumerate(expected, start=1))
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_large_file_is_parsed_by_many_tasks_if_headers_cannot_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(exports, "LINES_PER_BLOCK", 50)
+    rows = [(1, 1, "a,b"), *[(1, n, f"{n},{n}") for n in range(2, 3_000)], (1, 3_000, "1,1.5")]
+    rows += [(2, 1, "c"), (2, 2, "c"), (2, 900, "7"), (3, 2, "no header")]
+    lines = execution.local_table(spark, rows, "file_id bigint, line_no bigint, line_text string")
+    joined = exports.with_headers(lines, exports.headers_of(lines))
+    assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("header")).collect()) < 1_000
+    found = as_dict(exports.infer_types(lines), "column_name", "inferred_type")
+    assert found == {"a": "int", "b": "double", "c": "int"}
+
+
+def test_fields_are_found_through_each_files_own_header(spark, tmp_path, capsys):
+    files = {
+        "plain": "item_id,price\n1,2.5\nx,1\n",
+        "shuffled": '"Note","PRICE",ItemID\n"a,b",3.5,2\n4.5,3\n',
+        "twice": "item_id,price,Price\n4,1,1\n",
+        "lacking": "item_id\n5\n",
+        "broken": '"item_id,price\n6,1\n',
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    layout = exports.ExportLayout({"item_id": "int", "price": "double"}, {"item_id": "bad_id"})
+    with exports.open_by_name(spark, str(tmp_path), layout) as parsed:
+        assert sorted_rows(exports.accepted(parsed), *layout.types) == [(1, 2.5), (2, 3.5)]
+        reasons = dict(exports.rejected(parsed).groupBy("reason").count().collect())
+    assert reasons == {"bad_id": 1, "malformed": 1, "unusable_header": 3}
+    printed = capsys.readouterr().out
+    assert [name for name in files if f"{name}.csv" in printed] == ["twice", "lacking", "broken"]

@@ -31,6 +31,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         fresh_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
 
 
+def test_a_local_session_without_one_is_left_as_it_is():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert fresh_folder(session, "job") != fresh_folder(session, "job")
+    assert session.conf == {}
+
+
 def test_a_scratch_folder_is_removed_after_use(spark):
     with scratch_folder(spark) as folder:
         spark.range(1).write.parquet(folder)
