@@ -113,10 +113,14 @@ def stored(table: DataFrame, within: str | None = None) -> DataFrame:
 def evaluated(table: DataFrame) -> DataFrame:
     """Compute a result now, so that using it later repeats none of the work behind it.
 
-    Up to ``BROADCAST_ROWS`` rows become a constant of the plan, and more are :func:`stored`.
+    It is computed once and counted where it lies. Up to ``BROADCAST_ROWS`` rows then become a
+    constant of the plan, and more are :func:`stored`.
     """
-    rows = collect_if_small(table, BROADCAST_ROWS)
-    return stored(table) if rows is None else local_table(table.sparkSession, rows, table.schema)
+    with cached(table) as result:
+        if result.count() > BROADCAST_ROWS:
+            return stored(result)
+        # A table that has run before keeps its old plan, which would not use the cache.
+        return local_table(table.sparkSession, result.select("*").collect(), table.schema)
 
 
 def broadcast_if_small(result: DataFrame, max_rows: int | None = None) -> DataFrame:

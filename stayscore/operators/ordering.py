@@ -118,7 +118,8 @@ def running_totals(
         for name, amount in amounts.items()
     }
     # The join and the window share their keys, so the rows are shuffled once for both.
-    joined = sliced.join(offsets, part)
+    # Left to itself, Spark might broadcast the rows and then window a whole group in one task.
+    joined = sliced.join(offsets.hint("shuffle_hash"), part)
     return joined.withColumns(running).drop(SLICE, *[f"_{name}" for name in amounts])
 
 

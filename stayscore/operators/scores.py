@@ -23,3 +23,12 @@ def valid_scores(log: DataFrame) -> DataFrame:
 def distinct_scores(log: DataFrame) -> DataFrame:
     """Valid scores, each ``score_id`` once."""
     return valid_scores(log).dropDuplicates(["score_id"])
+
+
+def distinct_outcomes(log: DataFrame) -> DataFrame:
+    """``score_id, model_id, probability, label`` of the valid scores, each once.
+
+    Repeated deliveries are copies, so all four columns can be keys. Nothing can then be pruned
+    below the shuffle, and all parts of a plan that read these rows share that one shuffle.
+    """
+    return valid_scores(log).select("score_id", "model_id", "probability", "label").distinct()

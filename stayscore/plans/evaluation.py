@@ -23,7 +23,7 @@ from stayscore.operators.confusion import (
     report_table,
 )
 from stayscore.operators.ordering import latest_per_key
-from stayscore.operators.scores import distinct_scores, valid_scores
+from stayscore.operators.scores import distinct_outcomes, distinct_scores, valid_scores
 from stayscore.sources.reports import read_model_reports, write_model_reports
 from stayscore.sources.storage import fresh_folder
 from stayscore.sources.tables import read_table
@@ -145,7 +145,7 @@ def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many leavers a campaign reaches by working down the scores a tenth at a time."""
     log = read_table(spark, data_dir, "score_log")
-    return curves.decile_lift(distinct_scores(log), BY_MODEL, "score_id", valid_scores(log))
+    return curves.decile_lift(distinct_outcomes(log), BY_MODEL, "score_id", valid_scores(log))
 
 
 def compare_models_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,4 +190,4 @@ def _identified_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _operating_points(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "score_log")
-    return curves.operating_points(distinct_scores(log), BY_MODEL, valid_scores(log))
+    return curves.operating_points(distinct_outcomes(log), BY_MODEL, valid_scores(log))

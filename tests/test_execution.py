@@ -63,3 +63,17 @@ def test_only_results_of_a_checked_size_are_broadcast(spark):
     assert execution.broadcast_if_small(large) is large
     assert execution.broadcast_if_small(large, max_rows=2) is large
     assert execution.broadcast_if_small(large, max_rows=3) is not large
+
+
+@pytest.mark.parametrize("limit", [2, 100])
+def test_a_result_is_computed_once_whatever_its_size(spark, monkeypatch, limit):
+    monkeypatch.setattr(execution, "BROADCAST_ROWS", limit)
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    assert execution.evaluated(spark.range(9).mapInArrow(count_rows, "id bigint")).count() == 9
+    assert computed.value == 9
