@@ -4,22 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stayscore.execution import broadcast_if_small, cached, evaluated
 from stayscore.functions.metrics import CELLS, metric
 from stayscore.functions.risk import DECISION_THRESHOLD
 from stayscore.operators.confusion import confusion
-from stayscore.operators.ordering import is_hot, with_previous, with_slices
 from stayscore.operators.scores import valid_scores
 from stayscore.sources.storage import fresh_folder
-from stayscore.sources.tables import FEED_TYPES, ddl, read_feed
+from stayscore.sources.tables import read_feed
 from stayscore.streaming import runner
 from stayscore.streaming.repeats import first_deliveries
-from stayscore.streaming.tables import AppendTable, FoldedTable, UpsertTable
+from stayscore.streaming.score_history import SCORE, SERIES, ScoreHistory
+from stayscore.streaming.tables import FoldedTable, UpsertTable
 
 MODEL_DAY = ["model_id", "scored_on"]
-SERIES = ["model_id", "customer_id"]
-SCORE_ORDER = ["scored_at", "score_id"]
-HISTORY_COLUMNS = [*SERIES, *SCORE_ORDER, "probability"]
 
 
 def daily_table(spark: SparkSession, output_dir: str) -> FoldedTable:
@@ -68,72 +64,32 @@ def alert_table(spark: SparkSession, output_dir: str) -> UpsertTable:
     return UpsertTable(spark, f"{output_dir}/alerts", schema, ["score_id"])
 
 
-def alert_changes(scores: DataFrame) -> DataFrame:
-    """The alerts that the scores marked ``is_new`` add, change or withdraw (``deleted``).
-
-    The series of a customer with a large share of all scores are cut into time slices, which many
-    tasks handle. A new copy of an earlier score comes right after it, so it turns no prediction.
-    """
-    is_busy = is_hot(scores, "customer_id")
-    seconds = F.expr("cast(scored_at - timestamp_ntz'2000-01-01' AS decimal(18, 6))")
-    sliced = with_slices(scores.where(is_busy), seconds, F.col("score_id")).unionByName(
-        scores.where(~is_busy), allowMissingColumns=True
-    )
+def alert_changes(linked: DataFrame) -> DataFrame:
+    """The alerts that newly linked scores add, change or withdraw (``deleted``)."""
     before = F.col("previous.probability")
     is_alert = (before <= DECISION_THRESHOLD).eqNullSafe(True)
-    # A new score has no alert to withdraw; an old one changes only behind a new neighbour.
-    has_changed = F.when(F.col("is_new"), is_alert).otherwise(F.col("previous.is_new"))
-    return (
-        with_previous(sliced, SERIES, [*SCORE_ORDER, "is_new"], ["probability", "is_new"])
-        .where((F.col("probability") > DECISION_THRESHOLD) & has_changed)
-        .select(
-            "score_id",
-            *SERIES,
-            before.alias("previous_probability"),
-            "probability",
-            (~is_alert).alias("deleted"),
-        )
-    )
-
-
-def neighbours(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The ``earlier`` scores that the ``arrived`` ones can come next to.
-
-    In each series that received something, those are the scores from its oldest arrival on and the
-    single one before. Older scores collapse before the shuffle.
-    """
-    touched = arrived.groupBy(*SERIES).agg(F.min("scored_at").alias("since"))
-    recent_id = F.when(F.col("scored_at") >= F.col("since"), F.col("score_id"))
-    return (
-        earlier.join(broadcast_if_small(evaluated(touched)), SERIES)
-        .groupBy(*SERIES, recent_id)
-        .agg(F.max(F.struct(*SCORE_ORDER, "probability")).alias("score"))
-        .select(*SERIES, "score.*")
+    # A new score has no alert to withdraw.
+    matters = (F.col("probability") > DECISION_THRESHOLD) & (is_alert | ~F.col("is_new"))
+    return linked.where(matters).select(
+        "score_id",
+        *SERIES,
+        before.alias("previous_probability"),
+        "probability",
+        (~is_alert).alias("deleted"),
     )
 
 
 def start_risk_alerts(log: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep :func:`alert_table` up to date.
-
-    A late score can land anywhere in its series, so the whole history is needed. It is kept as a
-    narrow table rather than as state, where one busy customer would be a single huge entry.
-    """
+    """Keep :func:`alert_table` up to date. A score takes its place however late it is."""
     table = alert_table(log.sparkSession, output_dir)
-    schema = ddl({name: FEED_TYPES["score_log"][name] for name in HISTORY_COLUMNS})
-    history = AppendTable(log.sparkSession, f"{output_dir}/history", schema)
+    history = ScoreHistory(log.sparkSession, f"{output_dir}/history")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        history.add(batch.distinct(), batch_id)
-        arrived = history.read_batches([batch_id]).withColumn("is_new", F.lit(True))
-        if batch_id == 0:
-            table.add(alert_changes(arrived), batch_id)
-            return
-        with cached(neighbours(arrived, history.read_batches(range(batch_id)))) as known:
-            scores = arrived.unionByName(known.withColumn("is_new", F.lit(False)))
-            table.add(alert_changes(scores), batch_id)
+        with history.insert(batch, batch_id) as linked:
+            table.add(alert_changes(linked), batch_id)
 
     identified = valid_scores(log).where(F.col("customer_id").isNotNull())
-    return runner.start(identified.select(*HISTORY_COLUMNS), store, output_dir, every)
+    return runner.start(identified.select(*SERIES, *SCORE), store, output_dir, every)
 
 
 def stream_risk_alerts(

@@ -4,6 +4,7 @@ A micro-batch writes only its own rows, so its cost does not grow with the table
 committed by number, so one that is replayed after a stop counts once.
 """
 
+import math
 from collections.abc import Callable, Container, Sequence
 from functools import partial
 
@@ -66,11 +67,16 @@ class FoldedTable(AppendTable):
     def read(self) -> DataFrame:
         return self._folded()
 
-    def _folded(self) -> DataFrame:
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The rows as they were before a batch, even if an attempt at it has been stored."""
+        return self._folded(batch_id)
+
+    def _folded(self, before: float = math.inf) -> DataFrame:
         snapshots = self._snapshots.committed()
-        covered = max(snapshots, default=-1)
-        folders = [snapshots[covered]] if snapshots else []
-        folders += [path for batch, path in self._batches.committed().items() if batch > covered]
+        covered = max((batch for batch in snapshots if batch < before), default=-1)
+        folders = [snapshots[covered]] if covered >= 0 else []
+        batches = self._batches.committed()
+        folders += [path for batch, path in batches.items() if covered < batch < before]
         parts = self._reader.parquet(*folders)
         return parts if len(folders) < 2 else self._fold(parts)
 

@@ -1,7 +1,23 @@
+from random import Random
+
+import pytest
+from pyspark.sql import functions as F
+
+from stayscore.sql_definitions import sql_definitions
 from stayscore.streaming.score_feed import stream_risk_alerts
-from tests.support.frames import as_dict
+from stayscore.streaming.score_history import SCORE, SERIES, ScoreHistory
+from tests.support.comparison import assert_same_rows, run_sql
+from tests.support.frames import as_dict, frame
 from tests.support.tables import score, write_tables
 
+WEEK = 7 * 24
+
+
+def deliver_and_compare(spark, folder, rows):
+    data_dir = write_tables(folder, score_log=rows)
+    alerts = stream_risk_alerts(spark, data_dir, str(folder / "output"))
+    assert_same_rows(alerts, run_sql(sql_definitions()["stream_risk_alerts"], data_dir))
+
 
 def test_late_scores_add_change_and_withdraw_alerts(spark, tmp_path):
     def deliver(*scores):
@@ -12,3 +28,33 @@ def test_late_scores_add_change_and_withdraw_alerts(spark, tmp_path):
 
     assert deliver((10, 0.9), (20, 0.5), (30, 0.6), (40, 0.1), (50, 0.7)) == {30: 0.5, 50: 0.1}
     assert deliver((5, 0.2), (25, 0.3), (45, 0.8), (50, 0.7)) == {10: 0.2, 30: 0.3, 45: 0.1}
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_dominant_customer_is_spread_over_tasks_in_later_batches(spark, tmp_path):
+    random = Random(0)
+    customers = [random.choice([1, random.randrange(300)]) for _ in range(3_000)]
+    rows = [score(n, random.random(), customer_id=own, hours=n / 3) for n, own in enumerate(customers)]
+    for batch in range(2):
+        deliver_and_compare(spark, tmp_path, rows[batch::3])
+
+    history = ScoreHistory(spark, str(tmp_path / "output" / "history"))
+    arrived = frame(spark, "score_log", rows[2::3]).select(*SERIES, *SCORE)
+    placed = history.neighbours(arrived, 2).withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed[placed.customer_id == 1].task.value_counts(normalize=True).max() < 0.25
+    deliver_and_compare(spark, tmp_path, rows[2::3])
+
+
+def test_only_the_weeks_from_a_late_score_on_are_read(spark, tmp_path):
+    def spoil_oldest_weeks(count):
+        for week in sorted((tmp_path / "output" / "history" / "links").glob("week=*"))[:count]:
+            for file in week.glob("*.parquet"):
+                file.write_text("made unreadable for the test")
+
+    deliver_and_compare(spark, tmp_path, [score(1, 0.9), score(2, 0.9, hours=9 * WEEK)])
+    spoil_oldest_weeks(1)
+    deliver_and_compare(spark, tmp_path, [score(3, 0.2, hours=3 * WEEK)])
+    spoil_oldest_weeks(2)
+    deliver_and_compare(spark, tmp_path, [score(4, 0.7, hours=6 * WEEK), score(5, 0.1, hours=10 * WEEK)])
+    spoil_oldest_weeks(99)
+    deliver_and_compare(spark, tmp_path, [score(6, 0.8, hours=10 * WEEK + 1)])
