@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from stayscore.execution import stored
 from stayscore.llm.corpus import ROW_KEY, row_key, spread_documents, texts_of
@@ -26,13 +25,18 @@ WINDOW_BYTES = 32
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_path: str | None = None, chunk_bytes: int = 512
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    chunk_bytes: int = 512,
+    round_trip: bool = False,
 ) -> DataFrame:
     """``doc_id`` and the ``ids`` that the tokenizer gives the whole text, without added tokens.
 
     ``chunk_bytes`` is the average size of a chunk. It affects only how much is reused, which the
     column ``reused_bytes`` reports. Every row gets a row, whether or not its id is null or
     repeated. A null or empty text has no ids, and no text is truncated.
+
+    ``round_trip`` adds the ids' :func:`decoded` text, which saves a second Python worker per task.
     """
     definition = read_definition(tokenizer_path)
     texts = spread_documents(texts_of(docs)).select(row_key().alias("row_key"), "text")
@@ -44,8 +48,10 @@ def encode_documents(
 
     def encode_texts(batches: Batches) -> Iterator[list]:
         for batch in slices(batches, "text"):
-            ids = stitch(worker_encoder(definition), batch["text"], batch["reused"], chunk_bytes)
-            yield [batch["doc_id"], ids, batch["reused_bytes"].fill_null(0)]
+            encoder = worker_encoder(definition)
+            ids = stitch(encoder, batch["text"], batch["reused"], chunk_bytes)
+            columns = [batch["doc_id"], ids, batch["reused_bytes"].fill_null(0)]
+            yield [*columns, encoder.decode(ids)] if round_trip else columns
 
     encoded = map_batches(uses.select("chunk").distinct(), encode_chunks, "chunk binary, ids binary")
     reused = (
@@ -61,7 +67,8 @@ def encode_documents(
         "reused",
         F.aggregate("reused.size", F.lit(0), lambda total, size: total + size).alias("reused_bytes"),
     )
-    return map_batches(work, encode_texts, "doc_id bigint, ids array<int>, reused_bytes bigint")
+    schema = "doc_id bigint, ids array<int>, reused_bytes bigint"
+    return map_batches(work, encode_texts, f"{schema}, decoded string" if round_trip else schema)
 
 
 def decoded(spark: SparkSession, ids: Column, tokenizer_path: str | None = None) -> Column:
@@ -72,12 +79,8 @@ def decoded(spark: SparkSession, ids: Column, tokenizer_path: str | None = None)
     definition = read_definition(tokenizer_path)
     ship_library(spark)
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(definition)
-        for batch in batches:
-            lists = (row.values.drop_null().to_numpy().tolist() for row in batch.fill_null([]))
-            texts = (tokenizer.decode(row, skip_special_tokens=False) for row in lists)
-            yield pa.array(texts, pa.string())
+    def decode(lists: pa.Array) -> pa.Array:
+        return worker_encoder(definition).decode(lists)
 
     return F.arrow_udf(decode, "string")(ids)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.llm import packing, quality
-from stayscore.llm.chunked_bpe import decoded, encode_documents
+from stayscore.llm.chunked_bpe import encode_documents
 from stayscore.llm.exact_dedup import ExactDeduplicator
 from stayscore.llm.minmax_hash import Similarity
 from stayscore.llm.near_dedup import near_duplicate_groups
@@ -35,11 +35,11 @@ def sql_definition(name: str) -> str:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; return its token count and digests of both results."""
-    return encode_documents(read_table(spark, data_dir, "documents")).select(
+    return encode_documents(read_table(spark, data_dir, "documents"), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded(spark, F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "reused_bytes",
     )
 

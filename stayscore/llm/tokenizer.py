@@ -24,7 +24,7 @@ from stayscore.llm.workers import Batches, cut, flat, map_batches, slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID = np.dtype("<u4")
-REMEMBERED_BYTES = 48 * 2**20
+REMEMBERED_BYTES = 36 * 2**20
 WORDS_PER_CALL = 128
 SPACE = 0x20
 # The first bytes of all white space outside ASCII, in UTF-8.
@@ -74,7 +74,7 @@ class Encoder:
             spelling = added.content.encode()
             self.token_bytes[token_id] = len(spelling)
             self._is_visible[spelling[0]] = False
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._words = self._ids = pa.array([], pa.binary())
 
     def word_edges(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The ascending offsets that cut :func:`flat` texts into words."""
@@ -95,9 +95,15 @@ class Encoder:
         end, nothing = pa.array([np.array(end_id, ID).tobytes(), b""], pa.large_binary())
         return pc.binary_join_element_wise(packed, end, nothing)
 
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids, special tokens included. Nulls are left out."""
+        rows = (row.values.drop_null().to_numpy().tolist() for row in lists.fill_null([]))
+        texts = (self.library.decode(ids, skip_special_tokens=False) for ids in rows)
+        return pa.array(texts, pa.string())
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         coded = words.dictionary_encode()
-        distinct = coded.dictionary
+        distinct = coded.dictionary.cast(pa.binary())
         recalled = pc.index_in(self._words, value_set=distinct)
         slots = np.full(len(distinct), -1)
         slots[recalled.drop_null().to_numpy()] = pc.indices_nonzero(recalled.is_valid()).to_numpy()
@@ -124,7 +130,7 @@ class Encoder:
         encode = self.library.encode_batch_fast
         encodings = (encode([run], add_special_tokens=False)[0].ids for run in runs)
         ids = np.fromiter(chain.from_iterable(encodings), ID)
-        return self.ids_between(ids, offsets)
+        return self.ids_between(ids, offsets).cast(pa.binary())
 
     def ids_between(self, ids: np.ndarray, edges: np.ndarray) -> pa.LargeBinaryArray:
         """For each stretch of text between two byte offsets, the packed ids that start in it."""

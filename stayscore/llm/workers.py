@@ -79,7 +79,10 @@ def _bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
 def slices(batches: Batches, column: str) -> Batches:
     """The same rows in batches that hold about ``SLICE_BYTES`` of a column, or one longer value."""
     for batch in batches:
-        yield from (batch[begin:end] for begin, end in _bounds(batch[column]))
+        for begin, end in _bounds(batch[column]):
+            yield batch[begin:end]
+            # Arrow's allocator would keep what the work on a slice has freed.
+            pa.default_memory_pool().release_unused()
 
 
 def rows_of(batches: Batches) -> Iterator[tuple]:
