@@ -44,7 +44,7 @@ def encode_documents(
 
     def encode_chunks(batches: Batches) -> Iterator[list]:
         for batch in slices(batches, "chunk"):
-            yield [batch["chunk"], worker_encoder(definition).encode(batch["chunk"])]
+            yield [batch["digest"], worker_encoder(definition).encode(batch["chunk"])]
 
     def encode_texts(batches: Batches) -> Iterator[list]:
         for batch in slices(batches, "text"):
@@ -53,11 +53,14 @@ def encode_documents(
             columns = [batch["doc_id"], ids, batch["reused_bytes"].fill_null(0)]
             yield [*columns, encoder.decode(ids)] if round_trip else columns
 
-    encoded = map_batches(uses.select("chunk").distinct(), encode_chunks, "chunk binary, ids binary")
+    distinct = uses.select("chunk").distinct().withColumn("digest", _digest("chunk"))
+    encoded = map_batches(distinct, encode_chunks, "digest binary, ids binary")
+    size = F.length("chunk").alias("size")
     reused = (
-        uses.join(encoded, "chunk")
+        uses.select("row_key", "start", size, _digest("chunk").alias("digest"))
+        .join(encoded, "digest")
         .groupBy("row_key")
-        .agg(F.collect_set(F.struct("start", F.length("chunk").alias("size"), "ids")).alias("reused"))
+        .agg(F.collect_set(F.struct("start", "size", "ids")).alias("reused"))
     )
     sieve = Sieve(uses, "row_key")
     supplied = sieve.possible(texts).join(reused, "row_key", "left")
@@ -85,6 +88,10 @@ def decoded(spark: SparkSession, ids: Column, tokenizer_path: str | None = None)
     return F.arrow_udf(decode, "string")(ids)
 
 
+def _digest(chunk: str) -> Column:
+    return F.unhex(F.sha2(chunk, 256))
+
+
 def _uses_of_shared_chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     """Every place of a chunk that occurs more than once. Of the others, only a hash is shuffled."""
 
@@ -109,8 +116,11 @@ def chunk_edges(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int) -> np.n
         rolling[step:] += rolling[:-step] << step
         step *= 2
     cuts = np.flatnonzero(rolling[:-1] <= (2**32 - 1) // chunk_bytes) + 1
-    # Near the start of a text, the window would reach into the text before it.
-    cuts = cuts[cuts - offsets[np.searchsorted(offsets, cuts, "right") - 1] >= WINDOW_BYTES]
+    # Near the start of a text the window would reach into the one before it, and a cut near the end
+    # would leave a stub that many texts share by chance.
+    following = np.searchsorted(offsets, cuts, "right")
+    margins = np.minimum(cuts - offsets[following - 1], offsets[following] - cuts)
+    cuts = cuts[margins >= WINDOW_BYTES]
     cuts = cuts[(data[cuts] & 0xC0) != 0x80]
     # A short pattern that repeats would otherwise be cut at every repetition.
     cuts = cuts[np.diff(cuts, prepend=0) >= min(WINDOW_BYTES, chunk_bytes // 4)]

@@ -38,7 +38,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, ids_of, text
 @settings(max_examples=400, deadline=None, database=None)
 @given(texts=TEXTS, chunk_bytes=st.sampled_from([1, 3, 16]))
 def test_joins_are_repaired_wherever_they_fall(encoder, ids_of, texts, chunk_bytes):
-    texts = ["the window of the hash is full by now" + text for text in texts]
+    margin = "no chunk is cut this near to an end"
+    texts = [margin + text + margin for text in texts]
     found = stitch(encoder, pa.array(texts), pa.nulls(len(texts), NOTHING_REUSED), chunk_bytes)
     assert found.to_pylist() == [ids_of(text) for text in texts]
 
