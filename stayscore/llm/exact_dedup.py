@@ -104,15 +104,13 @@ class ExactDeduplicator:
         pattern = re.sub(r"([^/]+)/*$", r"{\1}", self._source)
         reader = self._spark.readStream.schema(self._schema)
         files = reader.option("maxBytesPerTrigger", self._batch_bytes).parquet(pattern)
-        arrivals = files.select(
-            F.col("doc_id").cast("bigint"),
-            locator(files).alias("locator"),
+        hashed = files.select(
+            F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), locator(files)).alias("row"),
             F.unhex(F.sha2(ascii_lower(whole_text()), 256)).alias("text_sha256"),
         )
+        digest = F.substring("text_sha256", 1, self._digest_bytes).alias("digest")
         # Both branches below read this shuffle, so the texts are read and hashed only once.
-        arrivals = arrivals.repartition("locator").withColumn(
-            "digest", F.substring("text_sha256", 1, self._digest_bytes)
-        )
+        arrivals = hashed.repartition("row").select("row.*", "text_sha256", digest)
         first = F.min(F.struct("batch_time", "locator"))["locator"].alias("first")
         timed = arrivals.withColumn("batch_time", F.current_timestamp())
         entries = timed.groupBy("digest").agg(first, *_group_columns())
@@ -160,7 +158,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 def locator(files: DataFrame) -> Column:
     """Where each row of a Parquet scan lies."""
     place = files.metadataColumn("_metadata")
-    return F.struct(place["file_path"].alias("file"), place["row_index"].alias("row"))
+    fields = place["file_path"].alias("file"), place["row_index"].alias("row")
+    return F.struct(*fields).alias("locator")
 
 
 def _group_columns() -> list[Column]:
