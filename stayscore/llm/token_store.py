@@ -30,6 +30,7 @@ from stayscore.execution import broadcast_if_small
 from stayscore.llm.corpus import sample_of, texts_of
 from stayscore.llm.tokenizer import ID, packed_ids, read_definition, worker_encoder
 from stayscore.llm.workers import SLICE_BYTES, Batches, map_batches, slices
+from stayscore.session import SMALL_BATCHES, session_defaults
 from stayscore.sources.storage import exists, list_names, read_bytes, write_bytes
 
 INDEX_ENTRY = np.dtype(
@@ -101,8 +102,9 @@ class TokenStore:
         # The text writer copies bytes as they are and ends each row with the separator. Going
         # through it gives the files Spark's commit protocol, so a retried task leaves no doubles.
         writer = shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
-        writer.text(f"{self._folder}/shards", compression="none", lineSep=MAGIC.decode())
-        self._write_manifest()
+        with session_defaults(self._spark, SMALL_BATCHES):
+            writer.text(f"{self._folder}/shards", compression="none", lineSep=MAGIC.decode())
+            self._write_manifest()
         return self
 
     def read(self) -> DataFrame:
