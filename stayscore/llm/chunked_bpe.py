@@ -19,7 +19,7 @@ from stayscore.llm.sieve import Sieve, matching
 from stayscore.llm.tokenizer import ID, Encoder, read_definition, worker_encoder
 from stayscore.llm.workers import Batches, cut, flat, map_batches, ship_library, slices
 
-# The gear hash of Xia et al. (FastCDC, 2016): a random number per byte value, shifted once per step.
+# The gear hash (Xia et al., 2016): a random number per byte value, shifted once per step.
 GEAR = np.random.RandomState(0).randint(0, 2**32, 256, np.uint32)
 WINDOW_BYTES = 32
 
@@ -68,7 +68,7 @@ def encode_documents(
         "row_key.doc_id",
         "text",
         "reused",
-        F.aggregate("reused.size", F.lit(0), lambda total, size: total + size).alias("reused_bytes"),
+        F.aggregate("reused.size", F.lit(0), lambda a, b: a + b).alias("reused_bytes"),
     )
     schema = "doc_id bigint, ids array<int>, reused_bytes bigint"
     return map_batches(work, encode_texts, f"{schema}, decoded string" if round_trip else schema)

@@ -32,7 +32,9 @@ from stayscore.sources.storage import scratch_folder
 
 SIGNATURES_PER_BLOCK = 1_024
 TEXTS_PER_BLOCK = 256
-INVITATIONS = f"meeting bigint, node bigint, component bigint, row_key {ROW_KEY}, hosts array<bigint>"
+INVITATIONS = (
+    f"meeting bigint, node bigint, component bigint, row_key {ROW_KEY}, hosts array<bigint>"
+)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -54,7 +56,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
         linked = stored(_with_components(nodes.select("node", "set_key", "doc_id"), roots), scratch)
         smallest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        groups = linked.join(stored(smallest, scratch), "component").select("set_key", "component_id")
+        groups = linked.drop("doc_id").join(stored(smallest, scratch), "component")
         doc_id = F.col("row_key.doc_id")
         component_id = F.coalesce("component_id", doc_id)
         return stored(
@@ -90,7 +92,7 @@ def _with_components(table: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 class _Search:
-    """Connects the nodes of one corpus. Steps are stored, so a lost executor repeats only a task."""
+    """Connects the nodes of one corpus. Each step is stored, which cuts its lineage."""
 
     def __init__(
         self, texts: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: str
@@ -124,7 +126,8 @@ class _Search:
         seated = self._seat(unsettled, hosts=F.lit(True))
         merged = self._connect(self._links(seated, sparingly=True))
         moved = roots.join(merged.toDF("root", "new_root"), "root", "left")
-        return moved.select("node", F.coalesce("new_root", "root").alias("root")).unionByName(merged)
+        final_root = F.coalesce("new_root", "root").alias("root")
+        return moved.select("node", final_root).unionByName(merged)
 
     def _bucket_members(self) -> DataFrame:
         """``bucket, band, node, pivot, size`` for the buckets that hold more than one node."""
@@ -139,7 +142,7 @@ class _Search:
         return self._stored(matching(entries, self._stored(buckets.where("size > 1")), "bucket"))
 
     def _seat(self, members: DataFrame, hosts: Column) -> DataFrame:
-        """The sketches of ``hosts`` in blocks, and of each member that ``travels`` in all of them."""
+        """The sketches of ``hosts`` in blocks, and in every block those of who ``travels``."""
         blocks = F.ceil(F.col("size") / SIGNATURES_PER_BLOCK)
         own_block = F.pmod(F.xxhash64("node"), blocks)
         # Seat -1 is that of a host in its own block, and the others those of a visitor in each.
@@ -158,7 +161,8 @@ class _Search:
         """The pairs of components that turn out to be linked when the seated members meet."""
         invited = self._stored(
             _hold_meetings(seated, partial(_screen, self._similarity, sparingly), INVITATIONS)
-            .groupBy("meeting", (F.size("hosts") > 0).alias("visits"), "node", "component", "row_key")
+            .withColumn("visits", F.size("hosts") > 0)
+            .groupBy("meeting", "visits", "node", "component", "row_key")
             .agg(F.array_distinct(F.flatten(F.collect_list("hosts"))).alias("hosts"))
         )
         wanted = matching(self._texts, invited, "row_key", "left_semi")

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from stayscore.errors import ConfigurationError
 from stayscore.llm.corpus import spread_documents, texts_of
@@ -88,12 +88,12 @@ def pack(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS) -> Data
             first_ids = batch["pool"].to_numpy().astype(np.int64) * SEQUENCES_PER_POOL
             yield [*batch["piece"].flatten(), first_ids + numbers, offsets]
 
-    schema = StructType(list(pieces.schema)).add("sequence_id", LongType()).add("offset", LongType())
+    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
     return map_batches(dealt.drop("hash"), place, schema.toNullable())
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` of packed pieces: its packed ``ids``, and the ``pieces`` that it holds."""
+    """Per ``sequence_id`` of placed pieces: its packed ``ids``, and the ``pieces`` in it."""
     piece = F.struct("offset", "doc_id", "start", "length", "ids")
     gathered = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("all"))
     return gathered.select(

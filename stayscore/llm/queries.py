@@ -1,4 +1,4 @@
-"""The operators applied to the tables of a data folder, with checksums in place of bulky outputs."""
+"""The operators applied to the tables of a data folder, with checksums for bulky outputs."""
 
 from importlib.resources import files
 

@@ -21,6 +21,7 @@ from stayscore.llm.corpus import row_key, spread_documents, texts_of
 from stayscore.llm.sieve import Sieve, matching
 from stayscore.llm.workers import text_function
 from stayscore.sources.storage import scratch_folder
+from stayscore.sources.tables import require_columns
 
 SENTENCE_END = re.compile(rb"""[.!?\n](?:(?<=\n)|["')\]]*\s)\s*""")
 HASH_BYTES = 16
@@ -74,13 +75,15 @@ class SpanShape:
 
 
 def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
-    """Per row: ``doc_id``, the remaining ``text``, and the byte ranges ``removed`` from the old one.
+    """Per row: ``doc_id``, the remaining ``text``, and the byte ranges that were ``removed``.
 
     The first occurrence of a span is the earliest in the document with the smallest id, where null
     is the largest. Rows that share that id all count as first. A sentence goes together with the
     white space after it. Null and empty texts stay as they are, and a copy may lose all its text.
     """
-    return _with_remainders(docs, shape).select("row_key.doc_id", "text", "removed")
+    require_columns(docs, ["doc_id", "text"])
+    remainders = _with_remainders(docs.select("doc_id", "text"), shape)
+    return remainders.select("row_key.doc_id", "text", "removed")
 
 
 def drop_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
@@ -90,7 +93,8 @@ def drop_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Data
     """
     remainders = _with_remainders(docs, shape)
     survivors = remainders.where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
-    return survivors.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    shortened = F.col("row").withField("text", F.col("text"))
+    return survivors.select(shortened.alias("row")).select("row.*")
 
 
 def _with_remainders(docs: DataFrame, shape: SpanShape) -> DataFrame:
@@ -134,7 +138,7 @@ def _merged(gathered: DataFrame) -> DataFrame:
     apart = gathered.select(
         "row_key", F.col("ranges.start").alias("starts"), F.sort_array("ranges.end").alias("ends")
     )
-    opens = F.filter("starts", lambda start, at: F.ifnull(F.get("ends", at - 1) < start, F.lit(True)))
+    opens = F.filter("starts", lambda first, at: (at == 0) | (F.get("ends", at - 1) < first))
     closes = F.filter("ends", lambda end, at: F.ifnull(end < F.get("starts", at + 1), F.lit(True)))
     return apart.select("row_key", F.arrays_zip(opens, closes).cast(RANGES).alias("removed"))
 
@@ -144,9 +148,8 @@ def _cut_out(text: Column, removed: Column) -> Column:
     ends = F.array_append(removed["start"], F.octet_length(text))
 
     def between(data: Column) -> Column:
-        return F.zip_with(
-            starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string")
-        )
+        parts = F.zip_with(starts, ends, lambda at, end: F.substring(data, at + 1, end - at))
+        return parts.cast("array<string>")
 
     # As the variable of a lambda, the text is turned into bytes once and not once per range.
     return F.array_join(F.transform(F.array(text.cast("binary")), between)[0], "")

@@ -108,7 +108,7 @@ class TokenStore:
         return self
 
     def read(self) -> DataFrame:
-        """All documents: ``doc_id``, the ``start`` among all tokens, ``n_tokens``, packed ``ids``."""
+        """Per document: ``doc_id``, ``start`` among all tokens, ``n_tokens``, packed ``ids``."""
         dictionary = self._dictionary
         manifest = broadcast_if_small(self.manifest().select("file", "start"), max_rows=1_000_000)
 

@@ -58,11 +58,12 @@ class Vocabulary:
     soft_limit: float = 2.0
 
     def hits(self, url: Column) -> Column:
-        """The distinct ``strict_terms`` and ``soft_terms`` of an address, and its ``soft_weight``."""
+        """An address's distinct ``strict_terms`` and ``soft_terms``, and its ``soft_weight``."""
         strict = {term.lower() for term in self.strict}
         weights = {term.lower(): weight for term, weight in self.soft.items()}
         terms = pa.list_(pa.string())
-        result = pa.struct({"strict_terms": terms, "soft_terms": terms, "soft_weight": pa.float64()})
+        fields = {"strict_terms": terms, "soft_terms": terms, "soft_weight": pa.float64()}
+        result = pa.struct(fields)
 
         def tally(found: set[str]) -> tuple:
             soft = sorted(term for term in found if term in weights)
@@ -118,7 +119,8 @@ def judge_urls(
         for rule in reversed(ranked)
     ]
     winner = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
-    is_bad = (F.size("hits.strict_terms") > 0) | (F.col("hits.soft_weight") >= vocabulary.soft_limit)
+    is_heavy = F.col("hits.soft_weight") >= vocabulary.soft_limit
+    is_bad = (F.size("hits.strict_terms") > 0) | is_heavy
     verdict = F.coalesce(winner[1], F.when(is_bad, BLOCK).otherwise(ALLOW))
     return parsed.select(
         "page_id", "host", "path", winner[0].alias("rule"), verdict.alias("verdict"), "hits.*"

@@ -51,7 +51,8 @@ def without_repeats(rows: list[tuple], shape: SpanShape = SpanShape()) -> dict[i
 
     def is_long_enough(run: list[tuple]) -> bool:
         count = sum(map(len, run))
-        return count >= shape.enough_words or (len(run) >= shape.sentences and count >= shape.min_words)
+        needed = shape.min_words if len(run) >= shape.sentences else shape.enough_words
+        return count >= needed
 
     seen, remaining = set(), {}
     for doc_id, text in sorted(rows):

@@ -37,8 +37,13 @@ def test_deltas_edits_and_regenerations_fold_in_order(spark):
         "a 🙂 dog": [event("a 🙂 cat", 0), event("dog", 1, "edit", edit=(4, 3))],
         "rewritten": [event("draft", 0), event("rewritten", 1, "edit")],
         "cut!": [event("cutting", 0), event("!", 1, "edit", edit=(3, None))],
-        "<ab>": [event("ab"), event(">", 1, "edit", edit=(99, 2**31 - 1)), event("<", 2, "edit", edit=(-5, -1))],
-        "0ab": [event("b", 1), event("a", 1), event("0", None), event(None, 2), event("x", 3, None)],
+        "<ab>": [
+            event("ab"),
+            event(">", 1, "edit", edit=(99, 2**31 - 1)),
+            event("<", 2, "edit", edit=(-5, -1)),
+        ],
+        "0ab": [event("b", 1), event("a", 1), event("0", None)],
+        "same": [event("same"), event(None, 1), event("x", 2, None), event("y", 3, "ping")],
         "": [event("gone", 0), event(None, 1, "regenerate")],
     }
     events = [(n, *one[1:]) for n, story in enumerate(stories.values()) for one in story]

@@ -32,7 +32,7 @@ def test_generated_documents_match_a_comparison_of_all_pairs(spark, medium_dir):
 
 
 def test_odd_rows_match_a_comparison_of_all_pairs(spark):
-    more = [(90, "ONE"), (91, "a b"), (92, " A\tB "), (93, "É"), (94, "é"), (95, prose(70, 9) + " x")]
+    more = list(enumerate(["ONE", "a b", " A\tB ", "É", "é", prose(70, 9) + " x"], start=90))
     rows = [*odd_rows(), *more, (96, prose(40, 5_900))]
     assert_groups(near_duplicate_groups(documents(spark, rows)), rows, 5)
 
@@ -78,13 +78,15 @@ def test_parities_rule_out_near_misses_but_never_a_link():
     sets, sketches = list(map(similarity.shingles, texts)), list(map(similarity.sketch, texts))
     sizes = np.array([sketch[0] for sketch in sketches])
     parities = np.array([np.frombuffer(sketch[3], np.uint64) for sketch in sketches])
-    allowed = np.array([similarity.parities_allow(*own, sizes, parities) for own in zip(sizes, parities)])
+    allowed = np.array(
+        [similarity.parities_allow(*own, sizes, parities) for own in zip(sizes, parities)]
+    )
     alike = np.array([[similarity.are_alike(first, second) for second in sets] for first in sets])
     assert allowed[alike].all() and allowed[~alike].mean() < 0.1
 
 
 def test_the_bands_meet_the_stated_miss_rate():
-    for similarity in (Similarity(), Similarity(percent=60, band_values=3), Similarity(percent=100)):
+    for similarity in (Similarity(), Similarity(5, 60, band_values=3), Similarity(percent=100)):
         band_hits = (similarity.percent / 100) ** similarity.band_values
         assert (1 - band_hits) ** similarity.bands <= similarity.miss_rate
 

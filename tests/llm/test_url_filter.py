@@ -19,7 +19,7 @@ RULED = {
     "http://example.net?to=/en/": ("example.net", "", None, ALLOW),
     "http://a.example.net/en/casino": ("a.example.net", "/en/casino", "example.net/en/", ALLOW),
     "http://myexample.net/en/": ("myexample.net", "/en/", "net/", BLOCK),
-    "x://example.com/de/\n://org/fr/": ("example.com", "/de/\n://org/fr/", "example.com/de/", BLOCK),
+    "x://example.com/de/\n://org/": ("example.com", "/de/\n://org/", "example.com/de/", BLOCK),
     "http://example.com/DE/": ("example.com", "/DE/", None, ALLOW),
     "http://casino.example.org/es/": ("casino.example.org", "/es/", None, BLOCK),
 }
