@@ -281,7 +281,8 @@ def _by_frequency(total: Row) -> tuple[int, str]:
 def _medians(members: DataFrame, spec: FeatureSpec) -> dict[tuple[int, str], float]:
     if not spec.imputed:
         return {}
-    medians = exact_medians(stack_numbers(members, spec.imputed, ["_subset"]), ["_subset", "feature"])
+    values = stack_numbers(members, spec.imputed, ["_subset"])
+    medians = exact_medians(values, ["_subset", "feature"])
     return {(subset, feature): median for subset, feature, median in medians.collect()}
 
 

@@ -142,7 +142,7 @@ class _Design:
         self._starts = np.cumsum([0, *[len(values) + 1 for values in known.values()]])
         self._slots = [[*[place_of[s[:2]] for s in one.encoding.slots], -1] for one in problems]
         self._fills = [
-            [(one.encoding.fills.get(name, 0) - centre) / size for name, (centre, size) in scales.items()]
+            [(one.encoding.fills.get(name, 0) - mid) / size for name, (mid, size) in scales.items()]
             for one in problems
         ]
         columns = [
@@ -150,7 +150,8 @@ class _Design:
             *[(F.col(name) - centre) / size for name, (centre, size) in scales.items()],
             *[one.row_weight() * (2 * F.col(one.settings.label_column) - 1) for one in problems],
         ]
-        self.table = compiled_apart(rows).select(*[c.alias(f"c{at}") for at, c in enumerate(columns)])
+        named = [column.alias(f"c{at}") for at, column in enumerate(columns)]
+        self.table = compiled_apart(rows).select(*named)
 
     def sums(self, trials: dict[int, np.ndarray]) -> dict[int, Sums]:
         """One pass over the rows, for the models with these numbers at these weights."""
@@ -180,12 +181,14 @@ class _Design:
         def add_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = {}
             for batch in batches:
-                values = np.column_stack([one.to_numpy(zero_copy_only=False) for one in batch.columns])
+                columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+                values = np.column_stack(columns)
                 for first in range(0, len(values), block_rows):
                     add_block(values[first : first + block_rows], totals)
             for at, total in totals.items():
                 cells = np.flatnonzero(total)
-                yield pa.record_batch({"model": np.full_like(cells, at), "cell": cells, "sum": total[cells]})
+                columns = [np.full_like(cells, at), cells, total[cells]]
+                yield pa.record_batch(columns, ["model", "cell", "sum"])
 
         parts = self.table.mapInArrow(add_partition, "model bigint, cell bigint, sum double")
         found = parts.groupBy("model", "cell").sum("sum").toArrow()
@@ -195,7 +198,8 @@ class _Design:
             size = len(weights)
             total = np.zeros(3 + size + size**2)
             total[cells[models == at]] = values[models == at]
-            results[at] = Sums(*total[:3], total[3 : 3 + size], total[3 + size :].reshape(size, size))
+            scalars, gradient, curvature = np.split(total, [3, 3 + size])
+            results[at] = Sums(*scalars, gradient, curvature.reshape(size, size))
         return results
 
 
@@ -257,7 +261,7 @@ def _best_step(
 ) -> np.ndarray:
     """The step to the minimum of the local quadratic plus the L1 penalty.
 
-    With such a penalty it is found by FISTA (Beck and Teboulle, 2009), to a thousandth of the slope.
+    With such a penalty, FISTA (Beck and Teboulle, 2009) finds it to a thousandth of the slope.
     """
     unit = 1 / np.sqrt(np.diag(curvature))
     curvature, gradient = curvature * unit * unit[:, None], gradient * unit
@@ -299,7 +303,8 @@ def _fit_by_gradients(rows: DataFrame, problem: Problem, scales: Scales) -> Fit:
     centres, ranges = _slot_scales(encoding, scales)
     l1, l2 = _penalties(settings, count, np.maximum(squares - means**2, 0) / ranges**2, ranges)
     weights = np.append(model.coefficients.toArray(), 0) * ranges
-    slope = _steepest_slope(weights, (gradient - centres * gradient[-1]) / ranges + l2 * weights, l1)
+    scaled_gradient = (gradient - centres * gradient[-1]) / ranges + l2 * weights
+    slope = _steepest_slope(weights, scaled_gradient, l1)
     return model, Convergence(fitted.summary.totalIterations, slope < SLOPE_TOLERANCE)
 
 
@@ -310,7 +315,8 @@ def _slot_sums(model: LogisticRegressionModel, vectors: DataFrame) -> np.ndarray
     weighted = F.col("weight") * F.col("value")
     sums = [F.sum(weighted * factor) for factor in (F.col("error"), 1, F.col("value"))]
     found = np.zeros((model.numFeatures + 1, 3))
-    for slot, *own in nonzero_slots(scored, ["weight", "error"]).groupBy("slot").agg(*sums).collect():
+    entries = nonzero_slots(scored, ["weight", "error"])
+    for slot, *own in entries.groupBy("slot").agg(*sums).collect():
         found[slot] = own
     found[-1, 0] = scored.agg(F.sum(F.col("weight") * F.col("error"))).first()[0]
     return found.T

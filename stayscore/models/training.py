@@ -126,7 +126,8 @@ def train_with_encodings(
                 key = encoding.uid, *_target_columns(estimator)
                 if key not in vectors:
                     table = encoding.transform(rows).select(*_target_columns(estimator), "features")
-                    vectors[key] = caches.enter_context(cached(table.withMetadata("label", TWO_LABELS)))
+                    table = table.withMetadata("label", TWO_LABELS)
+                    vectors[key] = caches.enter_context(cached(table))
                     # A tree first peeks at one row, which would fill the cache from one task.
                     vectors[key].count()
                 fits.append(partial(estimator.fit, vectors[key]))

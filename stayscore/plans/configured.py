@@ -45,6 +45,7 @@ from stayscore.sources import exports
 from stayscore.sources.reports import write_report
 from stayscore.sources.storage import exists, read_bytes, replace_table
 
+OUTCOME = ("label", "probability", "prediction")
 ROLES = ("categorical", "numeric", "imputed")
 # The type of each setting, by the table that it stands in.
 SETTINGS = {
@@ -90,7 +91,7 @@ def train_as_configured(spark: SparkSession, config_path: str) -> DataFrame:
         models = train_side_by_side(training_side(examples), plan.spec, plan.runs)
         scores = [
             model.score(held_out_side(examples)).select(
-                F.lit(name).alias("run_name"), *exports.LINE_KEY, "label", "probability", "prediction"
+                F.lit(name).alias("run_name"), *exports.LINE_KEY, *OUTCOME
             )
             for name, model in models.items()
         ]
@@ -111,7 +112,7 @@ def parse_plan(text: str) -> TrainingPlan:
     _check_settings(config)
     source = config["input"]
     roles = {role: [exports.column_name(name) for name in source.get(role, [])] for role in ROLES}
-    optional = {name: source[name] for name in ("positive", "max_category_values") if name in source}
+    optional = {key: source[key] for key in ("positive", "max_category_values") if key in source}
     spec = FeatureSpec(**roles, target=exports.column_name(source["target"]), **optional)
     holdout = Holdout(exports.column_name(source["key"]), **config.get("split", {}))
     paths = source["path"], config["output"]["path"]
@@ -147,7 +148,7 @@ def _layout(source: Mapping) -> exports.ExportLayout:
         types[header] = data_type
     headers = {exports.column_name(header): header for header in types}
     if len(headers) < len(texts) + len(numbers):
-        raise ConfigurationError("give each column one role, and names that differ in more than case")
+        raise ConfigurationError("give each column one role; names must differ in more than case")
     required = map(exports.column_name, [source["key"], *source.get("numeric", [])])
     return exports.ExportLayout(
         types={name: types[header] for name, header in headers.items()},

@@ -51,7 +51,7 @@ class ExportLayout:
     headers: Mapping[str, str] | None = None
 
     def places(self, header: Column) -> Column:
-        """A header's ``width``, and the ``places`` of the fields in it; null unless all occur once."""
+        """A header's ``width`` and the fields' ``places`` in it; null unless all occur once."""
         names = F.transform(split_fields(header), field_text)
         if self.headers is None:
             names = F.transform(names, lambda name: F.lower(F.replace(name, F.lit("_"))))
@@ -164,7 +164,7 @@ def with_places(located: DataFrame) -> DataFrame:
 def _count_blocks(
     placed: DataFrame, describe_header: Callable[[Column], Column] | None = None
 ) -> DataFrame:
-    """Per block, the ``shift`` from places to line numbers, and if asked for its file's ``header``."""
+    """Per block, the ``shift`` from places to line numbers, and on request the ``header``."""
     in_order = Window.partitionBy("file_id").orderBy("block")
     totals = [F.count("*").alias("lines"), F.max("place").alias("last_place")]
     columns = [(F.sum("lines").over(in_order) - F.col("last_place")).alias("shift")]
@@ -237,8 +237,9 @@ def parse_files(lines: DataFrame, layout: ExportLayout) -> DataFrame:
     It gets the reason ``unexpected_header``: its file has other or reordered columns, or no header.
     """
     is_first = F.col("line_no") == 1
-    parsed = parse_by_position(lines.where(~is_first | ~layout.is_header(F.col("line_text"))), layout)
-    return parsed.withColumn("reason", F.when(is_first, UNEXPECTED_HEADER).otherwise(F.col("reason")))
+    is_expected = is_first & layout.is_header(F.col("line_text"))
+    reason = F.when(is_first, UNEXPECTED_HEADER).otherwise(F.col("reason"))
+    return parse_by_position(lines.where(~is_expected), layout).withColumn("reason", reason)
 
 
 def say_unexpected_headers(first_lines: DataFrame) -> None:
@@ -294,7 +295,7 @@ def headers_of(lines: DataFrame) -> DataFrame:
 def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Add each file's ``header``, or null, to its numbered lines.
 
-    Headers that are too many to broadcast are repeated for each block of lines, so that the lines of
+    Headers that are too many to broadcast are repeated for each block, so that the lines of
     a large file do not meet in one task.
     """
     if headers.isLocal():

@@ -51,7 +51,7 @@ class ScoreHistory:
                 known = caches.enter_context(cached(self.neighbours(arrived, batch_id)))
                 scores = scores.unionByName(known.withColumn("is_new", F.lit(False)))
             linked = caches.enter_context(cached(_newly_linked(scores)))
-            heads = arrived.select(*SERIES, F.struct(*SCORE).alias("last"), F.lit(1).alias("scores"))
+            heads = arrived.withColumns({"last": F.struct(*SCORE), "scores": F.lit(1)})
             store_heads = partial(self._heads.add, _merge_heads(heads), batch_id)
             concurrently(self._spark, [partial(self._append_links, linked, batch_id), store_heads])
             yield linked
@@ -63,7 +63,8 @@ class ScoreHistory:
         series = evaluated(heads.join(broadcast_if_small(evaluated(touched)), SERIES))
         is_late = F.col("oldest") <= F.col("last")
         punctual = series.where(~is_late).select(*SERIES, "last.*")
-        late = series.where(is_late).select(*SERIES, "scores", F.col("oldest.scored_at").alias("since"))
+        since = F.col("oldest.scored_at").alias("since")
+        late = series.where(is_late).select(*SERIES, "scores", since)
         first_week, total = late.agg(F.min(_week(F.col("since"))), F.sum("scores")).first()
         if first_week is None:
             return punctual
@@ -77,9 +78,10 @@ class ScoreHistory:
             busy = F.broadcast(late.where(is_busy))
             others = links.join(busy, SERIES, "left_anti").join(late.where(~is_busy), SERIES)
             own = links.join(busy, SERIES).unionByName(others)
-        # Coming out of a generator, the rows are dealt anew and a long series does not stay together.
+        # Rows that come out of a generator are dealt anew, so a long series does not stay together.
         both = [F.struct(*SERIES, f"{end}.*") for end in ("score", "previous")]
-        recent = own.where(F.col("score.scored_at") >= F.col("since")).select(F.inline(F.array(*both)))
+        reachable = own.where(F.col("score.scored_at") >= F.col("since"))
+        recent = reachable.select(F.inline(F.array(*both)))
         return punctual.unionByName(recent.dropna(subset="score_id").distinct())
 
     def _append_links(self, linked: DataFrame, batch_id: int) -> None:
@@ -97,7 +99,8 @@ class ScoreHistory:
         weeks = [name for name in list_names(self._spark, self._links) if name.startswith("week=")]
         recent = [name for name in weeks if int(name.removeprefix("week=")) >= first_week]
         schema = f"{_SERIES_FIELDS}, score {_SCORE_TYPE}, previous {_SCORE_TYPE}, batch_id bigint"
-        links = self._spark.read.schema(schema).parquet(*[f"{self._links}/{name}" for name in recent])
+        folders = [f"{self._links}/{name}" for name in recent]
+        links = self._spark.read.schema(schema).parquet(*folders)
         return links.where(F.col("batch_id") < batch_id)
 
 

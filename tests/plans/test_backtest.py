@@ -26,7 +26,7 @@ def standing(customers, updates, cutoff, known_by=pd.Timestamp.max):
 
 def ridge_probabilities(training, test):
     fill = training.total_charges.quantile(0.5, interpolation="lower")
-    slots = [(name, value) for name in CATEGORY_COLUMNS for value in training[name].dropna().unique()]
+    slots = [(name, value) for name in CATEGORY_COLUMNS for value in set(training[name].dropna())]
 
     def matrix(records):
         numbers = records[list(NUMBER_COLUMNS)].fillna(fill).assign(intercept=1)
@@ -38,12 +38,13 @@ def ridge_probabilities(training, test):
 
 
 def test_every_month_matches_a_replay_in_pandas(spark, small_dir):
-    customers, updates = (exact_fits.read(small_dir, t) for t in ("subscribers", "subscriber_updates"))
+    customers = exact_fits.read(small_dir, "subscribers")
+    updates = exact_fits.read(small_dir, "subscriber_updates")
     cutoffs = sorted(updates.changed_at.dt.to_period("M").dt.start_time.unique())
     rows = sorted(backtest_by_month(spark, small_dir).collect())
     assert [row.month_start for row in rows] == [cutoff.date() for cutoff in cutoffs[1:]]
     for month, row in enumerate(rows, start=1):
-        earlier = [standing(customers, updates, cutoff, cutoffs[month]) for cutoff in cutoffs[:month]]
+        earlier = [standing(customers, updates, then, cutoffs[month]) for then in cutoffs[:month]]
         training, test = pd.concat(earlier), standing(customers, updates, cutoffs[month])
         assert row[1:5] == (len(training), training.label.sum(), len(test), test.label.sum())
         probabilities = ridge_probabilities(training, test)

@@ -72,7 +72,7 @@ def test_a_missing_input_stops_the_job_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "report").exists()
 
 
-def test_the_text_is_read_once_and_a_missing_header_is_reported(spark, tmp_path, monkeypatch, capsys):
+def test_the_text_is_read_once_and_a_missing_header_is_named(spark, tmp_path, monkeypatch, capsys):
     lines_read, locate_lines = spark.sparkContext.accumulator(0), exports.locate_lines
 
     def count_lines(batches):

@@ -53,7 +53,7 @@ def test_runs_are_trained_on_columns_found_by_name(spark, tmp_path, capsys):
     assert predictions.select("run_name", "file_id").distinct().count() == 4
     for run in ("stump", "linear"):
         report = dict(read_report(tmp_path / "out" / "reports" / run))
-        assert list(report) == ["Accuracy", "Precision", "Recall", "F1 Score", "TP", "TN", "FP", "FN"]
+        assert ",".join(report) == "Accuracy,Precision,Recall,F1 Score,TP,TN,FP,FN"
         assert (report["Accuracy"], report["TP"] + report["TN"]) == (1, predictions.count() / 2)
 
 
@@ -91,14 +91,15 @@ def test_a_missing_configuration_or_input_is_named(spark, tmp_path):
 
 
 def test_a_published_model_scores_files_without_a_churn_column(spark, tmp_path, capsys):
-    customers = [customer(n, tenure=n, churn="Yes" if n % 7 < 4 - n // 10 else "No") for n in range(40)]
+    left = ["Yes" if n % 7 < 4 - n // 10 else "No" for n in range(40)]
+    customers = [customer(n, tenure=n, churn=churn) for n, churn in enumerate(left)]
     table = table_path(write_tables(tmp_path, subscribers=customers), "subscribers")
     model_dir, export, output = (str(tmp_path / name) for name in ("model", "new.csv", "scores"))
     with pytest.raises(InputError, match="no model"):
         modelling.score_csv(spark, model_dir, export, output)
     assert cli.main(["publish", table, model_dir], spark) == 0
 
-    arrivals = [customer(1, tenure=0), customer(2, tenure=39, contract="new"), customer(3, tenure="")]
+    arrivals = [customer(1, tenure=0), customer(2, tenure=39, gender="new"), customer(3, tenure="")]
     names = [name for name in reversed(arrivals[0]) if name != "churn"]
     rows = [[name.upper() for name in names], *[[one[name] for name in names] for one in arrivals]]
     (tmp_path / "new.csv").write_text("\n".join(map(csv_line, rows)))

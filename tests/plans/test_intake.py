@@ -47,7 +47,8 @@ def test_files_with_another_header_are_named_and_no_line_is_lost(spark, tmp_path
     loaded = intake.load_csv(spark, str(tmp_path / "csv"), str(tmp_path / "loaded"))
     quarantine = spark.read.parquet(str(tmp_path / "loaded" / "status=quarantined"))
     assert sorted_rows(loaded, "line_no", "monthly_charges") == [(2, 50)] * 3
-    assert as_dict(quarantine, "line_text", "reason") == dict.fromkeys([reordered, record], "unexpected_header")
+    reasons = as_dict(quarantine, "line_text", "reason")
+    assert reasons == dict.fromkeys([reordered, record], "unexpected_header")
     printed = capsys.readouterr().out
     assert [name for name in files if f"{name}.csv" in printed] == ["reordered", "headless"]
 

@@ -37,7 +37,7 @@ def test_lift_by_decile(spark, five_scores):
 
 
 def test_threshold_sweep(spark, five_scores):
-    rows = {row.threshold_pct: row for row in evaluation.threshold_sweep(spark, five_scores).collect()}
+    rows = evaluation.threshold_sweep(spark, five_scores).orderBy("threshold_pct").collect()
     flagged = [(rows[percent].tp, rows[percent].fp) for percent in range(101)]
     assert flagged == [(2, 2)] * 30 + [(2, 1)] * 27 + [(1, 0)] * 33 + [(0, 0)] * 11
     assert (rows[50].precision, rows[50].recall, rows[50].f1) == approx((2 / 3, 1, 0.8))
@@ -72,7 +72,7 @@ def test_confusion_matrix(spark, five_scores):
 
 
 def test_calibration_bins(spark, five_scores):
-    bins = {row.bin_no: row[2:] for row in evaluation.calibration_bins(spark, five_scores).collect()}
+    bins = {row[1]: row[2:] for row in evaluation.calibration_bins(spark, five_scores).collect()}
     assert sorted(bins) == [0, 3, 5, 9]
     assert bins[5] == approx((2, 0.57, 0.5, (0.57**2 + 0.43**2) / 2))
 
@@ -121,7 +121,7 @@ def test_category_information_value(spark, tmp_path):
     rows = [customer(1, contract="a", churn="Yes"), customer(2, contract=None)]
     table = exploration.category_information_value(spark, write_tables(tmp_path, subscribers=rows))
     found = {row.feature: row[1:] for row in table.collect()}
-    # With half a count added, the two values hold 3/4 and 1/4 of one label and the reverse of the other.
+    # With half a count added, each value holds 3/4 of one label and 1/4 of the other.
     assert found["contract"] == approx((2, 2 * (3 / 4 - 1 / 4) * log(3)))
     assert found["gender"] == approx((1, 0))
 

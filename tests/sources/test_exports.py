@@ -108,7 +108,8 @@ def test_a_large_file_is_parsed_by_many_tasks_if_headers_cannot_be_broadcast(spa
     rows += [(2, 1, "c"), (2, 2, "c"), (2, 900, "7"), (3, 2, "no header")]
     lines = execution.local_table(spark, rows, "file_id bigint, line_no bigint, line_text string")
     joined = exports.with_headers(lines, exports.headers_of(lines))
-    assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("header")).collect()) < 1_000
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("header"))
+    assert max(count for _, count in per_task.collect()) < 1_000
     found = as_dict(exports.infer_types(lines), "column_name", "inferred_type")
     assert found == {"a": "int", "b": "double", "c": "int"}
 

@@ -34,7 +34,7 @@ def test_late_scores_add_change_and_withdraw_alerts(spark, tmp_path):
 def test_a_dominant_customer_is_spread_over_tasks_in_later_batches(spark, tmp_path):
     random = Random(0)
     customers = [random.choice([1, random.randrange(300)]) for _ in range(3_000)]
-    rows = [score(n, random.random(), customer_id=own, hours=n / 3) for n, own in enumerate(customers)]
+    rows = [score(n, random.random(), "No", own, hours=n / 3) for n, own in enumerate(customers)]
     for batch in range(2):
         deliver_and_compare(spark, tmp_path, rows[batch::3])
 
@@ -55,6 +55,7 @@ def test_only_the_weeks_from_a_late_score_on_are_read(spark, tmp_path):
     spoil_oldest_weeks(1)
     deliver_and_compare(spark, tmp_path, [score(3, 0.2, hours=3 * WEEK)])
     spoil_oldest_weeks(2)
-    deliver_and_compare(spark, tmp_path, [score(4, 0.7, hours=6 * WEEK), score(5, 0.1, hours=10 * WEEK)])
+    late, punctual = score(4, 0.7, hours=6 * WEEK), score(5, 0.1, hours=10 * WEEK)
+    deliver_and_compare(spark, tmp_path, [late, punctual])
     spoil_oldest_weeks(99)
     deliver_and_compare(spark, tmp_path, [score(6, 0.8, hours=10 * WEEK + 1)])
