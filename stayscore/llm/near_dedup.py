@@ -26,7 +26,7 @@ from stayscore.execution import stored
 from stayscore.llm.components import connected_components
 from stayscore.llm.corpus import ROW_KEY, row_key, spread_documents, texts_of
 from stayscore.llm.minmax_hash import SKETCH, Similarity
-from stayscore.llm.sieve import matching, without
+from stayscore.llm.sieve import Sieve, matching, without
 from stayscore.llm.workers import Batches, columns_of, map_batches, rows_of, text_function
 from stayscore.sources.storage import scratch_folder
 
@@ -165,8 +165,8 @@ class _Search:
             .groupBy("meeting", "visits", "node", "component", "row_key")
             .agg(F.array_distinct(F.flatten(F.collect_list("hosts"))).alias("hosts"))
         )
-        wanted = matching(self._texts, invited, "row_key", "left_semi")
-        texts = self._stored(wanted.hint("rebalance").dropDuplicates(["row_key"]))
+        likely = Sieve(invited, "row_key").possible(self._texts).dropDuplicates(["row_key"])
+        texts = self._stored(likely.join(invited.select("row_key").distinct(), "row_key"))
         present = invited.join(texts, "row_key").drop("row_key")
         return _hold_meetings(present, partial(_confirm, self._similarity), "a bigint, b bigint")
 
