@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayscore.errors import ConfigurationError
+from stayscore.execution import task_count
 from stayscore.llm.corpus import spread_documents, texts_of
 from stayscore.llm.tokenizer import ID, packed_ids, read_definition
 from stayscore.llm.workers import Batches, map_batches
@@ -53,8 +54,9 @@ def cut_pieces(
 
 
 def pool_count(docs: DataFrame) -> int:
-    """How many pools to pack these documents in. Each leaves a few sequences partly empty."""
-    return max(1, math.ceil(docs.count() / DOCUMENTS_PER_POOL))
+    """One pool per task, or fewer for a small corpus: each leaves a few sequences partly empty."""
+    worthwhile = math.ceil(docs.count() / DOCUMENTS_PER_POOL)
+    return max(1, min(worthwhile, task_count(docs.sparkSession)))
 
 
 def pack(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
