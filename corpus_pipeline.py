@@ -6,6 +6,8 @@ the last return the columns that they were given, whatever those are besides ``d
 and repeated ids are no reason to go, no text is truncated, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from stayscore.llm.exact_dedup import drop_exact_copies
 from stayscore.llm.near_dedup import drop_near_copies
 from stayscore.llm.queries import SEQUENCE_END_ID
 from stayscore.llm.span_dedup import drop_repeated_spans
+from stayscore.session import build_session
+from stayscore.sources.storage import replace_table
 from stayscore.sources.tables import read_table
 
 
@@ -62,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and store one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir")
+    args = parser.parse_args()
+    replace_table(packing.assemble(run(build_session(), args.data_dir)), args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
