@@ -245,12 +245,12 @@ def learn_encodings(
     )
     encodings = []
     for number in range(len(subsets)):
+        found = {name: medians.get((number, name), default_fill) for name in spec.imputed}
+        fills = checked_fills(found)
         if not sizes[number]:
             raise TrainingDataError("there are no usable training rows")
-        fills = {name: medians.get((number, name), default_fill) for name in spec.imputed}
         vocabulary = {name: vocabularies[number, name] for name in spec.categorical}
-        parts = sizes[number], vocabulary, spec.numeric, checked_fills(fills)
-        encodings.append(FeatureEncoding.of(*parts))
+        encodings.append(FeatureEncoding.of(sizes[number], vocabulary, spec.numeric, fills))
     return encodings
 
 
