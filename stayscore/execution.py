@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stayscore.session import session_defaults
 from stayscore.sources.storage import fresh_folder
 
 BROADCAST_ROWS = 100_000
@@ -22,6 +23,9 @@ ROWS_WORTH_A_TASK = 25_000
 CONCURRENT_ACTIONS = 4
 # Up to this many rows per core, memory holds the caches of a dozen model fits at once.
 CONCURRENT_ROWS_PER_CORE = 500_000
+# The shuffles behind a stored table are never needed again. Spark would keep their files until it
+# happens to collect its garbage.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Result = TypeVar("Result")
 
@@ -106,7 +110,8 @@ def stored(table: DataFrame, within: str | None = None) -> DataFrame:
     It goes into a new folder in the checkpoint folder, or ``within`` a scratch folder.
     """
     folder = fresh_folder(table.sparkSession, "stored", within)
-    table.write.parquet(folder)
+    with session_defaults(table.sparkSession, FREE_SHUFFLE_FILES):
+        table.write.parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
