@@ -81,7 +81,8 @@ def with_slices(
 
 def _sample_quantiles(rows: DataFrame, keys: Iterable[Column], parts: int) -> list[Counter]:
     """Per key, the ascending values that cut a sample into equal parts, and how often each does."""
-    sample = rows.sample(min(1.0, parts * SAMPLED_ROWS_PER_SLICE / max(rows.count(), 1)), seed=0)
+    share = min(1.0, parts * SAMPLED_ROWS_PER_SLICE / max(rows.count(), 1))
+    sample = rows.sample(fraction=share, seed=0)
     shares = constant([step / parts for step in range(1, parts)], "array<double>")
     quantiles = sample.agg(*[F.percentile_approx(key, shares, 4 * parts) for key in keys]).first()
     return [Counter(found or [0.0]) for found in quantiles]
