@@ -1,7 +1,11 @@
 """What the operators agree on about documents: their text, their identity and letter case."""
 
+import posixpath
+from contextlib import suppress
+from random import Random
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +13,7 @@ from stayscore.execution import spread
 from stayscore.sources.tables import require_columns
 
 DOCUMENTS_WORTH_A_TASK = 1_000
+SAMPLED_FILES = 64
 ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
 
@@ -39,8 +44,17 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def sample_of(docs: DataFrame, size: int) -> DataFrame:
-    """About ``size`` documents from all over the table, or all of a smaller one."""
-    return docs.sample(min(1.0, size / max(docs.count(), 1)), seed=0)
+    """About ``size`` random documents, or all of a smaller table.
+
+    Drawing rows reads all of them, so a table of many files is first narrowed to ``SAMPLED_FILES``
+    random ones. That works where each row still knows its file.
+    """
+    names = sorted({posixpath.basename(uri) for uri in docs.inputFiles()})
+    if len(names) > SAMPLED_FILES:
+        with suppress(AnalysisException):
+            name = docs.metadataColumn("_metadata")["file_name"]
+            docs = docs.where(name.isin(Random(0).sample(names, SAMPLED_FILES)))
+    return docs.sample(fraction=min(1.0, size / max(docs.count(), 1)), seed=0)
 
 
 def ascii_lower(text: Column) -> Column:

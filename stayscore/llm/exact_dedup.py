@@ -9,6 +9,7 @@ stay apart even if their digests collide.
 Everything here is a DataFrame expression. Files must not change or vanish once they have arrived.
 """
 
+import posixpath
 import re
 from collections.abc import Collection
 from urllib.parse import unquote
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.execution import stored
-from stayscore.llm.corpus import ascii_lower, spread_documents, whole_text
+from stayscore.llm.corpus import ascii_lower, whole_text
 from stayscore.llm.sieve import Sieve, without
 from stayscore.operators.ordering import latest_per_key
 from stayscore.session import session_defaults
@@ -136,8 +137,7 @@ class ExactDeduplicator:
     def _texts_at(self, wanted: DataFrame) -> DataFrame:
         """``at`` and ``text`` for the wanted locators and a few more. Other files are not read."""
         uris = [row.file for row in wanted.select("at.file").distinct().collect()]
-        paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris]
-        files = self._spark.read.schema(self._schema).parquet(*paths)
+        files = self._spark.read.schema(self._schema).parquet(*map(_as_path, uris))
         texts = files.select(locator(files).alias("at"), whole_text().alias("text"))
         return Sieve(wanted, "at").possible(texts)
 
@@ -145,14 +145,38 @@ class ExactDeduplicator:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows that :meth:`ExactDeduplicator.verdicts` keeps, with all their columns.
 
-    The documents are first written to shared storage, which gives each of them a locator.
+    A plain Parquet table is streamed from where it lies. Any other is first written to shared
+    storage, which gives each of its rows a locator.
     """
     spark = docs.sparkSession
-    landing = fresh_folder(spark, "arrivals")
-    spread_documents(docs).write.parquet(landing)
-    verdicts = ExactDeduplicator(spark, landing).catch_up().verdicts()
-    landed = spark.read.schema(docs.schema).parquet(landing)
-    return without(landed, locator(landed), stored(verdicts.where("NOT kept").select("locator")))
+    source = _plain_source(docs)
+    if source is None:
+        source = fresh_folder(spark, "arrivals")
+        docs.write.parquet(source)
+    verdicts = ExactDeduplicator(spark, source).catch_up().verdicts()
+    files = spark.read.schema(docs.schema).parquet(source)
+    return without(files, locator(files), stored(verdicts.where("NOT kept").select("locator")))
+
+
+def _plain_source(docs: DataFrame) -> str | None:
+    """The Parquet file or flat folder that a table is, if it is exactly that."""
+    plan = docs._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return None
+    option = plan.relation().options().get("path")
+    if option.isEmpty():
+        return None
+    path, uris = option.get(), sorted(docs.inputFiles())
+    name = posixpath.basename(path.rstrip("/"))
+    scan = docs.sparkSession.read.schema(docs.schema).parquet(path)
+    is_flat = all(name in unquote(uri).split("/")[-2:] for uri in uris)
+    is_current = docs.sameSemantics(scan) and sorted(scan.inputFiles()) == uris
+    return path if uris and is_flat and is_current else None
+
+
+def _as_path(uri: str) -> str:
+    """A file's URI as a path that Spark's readers will not take for a pattern."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", unquote(uri))
 
 
 def locator(files: DataFrame) -> Column:

@@ -2,7 +2,8 @@
 
 A Bloom filter over the findings' keys is applied at the scan. It never holds more than
 ``MAX_FILTER_WORDS`` 64-bit words, so it can always be broadcast. Past some ten million keys it lets
-more and more rows through to the shuffle join behind it, which alone decides the result.
+more and more rows through to the shuffle join behind it, which alone decides the result. Once it
+would let most rows through, it is not built at all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +11,17 @@ from pyspark.sql import functions as F
 
 MAX_FILTER_WORDS = 2**20
 KEYS_PER_WORD = 4
+# With this many keys in a word, half of all other keys pass.
+USELESS_KEYS_PER_WORD = 32
 
 
 class Sieve:
     """Sorts rows by whether their ``key`` column may occur in a stored table of ``findings``."""
 
     def __init__(self, findings: DataFrame, key: str) -> None:
-        words = min(findings.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+        keys = findings.count()
+        words = min(keys // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+        self._is_useful = keys < USELESS_KEYS_PER_WORD * words
         hashed = f"xxhash64(`{key}`)"
         word = F.pmod(F.shiftright(F.expr(hashed), 18), F.lit(words))
         bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {at} & 63))" for at in (0, 6, 12)))
@@ -25,11 +30,14 @@ class Sieve:
 
     def possible(self, rows: DataFrame) -> DataFrame:
         """All rows that have a finding, and a few others."""
-        return rows.join(F.broadcast(self._filter), self._passes, "left_semi")
+        return self._joined(rows, "left_semi") if self._is_useful else rows
 
     def impossible(self, rows: DataFrame) -> DataFrame:
         """The remaining rows, none of which has a finding."""
-        return rows.join(F.broadcast(self._filter), self._passes, "left_anti")
+        return self._joined(rows, "left_anti") if self._is_useful else rows.limit(0)
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self._filter), self._passes, how)
 
 
 def matching(rows: DataFrame, findings: DataFrame, key: str, how: str = "inner") -> DataFrame:

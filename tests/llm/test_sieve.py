@@ -12,7 +12,7 @@ def test_few_rows_without_a_finding_get_through(spark):
     assert possible.count() == 100_000 - own.impossible(rows).count() < 3_500
 
 
-@pytest.mark.parametrize("words", [1, 2**20])
+@pytest.mark.parametrize("words", [1, 40, 2**20])
 def test_a_full_filter_changes_no_result(spark, monkeypatch, words):
     monkeypatch.setattr(sieve, "MAX_FILTER_WORDS", words)
     rows, findings = spark.range(3_000), spark.range(0, 3_000, 3)
