@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.execution import cached, compiled_apart, concurrently, spread
+from stayscore.execution import ROWS_WORTH_A_TASK, cached, compiled_apart, concurrently, spread
 from stayscore.functions.risk import logistic, prediction
 from stayscore.models.classifiers import Classifier, Logistic
 from stayscore.models.features import FULL_FEATURES, FeatureEncoder, FeatureEncoding, FeatureSpec
@@ -116,7 +116,7 @@ def train_with_encodings(
     All logistic models share their passes over the rows, and the others their cached vectors.
     """
     most_rows = max(encoding.training_rows for encoding, _ in candidates)
-    rows = spread(training, most_rows)
+    rows = spread(training, most_rows, max(1, ROWS_WORTH_A_TASK // len(candidates)))
     problems = [Problem(*pair) for pair in candidates if isinstance(pair[1], Logistic)]
     with ExitStack() as caches:
         fits = [partial(fit_logistic, rows, problems)]

@@ -12,7 +12,7 @@ from stayscore.execution import cached
 from stayscore.models.classifiers import Logistic
 from stayscore.models.features import FeatureSpec, learn_encodings
 from stayscore.models.scorecard import score_with_each
-from stayscore.models.training import train_with_encodings
+from stayscore.models.training import ChurnModel, train_with_encodings
 from stayscore.operators.curves import roc_area
 
 
@@ -23,17 +23,17 @@ class Penalty(NamedTuple):
     l1_share: float
 
 
-def cross_validate(
+def search(
     training: DataFrame, spec: FeatureSpec, penalties: Sequence[Penalty], folds: int
-) -> dict[Penalty, float]:
-    """The ROC area of each penalty on the left-out ``fold``, averaged over all folds.
+) -> tuple[dict[Penalty, float], ChurnModel]:
+    """Each penalty's mean ROC area on the left-out ``fold``, and the best one refitted on all rows.
 
     Medians and category values are learned anew without the left-out fold. Where MLlib's
     ``CrossValidator`` runs a fit per fold and penalty, here they all share their passes over the
     rows, so a larger grid costs arithmetic but no further scans.
     """
     fitted_on = {f"without_{number}": F.col("fold") != number for number in range(folds)}
-    encodings = learn_encodings(training, spec, list(fitted_on.values()))
+    *encodings, overall = learn_encodings(training, spec, [*fitted_on.values(), F.lit(True)])
     candidates = [
         (encoding, Logistic(*penalty, weight_column=column))
         for (column, encoding), penalty in product(zip(fitted_on, encodings), penalties)
@@ -49,10 +49,11 @@ def cross_validate(
             f"fold {lacking[0] // len(penalties)} lacks leavers or stayers, so it has no ROC area; "
             "use fewer folds"
         )
-    return {
+    means = {
         penalty: sum(areas[place] for place in range(first, len(cards), len(penalties))) / folds
         for first, penalty in enumerate(penalties)
     }
+    return means, train_with_encodings(training, [(overall, Logistic(*best_penalty(means)))])[0]
 
 
 def best_penalty(areas: dict[Penalty, float]) -> Penalty:

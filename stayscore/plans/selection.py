@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.columns import CATEGORY_COLUMNS
-from stayscore.execution import cached, concurrently, evaluated, local_table
+from stayscore.execution import cached, concurrently, evaluated, local_table, spread
 from stayscore.functions.categories import TENURE_BANDS, band_name, cross
 from stayscore.functions.metrics import CELLS
 from stayscore.functions.risk import log_loss, prediction
@@ -26,7 +26,7 @@ from stayscore.models.features import (
 )
 from stayscore.models.scorecard import score_with_each
 from stayscore.models.training import train, train_side_by_side, train_with_encodings
-from stayscore.models.tuning import Penalty, best_penalty, cross_validate
+from stayscore.models.tuning import Penalty, best_penalty, search
 from stayscore.operators.confusion import confusion
 from stayscore.operators.curves import roc_area
 from stayscore.operators.sampling import oversampled_copies, undersample
@@ -56,11 +56,10 @@ def cross_validated_search(
     """
     penalties = [Penalty(*map(float, setting)) for setting in product(strengths, l1_shares)]
     fold = (Holdout().key_hash() % folds).alias("fold")
-    rows = training_side(_examples(spark, data_dir)).select(*FULL_FEATURES.inputs, "label", fold)
-    with cached(rows) as training:
-        areas = cross_validate(training, FULL_FEATURES, penalties, folds)
-        best = best_penalty(areas)
-        model = train(training, FULL_FEATURES, Logistic(*best))
+    examples = prepare_examples(spread(read_table(spark, data_dir, "subscribers")))
+    with cached(training_side(examples).select(*FULL_FEATURES.inputs, "label", fold)) as training:
+        areas, model = search(training, FULL_FEATURES, penalties, folds)
+    best = best_penalty(areas)
     with Versions(spark, output_dir or fresh_folder(spark, "tuned-model")).publish() as folder:
         model.save(f"{folder}/model")
     return local_table(

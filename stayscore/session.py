@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import SparkSession
 
 # A batch for a Python worker exists several times over outside the heap, on both sides.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20)}
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
 SETTINGS = SMALL_BATCHES | {
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
