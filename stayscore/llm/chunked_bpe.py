@@ -17,7 +17,7 @@ from stayscore.execution import stored
 from stayscore.llm.corpus import ROW_KEY, row_key, spread_documents, texts_of
 from stayscore.llm.sieve import Sieve, matching
 from stayscore.llm.tokenizer import ID, Encoder, read_definition, worker_encoder
-from stayscore.llm.workers import Batches, cut, flat, map_batches, ship_library, slices
+from stayscore.llm.workers import Batches, cut, flat, map_batches, prepare_workers, slices
 
 # The gear hash (Xia et al., 2016): a random number per byte value, shifted once per step.
 GEAR = np.random.RandomState(0).randint(0, 2**32, 256, np.uint32)
@@ -80,7 +80,7 @@ def decoded(spark: SparkSession, ids: Column, tokenizer_path: str | None = None)
     A null array gives the empty text, and bytes that are no UTF-8 become U+FFFD.
     """
     definition = read_definition(tokenizer_path)
-    ship_library(spark)
+    prepare_workers(spark)
 
     def decode(lists: pa.Array) -> pa.Array:
         return worker_encoder(definition).decode(lists)

@@ -106,7 +106,7 @@ class Similarity:
         """Which of many sets can be alike to one. This never misses any.
 
         Every parity that differs proves a shingle that only one side has (Sandes et al., 2020). Up
-        to a few thousand shingles that finds nearly all of them, so even near misses are ruled out.
+        to about a thousand shingles that finds nearly all, so even near misses are ruled out.
         """
         unshared = np.bitwise_count(others ^ parities).sum(axis=1, dtype=np.int64)
         return (100 + self.percent) * unshared <= (100 - self.percent) * (size + sizes)

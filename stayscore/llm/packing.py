@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,22 +69,22 @@ def pack(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS) -> Data
     """
     pieces = pieces.drop("sequence_id", "offset")
     rows = pieces.select("length", F.xxhash64("*").alias("hash"), F.struct("*").alias("piece"))
-    whole_pool = (
-        Window.partitionBy("pool")
-        .orderBy(F.desc("length"), "hash")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    # Every piece is announced by its bare length, so a task learns its pool's total in one reading.
     dealt = (
-        rows.withColumn("pool", F.pmod("hash", F.lit(pools)).cast("int"))
+        rows.withColumn("piece", F.explode(F.array(F.lit(None), "piece")))
+        .withColumn("pool", F.pmod("hash", F.lit(pools)).cast("int"))
         .repartitionById(pools, "pool")
-        .withColumn("pool_tokens", F.sum("length").over(whole_pool))
-        .sortWithinPartitions("pool", F.desc("length"), "hash")
+        .sortWithinPartitions(F.col("piece").isNotNull(), F.desc("length"), "hash")
     )
 
     def place(batches: Batches) -> Iterator[list]:
-        sequences = None
-        for batch in batches:
-            sequences = sequences or OpenSequences(capacity, batch["pool_tokens"][0].as_py() or 0)
+        sequences, tokens = None, 0
+        for mixed in batches:
+            announced = mixed["piece"].null_count
+            tokens += sum(mixed["length"][:announced].drop_null().to_pylist())
+            if not len(batch := mixed[announced:]):
+                continue
+            sequences = sequences or OpenSequences(capacity, tokens)
             lengths = batch["length"].to_pylist()
             numbers, offsets = np.array([sequences.place(length) for length in lengths]).T
             first_ids = batch["pool"].to_numpy().astype(np.int64) * SEQUENCES_PER_POOL

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stayscore.errors import ConfigurationError
 from stayscore.execution import stored, task_count
 from stayscore.llm.corpus import whole_text
-from stayscore.llm.workers import ship_library
+from stayscore.llm.workers import prepare_workers
 from stayscore.operators.ordering import SLICE, running_totals
 from stayscore.sources.tables import require_columns
 
@@ -44,7 +44,7 @@ def assign_shards(
     block_size = block_size or GROUPS_PER_SHARD_AND_BLOCK * shards
     if shards < 1 or block_size * HEAVY_SHARE < 4 * shards:
         raise ConfigurationError(f"cannot balance {shards} shards in blocks of {block_size} groups")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     text = whole_text().cast("binary")
     identity = text if group is None else F.to_json(F.array(group))
     rows = stored(

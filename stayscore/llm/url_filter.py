@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stayscore.errors import ConfigurationError
 from stayscore.llm.corpus import ascii_lower
-from stayscore.llm.workers import ship_library
+from stayscore.llm.workers import prepare_workers
 from stayscore.sources.tables import require_columns
 
 ALLOW, BLOCK = "allow", "block"
@@ -105,7 +105,7 @@ def judge_urls(
     whatever its id and other columns, and nothing is shuffled.
     """
     require_columns(pages, ["page_id", "url"])
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     parsed = pages.select(
         "page_id",

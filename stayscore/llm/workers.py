@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from stayscore.session import SMALL_BATCHES
 from stayscore.sources.storage import fresh_folder, write_bytes
 
 # Vectorised steps take tens of times their input in memory, so they get this much at a time.
@@ -24,8 +25,14 @@ ARCHIVE = f"{PACKAGE.name}.zip"
 Batches = Iterator[pa.RecordBatch]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let Python workers import this library, unless its archive was submitted with the job."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Have the session send its Python workers this library, and batches of bounded size.
+
+    Both last for the session, because a plan runs only after it has been returned. Neither changes
+    a result, and an archive or a batch size that came with the job is left as it is.
+    """
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     context = spark.sparkContext
     if not PACKAGE.is_dir() or any(name.endswith(f"/{ARCHIVE}") for name in context.listFiles):
         return
@@ -42,7 +49,7 @@ def map_batches(
     table: DataFrame, work: Callable[[Batches], Iterable[list]], schema: str | StructType
 ) -> DataFrame:
     """Apply ``work`` to each partition. It yields lists of columns in the order of ``schema``."""
-    ship_library(table.sparkSession)
+    prepare_workers(table.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -57,11 +64,12 @@ def text_function(
     spark: SparkSession, function: Callable[[bytes], object], returns: str
 ) -> Callable[[Column], Column]:
     """A column function that hands the UTF-8 bytes of each non-null text to ``function``."""
-    ship_library(spark)
+    prepare_workers(spark)
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
     def apply(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         parts = (texts[begin:end].cast(pa.large_binary()) for begin, end in _bounds(texts))
         results = [pa.array(map(function, part.to_pylist()), arrow_type) for part in parts]
         return pa.chunked_array(results, arrow_type).combine_chunks()
