@@ -7,8 +7,9 @@ and the events of a message apply in the order of ``seq``. By its ``kind``, an e
 - ``edit``: replaces ``edit_length`` characters from offset ``edit_start``, by default all of them;
 - ``regenerate``: starts the message anew.
 
-A conversation is handled in *parts* of consecutive turns, so an endless one is spread over many
-tasks. Its text is that of its parts in order. The log is shuffled once, and no Python runs on it.
+A conversation is handled in *parts* of consecutive messages, so an endless one is spread over many
+tasks. Its text is that of its parts in ascending order. An ordinary conversation is shuffled once,
+and no Python runs on any.
 """
 
 import re
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscore.errors import ConfigurationError
+from stayscore.execution import broadcast_if_small, evaluated, stored
 from stayscore.sources.tables import require_columns
 
 EVENT_TYPES = {
@@ -33,6 +35,7 @@ EVENT_TYPES = {
     "edit_length": "int",
 }
 PART = ["conv_id", "part"]
+LAST_BLOCK = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -86,23 +89,49 @@ class ChatTemplate:
         )
 
 
-def fold_messages(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def fold_messages(
+    events: DataFrame, turns_per_part: int = 256, events_per_part: int = 100_000
+) -> DataFrame:
     """The final ``role`` and ``text`` of each message, with ``conv_id, part, turn, message_id``.
 
     An event that was delivered twice counts once, and one of another or no kind changes no text. A
     null ``seq`` comes first, and events with the same one apply in the order of kind and text. A
     null text is empty. The last role that is not null holds, or else the empty one. Null is a value
     like any other in the three ids. Other columns are ignored.
+
+    A part is a block of ``turns_per_part`` turn numbers. Where over ``events_per_part`` events
+    crowd into one, as when turns repeat or are null, it is cut into sheets of that many messages.
     """
     require_columns(events, EVENT_TYPES)
-    typed = events.select(*[F.col(name).cast(kind) for name, kind in EVENT_TYPES.items()])
+    block = F.coalesce(F.expr(f"turn div {turns_per_part:d}"), F.lit(LAST_BLOCK)).alias("block")
+    log = (
+        events.select(*[F.col(name).cast(kind) for name, kind in EVENT_TYPES.items()])
+        .fillna({"text": ""})
+        .withColumn("part", F.struct(block, F.lit(0).cast("bigint").alias("sheet")))
+        .withColumn("key", F.struct(*PART))
+    )
+    crowded = evaluated(log.groupBy("key").count().where(F.col("count") > events_per_part))
+    if crowded.isEmpty():
+        return _fold(log.repartition(*PART))
+
+    crowded, order = broadcast_if_small(crowded), ["conv_id", *_message_order()]
+    folded = stored(_fold(log.join(crowded, "key", "left_semi")))
+    in_order = folded.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = stored(in_order.withColumn("place", F.monotonically_increasing_id()))
+    sheet = F.col("part").withField("sheet", F.expr(f"place div {turns_per_part:d}"))
+    ordinary = _fold(log.join(crowded, "key", "left_anti").repartition(*PART))
+    return ordinary.unionByName(numbered.withColumn("part", sheet).drop("place").repartition(*PART))
+
+
+def _message_order() -> list[Column]:
+    return [F.asc_nulls_last(name) for name in ("turn", "role", "text", "message_id")]
+
+
+def _fold(log: DataFrame) -> DataFrame:
     event = F.struct("seq", "kind", "text", "edit_start", "edit_length", "role")
     last_role = F.try_element_at(F.array_compact("events.role"), F.lit(-1))
     return (
-        typed.fillna({"text": ""})
-        .withColumn("part", F.expr(f"turn div {turns_per_part:d}"))
-        .repartition(*PART)
-        .groupBy(*PART, "turn", "message_id")
+        log.groupBy(*PART, "turn", "message_id")
         .agg(F.sort_array(F.collect_set(event)).alias("events"))
         .withColumn("role", F.coalesce(last_role, F.lit("")))
         .withColumn("text", F.aggregate("events", F.lit(""), _apply_event))
@@ -131,9 +160,9 @@ def render(
     """Per part of folded messages: ``conv_id, part, n_turns, formatted, loss_spans``.
 
     A span is the ``start`` and ``length``, in code points, of the text of one turn in a trained
-    role. Messages go by turn and then by id, with nulls last; a null turn is in the null part.
+    role. Messages go by turn, with null last. Those with the same turn all stay, by role and text.
     """
-    place = [F.asc_nulls_last("turn"), F.asc_nulls_last("message_id")]
+    place = _message_order()
     so_far = Window.partitionBy(*PART).orderBy(*place).rowsBetween(Window.unboundedPreceding, 0)
     closing = f"{template.turn_end}\n"
     header = [F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end)]

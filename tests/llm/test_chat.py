@@ -79,6 +79,16 @@ def test_a_long_conversation_is_split_into_parts_and_null_turns_come_last(spark)
     assert read_back(parts)[1] == [*map(str, range(-15, 50)), "None"]
 
 
+def test_a_conversation_whose_turns_repeat_is_cut_into_bounded_parts(spark):
+    crowd = [(1, n % 2, n, 0, "delta", "assistant", f"{n:03}", None, None) for n in range(300)]
+    events = log(spark, [*crowd, event("apart", conv_id=2)])
+    parts = render(fold_messages(events, turns_per_part=16, events_per_part=50))
+    assert max(row.n_turns for row in parts.collect()) <= 16
+    expected = [f"{n:03}" for first in (0, 1) for n in range(first, 300, 2)]
+    assert read_back(parts.where("conv_id = 1"))[1] == expected
+    assert read_back(parts.where("conv_id = 2"))[1] == ["apart"]
+
+
 def test_the_log_is_shuffled_once_without_python(spark, capsys):
     render(fold_messages(log(spark, [event("a"), event("b", 1)]))).explain()
     plan = capsys.readouterr().out
