@@ -26,6 +26,8 @@ CONCURRENT_ROWS_PER_CORE = 500_000
 # The shuffles behind a stored table are never needed again. Spark would keep their files until it
 # happens to collect its garbage.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A small result would otherwise be cached in as many partitions as the session shuffles to.
+MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 Result = TypeVar("Result")
 
@@ -121,7 +123,7 @@ def evaluated(table: DataFrame) -> DataFrame:
     It is computed once and counted where it lies. Up to ``BROADCAST_ROWS`` rows then become a
     constant of the plan, and more are :func:`stored`.
     """
-    with cached(table) as result:
+    with session_defaults(table.sparkSession, MERGE_CACHED_PARTITIONS), cached(table) as result:
         if result.count() > BROADCAST_ROWS:
             return stored(result)
         # A table that has run before keeps its old plan, which would not use the cache.
