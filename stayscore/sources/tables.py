@@ -1,11 +1,13 @@
 """The Parquet tables of a data folder, read in one go or as streams of arriving files."""
 
+import re
 from collections.abc import Iterable, Mapping
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stayscore.columns import RECORD_TYPES
 from stayscore.errors import InputError
@@ -34,6 +36,8 @@ FEED_TYPES = {
 
 # A backlog is worked off in batches of this size, so that a failure repeats only one of them.
 MAX_BATCH_BYTES = 256 * 2**30
+# A file stream would pass over a file that arrives with a date a week before its newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 TableSource = str | DataFrame | pd.DataFrame
 
@@ -69,12 +73,16 @@ def read_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table as a stream of arriving files, under its declared schema."""
     if not exists(spark, table_path(data_dir, table)):
         raise InputError(f"there is no feed at {table_path(data_dir, table)}")
+    return stream_parquet(spark, table_path(data_dir, table), ddl(FEED_TYPES[table]))
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str | StructType, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """Read a Parquet file, or the files that arrive in a folder, as a stream."""
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
     # A file stream takes a single file only when the path is a pattern, hence the braces.
-    return (
-        spark.readStream.schema(ddl(FEED_TYPES[table]))
-        .option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-        .parquet(table_path(data_dir, f"{{{table}}}"))
-    )
+    return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path))
 
 
 def require_columns(table: DataFrame, required: Iterable[str]) -> None:

@@ -8,7 +8,7 @@ from stayscore.execution import evaluated, spread
 from stayscore.functions.risk import label
 from stayscore.sources import exports
 from stayscore.sources.storage import Versions, exists, fresh_folder
-from stayscore.sources.tables import ddl, read_feed
+from stayscore.sources.tables import ANY_FILE_AGE, ddl, read_feed
 from stayscore.sources.triage import ACCEPTED, QUARANTINED, write_triaged
 from stayscore.streaming import runner
 
@@ -78,8 +78,8 @@ def start_csv_intake(
     def store(batch: DataFrame, batch_id: int) -> None:
         tables.append(exports.number_lines(exports.with_places(batch)), batch_id)
 
-    located = exports.locate_lines(spark.readStream.text(csv_dir, lineSep="\n"))
-    return runner.start(located, store, output_dir, every)
+    text = spark.readStream.options(**ANY_FILE_AGE).text(csv_dir, lineSep="\n")
+    return runner.start(exports.locate_lines(text), store, output_dir, every)
 
 
 def stream_export_intake(
