@@ -23,7 +23,7 @@ from stayscore.llm.sieve import Sieve, without
 from stayscore.operators.ordering import latest_per_key
 from stayscore.session import session_defaults
 from stayscore.sources.storage import fresh_folder, scratch_folder
-from stayscore.sources.tables import MAX_BATCH_BYTES, open_table, require_columns
+from stayscore.sources.tables import MAX_BATCH_BYTES, open_table, require_columns, stream_parquet
 from stayscore.streaming import runner
 from stayscore.streaming.tables import AppendTable
 
@@ -34,6 +34,7 @@ JOURNAL = (
     f"first {LOCATOR}, keeper struct<doc_id: bigint, locator: {LOCATOR}>, group_size bigint"
 )
 COLLISIONS = f"digest binary, locator {LOCATOR}, variant string"
+LOST_TEXT = "a text is no longer where it was read; source files must not change"
 # RocksDB would otherwise reserve megabytes of disk for each state partition, however small.
 STATE_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
@@ -101,10 +102,7 @@ class ExactDeduplicator:
         )
 
     def _journal_rows(self) -> DataFrame:
-        # A file stream takes a single file only when the path is a pattern, hence the braces.
-        pattern = re.sub(r"([^/]+)/*$", r"{\1}", self._source)
-        reader = self._spark.readStream.schema(self._schema)
-        files = reader.option("maxBytesPerTrigger", self._batch_bytes).parquet(pattern)
+        files = stream_parquet(self._spark, self._source, self._schema, self._batch_bytes)
         hashed = files.select(
             F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), locator(files)).alias("row"),
             F.unhex(F.sha2(ascii_lower(whole_text()), 256)).alias("text_sha256"),
@@ -126,10 +124,12 @@ class ExactDeduplicator:
             hits = stored(hits.select("digest", "locator", "first"), scratch)
             texts = self._texts_at(hits.select(F.explode(F.array("locator", "first")).alias("at")))
             text, first_text = F.col("text"), F.col("first_text")
+            is_lost = text.isNull() | first_text.isNull()
+            differs = (text != first_text) & (ascii_lower(text) != ascii_lower(first_text))
             differing = (
-                hits.join(texts.toDF("locator", "text"), "locator")
-                .join(texts.toDF("first", "first_text"), "first")
-                .where((text != first_text) & (ascii_lower(text) != ascii_lower(first_text)))
+                hits.join(texts.toDF("locator", "text"), "locator", "left")
+                .join(texts.toDF("first", "first_text"), "first", "left")
+                .where(F.when(is_lost, F.raise_error(LOST_TEXT)).otherwise(differs))
                 .select("digest", "locator", ascii_lower(text).alias("variant"))
             )
             self._collisions.add(differing, max(batch_ids))
