@@ -73,12 +73,14 @@ class ExportLayout:
 
     def is_header(self, line: Column) -> Column:
         """Whether a line names exactly these fields, in this order."""
-        in_order = F.struct(F.lit(len(self.types)), F.lit(list(range(len(self.types)))))
-        first = (self.headers or {}).get(name := next(iter(self.types)), name).replace("_", "")
-        # Nearly all other lines differ within a few characters, and then need not be split.
-        opening = F.lower(F.translate(F.substring_index(line, ",", 1), '_"', ""))
-        may_be_header = F.lit(first.replace('"', "").lower()).startswith(opening)
-        return F.when(may_be_header, self.places(line).eqNullSafe(in_order)).otherwise(False)
+
+        def spelling(name: str) -> str:
+            if self.headers is None:
+                return f"(?iu:_*{'_*'.join(map(re.escape, name.replace('_', '')))}_*)"
+            return re.escape(self.headers[name].replace('"', '""'))
+
+        fields = [f'(?:{pattern}|"{pattern}")' for pattern in map(spelling, self.types)]
+        return line.rlike(rf"\A{','.join(fields)}\z")
 
 
 CUSTOMER_EXPORT = ExportLayout(
@@ -363,4 +365,4 @@ def infer_layout(lines: DataFrame, max_columns: int = 10_000) -> ExportLayout:
     types = {column_name(header_field): data_type for _, header_field, data_type in columns}
     if not columns or not len(columns) == len(types) == columns[-1].ordinal:
         raise InputError("the files must all start with the same header of distinct column names")
-    return ExportLayout(types)
+    return ExportLayout(types, headers={column_name(text): text for _, text, _ in columns})

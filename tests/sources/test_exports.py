@@ -85,6 +85,12 @@ def test_an_inferred_layout_fits_all_files(lines_of):
     }
 
 
+def test_an_inferred_layout_knows_its_own_header(lines_of):
+    lines = lines_of(a='id,Total (€),"a ""b"", c",Reason\n1,2,3,4\nid,total,a,reason\n')
+    is_header = exports.infer_layout(lines).is_header(F.col("line_text"))
+    assert sorted_rows(lines.where(is_header), "line_no") == [(1,)]
+
+
 def test_files_with_different_headers_have_no_common_layout(lines_of):
     with pytest.raises(InputError, match="same header"):
         exports.infer_layout(lines_of(a="x,y\n1,2\n", b="y,x\n1,2\n"))
