@@ -19,10 +19,10 @@ class Sieve:
     """Sorts rows by whether their ``key`` column may occur in a stored table of ``findings``."""
 
     def __init__(self, findings: DataFrame, key: str) -> None:
-        keys = findings.count()
+        hashed = f"xxhash64(`{key}`)"
+        keys = findings.agg(F.approx_count_distinct(F.expr(hashed))).first()[0]
         words = min(keys // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
         self._is_useful = keys < USELESS_KEYS_PER_WORD * words
-        hashed = f"xxhash64(`{key}`)"
         word = F.pmod(F.shiftright(F.expr(hashed), 18), F.lit(words))
         bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {at} & 63))" for at in (0, 6, 12)))
         self._filter = findings.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
