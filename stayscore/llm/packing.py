@@ -21,7 +21,7 @@ from stayscore.llm.tokenizer import ID, packed_ids, read_definition
 from stayscore.llm.workers import Batches, map_batches
 
 SEQUENCE_TOKENS = 1024
-DOCUMENTS_PER_POOL = 50_000
+DOCUMENTS_PER_POOL = 10_000
 SEQUENCES_PER_POOL = 2**32
 # Worse than any open sequence that fits, and better than one that does not.
 LAST_RESORT = 1e18

@@ -24,7 +24,7 @@ from stayscore.llm.workers import Batches, cut, flat, map_batches, slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID = np.dtype("<u4")
-REMEMBERED_BYTES = 36 * 2**20
+REMEMBERED_BYTES = 24 * 2**20
 WORDS_PER_CALL = 128
 SPACE = 0x20
 # The first bytes of all white space outside ASCII, in UTF-8.
