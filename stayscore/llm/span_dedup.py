@@ -8,9 +8,11 @@ white space between sentences does not matter. Only hashes and the affected text
 
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -24,6 +26,7 @@ from stayscore.sources.storage import scratch_folder
 from stayscore.sources.tables import require_columns
 
 SENTENCE_END = re.compile(rb"""[.!?\n](?:(?<=\n)|["')\]]*\s)\s*""")
+IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
 HASH_BYTES = 16
 SPANS = "array<struct<hash: binary, start: int, end: int, again: boolean>>"
 RANGES = "array<struct<start: int, end: int>>"
@@ -36,49 +39,104 @@ class SpanShape:
 
     It takes ``sentences`` of them, and more until it has ``min_words``, because a few short ones
     recur by chance. Fewer will do once they have ``enough_words``.
+
+    Where sentences are long, a stretch with ``spare_words`` more than enough may still enclose no
+    span. A *fragment* of ``enough_words`` then stands in for one. So no passage of that length, by
+    default over 50 words, is repeated unnoticed, wherever it starts and ends.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    spare_words: int = 21
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ConfigurationError("a span needs sentences >= 1, 1 <= min_words <= enough_words")
+        if self.spare_words < 0:
+            raise ConfigurationError("spare_words cannot be negative")
 
     def spans(self, text: bytes) -> list[tuple[bytes, int, int, bool]]:
-        """The shortest span that starts with each sentence, and the shortest that ends with it.
+        """Each span's hash, its byte offsets, and whether the text has had the same span before.
 
-        Each is its hash, its byte offsets, and whether the text has had the same span before.
+        Such repeats are merged where they overlap, so a text that goes in circles has few spans.
         """
+        spans, seen = [], set()
+        for digest, start, end in self._hashed(text):
+            if again := digest in seen:
+                _, last_start, last_end, last_again = spans[-1]
+                if last_again and last_start <= start <= last_end:
+                    spans.pop()
+                    start, end = last_start, max(end, last_end)
+            spans.append((digest, start, end, again))
+            seen.add(digest)
+        return spans
+
+    def _hashed(self, text: bytes) -> Iterator[tuple[bytes, int, int]]:
         first = len(text) - len(text.lstrip())
         ends = {found.end() for found in SENTENCE_END.finditer(text, first)}
         edges = sorted({first, *ends, len(text)})
-        words = [text[start:end].split() for start, end in zip(edges, edges[1:])]
-        hashes = b"".join([xxh3_128_digest(b" ".join(sentence)) for sentence in words])
-        before = [0, *accumulate(map(len, words))]
+        sentences = [text[start:end].split() for start, end in zip(edges, edges[1:])]
+        hashes = b"".join([xxh3_128_digest(b" ".join(sentence)) for sentence in sentences])
+        before = [0, *accumulate(map(len, sentences))]
+
+        runs = self._runs(before)
+        for start, end in runs:
+            digest = xxh3_128_digest(hashes[HASH_BYTES * start : HASH_BYTES * end])
+            yield digest, edges[start], edges[end]
+        if stretches := self._bare_stretches(runs, before):
+            yield from self._fragments(text, list(chain.from_iterable(sentences)), stretches)
+
+    def _runs(self, before: list[int]) -> list[tuple[int, int]]:
+        """The shortest span that starts with each sentence, and the shortest that ends with it.
 
+        ``before`` counts the words before each sentence, and last those of the whole text.
+        """
         runs = set()
         for at, count in enumerate(before):
             end = max(at + self.sentences, bisect_left(before, count + self.min_words))
             start = min(at - self.sentences, bisect_right(before, count - self.min_words) - 1)
             runs.add((at, min(end, bisect_left(before, count + self.enough_words))))
             runs.add((max(start, bisect_right(before, count - self.enough_words) - 1), at))
-
-        spans, seen = [], set()
-        for start, end in sorted(runs):
-            if start >= 0 and end < len(edges):
-                digest = xxh3_128_digest(hashes[HASH_BYTES * start : HASH_BYTES * end])
-                spans.append((digest, edges[start], edges[end], digest in seen))
-                seen.add(digest)
-        return spans
+        return sorted((start, end) for start, end in runs if start >= 0 and end < len(before))
+
+    def _bare_stretches(self, runs: list[tuple[int, int]], before: list[int]) -> list[range]:
+        """The first words of the stretches that hold no run with a word on either side of it."""
+        length = self.enough_words + self.spare_words
+        by_end = sorted((before[end], before[start]) for start, end in runs)
+        stretches, settled = [], 0
+        for end, start in [*by_end, (before[-1], 0)]:
+            if end - settled >= length:
+                stretches.append(range(settled, end - length + 1))
+                settled = end - length + 1
+            settled = max(settled, start)
+        return stretches
+
+    def _fragments(
+        self, text: bytes, words: list[bytes], stretches: list[range]
+    ) -> Iterator[tuple[bytes, int, int]]:
+        """Each stretch's fragment starts with the smallest word that leaves room for it.
+
+        That depends on the stretch alone, so all its copies choose alike, and so do most of its
+        neighbours (Schleimer et al., 2003).
+        """
+        is_space = IS_SPACE[np.frombuffer(b" " + text, np.uint8)]
+        offsets = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
+        chosen = None
+        for at in chain.from_iterable(stretches):
+            choices = words[at : at + self.spare_words + 1]
+            start = at + choices.index(min(choices))
+            if start != chosen:
+                chosen, end = start, start + self.enough_words
+                digest = xxh3_128_digest(b" ".join(words[start:end]))
+                yield digest, offsets.item(start), offsets.item(end)
 
 
 def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
     """Per row: ``doc_id``, the remaining ``text``, and the byte ranges that were ``removed``.
 
     The first occurrence of a span is the earliest in the document with the smallest id, where null
-    is the largest. Rows that share that id all count as first. A sentence goes together with the
+    is the largest. Rows that share that id all count as first. A span goes together with the
     white space after it. Null and empty texts stay as they are, and a copy may lose all its text.
     """
     require_columns(docs, ["doc_id", "text"])

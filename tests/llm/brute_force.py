@@ -54,18 +54,31 @@ def without_repeats(rows: list[tuple], shape: SpanShape = SpanShape()) -> dict[i
         needed = shape.min_words if len(run) >= shape.sentences else shape.enough_words
         return count >= needed
 
-    seen, remaining = set(), {}
-    for doc_id, text in sorted(rows):
-        written = sentences(text)
-        split, struck = [tuple(WORD.findall(sentence)) for sentence in written], set()
-        for start in range(len(split)):
+    def spans_of(split: list[tuple]) -> list[tuple[tuple, range]]:
+        """What each span says and the numbers of its words: first the runs, then the fragments."""
+        spans, words = [], []
+        for start, sentence in enumerate(split):
             for end in range(start + 1, len(split) + 1):
                 run = split[start:end]
                 if is_long_enough(run[1:]) and is_long_enough(run[:-1]):
                     break
                 if is_long_enough(run):
-                    struck.update(range(start, end) if tuple(run) in seen else ())
-                    seen.add(tuple(run))
+                    spans.append((tuple(run), range(len(words), len(words) + sum(map(len, run)))))
+            words += sentence
+        size, stretch = shape.enough_words, shape.enough_words + shape.spare_words
+        enclosing = {at for _, held in spans for at in range(held.stop + 1 - stretch, held.start)}
+        bare = set(range(len(words) - stretch + 1)) - enclosing
+        firsts = {min(range(at, at + shape.spare_words + 1), key=words.__getitem__) for at in bare}
+        spans += [(tuple(words[at : at + size]), range(at, at + size)) for at in sorted(firsts)]
+        return spans
+
+    seen, remaining = set(), {}
+    for doc_id, text in sorted(rows):
+        struck = set()
+        for said, held in spans_of([tuple(WORD.findall(one)) for one in sentences(text)]):
+            struck.update(held if said in seen else ())
+            seen.add(said)
+        written = re.findall(r"\S+\s*", text, re.ASCII)
         lead = text[: len(text) - len("".join(written))]
-        remaining[doc_id] = lead + "".join(s for at, s in enumerate(written) if at not in struck)
+        remaining[doc_id] = lead + "".join(w for at, w in enumerate(written) if at not in struck)
     return remaining

@@ -1,9 +1,13 @@
 from collections import Counter
+from random import Random
 
+import pytest
+
+from stayscore.errors import ConfigurationError
 from stayscore.llm import queries
 from stayscore.llm.span_dedup import SpanShape, drop_repeated_spans, remove_repeated_spans
 from tests.llm import brute_force
-from tests.llm.samples import documents, generated_rows, odd_rows, prose
+from tests.llm.samples import documents, generated_rows, odd_rows, prose, words
 from tests.support.comparison import assert_same_rows
 from tests.support.frames import as_dict
 
@@ -36,6 +40,43 @@ def test_short_sentences_may_recur_but_one_long_sentence_may_not(spark):
     assert remaining(spark, rows) == {1: rows[0][1], 2: rows[1][1].removesuffix(long)}
 
 
+@pytest.mark.parametrize("sentence_words", [2, 8, 20, 60, 10_000])
+def test_any_passage_of_over_fifty_words_has_a_span_that_all_its_copies_share(sentence_words):
+    random = Random(sentence_words)
+
+    def text(count):
+        gaps = random.choices([" ", ". ", "\n", '?" '], [3 * sentence_words, 1, 1, 1], k=count)
+        return "".join(map(str.__add__, words(random.getrandbits(32), count), gaps)).encode()
+
+    for _ in range(300):
+        passage = text(51).rstrip()
+        around = [(text(random.randrange(70)), text(random.randrange(70))) for _ in range(3)]
+        copies = [passage, *[b"%s%s %s" % (head, passage, tail) for head, tail in around]]
+        assert set.intersection(*[{span[0] for span in SpanShape().spans(one)} for one in copies])
+
+
+def test_a_passage_goes_from_unpunctuated_text_and_the_words_around_it_stay(spark):
+    shared = words(0, 200)
+    rows = [(n, " ".join([*words(n, 40), *shared, *words(n + 10, 40)])) for n in (1, 2)]
+    found = remaining(spark, rows)
+    assert found == brute_force.without_repeats(rows) and found[1] == rows[0][1]
+    left = found[2].split()
+    assert (left[:40], left[-40:]) == (words(2, 40), words(12, 40))
+    assert len(left) <= 80 + 2 * SpanShape().spare_words
+
+
+def test_texts_that_go_in_circles_have_few_spans_and_lose_their_repeats(spark):
+    rows = [(1, "And so on. " * 50_000), (2, "again " * 50_000)]
+    assert [len(SpanShape().spans(text.encode())) for _, text in rows] == [2, 3]
+    assert remaining(spark, rows) == {1: "And so on. ", 2: "again " * (1 + SpanShape().spare_words)}
+
+
+@pytest.mark.parametrize("settings", [{"sentences": 0}, {"min_words": 31}, {"spare_words": -1}])
+def test_impossible_shapes_are_refused(settings):
+    with pytest.raises(ConfigurationError):
+        SpanShape(**settings)
+
+
 def test_spans_of_a_fixed_number_of_sentences(spark):
     rows = [(1, "A. B. C. D."), (2, "X. B. C. Y. A. B. C. D. Z.")]
     shape = SpanShape(sentences=3, min_words=1, enough_words=1_000)
