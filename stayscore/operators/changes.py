@@ -1,5 +1,7 @@
 """Applying a change feed to the customer table."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +30,23 @@ def apply_changes(customers: DataFrame, updates: DataFrame) -> DataFrame:
     untouched = customers.join(updates.select("customer_id").distinct(), "customer_id", "anti")
     deciding = latest_per_key(updates, ["customer_id"], CHANGE_ORDER)
     return untouched.unionByName(upserts(deciding).select(*customers.columns))
+
+
+def change_marks(*feeds: DataFrame) -> DataFrame:
+    """Per customer, the ``CHANGE_ORDER`` of the deciding update. Earlier marks may be passed too.
+
+    Deleted customers have a mark as well, so that an older upsert cannot bring them back.
+    """
+    narrow = [feed.select("customer_id", *CHANGE_ORDER) for feed in feeds]
+    return latest_per_key(reduce(DataFrame.union, narrow), ["customer_id"], CHANGE_ORDER)
+
+
+def newer_than(updates: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each customer's deciding update, unless :func:`change_marks` show that it is superseded."""
+    applied = marks.select("customer_id", F.struct(*CHANGE_ORDER).alias("_applied"))
+    return (
+        latest_per_key(updates, ["customer_id"], CHANGE_ORDER)
+        .join(applied, "customer_id", "left")
+        .where(F.col("_applied").isNull() | (F.struct(*CHANGE_ORDER) > F.col("_applied")))
+        .drop("_applied")
+    )

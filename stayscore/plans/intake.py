@@ -1,15 +1,24 @@
 """Getting records in: CSV exports, checks before training, and the change feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscore.columns import CATEGORY_COLUMNS, FEATURE_COLUMNS
-from stayscore.execution import spread
+from stayscore.execution import concurrently, spread
 from stayscore.functions.numbers import finite_or_null, to_number
-from stayscore.operators.changes import apply_changes
+from stayscore.operators.changes import apply_changes, change_marks, newer_than
 from stayscore.sources import exports
-from stayscore.sources.storage import Versions, fresh_folder, replace_table
-from stayscore.sources.tables import read_table, require_columns
+from stayscore.sources.storage import Versions, exists, fresh_folder, replace_table
+from stayscore.sources.tables import (
+    feed_files,
+    from_files,
+    open_table,
+    read_table,
+    require_columns,
+    table_path,
+)
 from stayscore.sources.triage import ACCEPTED, QUARANTINED, write_triaged
 
 # Problems that keep a record from the model. It would quietly absorb the others.
@@ -86,13 +95,29 @@ def merge_subscriber_updates(
 
     The first run starts from ``subscribers``, later runs from the newest version in ``output_dir``.
     The result is published as a new version, so the earlier one stays readable throughout.
+
+    Beside each version lie the list of the feed's files and a mark of each customer's last change.
+    The next run reads only the files that are new or rewritten, so the others may be expired, and
+    an update that comes late cannot undo a newer one. Without such files, nothing is published.
     """
     versions = Versions(spark, output_dir or fresh_folder(spark, "customers"))
     earlier = versions.latest()
-    customers = (
-        spark.read.parquet(earlier) if earlier else read_table(spark, data_dir, "subscribers")
-    )
-    merged = apply_changes(customers, read_table(spark, data_dir, "subscriber_updates"))
+    customers = open_table(spark, earlier or table_path(data_dir, "subscribers"))
+    # Listed before the feed is opened: a file that arrives in between is merely read twice.
+    files = feed_files(spark, data_dir, "subscriber_updates")
+    if earlier and exists(spark, f"{earlier}.files"):
+        arrived = files.subtract(open_table(spark, f"{earlier}.files"))
+        if not (paths := [file.file_path for file in arrived.collect()]):
+            return customers
+        known = open_table(spark, f"{earlier}.marks")
+        arrivals = from_files(read_table(spark, data_dir, "subscriber_updates"), paths)
+        updates, marks = newer_than(arrivals, known), change_marks(arrivals, known)
+    else:
+        updates = read_table(spark, data_dir, "subscriber_updates")
+        marks = change_marks(updates)
+
+    merged = apply_changes(customers, updates)
     with versions.publish() as folder:
-        merged.write.parquet(folder)
+        outputs = {folder: merged, f"{folder}.marks": marks, f"{folder}.files": files}
+        concurrently(spark, [partial(rows.write.parquet, path) for path, rows in outputs.items()])
     return spark.read.schema(merged.schema).parquet(folder)

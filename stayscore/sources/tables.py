@@ -69,11 +69,27 @@ def open_table(spark: SparkSession, source: TableSource) -> DataFrame:
         raise InputError(f"cannot read the table at {source}: {error.getMessage()}") from error
 
 
+def _feed_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    path = table_path(data_dir, table)
+    if not exists(spark, path):
+        raise InputError(f"there is no feed at {path}")
+    return path
+
+
 def read_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table as a stream of arriving files, under its declared schema."""
-    if not exists(spark, table_path(data_dir, table)):
-        raise InputError(f"there is no feed at {table_path(data_dir, table)}")
-    return stream_parquet(spark, table_path(data_dir, table), ddl(FEED_TYPES[table]))
+    return stream_parquet(spark, _feed_path(spark, data_dir, table), ddl(FEED_TYPES[table]))
+
+
+def feed_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The ``file_path``, size and date of the files that a table has now. None is opened."""
+    files = spark.read.format("binaryFile").load(_feed_path(spark, data_dir, table))
+    return files.select("_metadata.*").select("file_path", "file_size", "file_modification_time")
+
+
+def from_files(table: DataFrame, file_paths: list[str]) -> DataFrame:
+    """The rows in some of a table's :func:`feed_files`. The other files are not scanned."""
+    return table.where(table.metadataColumn("_metadata")["file_path"].isin(file_paths))
 
 
 def stream_parquet(

@@ -2,7 +2,10 @@
 
 import csv
 import math
+import os
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,9 +13,10 @@ from pyspark.sql import functions as F
 from stayscore.errors import InputError
 from stayscore.plans import intake
 from stayscore.sources.storage import Versions
-from tests.support.comparison import assert_same_rows
+from stayscore.sql_definitions import sql_definitions
+from tests.support.comparison import assert_same_rows, run_sql
 from tests.support.frames import as_dict, frame, sorted_rows
-from tests.support.tables import HEADER, csv_line, customer, update, write_tables
+from tests.support.tables import HEADER, arrow_table, csv_line, customer, update, write_tables
 
 
 def test_a_load_stores_records_and_rejects_and_a_rerun_replaces_both(spark, tmp_path):
@@ -93,8 +97,40 @@ def test_a_merge_can_be_repeated_and_survives_a_stop_midway(spark, tmp_path, mon
     assert as_dict(first, "customer_id", "tenure") == {1: 12, 2: 1, 4: 12}
     assert_same_rows(second, first)
 
+    write_tables(tmp_path, subscriber_updates=[update(4, 1, 6, tenure=2)])
     failing = first.withColumn("notes", F.raise_error("a task failed").cast("string"))
     monkeypatch.setattr(intake, "apply_changes", lambda *_: failing)
     with pytest.raises(PySparkException, match="a task failed"):
         intake.merge_subscriber_updates(spark, data_dir, output)
     assert_same_rows(spark.read.parquet(Versions(spark, output).latest()), first)
+
+    monkeypatch.undo()
+    resumed = intake.merge_subscriber_updates(spark, data_dir, output)
+    assert as_dict(resumed, "customer_id", "tenure") == {1: 2, 2: 1, 4: 12}
+    assert list(Versions(spark, output).committed()) == [0, 1]
+
+
+def test_merging_shuffled_deliveries_in_turn_equals_merging_the_whole_feed(spark, tmp_path):
+    random, data, output = Random(0), tmp_path / "in box", str(tmp_path / "merged")
+    kinds = random.choices(["upsert", "delete"], k=60)
+    feed = [update(n, n % 12, random.randrange(3), kind, tenure=n) for n, kind in enumerate(kinds)]
+    data_dir = write_tables(data, subscribers=map(customer, range(6, 15)))
+    for _ in range(3):
+        write_tables(data, subscriber_updates=random.choices(feed, k=25))
+        expected = run_sql(sql_definitions()["merge_subscriber_updates"], data_dir)
+        assert_same_rows(intake.merge_subscriber_updates(spark, data_dir, output), expected)
+
+
+def test_a_merge_reads_a_rewritten_file_again_but_no_other(spark, tmp_path):
+    output, feed = str(tmp_path / "merged"), tmp_path / "subscriber_updates.parquet"
+    write_tables(tmp_path, subscribers=[customer(1)], subscriber_updates=[update(1, 2, 5)])
+    data_dir = write_tables(tmp_path, subscriber_updates=[update(2, 1, 5, "delete")])
+    intake.merge_subscriber_updates(spark, data_dir, output)
+
+    before = (feed / "1.parquet").stat()
+    (feed / "1.parquet").write_bytes(b"made unreadable for the test".ljust(before.st_size))
+    os.utime(feed / "1.parquet", ns=(before.st_atime_ns, before.st_mtime_ns))
+    longer = [update(1, 2, 5), update(3, 2, 6, tenure=7), update(4, 1, 4)]
+    pq.write_table(arrow_table("subscriber_updates", longer), feed / "0.parquet")
+    merged = intake.merge_subscriber_updates(spark, data_dir, output)
+    assert as_dict(merged, "customer_id", "tenure") == {2: 7}
