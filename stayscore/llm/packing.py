@@ -21,7 +21,8 @@ from stayscore.llm.tokenizer import ID, packed_ids, read_definition
 from stayscore.llm.workers import Batches, map_batches
 
 SEQUENCE_TOKENS = 1024
-DOCUMENTS_PER_POOL = 10_000
+DOCUMENTS_WORTH_A_POOL = 10_000
+MAX_DOCUMENTS_PER_POOL = 100_000
 SEQUENCES_PER_POOL = 2**32
 # Worse than any open sequence that fits, and better than one that does not.
 LAST_RESORT = 1e18
@@ -54,9 +55,13 @@ def cut_pieces(
 
 
 def pool_count(docs: DataFrame) -> int:
-    """One pool per task, or fewer for a small corpus: each leaves a few sequences partly empty."""
-    worthwhile = math.ceil(docs.count() / DOCUMENTS_PER_POOL)
-    return max(1, min(worthwhile, task_count(docs.sparkSession)))
+    """One pool per task, or fewer for a small corpus: each leaves a few sequences partly empty.
+
+    A large corpus gets more, so that what a task sorts, or repeats after a failure, does not grow.
+    """
+    documents = docs.count()
+    worthwhile = min(math.ceil(documents / DOCUMENTS_WORTH_A_POOL), task_count(docs.sparkSession))
+    return max(1, worthwhile, math.ceil(documents / MAX_DOCUMENTS_PER_POOL))
 
 
 def pack(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
