@@ -1,15 +1,17 @@
 """Joining a few findings to a large table without shuffling the rows that have none.
 
 A Bloom filter over the findings' keys is applied at the scan. It never holds more than
-``MAX_FILTER_WORDS`` 64-bit words, so it can always be broadcast. Past some ten million keys it lets
-more and more rows through to the shuffle join behind it, which alone decides the result. Once it
-would let most rows through, it is not built at all.
+``MAX_FILTER_WORDS`` 64-bit words, so it can always be broadcast. Past some forty million keys it
+lets more and more rows through to the shuffle join behind it, which alone decides the result. Once
+it would let most rows through, it is not built at all.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_FILTER_WORDS = 2**20
+MAX_FILTER_WORDS = 2**22
+# A broadcast row takes several words for itself, so each carries a block of them.
+WORDS_PER_BLOCK = 16
 KEYS_PER_WORD = 4
 # With this many keys in a word, half of all other keys pass.
 USELESS_KEYS_PER_WORD = 32
@@ -23,10 +25,14 @@ class Sieve:
         keys = findings.agg(F.approx_count_distinct(F.expr(hashed))).first()[0]
         words = min(keys // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
         self._is_useful = keys < USELESS_KEYS_PER_WORD * words
-        word = F.pmod(F.shiftright(F.expr(hashed), 18), F.lit(words))
+        word = f"int(pmod({hashed} >> 18, {words}))"
+        block, place = (F.expr(f"{word} {operator} {WORDS_PER_BLOCK}") for operator in ("div", "%"))
         bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {at} & 63))" for at in (0, 6, 12)))
-        self._filter = findings.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        self._passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        marks = findings.select(block.alias("_block"), place.alias("place"), bits.alias("bits"))
+        merged = [F.expr(f"bit_or(if(place = {at}, bits, 0L))") for at in range(WORDS_PER_BLOCK)]
+        self._filter = marks.groupBy("_block").agg(F.array(*merged).alias("_words"))
+        are_set = F.get("_words", place).bitwiseAND(bits) == bits
+        self._passes = (block == F.col("_block")) & are_set
 
     def possible(self, rows: DataFrame) -> DataFrame:
         """All rows that have a finding, and a few others."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "row", "row_key", "key", "hash", "ids", "kept", "size", "shard", "removed", "locator", "node",
-    "_word", "_bits", "_metadata", "odd.name",
+    "_block", "_words", "_metadata", "odd.name",
 )
 ODD_TEXTS = (
     None,
