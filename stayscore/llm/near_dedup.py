@@ -31,6 +31,8 @@ from stayscore.llm.workers import Batches, columns_of, map_batches, rows_of, tex
 from stayscore.sources.storage import scratch_folder
 
 SIGNATURES_PER_BLOCK = 1_024
+# Where only the pivot is repeated in every block, small ones cost little and spread more evenly.
+SIGNATURES_PER_PIVOT = 32
 TEXTS_PER_BLOCK = 256
 INVITATIONS = (
     f"meeting bigint, node bigint, component bigint, row_key {ROW_KEY}, hosts array<bigint>"
@@ -108,7 +110,7 @@ class _Search:
         members = self._bucket_members()
         is_pivot = F.col("node") == F.col("pivot")
         stars = members.withColumns({"component": F.col("node"), "travels": is_pivot})
-        seated = self._seat(stars, hosts=~F.col("travels")).drop("band", "parities")
+        seated = self._seat(stars, ~F.col("travels"), SIGNATURES_PER_PIVOT).drop("band", "parities")
         roots = self._connect(self._links(seated, sparingly=False))
 
         rest = self._stored(_with_components(members.where(~is_pivot & (F.col("size") > 2)), roots))
@@ -123,7 +125,7 @@ class _Search:
             return roots
         is_outside = F.col("component") != F.col("largest")
         unsettled = self._stored(rest.join(divided, "bucket").withColumn("travels", is_outside))
-        seated = self._seat(unsettled, hosts=F.lit(True))
+        seated = self._seat(unsettled, F.lit(True), SIGNATURES_PER_BLOCK)
         merged = self._connect(self._links(seated, sparingly=True))
         moved = roots.join(merged.toDF("root", "new_root"), "root", "left")
         final_root = F.coalesce("new_root", "root").alias("root")
@@ -141,9 +143,9 @@ class _Search:
         )
         return self._stored(matching(entries, self._stored(buckets.where("size > 1")), "bucket"))
 
-    def _seat(self, members: DataFrame, hosts: Column) -> DataFrame:
+    def _seat(self, members: DataFrame, hosts: Column, block_size: int) -> DataFrame:
         """The sketches of ``hosts`` in blocks, and in every block those of who ``travels``."""
-        blocks = F.ceil(F.col("size") / SIGNATURES_PER_BLOCK)
+        blocks = F.ceil(F.col("size") / block_size)
         own_block = F.pmod(F.xxhash64("node"), blocks)
         # Seat -1 is that of a host in its own block, and the others those of a visitor in each.
         first_seat = F.when(hosts, -1).otherwise(0).cast("bigint")
