@@ -33,9 +33,9 @@ def backtest_by_month(spark: SparkSession, data_dir: str, ridge: float = 1.0) ->
     cutoffs = sorted(month for (month,) in months.collect())
     records = records_at_cutoffs(read_table(spark, data_dir, "subscribers"), updates, cutoffs)
     examples = usable(records).where(label() == 0).drop("churn")
-    outcomes = examples.join(_departures(updates, cutoffs), ["customer_id", "month"], "left")
+    outcomes = _with_outcomes(examples, _departures(updates, cutoffs))
     with cached(outcomes.drop("customer_id")) as history:
-        counts = history.groupBy("month", "known_from").count().collect()
+        counts = history.groupBy("since", "until", "known_from").count().collect()
         sizes = {month: _sizes(counts, month) for month in range(1, len(cutoffs))}
         learnable = [month for month, (rows, left, *_) in sizes.items() if 0 < left < rows]
         results = _train_and_test(history, learnable, ridge) if learnable else {}
@@ -50,8 +50,9 @@ def backtest_by_month(spark: SparkSession, data_dir: str, ridge: float = 1.0) ->
 def records_at_cutoffs(
     customers: DataFrame, updates: DataFrame, cutoffs: Sequence[date]
 ) -> DataFrame:
-    """Each customer's record as it was known at each cutoff, numbered from 0 in ``month``.
+    """Each customer's record as it was known at the cutoffs, which are numbered from 0.
 
+    A record has one row for all the cutoffs at which it stood: from ``since`` to before ``until``.
     Updates collapse to one per customer and cutoff before anything is sorted, so a customer with
     very many of them causes no skew.
     """
@@ -68,7 +69,7 @@ def records_at_cutoffs(
         .where("is_newest")
         .withColumn("until", F.lead("since", default=len(cutoffs)).over(in_turn))
         .where(~F.col("deleted"))
-        .select(*RECORD, F.explode(F.sequence("since", F.col("until") - 1)).alias("month"))
+        .select(*RECORD, "since", "until")
     )
 
 
@@ -85,10 +86,31 @@ def _departures(updates: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     return upserts(updates).where(label() == 1).groupBy("customer_id", month).agg(known_from)
 
 
+def _with_outcomes(records: DataFrame, departures: DataFrame) -> DataFrame:
+    """Add ``known_from`` to the records of the months in which their customer left.
+
+    Only leavers' records are cut into single months, since no others change their label.
+    """
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "known_from")))
+    leavers = departures.groupBy("customer_id").agg(by_month.alias("departures"))
+    stays, start, until = F.col("departures").isNull(), F.col("start"), F.col("until")
+    starts = F.when(stays, F.array("since")).otherwise(F.sequence("since", until - 1))
+    return (
+        records.join(leavers, "customer_id", "left")
+        .withColumn("start", F.explode(starts))
+        .withColumns({"since": start, "until": F.when(stays, until).otherwise(start + 1)})
+        .select(*records.columns, F.try_element_at("departures", start).alias("known_from"))
+    )
+
+
 def _sizes(counts: Sequence[tuple], month: int) -> tuple[int, int, int, int]:
     """A month's training rows, training leavers, customers and leavers."""
-    earlier = [(known, rows) for at, known, rows in counts if at < month]
-    present = [(known, rows) for at, known, rows in counts if at == month]
+    earlier = [
+        (known, rows * (min(until, month) - since))
+        for since, until, known, rows in counts
+        if since < month
+    ]
+    present = [(known, rows) for since, until, known, rows in counts if since <= month < until]
     return (
         sum(rows for _, rows in earlier),
         sum(rows for known, rows in earlier if known is not None and known <= month),
@@ -98,10 +120,14 @@ def _sizes(counts: Sequence[tuple], month: int) -> tuple[int, int, int, int]:
 
 
 def _train_and_test(history: DataFrame, months: Sequence[int], ridge: float) -> dict[int, tuple]:
-    """The expected leavers and ROC area of each month. All models share their passes."""
+    """The expected leavers and ROC area of each month. All models share their passes.
+
+    A record's weight in a model is the number of earlier cutoffs at which it stood.
+    """
     columns, settings = {}, []
     for month in months:
-        columns[f"before_{month}"] = F.col("month") < month
+        cutoffs_before = F.least("until", F.lit(month)) - F.col("since")
+        columns[f"before_{month}"] = F.greatest(cutoffs_before, F.lit(0))
         columns[f"left_by_{month}"] = (F.col("known_from") <= month).eqNullSafe(True).cast("int")
         names = {"weight_column": f"before_{month}", "label_column": f"left_by_{month}"}
         settings.append(Logistic(ridge=ridge, **names))
@@ -112,8 +138,9 @@ def _train_and_test(history: DataFrame, months: Sequence[int], ridge: float) ->
 
     cards = {month: model.scorecard() for month, model in zip(months, models)}
     labelled = history.withColumn("label", F.col("known_from").isNotNull().cast("int"))
-    scored = score_with_each(labelled, cards, "model", ["month", "label"]).where("model = month")
-    with cached(scored.select("month", "label", "probability")) as tests:
+    scored = score_with_each(labelled, cards, "month", ["since", "until", "label"])
+    standing = scored.where("since <= month and month < until")
+    with cached(standing.select("month", "label", "probability")) as tests:
         expected = dict(tests.groupBy("month").sum("probability").collect())
         areas = dict(roc_area(tests, ["month"]).collect())
     return {month: (expected.get(month, 0.0), areas.get(month)) for month in months}

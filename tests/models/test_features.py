@@ -109,3 +109,18 @@ def test_absent_columns_are_named(spark):
 def test_a_column_has_one_role(categorical):
     with pytest.raises(ConfigurationError):
         FeatureSpec(categorical)
+
+
+@pytest.mark.parametrize("categorical", [["contract"], []])
+def test_a_row_that_counts_several_times_is_learned_like_its_copies(spark, categorical):
+    spec = FeatureSpec(categorical, [], ["total_charges"])
+    rows = spark.createDataFrame(
+        [("a", 1.0, 1), ("a", 2.0, 1), ("b", 2.001, 5), ("c", 0.5, 0), (None, None, 2)],
+        "contract string, total_charges double, times int",
+    )
+    copies = rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "times")))
+    (counted,) = learn_encodings(rows, spec, [F.col("times")])
+    (copied,) = learn_encodings(copies, spec, [F.lit(True)])
+    assert counted.slots == copied.slots
+    assert counted.fills == copied.fills == {"total_charges": 2.001}
+    assert counted.training_rows == 9

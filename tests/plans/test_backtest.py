@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from stayscore.columns import CATEGORY_COLUMNS, NUMBER_COLUMNS
+from stayscore.plans import backtest
 from stayscore.plans.backtest import backtest_by_month
 from tests.support import exact_fits
 from tests.support.tables import at, customer, update, write_tables
@@ -71,3 +72,28 @@ def test_late_news_counts_in_the_test_but_not_in_the_model(spark, tmp_path):
 
 def test_without_updates_there_is_no_month(spark, empty_dir):
     assert backtest_by_month(spark, empty_dir).collect() == []
+
+
+def test_an_unchanged_record_is_one_training_row_for_all_its_months(spark, tmp_path, monkeypatch):
+    rows_given, train = [], backtest.train_with_encodings
+
+    def counting(rows, candidates):
+        rows_given.append(rows.count())
+        return train(rows, candidates)
+
+    monkeypatch.setattr(backtest, "train_with_encodings", counting)
+    # Customer 0 leaves in January. Customer 1 does in February and March, which is reported in May.
+    updates = [
+        update(1, 0, 5 * DAY, churn="Yes"),
+        update(2, 1, 35 * DAY, churn="Yes") | {"received_at": at(125 * DAY)},
+        update(3, 1, 65 * DAY, churn="Yes") | {"received_at": at(125 * DAY)},
+        *[update(day, 99, day * DAY, "delete") for day in (95, 125, 155)],
+    ]
+    customers = [customer(n) for n in range(20)]
+    data_dir = write_tables(tmp_path, subscribers=customers, subscriber_updates=updates)
+    found = sorted(backtest_by_month(spark, data_dir).collect())
+    sizes = [(20, 1, 19, 1), (39, 1, 19, 1), (58, 1, 19, 0), (77, 1, 19, 0), (96, 3, 18, 0)]
+    assert [row[1:5] for row in found] == sizes
+    expected = [present * left / rows for rows, left, present, _ in sizes]
+    assert [row.expected_leavers for row in found] == pytest.approx(expected, rel=1e-3)
+    assert rows_given == [18 + 1 + 5]
