@@ -38,3 +38,8 @@ def test_boosted_trees_grow_in_bounded_tasks(spark, medium_dir, medium_split, as
     scores = modelling.boosted_trees_holdout(spark, medium_dir, **SMALL)
     assert scores.count() == len(medium_split[1])
     assert_bounded(models=1)
+
+
+def test_a_task_of_a_large_forest_has_room_for_its_draws(spark, medium_dir, assert_bounded):
+    modelling.random_forest_holdout(spark, medium_dir, trees=100, depth=1)
+    assert_bounded(models=1)
