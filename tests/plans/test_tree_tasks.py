@@ -43,3 +43,10 @@ def test_boosted_trees_grow_in_bounded_tasks(spark, medium_dir, medium_split, as
 def test_a_task_of_a_large_forest_has_room_for_its_draws(spark, medium_dir, assert_bounded):
     modelling.random_forest_holdout(spark, medium_dir, trees=100, depth=1)
     assert_bounded(models=1)
+
+
+def test_compared_families_grow_in_bounded_tasks(spark, medium_dir, medium_split, assert_bounded):
+    rows = selection.compare_model_families(spark, medium_dir, {"forest": SMALL, "boosted": SMALL})
+    tested = [row.tp + row.fp + row.fn + row.tn for row in rows.collect()]
+    assert tested == [len(medium_split[1])] * 3
+    assert_bounded(models=2)
