@@ -50,3 +50,9 @@ def test_compared_families_grow_in_bounded_tasks(spark, medium_dir, medium_split
     tested = [row.tp + row.fp + row.fn + row.tn for row in rows.collect()]
     assert tested == [len(medium_split[1])] * 3
     assert_bounded(models=2)
+
+
+def test_importances_come_from_bounded_tasks(spark, medium_dir, assert_bounded):
+    found = explanation.tree_feature_importance(spark, medium_dir, {"boosted": SMALL}).toPandas()
+    assert found.groupby("model_kind").importance.sum().tolist() == pytest.approx([1, 1])
+    assert_bounded(models=2)
