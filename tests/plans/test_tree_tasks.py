@@ -56,3 +56,13 @@ def test_importances_come_from_bounded_tasks(spark, medium_dir, assert_bounded):
     found = explanation.tree_feature_importance(spark, medium_dir, {"boosted": SMALL}).toPandas()
     assert found.groupby("model_kind").importance.sum().tolist() == pytest.approx([1, 1])
     assert_bounded(models=2)
+
+
+def test_explained_trees_grow_in_bounded_tasks(spark, medium_dir, assert_bounded):
+    jobs = explanation.tree_model_explanations, modelling.boosted_trees_holdout
+    explained, scored = (
+        dict(job(spark, medium_dir, **SMALL).select("customer_id", "probability").collect())
+        for job in jobs
+    )
+    assert explained == pytest.approx(scored)
+    assert_bounded(models=2)
